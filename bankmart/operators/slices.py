@@ -1,0 +1,22 @@
+"""Cutting ordered groups into pieces, for running totals that no single task could compute."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bankmart.workspace import checkpointed
+
+SLICE = "_slice"
+
+
+def with_ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the column ``SLICE``, which numbers evenly sized stretches of the rows in that order.
+
+    With a group's key first in ``order``, a window over (key, slice) never holds more than one
+    partition's worth of rows, however large the group. What came earlier in the group is then a
+    sum over the totals of its earlier slices.
+
+    Spark samples the cut points afresh for each evaluation, so the result is checkpointed.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
