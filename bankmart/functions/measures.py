@@ -39,8 +39,11 @@ def mean_amount() -> Column:
 
 
 def to_cents(money: ColumnOrName) -> Column:
-    """Money to two decimals, so that the order of a floating-point sum cannot decide a rank."""
-    return F.round(money, 2)
+    """Money to two decimals, so that the order of a floating-point sum cannot decide a rank.
+
+    Going by way of six decimals keeps that error from tipping a sum that ends in half a cent.
+    """
+    return F.round(F.round(money, 6), 2)
 
 
 def growth_percent(current: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ HORIZON_MONTHS = 3
 _HORIZON_DAYS = 91
 
 _FEATURES = ("recency_days", "tenure_days", "count_quarter", "count_year", "count_ever")
+_INPUTS = [f"log_{name}" for name in _FEATURES]
 
 
 def customers_at(transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -38,7 +38,7 @@ def customers_at(transactions: DataFrame, cutoff: date) -> DataFrame:
         )
         .where(F.col("count_ever") > 0)
     )
-    return customers.withColumns({f"log_{name}": F.log1p(name) for name in _FEATURES})
+    return customers.withColumns(dict(zip(_INPUTS, map(F.log1p, _FEATURES))))
 
 
 def training_cutoff(transactions: DataFrame, cutoff: date) -> date | None:
@@ -64,25 +64,29 @@ def fit_inactivity_model(transactions: DataFrame, cutoff: date) -> PipelineModel
         return None
     known = transactions.where(F.col("transaction_date") < cutoff)
     examples = customers_at(known, earlier).withColumn("label", F.col("inactive").cast("double"))
-    inputs = [f"log_{name}" for name in _FEATURES]
     stages = [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
+        VectorAssembler(inputCols=_INPUTS, outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(checkpointed(examples.select("label", *inputs)))
+    return Pipeline(stages=stages).fit(checkpointed(examples.select("label", *_INPUTS)))
 
 
 def predict_inactivity(transactions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Fit and save a model; return each customer's ``probability`` beside what really happened."""
-    customers = customers_at(transactions, cutoff)
     model = fit_inactivity_model(transactions, cutoff)
-    if model is None:
-        scored = customers.withColumn("probability", _rule_of_thumb())
-    else:
+    if model is not None:
         model.save(model_path)
-        of_inactive = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(customers).withColumn("probability", of_inactive)
-    return scored.select("customer_id", "recency_days", "inactive", "probability")
+    probability = _rule_of_thumb() if model is None else inactivity_probability(model)
+    return customers_at(transactions, cutoff).select(
+        "customer_id", "recency_days", "inactive", probability.alias("probability")
+    )
+
+
+def inactivity_probability(model: PipelineModel) -> Column:
+    """The model as an expression over ``customers_at``, which needs no vectors and no UDF."""
+    regression = model.stages[-1]
+    terms = (F.col(name) * weight for name, weight in zip(_INPUTS, regression.coefficients.tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
 
 
 def _rule_of_thumb() -> Column:

@@ -4,6 +4,7 @@ All rules about a single row are applied in one pass ahead of any shuffle. Then
 that compare rows: copies, outliers and each customer's newest row.
 """
 
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from bankmart.operators.dedup import count_copies, last_per_key
 from bankmart.operators.mapping import with_computed_columns
 from bankmart.operators.outliers import remove_outliers
 from bankmart.plans.profiles import CleaningProfile
+from bankmart.sources import deliveries
 from bankmart.sources.feed import parsed_numbers
 from bankmart.workspace import checkpointed
 
@@ -26,6 +28,7 @@ CLEANED_COLUMNS = (*schema.FEED_COLUMNS, "age")
 class Reason(str, Enum):
     """Why a row is rejected. A row that breaks several rules gets the first reason listed."""
 
+    MALFORMED = "malformed"
     MISSING = "missing"
     BAD_NUMBER = "bad_number"
     BAD_GENDER = "bad_gender"
@@ -35,6 +38,15 @@ class Reason(str, Enum):
     TOO_OLD = "too_old"
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What became of a feed's rows: rejected, by reason; surplus copies of valid rows; valid."""
+
+    rejected: dict[str, int]
+    copies: int
+    valid: int
+
+
 def _parsed(name: str) -> str:
     return f"parsed_{name}"
 
@@ -61,6 +73,12 @@ def screen(
     return parsed.withColumn("age", years).withColumn("reason", _first_broken_rule(profile))
 
 
+def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """``screen`` for the lines of delivered files, which may also be malformed."""
+    reason = F.when(deliveries.is_well_formed(), F.col("reason")).otherwise(Reason.MALFORMED.value)
+    return screen(deliveries.with_fields(data_lines), profile).withColumn("reason", reason)
+
+
 def _first_broken_rule(profile: CleaningProfile) -> Column:
     is_missing = text.is_missing if profile.typed else text.is_empty
     broken = {
@@ -87,32 +105,40 @@ def cleaned_columns(profile: CleaningProfile) -> list[Column]:
     return [value.alias(name) for name, value in values.items()]
 
 
-def merge_copies(screened: DataFrame, profile: CleaningProfile, *carried: str) -> DataFrame:
-    """One cleaned row per set of copies, with the carried columns and the set's size, ``copies``."""
+def comparable_rows(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """The cleaned columns and ``reason``, in a form in which copies, and only those, are equal."""
     spelled = schema.DATE_COLUMNS if profile.dates_compare_as_text else ()
     spellings = [F.col(name).alias(f"{name}_text") for name in spelled]
-    distinct = count_copies(screened.select(*cleaned_columns(profile), *carried, *spellings))
-    return distinct.select(*CLEANED_COLUMNS, *carried, "copies")
+    return screened.select(*cleaned_columns(profile), *spellings, "reason")
 
 
-def valid_rows(
-    feed: DataFrame, profile: CleaningProfile, stop_on_unreadable: bool = False
-) -> DataFrame:
-    """The distinct rows that pass every row rule, with ``copies``."""
-    screened = screen(feed, profile, stop_on_unreadable)
-    return merge_copies(screened.where(F.isnull("reason")), profile)
+def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tally]:
+    """Checkpoint the distinct valid rows, and account for all others, in one reading of the feed.
+
+    Rejected rows are blanked, so they merge into one row per reason before the shuffle.
+    """
+    rows = comparable_rows(screened, profile)
+    passes = F.isnull("reason")
+    blanked = {name: F.when(passes, F.col(name)) for name in rows.columns if name != "reason"}
+    merged = checkpointed(count_copies(rows.withColumns(blanked)))
+
+    counts = merged.groupBy("reason").agg(F.sum("copies").alias("sent"), F.count("*")).collect()
+    tally = Tally(
+        rejected={reason: sent for reason, sent, _ in counts if reason},
+        copies=sum(sent - distinct for reason, sent, distinct in counts if not reason),
+        valid=sum(distinct for reason, _, distinct in counts if not reason),
+    )
+    return merged.where(passes).select(*CLEANED_COLUMNS), tally
 
 
 def thin_out(valid: DataFrame, profile: CleaningProfile) -> DataFrame:
-    """Take outliers and older rows from the valid ones, as far as the profile asks for it."""
-    rows = valid.select(*CLEANED_COLUMNS)
-    if profile.outlier_columns:
-        rows, _ = remove_outliers(checkpointed(rows), profile.outlier_columns)
-    if profile.newest_only:
-        rows = last_per_key(rows, ["customer_id"], schema.EVENT_ORDER)
-    return rows
+    """Take outliers and older rows from checkpointed valid ones, if the profile asks for that."""
+    rows, _ = remove_outliers(valid, profile.outlier_columns)
+    return last_per_key(rows, ["customer_id"], schema.EVENT_ORDER) if profile.newest_only else rows
 
 
 def clean(feed: DataFrame, profile: CleaningProfile, stop_on_unreadable: bool = False) -> DataFrame:
     """The rows of the text feed that the profile keeps, as ``CLEANED_COLUMNS``."""
-    return thin_out(valid_rows(feed, profile, stop_on_unreadable), profile)
+    passing = screen(feed, profile, stop_on_unreadable).where(F.isnull("reason"))
+    valid = comparable_rows(passing, profile).distinct().select(*CLEANED_COLUMNS)
+    return thin_out(checkpointed(valid) if profile.outlier_columns else valid, profile)

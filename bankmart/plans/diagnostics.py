@@ -9,9 +9,10 @@ from bankmart import schema
 from bankmart.functions.columns import as_rows, first_match
 from bankmart.functions.dates import year_and_month
 from bankmart.functions.text import null_if_missing, parse_number
+from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import stack_tables
 from bankmart.operators.outliers import Fences, remove_outliers
-from bankmart.plans.cleaning import Reason, clean, cleaned_columns, merge_copies, screen
+from bankmart.plans.cleaning import Reason, clean, cleaned_columns, comparable_rows, screen
 from bankmart.plans.profiles import STRICT, CleaningProfile
 from bankmart.sources.targets import Target, replace_tables
 from bankmart.workspace import checkpointed
@@ -66,7 +67,7 @@ def strict_funnel(feed: DataFrame) -> DataFrame:
     Rather than counting after each stage, this marks every row with the stage that drops it and
     sums up the marks once.
     """
-    distinct = merge_copies(screen(feed, STRICT), STRICT, "reason")
+    distinct = count_copies(comparable_rows(screen(feed, STRICT), STRICT))
     customer = null_if_missing("customer_id").alias("customer_id")
     rows = checkpointed(distinct.select(customer, *STRICT.outlier_columns, "reason", "copies"))
     _, fences = remove_outliers(rows.where(F.isnull("reason")), STRICT.outlier_columns)

@@ -1,26 +1,26 @@
 """The full loads. Each cleans the feed once, checkpoints the result, and writes all its tables.
 
 Nothing is written before cleaning has finished, so a feed that stops a load leaves the target
-as it was. Each load returns its cleaned rows.
+as it was.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import schema, star
 from bankmart.functions.dates import midnight
 from bankmart.operators.mapping import Step, run_step, stack_tables
 from bankmart.plans import cleaning
-from bankmart.plans.profiles import BASIC, CONFORMED, LENIENT, STRICT
+from bankmart.plans.profiles import BASIC, CONFORMED, LENIENT, STRICT, CleaningProfile
 from bankmart.quality import profiling
 from bankmart.quality.star_audits import require_sound_keys
 from bankmart.reports.spending import amount_by_age
 from bankmart.sources import deliveries
 from bankmart.sources.feed import null_missing_tokens, read_feed
-from bankmart.sources.targets import CsvFolder, Target, append_and_count, replace_tables
+from bankmart.sources.targets import CsvFolder, Target, replace_tables
 from bankmart.star import Star
 from bankmart.workspace import checkpointed
 
@@ -37,45 +37,43 @@ _LENIENT_TRANSACTIONS = (
 
 
 @dataclass(frozen=True)
-class StrictLoad:
-    """What a strict load did. ``copies_found`` counts surplus copies of otherwise valid rows."""
+class LoadResult:
+    """The rows that a load stored, their number, and what cleaning did to the feed."""
 
     rows: DataFrame
-    copies_found: int
     rows_loaded: int
+    tally: cleaning.Tally
 
 
-@dataclass(frozen=True)
-class DeliveryLoad:
-    """The star that delivered files were loaded into, and how many lines had to stay out."""
-
-    star: Star
-    malformed_lines: int
+def _cleaned(screened: DataFrame, profile: CleaningProfile) -> LoadResult:
+    rows, tally = cleaning.sift(screened, profile)
+    count = tally.valid
+    if profile.outlier_columns or profile.newest_only:
+        rows = checkpointed(cleaning.thin_out(rows, profile))
+        count = rows.count()
+    log.info("loading %d rows; found %d copies; rejected %s", count, tally.copies, tally.rejected)
+    return LoadResult(rows, count, tally)
 
 
 def strict_load(
     spark: SparkSession, csv_path: str, target: Target, stop_on_unreadable: bool = False
-) -> StrictLoad:
+) -> LoadResult:
     """The production load: each customer's newest row that is neither faulty nor an outlier.
 
     Those rows replace the star, which thus holds one transaction per customer, and are appended
     to the history table. The append comes last, so that a load that failed can be run again.
     """
-    found = Observation()
-    valid = cleaning.valid_rows(read_feed(spark, csv_path), STRICT, stop_on_unreadable)
-    valid = valid.observe(found, F.sum(F.col("copies") - 1).alias("copies"))
-    rows = checkpointed(cleaning.thin_out(valid, STRICT))
-    copies = found.get["copies"] or 0
-    log.info("found %d surplus copies in %s", copies, csv_path)
-
-    newest = Star(rows.select(*schema.CUSTOMERS), star.transaction_table(rows), star.time_table(rows))
+    load = _cleaned(cleaning.screen(read_feed(spark, csv_path), STRICT, stop_on_unreadable), STRICT)
+    customers = load.rows.select(*schema.CUSTOMERS)
+    newest = Star(customers, star.transaction_table(load.rows), star.time_table(load.rows))
     replace_tables([target], newest.tables())
-    return StrictLoad(rows, copies, append_and_count(target, star.HISTORY_TABLE, rows))
+    target.append(star.HISTORY_TABLE, load.rows)
+    return load
 
 
 def basic_load(
     spark: SparkSession, csv_path: str, target: Target, stop_on_unreadable: bool = False
-) -> DataFrame:
+) -> LoadResult:
     """The exploratory load: light cleaning, every transaction kept, and a profile of the feed.
 
     Beside the star, whose customer table has one row per transaction, it writes
@@ -83,7 +81,8 @@ def basic_load(
     ``cleaned``; ``negative_ages``, which should be empty; and ``amount_by_age``.
     """
     feed = checkpointed(null_missing_tokens(read_feed(spark, csv_path)))
-    rows = checkpointed(cleaning.clean(feed, BASIC, stop_on_unreadable))
+    load = _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
+    rows = load.rows
     detailed = Star(
         star.customer_detail_table(rows), star.transaction_table(rows), star.time_table(rows)
     )
@@ -93,7 +92,7 @@ def basic_load(
         "amount_by_age": amount_by_age(rows),
     }
     replace_tables([target], findings | detailed.tables())
-    return rows
+    return load
 
 
 def _profiles(stages: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -114,7 +113,7 @@ def lenient_load(
     target_folder: str,
     database: Target,
     time_step: Step = star.time_table_step,
-) -> DataFrame:
+) -> LoadResult:
     """The cloud load: repair dates and check ages, but pass money and time on as text.
 
     The star goes both to compressed CSV under ``target_folder`` and to the database. Its dates
@@ -123,33 +122,30 @@ def lenient_load(
     Args:
         time_step: builds the time table, as its first output, from the table ``cleaned``.
     """
-    cleaned = cleaning.clean(read_feed(spark, source_folder), LENIENT)
-    rows = checkpointed(cleaned.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS}))
+    load = _cleaned(cleaning.screen(read_feed(spark, source_folder), LENIENT), LENIENT)
+    rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
     dates = checkpointed(run_step(time_step, {"cleaned": rows}))
     detailed = Star(star.customer_detail_table(rows), rows.select(*_LENIENT_TRANSACTIONS), dates)
     replace_tables([CsvFolder(spark, target_folder), database], detailed.tables())
-    return rows
+    return replace(load, rows=rows)
 
 
-def conformed_load(feed: DataFrame, target: Target, stop_on_unreadable: bool = False) -> Star:
+def conformed_load(feed: DataFrame, target: Target, stop_on_unreadable: bool = False) -> LoadResult:
     """Load the text feed into a star on which joins neither add nor lose a transaction.
 
-    Returns the stored star, after checking its keys. This is the load to report from.
+    This is the load to report from. It ends by checking the keys of what it has stored.
     """
-    rows = checkpointed(cleaning.clean(feed, CONFORMED, stop_on_unreadable))
-    replace_tables([target], star.conformed_star(rows).tables())
-    stored = Star.read(target)
-    require_sound_keys(stored)
-    return stored
-
-
-def load_deliveries(spark: SparkSession, folder: str, target: Target) -> DeliveryLoad:
-    """A conformed load of all CSV files under a folder, leaving out their malformed lines."""
-    seen = Observation()
-    lines = deliveries.read_data_lines(spark, folder).observe(
-        seen, F.count_if(~deliveries.is_well_formed()).alias("malformed")
-    )
-    stored = conformed_load(deliveries.records(lines), target)
-    malformed = seen.get["malformed"]
-    log.info("left out %d malformed lines of %s", malformed, folder)
-    return DeliveryLoad(stored, malformed)
+    return _store_conformed(cleaning.screen(feed, CONFORMED, stop_on_unreadable), target)
+
+
+def load_deliveries(spark: SparkSession, folder: str, target: Target) -> LoadResult:
+    """A conformed load of all CSV files under a folder, which counts and skips malformed lines."""
+    lines = deliveries.read_data_lines(spark, folder)
+    return _store_conformed(cleaning.screen_lines(lines, CONFORMED), target)
+
+
+def _store_conformed(screened: DataFrame, target: Target) -> LoadResult:
+    load = _cleaned(screened, CONFORMED)
+    replace_tables([target], star.conformed_star(load.rows).tables())
+    require_sound_keys(Star.read(target))
+    return load

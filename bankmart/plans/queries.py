@@ -18,6 +18,7 @@ from bankmart.sources.feed import write_feed
 from bankmart.sources.tables import CSV_LINES, RAW_TRANSACTIONS, STAGED_TRANSACTIONS, read_table
 from bankmart.sources.targets import CatalogDatabase, ParquetFolder, Target
 from bankmart.sources.versioned import VersionedTables
+from bankmart.star import Star
 from bankmart.workspace import new_folder
 
 
@@ -36,14 +37,14 @@ def etl_strict_load(spark: SparkSession, data_dir: str, target: Target | None =
 def etl_basic_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Run the exploratory load, and return every row that it keeps."""
     target = target or CatalogDatabase.fresh(spark, "basic_load")
-    return loads.basic_load(spark, _feed_as_files(spark, data_dir), target)
+    return loads.basic_load(spark, _feed_as_files(spark, data_dir), target).rows
 
 
 def etl_lenient_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Run the cloud load, and return every row that it keeps."""
     target = target or CatalogDatabase.fresh(spark, "lenient_load")
     export = new_folder(spark, "lenient_export")
-    return loads.lenient_load(spark, _feed_as_files(spark, data_dir), export, target)
+    return loads.lenient_load(spark, _feed_as_files(spark, data_dir), export, target).rows
 
 
 def etl_conformed_load(
@@ -51,8 +52,8 @@ def etl_conformed_load(
 ) -> DataFrame:
     """Load the raw feed into a sound star, and return that star joined together again."""
     target = target or ParquetFolder.fresh(spark, "conformed_load")
-    stored = loads.conformed_load(read_table(spark, data_dir, RAW_TRANSACTIONS), target)
-    return joined_star(stored, "date_id")
+    loads.conformed_load(read_table(spark, data_dir, RAW_TRANSACTIONS), target)
+    return joined_star(Star.read(target), "date_id")
 
 
 def feed_to_age_report(
@@ -62,7 +63,8 @@ def feed_to_age_report(
     folder = new_folder(spark, "deliveries")
     write_delivery_files(read_table(spark, data_dir, CSV_LINES), folder)
     target = target or ParquetFolder.fresh(spark, "delivery_load")
-    return age_groups(loads.load_deliveries(spark, folder, target).star)
+    loads.load_deliveries(spark, folder, target)
+    return age_groups(Star.read(target))
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:

@@ -3,6 +3,7 @@ SELECT month, location, count(*) AS transaction_count, sum(amount) AS total_amou
 FROM (${reports/with_customers_and_dates})
 GROUP BY month, location
 QUALIFY 10 >= row_number() OVER (
-    PARTITION BY month ORDER BY round(sum(amount), 2) DESC NULLS LAST, location NULLS FIRST
+    PARTITION BY month
+    ORDER BY round(sum(amount)::DECIMAL(38, 6), 2) DESC NULLS LAST, location NULLS FIRST
 )
-ORDER BY month, round(total_amount, 2) DESC NULLS LAST, location NULLS FIRST
+ORDER BY month, round(total_amount::DECIMAL(38, 6), 2) DESC NULLS LAST, location NULLS FIRST

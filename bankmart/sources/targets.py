@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -179,9 +179,8 @@ def replace_and_read(target: Target, table: str, rows: DataFrame) -> DataFrame:
 
 
 def append_and_count(target: Target, table: str, rows: DataFrame) -> int:
-    """Append the rows and return their number, which is counted in passing."""
-    loaded = Observation()
-    target.append(table, rows.observe(loaded, F.count("*").alias("rows")))
-    count = loaded.get["rows"]
+    """Append the rows, which should be stored or checkpointed, and return their number."""
+    target.append(table, rows)
+    count = rows.count()
     log.info("appended %d rows to %s", count, table)
     return count

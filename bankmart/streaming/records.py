@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart import schema
 from bankmart.functions.columns import double
 from bankmart.operators.outliers import Fences
-from bankmart.plans.cleaning import cleaned_columns, screen
+from bankmart.plans.cleaning import cleaned_columns, screen_lines
 from bankmart.plans.profiles import CONFORMED
 from bankmart.sources import deliveries
 from bankmart.sources.versioned import Change
@@ -18,8 +18,6 @@ QUARANTINE_TABLE = "quarantined_lines"
 DISTINCT_TABLE = "distinct_transactions"
 ALERT_TABLE = "outlier_alerts"
 
-MALFORMED = "malformed"
-
 
 def clean_lines(lines: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append each delivered data line to the clean records or, with a reason, to the quarantine.
@@ -27,9 +25,8 @@ def clean_lines(lines: DataFrame, sink: StreamSink) -> StreamingQuery:
     The row rules are those of the conformed load. Both tables are committed together.
     """
     origin = ("file_path", "line_no")
-    reason = F.when(deliveries.is_well_formed(), F.col("reason")).otherwise(MALFORMED)
-    screened = screen(deliveries.with_fields(deliveries.data_lines(lines)), CONFORMED)
-    judged = screened.select(*origin, "line_text", *cleaned_columns(CONFORMED), reason.alias("reason"))
+    screened = screen_lines(deliveries.data_lines(lines), CONFORMED)
+    judged = screened.select(*origin, "line_text", *cleaned_columns(CONFORMED), "reason")
 
     def split(batch: DataFrame, change: Change) -> None:
         change.append(CLEAN_TABLE, batch.where(F.isnull("reason")).drop("line_text", "reason"))
