@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(column_name: str) -> str:
+    """The name as an identifier, even if it holds spaces, dots or backticks."""
+    return "`" + column_name.replace("`", "``") + "`"
+
+
 def double(value: float | None) -> Column:
     """A constant that is a double even when it is null."""
     return F.lit(value).cast("double")

@@ -6,7 +6,7 @@ Text is never trimmed or case-folded, and a form has to match the whole value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankmart.functions.columns import ColumnOrName, as_column
+from bankmart.functions.columns import ColumnOrName, as_column, quoted
 
 # What spreadsheets, databases and data-frame libraries write in place of a missing value.
 MISSING_TOKENS = (
@@ -30,7 +30,7 @@ MISSING_TOKENS = (
     "nan",
     "null",
 )
-_MISSING_TOKENS_SQL = "array({})".format(", ".join(f"'{token}'" for token in MISSING_TOKENS))
+_MISSING_TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 # Fifteen digits are the most that a double always holds exactly.
 INTEGER = r"-?[0-9]{1,15}"
@@ -42,9 +42,10 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def is_missing(text: ColumnOrName) -> Column:
+def is_missing(column_name: str) -> Column:
     """True for null and for every missing-value token."""
-    return F.array_contains(F.expr(_MISSING_TOKENS_SQL), F.coalesce(text, F.lit("")))
+    # One SQL expression, because ``isin`` would make a call to the JVM for each token.
+    return F.expr(f"({quoted(column_name)} IN ({_MISSING_TOKENS_SQL})) IS NOT FALSE")
 
 
 def is_empty(text: ColumnOrName) -> Column:
@@ -52,8 +53,10 @@ def is_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")) == ""
 
 
-def null_if_missing(text: ColumnOrName) -> Column:
-    return F.when(~is_missing(text), as_column(text))
+def null_if_missing(column_name: str) -> Column:
+    """The column's text, or null in place of a missing-value token."""
+    text = quoted(column_name)
+    return F.expr(f"if({text} IN ({_MISSING_TOKENS_SQL}), NULL, {text})")
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -66,9 +69,9 @@ def parse_integer(text: ColumnOrName) -> Column:
     return F.when(matches(text, INTEGER), as_column(text)).cast("bigint")
 
 
-def is_unreadable(text: ColumnOrName, parsed: ColumnOrName) -> Column:
+def is_unreadable(column_name: str, parsed: Column) -> Column:
     """True where there was a value, but parsing made nothing of it."""
-    return F.isnull(parsed) & ~is_missing(text)
+    return F.isnull(parsed) & ~is_missing(column_name)
 
 
 def stop_if_unreadable(column_name: str, parsed: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bankmart import schema
 from bankmart.functions.age import age_at_transaction
 from bankmart.maintenance.staged import with_plausible_age
-from bankmart.maintenance.upsert import OPENING_DELIVERY, as_opening_rows, upsert
+from bankmart.maintenance.upsert import as_opening_rows, upsert
 from bankmart.operators.dedup import last_per_key
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import CUSTOMER_TABLE
@@ -29,8 +29,7 @@ def customers_from_staged(staged: DataFrame) -> DataFrame:
 
 def open_customers(store: VersionedTables, customers: DataFrame) -> None:
     """Start the store's customer table as a copy of an existing one."""
-    with store.change(f"{CUSTOMER_TABLE}/{OPENING_DELIVERY}") as change:
-        change.replace(CUSTOMER_TABLE, as_opening_rows(customers.select(*schema.CUSTOMERS)))
+    store.open_table(CUSTOMER_TABLE, as_opening_rows(customers.select(*schema.CUSTOMERS)))
 
 
 def upsert_customer_details(store: VersionedTables, staged: DataFrame, delivery: str) -> None:

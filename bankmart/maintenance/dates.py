@@ -13,8 +13,7 @@ from bankmart.star import TIME_TABLE, time_table
 
 def open_time_table(store: VersionedTables, dates: DataFrame) -> None:
     """Start the store's time table as a copy of an existing one, with ``added`` false."""
-    with store.change(TIME_TABLE) as change:
-        change.replace(TIME_TABLE, dates.select(*schema.DATES).withColumn("added", F.lit(False)))
+    store.open_table(TIME_TABLE, dates.select(*schema.DATES).withColumn("added", F.lit(False)))
 
 
 def add_missing_dates(store: VersionedTables, transaction_tables: Iterable[DataFrame]) -> None:

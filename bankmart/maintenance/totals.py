@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from bankmart import schema
 from bankmart.functions.dates import year_and_quarter
 from bankmart.maintenance.staged import identified, last_arrivals
-from bankmart.maintenance.upsert import OPENING_DELIVERY
 from bankmart.operators.joins import salted_join
 from bankmart.operators.mapping import union_all
 from bankmart.sources.versioned import VersionedTables
@@ -27,8 +26,7 @@ _COUNTED = ("transaction_id", "transaction_date", "amount")
 
 def open_quarter_totals(store: VersionedTables, history: DataFrame) -> None:
     """Store the totals of all transactions so far."""
-    with store.change(f"{TOTALS_TABLE}/{OPENING_DELIVERY}") as change:
-        change.replace(TOTALS_TABLE, _summed(_entries(history, +1)))
+    store.open_table(TOTALS_TABLE, _summed(_entries(history, +1)))
 
 
 def apply_delivery(

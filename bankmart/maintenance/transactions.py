@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.maintenance.staged import identified, last_arrivals, unidentified
-from bankmart.maintenance.upsert import OPENING_DELIVERY, as_opening_rows, upsert
+from bankmart.maintenance.upsert import as_opening_rows, upsert
 from bankmart.operators.joins import salted_join
 from bankmart.sources.versioned import VersionedTables, partitions_of
 from bankmart.star import TRANSACTION_TABLE, transaction_table
@@ -20,9 +20,8 @@ def _quarter() -> Column:
 
 def open_transactions(store: VersionedTables, transactions: DataFrame) -> None:
     """Start the store's fact table as a copy of an existing one, partitioned by quarter."""
-    with store.change(f"{TRANSACTION_TABLE}/{OPENING_DELIVERY}") as change:
-        opening = as_opening_rows(transaction_table(transactions))
-        change.replace(TRANSACTION_TABLE, opening, _quarter())
+    opening = as_opening_rows(transaction_table(transactions))
+    store.open_table(TRANSACTION_TABLE, opening, _quarter())
 
 
 def merge_delivery(store: VersionedTables, staged: DataFrame, delivery: str) -> None:

@@ -57,7 +57,8 @@ def fit_and_test(staged: DataFrame, test_from: date, model_path: str) -> DataFra
         model = fit_amount_model(training)
         model.save(model_path)
         line = model.stages[-1]
-        coefficients = dict(zip(coefficients, [line.intercept, *line.coefficients.tolist()]))
+        slopes = line.coefficients.toArray().tolist()
+        coefficients = dict(zip(coefficients, [line.intercept, *slopes]))
         scored = model.transform(test)
 
     return scored.agg(

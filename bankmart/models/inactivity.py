@@ -58,17 +58,20 @@ def training_cutoff(transactions: DataFrame, cutoff: date) -> date | None:
 
 
 def fit_inactivity_model(transactions: DataFrame, cutoff: date) -> PipelineModel | None:
-    """A logistic regression on the transactions before the cutoff; None if they span too little."""
+    """A logistic regression on what precedes the cutoff; None unless that shows both outcomes."""
     earlier = training_cutoff(transactions, cutoff)
     if earlier is None:
         return None
     known = transactions.where(F.col("transaction_date") < cutoff)
-    examples = customers_at(known, earlier).withColumn("label", F.col("inactive").cast("double"))
+    label = F.col("inactive").cast("double").alias("label")
+    examples = checkpointed(customers_at(known, earlier).select(label, *_INPUTS))
+    if examples.select("label").distinct().count() < 2:
+        return None
     stages = [
         VectorAssembler(inputCols=_INPUTS, outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(checkpointed(examples.select("label", *_INPUTS)))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def predict_inactivity(transactions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -85,7 +88,8 @@ def predict_inactivity(transactions: DataFrame, cutoff: date, model_path: str) -
 def inactivity_probability(model: PipelineModel) -> Column:
     """The model as an expression over ``customers_at``, which needs no vectors and no UDF."""
     regression = model.stages[-1]
-    terms = (F.col(name) * weight for name, weight in zip(_INPUTS, regression.coefficients.tolist()))
+    weights = regression.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(_INPUTS, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
 
 

@@ -1,14 +1,15 @@
 """Reshaping tables: declarative column mappings, and steps that users plug into a load."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from bankmart.functions.columns import quoted
 from bankmart.schema import SchemaError
 
 Tables = Mapping[str, DataFrame]
@@ -45,15 +46,10 @@ def apply_mapping(rows: DataFrame, mapping: Iterable[ColumnMapping | tuple]) ->
     if repeated := [name for name, uses in targets.items() if uses > 1]:
         raise SchemaError(f"the mapping names a target twice: {', '.join(repeated)}")
     return rows.select(
-        *(_named(entry.source).cast(entry.target_type).alias(entry.target) for entry in kept)
+        [F.col(quoted(entry.source)).cast(entry.target_type).alias(entry.target) for entry in kept]
     )
 
 
-def _named(name: str) -> Column:
-    """The column of exactly that name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def run_step(step: Step, tables: Tables, pick: str | int = 0) -> DataFrame:
     """Run a step from named tables to named tables, and pick one output by name or position."""
     outputs = step(dict(tables))
@@ -73,12 +69,12 @@ def stack_tables(tables: Tables, label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def with_computed_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that are costly to compute, such that each is computed once per row.
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters from computing those columns again. The columns move to the end.
 
-    After a plain ``withColumns`` the optimizer copies an expression into every later filter that
-    mentions it, which parses a date a dozen times over. Filters cannot move past a generator, so
-    the values pass through one that yields exactly one row.
+    The optimizer copies a column's expression into every filter that mentions it, which parses a
+    date a dozen times over. Filters cannot move past a generator, so the values pass through one
+    that yields exactly one row.
     """
-    computed = rows.withColumns(dict(columns))
-    return computed.select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

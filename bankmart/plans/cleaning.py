@@ -15,7 +15,7 @@ from bankmart.functions import age, text
 from bankmart.functions.columns import any_of, first_match
 from bankmart.functions.dates import parse_date
 from bankmart.operators.dedup import count_copies, last_per_key
-from bankmart.operators.mapping import with_computed_columns
+from bankmart.operators.mapping import computed_once
 from bankmart.operators.outliers import remove_outliers
 from bankmart.plans.profiles import CleaningProfile
 from bankmart.sources import deliveries
@@ -68,9 +68,14 @@ def screen(
         for name in profile.guarded_columns:
             parsers[name] = text.stop_if_unreadable(name, parsers[name])
 
-    parsed = with_computed_columns(feed, {_parsed(name): value for name, value in parsers.items()})
+    parsed = {_parsed(name): value for name, value in parsers.items()}
     years = age.age_at_transaction(*map(_parsed, schema.DATE_COLUMNS), profile.repair_same_day)
-    return parsed.withColumn("age", years).withColumn("reason", _first_broken_rule(profile))
+    judged = (
+        feed.withColumns(parsed)
+        .withColumn("age", years)
+        .withColumn("reason", _first_broken_rule(profile))
+    )
+    return computed_once(judged, [*parsed, "age", "reason"])
 
 
 def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:

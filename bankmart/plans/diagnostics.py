@@ -1,6 +1,7 @@
 """What cleaning does to a feed: the rows it rejects, its losses by stage, and by profile."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from bankmart.functions.text import null_if_missing, parse_number
 from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import stack_tables
 from bankmart.operators.outliers import Fences, remove_outliers
-from bankmart.plans.cleaning import Reason, clean, cleaned_columns, comparable_rows, screen
+from bankmart.plans.cleaning import Reason, clean, comparable_rows, screen
 from bankmart.plans.profiles import STRICT, CleaningProfile
+from bankmart.session import in_parallel
 from bankmart.sources.targets import Target, replace_tables
+from bankmart.star import Star
 from bankmart.workspace import checkpointed
 
 REJECTED_TABLE = "rejected_rows"
@@ -50,14 +53,13 @@ _OUTLIER_STAGE = {
 
 
 def quarantine_rejected_rows(feed: DataFrame, profile: CleaningProfile, target: Target) -> None:
-    """Split the feed by the profile's row rules into two tables. Copies all stay.
+    """Split the feed by the profile's row rules into two tables. Together they are the feed.
 
-    Rejected rows keep their text and gain a ``reason``, so that the sender can correct them.
-    Accepted rows are stored cleaned.
+    Rejected rows gain a ``reason``, so that the sender can correct them.
     """
-    screened = screen(feed, profile)
-    rejected = screened.where(F.isnotnull("reason")).select(*schema.FEED_COLUMNS, "reason")
-    accepted = screened.where(F.isnull("reason")).select(*cleaned_columns(profile))
+    screened = screen(feed, profile).select(*feed.columns, "reason")
+    rejected = screened.where(F.isnotnull("reason"))
+    accepted = screened.where(F.isnull("reason")).drop("reason")
     replace_tables([target], {REJECTED_TABLE: rejected, ACCEPTED_TABLE: accepted})
 
 
@@ -130,3 +132,15 @@ def compare_profiles(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -
             F.sum("amount").alias("total_amount"),
         )
     )
+
+
+def compare_reports(
+    feed: DataFrame, profiles: Mapping[str, CleaningProfile], report: Callable[[Star], DataFrame]
+) -> DataFrame:
+    """The same report on the star that each named profile would load. No star is stored."""
+
+    def report_after(profile: CleaningProfile) -> DataFrame:
+        return report(profile.star(checkpointed(clean(feed, profile))).with_report_types())
+
+    reports = in_parallel(feed.sparkSession, [partial(report_after, p) for p in profiles.values()])
+    return stack_tables(dict(zip(profiles, reports)), "profile")

@@ -64,9 +64,7 @@ def strict_load(
     to the history table. The append comes last, so that a load that failed can be run again.
     """
     load = _cleaned(cleaning.screen(read_feed(spark, csv_path), STRICT, stop_on_unreadable), STRICT)
-    customers = load.rows.select(*schema.CUSTOMERS)
-    newest = Star(customers, star.transaction_table(load.rows), star.time_table(load.rows))
-    replace_tables([target], newest.tables())
+    replace_tables([target], STRICT.star(load.rows).tables())
     target.append(star.HISTORY_TABLE, load.rows)
     return load
 
@@ -82,16 +80,12 @@ def basic_load(
     """
     feed = checkpointed(null_missing_tokens(read_feed(spark, csv_path)))
     load = _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
-    rows = load.rows
-    detailed = Star(
-        star.customer_detail_table(rows), star.transaction_table(rows), star.time_table(rows)
-    )
     findings = {
-        **_profiles({"raw": feed, "cleaned": rows}),
-        "negative_ages": rows.where(F.col("age") < 0),
-        "amount_by_age": amount_by_age(rows),
+        **_profiles({"raw": feed, "cleaned": load.rows}),
+        "negative_ages": load.rows.where(F.col("age") < 0),
+        "amount_by_age": amount_by_age(load.rows),
     }
-    replace_tables([target], findings | detailed.tables())
+    replace_tables([target], findings | BASIC.star(load.rows).tables())
     return load
 
 
@@ -125,7 +119,7 @@ def lenient_load(
     load = _cleaned(cleaning.screen(read_feed(spark, source_folder), LENIENT), LENIENT)
     rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
     dates = checkpointed(run_step(time_step, {"cleaned": rows}))
-    detailed = Star(star.customer_detail_table(rows), rows.select(*_LENIENT_TRANSACTIONS), dates)
+    detailed = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates)
     replace_tables([CsvFolder(spark, target_folder), database], detailed.tables())
     return replace(load, rows=rows)
 
@@ -146,6 +140,6 @@ def load_deliveries(spark: SparkSession, folder: str, target: Target) -> LoadRes
 
 def _store_conformed(screened: DataFrame, target: Target) -> LoadResult:
     load = _cleaned(screened, CONFORMED)
-    replace_tables([target], star.conformed_star(load.rows).tables())
+    replace_tables([target], CONFORMED.star(load.rows).tables())
     require_sound_keys(Star.read(target))
     return load

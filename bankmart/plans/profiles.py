@@ -1,9 +1,13 @@
 """The four sets of cleaning rules. They share one implementation but give different answers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from bankmart.functions.dates import DAY_FIRST, FIXED_FORMAT, MONTH_FIRST, DateRule
 from bankmart.schema import DATE_COLUMNS, GENDERS
+from bankmart.star import Star, conformed_star, detailed_star, newest_only_star
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,7 @@ class CleaningProfile:
         outlier_columns: the columns to rid of outliers, in that order.
         newest_only: keep just each customer's newest row.
         guarded_columns: where unreadable text stops a load that is asked to stop on it.
+        star: cuts the cleaned rows into the three tables.
     """
 
     birth_date: DateRule = DAY_FIRST
@@ -32,6 +37,7 @@ class CleaningProfile:
     outlier_columns: tuple[str, ...] = ()
     newest_only: bool = False
     guarded_columns: tuple[str, ...] = DATE_COLUMNS
+    star: Callable[[DataFrame], Star] = conformed_star
 
 
 OUTLIER_COLUMNS = ("account_balance", "amount", "age")
@@ -45,12 +51,16 @@ STRICT = CleaningProfile(
     outlier_columns=OUTLIER_COLUMNS,
     newest_only=True,
     guarded_columns=("account_balance", "amount", "customer_dob"),
+    star=newest_only_star,
 )
 BASIC = CleaningProfile(
     birth_date=MONTH_FIRST,
     transaction_date=MONTH_FIRST,
     repair_same_day=True,
     dates_compare_as_text=True,
+    star=detailed_star,
 )
-LENIENT = CleaningProfile(typed=False)
+LENIENT = CleaningProfile(typed=False, star=detailed_star)
 CONFORMED = CleaningProfile()
+
+PROFILES = {"strict": STRICT, "basic": BASIC, "lenient": LENIENT, "conformed": CONFORMED}

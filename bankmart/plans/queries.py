@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans import diagnostics, loads, resumable
-from bankmart.plans.profiles import BASIC, LENIENT, STRICT
+from bankmart.plans.profiles import PROFILES, STRICT
 from bankmart.reports.flat import joined_star
 from bankmart.reports.spending import age_groups
 from bankmart.sources.deliveries import write_delivery_files
@@ -106,5 +106,11 @@ def strict_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict, basic and lenient loads each make of the feed, month by month."""
-    profiles = {"strict": STRICT, "basic": BASIC, "lenient": LENIENT}
+    profiles = {name: PROFILES[name] for name in ("strict", "basic", "lenient")}
     return diagnostics.compare_profiles(read_table(spark, data_dir, RAW_TRANSACTIONS), profiles)
+
+
+def compare_age_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age-group report as it comes out on the star of each of the four loads."""
+    feed = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    return diagnostics.compare_reports(feed, PROFILES, age_groups)

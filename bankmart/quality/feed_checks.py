@@ -28,21 +28,28 @@ def _has_its_form() -> dict[str, Column]:
 
 def check_values(feed: DataFrame) -> DataFrame:
     """Count each column's ``ok``, ``missing`` and ``invalid`` values, with the smallest of each."""
-    values = feed.select(
-        as_rows(
-            {
-                "column_name": name,
-                "status": F.when(text.is_missing(name), "missing")
-                .when(has_form, "ok")
-                .otherwise("invalid"),
-                "value": F.col(name),
-            }
-            for name, has_form in _has_its_form().items()
-        )
-    )
-    return values.groupBy("column_name", "status").agg(
-        F.count("*").alias("row_count"), F.min("value").alias("example")
+    # Each test gets a column of its own: inside a CASE, Spark would repeat its common parts.
+    tested = feed.withColumns(
+        {f"{name}_missing": text.is_missing(name) for name in schema.FEED_COLUMNS}
+        | {f"{name}_has_form": has_form for name, has_form in _has_its_form().items()}
     )
+    # One aggregate without groups: to take the minimum of text per group, Spark would sort it all.
+    findings = tested.agg(as_rows(row for name in schema.FEED_COLUMNS for row in _findings(name)))
+    return findings.where(F.col("row_count") > 0)
+
+
+def _findings(name: str) -> list[dict[str, object]]:
+    missing, has_form = F.col(f"{name}_missing"), is_true(F.col(f"{name}_has_form"))
+    statuses = {"missing": missing, "ok": ~missing & has_form, "invalid": ~missing & ~has_form}
+    return [
+        {
+            "column_name": name,
+            "status": status,
+            "row_count": F.count_if(applies),
+            "example": F.min(F.when(applies, F.col(name))),
+        }
+        for status, applies in statuses.items()
+    ]
 
 
 def date_readings(feed: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from bankmart.functions.columns import quoted
+
 Columns = Mapping[str, str]
 
 # The names in a feed file's header, in file order, and the column each one becomes.
@@ -83,7 +85,7 @@ class SchemaError(ValueError):
 
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
 def require_columns(table: DataFrame, columns: Columns, table_name: str) -> None:

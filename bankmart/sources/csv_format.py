@@ -1,7 +1,7 @@
 """CSV as RFC 4180 has it, so that any text survives being written and read back.
 
-Spark's defaults differ in three ways that lose data: they escape quotes with a backslash, trim
-values on writing, and end a record at a line break inside quotes.
+Spark's defaults differ in ways that lose data: they escape quotes with a backslash, trim values
+and cut microseconds on writing, and end a record at a line break inside quotes.
 """
 
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -16,5 +16,6 @@ WRITE_OPTIONS = {
     **NO_TRIMMING,
     "header": "true",
     "quoteAll": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": str(RECORDS_PER_FILE),
 }

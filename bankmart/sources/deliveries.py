@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from bankmart import schema
 from bankmart.functions import text
 from bankmart.functions.columns import as_rows
+from bankmart.operators.dedup import first_per_key
+from bankmart.operators.joins import salted_join
 from bankmart.sources import csv_format
+from bankmart.workspace import checkpointed
 
 HEADER_LINE = ",".join(schema.FEED_HEADER)
 _HEADER = rf"\x{{FEFF}}?(?i:{re.escape(HEADER_LINE)})"
@@ -109,6 +112,35 @@ def check_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose data lines, numbers included, equal those of a file delivered before.
+
+    A load that knows files by their path takes these twice. Content is compared by sums of line
+    digests, which tasks add up separately, so no file is ever put together in one place.
+    """
+    digest = F.md5(F.concat_ws(":", "line_no", "line_text"))
+    halves = [F.conv(F.substring("digest", start, 16), 16, 10) for start in (1, 17)]
+    is_data = _is_data_line()
+    files = checkpointed(
+        lines.withColumn("digest", F.when(is_data, digest))
+        .groupBy("file_path")
+        .agg(
+            F.min("delivered_at").alias("delivered_at"),
+            F.count_if(is_data).alias("data_lines"),
+            F.array(*(F.sum(half.cast("decimal(28, 0)")) for half in halves)).alias("content"),
+        )
+        .where(F.col("data_lines") > 0)
+    )
+    originals = first_per_key(files, ["content"], ["delivered_at", "file_path"]).select(
+        "content", F.col("file_path").alias("first_path")
+    )
+    return (
+        salted_join(files, originals, ["content"])
+        .where(F.col("file_path") != F.col("first_path"))
+        .select("file_path", "delivered_at", "data_lines", "first_path")
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all of its values.
 

@@ -78,6 +78,11 @@ def validate_csv_files(
     return deliveries.check_files(lines)
 
 
+def audit_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier one under another path."""
+    return deliveries.resent_files(read_table(spark, data_dir, CSV_LINES))
+
+
 def apply_column_mapping(
     spark: SparkSession, data_dir: str, mapping: Iterable[ColumnMapping] = ARRIVAL_EXTRACT
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from bankmart.schema import SchemaError, ddl
 from bankmart.sources import files
 from bankmart.workspace import new_folder, unique_name
 
@@ -70,6 +71,12 @@ class VersionedTables:
         ]
         return self.spark.read.schema(stored["columns"]).parquet(*paths)
 
+    def open_table(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
+        """Start a table with these rows. If it exists, it is left with all that it has received."""
+        if not self.has(table):
+            with self.change(table) as change:
+                change.replace(table, rows, partition)
+
     @contextmanager
     def change(self, work: str, step: int = 1) -> Iterator["Change"]:
         """Commit the block's writes, and that the work has reached this step, as one event."""
@@ -130,15 +137,18 @@ class Change:
         self._extend(table, self.tables.pop(source))
 
     def _extend(self, table: str, addition: _Table) -> None:
-        kept = self.tables[table]["folders"] if table in self.tables else {}
-        self.tables[table] = _Table(columns=addition["columns"], folders=kept | addition["folders"])
+        stored = self.tables.setdefault(table, addition)
+        if stored["columns"] != addition["columns"]:
+            raise SchemaError(f"{table} has the columns {stored['columns']}, not {addition['columns']}")
+        stored["folders"] |= addition["folders"]
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> _Table:
         folder = f"data/{unique_name(table)}"
         path = f"{self._folder}/{folder}"
+        columns = ddl(dict(rows.dtypes))
         if partition is None:
             rows.write.parquet(path)
-            return _Table(columns=rows.schema.toDDL(), folders={folder: None})
+            return _Table(columns=columns, folders={folder: None})
 
         rows.withColumn(_PARTITION, partition).write.parquet(path, partitionBy=_PARTITION)
         folders = {
@@ -146,7 +156,7 @@ class Change:
             for name in files.list_names(rows.sparkSession, path)
             if name.startswith(f"{_PARTITION}=")
         }
-        return _Table(columns=rows.schema.toDDL(), folders=folders)
+        return _Table(columns=columns, folders=folders)
 
 
 def _is_among(partition: str | None, partitions: Collection[str]) -> bool:

@@ -107,3 +107,13 @@ def time_table_step(tables: Tables) -> Tables:
 def conformed_star(cleaned: DataFrame) -> Star:
     """Every transaction, and one row per customer and day, so that joined totals are true."""
     return Star(customer_table(cleaned), transaction_table(cleaned), time_table(cleaned))
+
+
+def detailed_star(cleaned: DataFrame) -> Star:
+    """A customer row for each transaction, so that a join counts each of n transactions n times."""
+    return Star(customer_detail_table(cleaned), transaction_table(cleaned), time_table(cleaned))
+
+
+def newest_only_star(newest: DataFrame) -> Star:
+    """The star of rows that are already one per customer: each has a single transaction."""
+    return Star(newest.select(*schema.CUSTOMERS), transaction_table(newest), time_table(newest))

@@ -1,7 +1,9 @@
 """Comparing a DataFrame with expected rows or with the result of a DuckDB statement."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -23,6 +25,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode=mode)
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame, expected: Iterable[Sequence], ordered: bool = False) -> None:
     """The same rows, each as often. Doubles may differ by the error of summing in another order."""
     actual, wanted = rows_of(result), [tuple(row) for row in expected]

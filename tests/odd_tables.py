@@ -73,9 +73,12 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Sequence]]) -> str:
 def odd_rows(seed: int = 7, size: int = 600) -> dict[str, list[tuple]]:
     """Rows for all six tables. One customer has a third of the transactions."""
     maker = _RowMaker(seed)
+    feed = maker.with_copies([maker.feed_row() for _ in range(2 * size)])
+    files = [maker.file(number, size // 10) for number in range(10)]
+    resent = [("again/" + path, *line) for path, *line in files[0]]
     return {
-        tables.RAW_TRANSACTIONS: maker.with_copies([maker.feed_row() for _ in range(2 * size)]),
-        tables.CSV_LINES: [line for no in range(10) for line in maker.file(no, size // 10)],
+        tables.RAW_TRANSACTIONS: feed,
+        tables.CSV_LINES: [line for file in [*files, resent] for line in file],
         tables.STAGED_TRANSACTIONS: maker.staged(size),
         tables.MART_CUSTOMERS: maker.with_copies([maker.customer() for _ in range(size // 6)]),
         tables.MART_TRANSACTIONS: maker.with_copies([maker.transaction() for _ in range(size)]),
