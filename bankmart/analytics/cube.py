@@ -16,16 +16,29 @@ def spending_cube(star: Star) -> DataFrame:
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the omitted ``DIMENSIONS``, which tells a subtotal's null
     from a null gender.
+
+    ``DataFrame.cube`` with a distinct count would shuffle every customer sixteen times over. The
+    join has already brought each customer's rows together, so they are reduced to one per cell
+    right there, and only the cells' totals move on.
     """
     profiles = customer_profiles(with_customer_bands(star.customers), _CUSTOMER_DIMENSIONS)
     yearly = spend_per_customer(star.dated_transactions("year"), ["year"])
+    cell = ("rolled_up", *DIMENSIONS)
     return (
-        yearly.join(profiles, "customer_id")
-        .cube(*DIMENSIONS)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            *measures.combined_spend(weight="copies"),
-        )
-        .select("rolled_up", *DIMENSIONS, "transaction_count", "unique_customers", "total_amount")
+        _in_every_subtotal(yearly.join(profiles, "customer_id"))
+        .groupBy("customer_id", *cell)
+        .agg(*measures.combined_spend(weight="copies"))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("unique_customers"), *measures.combined_spend())
+        .select(*cell, "transaction_count", "unique_customers", "total_amount")
     )
+
+
+def _in_every_subtotal(rows: DataFrame) -> DataFrame:
+    """Each row once per value of ``rolled_up``, with the dimensions that this omits made null."""
+    subtotals = F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1).cast("bigint"))
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(DIMENSIONS))
+    }
+    return rows.withColumn("rolled_up", F.explode(subtotals)).withColumns(kept)

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.measures import growth_percent, to_cents
 from bankmart.operators.joins import broadcast_if_small
-from bankmart.reports.rollup import (
-    joined_spend,
-    spend_per_customer,
-    top_spenders,
-    with_customer_bands,
-)
+from bankmart.reports.rollup import calendar_spend, spend_per_customer, top_spenders
 from bankmart.star import Star
 from bankmart.workspace import checkpointed
 
@@ -20,12 +15,7 @@ _MONTH = ["year", "month"]
 def top_locations_per_audience(star: Star, places: int = 3) -> DataFrame:
     """The highest-spending locations of each month of each year, per gender and age group."""
     audience = ["gender", "age_group"]
-    totals = joined_spend(
-        star.dated_transactions(*_MONTH),
-        with_customer_bands(star.customers),
-        by_transaction=_MONTH,
-        by_customer=[*audience, "location"],
-    )
+    totals = calendar_spend(star, _MONTH, [*audience, "location"])
     return top_spenders(totals, [*_MONTH, *audience], "location", places).select(
         *_MONTH, *audience, "ranking", "location", "transaction_count", "total_amount"
     )
@@ -35,7 +25,8 @@ def top_customers(star: Star, places: int = 10) -> DataFrame:
     """Each location's highest-spending customers. One with two locations competes in both."""
     totals = spend_per_customer(star.transactions).where(F.isnotnull("total_amount"))
     residents = star.customers.select("customer_id", "location").distinct()
-    ranked = top_spenders(totals.join(residents, "customer_id"), ["location"], "customer_id", places)
+    contenders = totals.join(residents, "customer_id")
+    ranked = top_spenders(contenders, ["location"], "customer_id", places)
     return ranked.select("location", "ranking", "customer_id", "transaction_count", "total_amount")
 
 
@@ -44,7 +35,7 @@ def monthly_growth(star: Star) -> DataFrame:
 
     Growth is measured against the location's last month with transactions, however long ago.
     """
-    spend = joined_spend(star.dated_transactions(*_MONTH), star.customers, _MONTH, ["location"])
+    spend = calendar_spend(star, _MONTH, ["location"])
     totals = checkpointed(spend.select("location", *_MONTH, "total_amount"))
     # A window by month would bring all the locations of a month into one task.
     months = totals.groupBy(*_MONTH).agg(F.sum("total_amount").alias("month_total"))

@@ -13,9 +13,9 @@ from bankmart.star import Star
 
 
 def cohorts(transactions: DataFrame) -> DataFrame:
-    """For the customers who began in each quarter: how many are active later, and their spending."""
-    quarter = F.trunc("transaction_date", "quarter")
-    active = spend_per_customer(transactions.withColumn("quarter_start", quarter), ["quarter_start"])
+    """Of the customers who began in each quarter: how many are active later, and their spending."""
+    dated = transactions.withColumn("quarter_start", F.trunc("transaction_date", "quarter"))
+    active = spend_per_customer(dated, ["quarter_start"])
     first_quarter = F.min("quarter_start").over(Window.partitionBy("customer_id"))
     elapsed = (F.months_between("quarter_start", "cohort_start") / 3).cast("bigint")
     followed = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.columns import or_zero
-from bankmart.operators.slices import SLICE, with_ordered_slices
+from bankmart.operators.partitioning import SLICE, with_ordered_slices
 
 _BLOCK = ["customer_id", "transaction_date", SLICE]
 _WITHIN_DAY = ["transaction_time", "arrival_id"]

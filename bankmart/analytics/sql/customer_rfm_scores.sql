@@ -1,6 +1,7 @@
 SELECT *,
        1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
-       1 + 5 * (rank() OVER (ORDER BY transaction_count) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY transaction_count) - 1) // count(*) OVER ()
+           AS frequency_score,
        1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS monetary_score
 FROM (
     SELECT customer_id,

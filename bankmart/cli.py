@@ -16,8 +16,10 @@ from bankmart.plans import loads
 from bankmart.quality.star_audits import integrity_report
 from bankmart.reports.pack import run_report_pack
 from bankmart.session import start_session
+from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
+from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.feed import read_feed
-from bankmart.sources.targets import CatalogDatabase, JdbcDatabase, ParquetFolder, Target
+from bankmart.sources.targets import CatalogDatabase, ParquetFolder, Target
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import Star
 from bankmart.streaming import records, summaries
@@ -28,16 +30,10 @@ Arguments = argparse.Namespace
 
 _PLACE_HELP = "a folder for Parquet tables, catalog:DATABASE, or a jdbc: URL"
 _STAR_HELP = f"{_PLACE_HELP}; or store:FOLDER"
+_OUTPUT_HELP = "save the whole result as Parquet in a new folder"
 
-# The streaming jobs that need nothing but their stream, and those that also read a star.
-_STREAMS = {
-    "clean": records.clean_lines,
-    "dedup": records.deduplicate_transactions,
-    "customers": summaries.track_customers,
-    "location-hours": summaries.track_location_hours,
-    "quality": summaries.track_feed_quality,
-}
 _STREAMS_WITH_STAR = ("alerts", "gender-quarters")
+_STREAMS = ("clean", "dedup", "customers", "location-hours", "quality", *_STREAMS_WITH_STAR)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="a CSV file, or a folder tree of them")
     load.add_argument("target", help=_PLACE_HELP)
     load.add_argument("--export", metavar="FOLDER", help="where the lenient load puts its CSV copy")
+    load.add_argument("--separator", default=STANDARD_CSV.separator, help="what separates fields")
+    load.add_argument("--quote", default=STANDARD_CSV.quote, help="what encloses a field")
     load.add_argument(
         "--stop-on-unreadable", action="store_true", help="fail rather than drop an unreadable row"
     )
@@ -75,6 +73,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit).add_argument("star", help=_STAR_HELP)
 
+    sql = command("sql", _sql)
+    sql.add_argument("star", help=_STAR_HELP)
+    sql.add_argument("statement")
+    sql.add_argument("--output", metavar="FOLDER", help=_OUTPUT_HELP)
+
     open_store = command("open-store", _open_store)
     open_store.add_argument("star", help=_STAR_HELP)
     open_store.add_argument("store", help="a new folder")
@@ -85,16 +88,23 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("delivery", help="a name for these records; each name is applied once")
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=[*_STREAMS, *_STREAMS_WITH_STAR])
+    stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox", help="the folder in which Parquet files arrive")
     stream.add_argument("store", help="the job's own folder, for its tables and its checkpoint")
     stream.add_argument("--star", help=_STAR_HELP)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    stream.add_argument(
+        "--merge-every", type=int, default=1, metavar="N", help="batches per rewrite of customers"
+    )
+
+    compact = command("compact", _compact)
+    compact.add_argument("store", help="a store to which no job is writing")
+    compact.add_argument("table")
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see: bankmart list")
     query.add_argument("data_dir", help="the folder with the bank's Parquet tables")
-    query.add_argument("--output", metavar="FOLDER", help="save the whole result in a new folder")
+    query.add_argument("--output", metavar="FOLDER", help=_OUTPUT_HELP)
 
     command("list", _list)
     return parser
@@ -113,7 +123,8 @@ def _place(arguments: Arguments, place: str, create: bool = False) -> Target:
 
 def _star(arguments: Arguments) -> Star:
     if arguments.star.startswith("store:"):
-        return Star.read(VersionedTables(start_session(), arguments.star.removeprefix("store:")))
+        store = VersionedTables(start_session(), arguments.star.removeprefix("store:"))
+        return Star.read(store.snapshot())
     return Star.read(_place(arguments, arguments.star)).with_report_types()
 
 
@@ -121,26 +132,36 @@ def _show(result: DataFrame) -> None:
     result.show(truncate=40)
 
 
+def _save_or_show(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        _show(result)
+
+
 def _load(arguments: Arguments) -> None:
     """Clean CSV files and replace a star with the result."""
     kind, source, stop = arguments.kind, arguments.source, arguments.stop_on_unreadable
+    dialect = CsvDialect(arguments.separator, arguments.quote)
     if (kind == "lenient") != bool(arguments.export):
         arguments.fail("--export is needed by the lenient load, and by no other")
     if stop and kind in ("lenient", "deliveries"):
         arguments.fail(f"the {kind} load never stops on unreadable text")
+    if kind == "deliveries" and dialect != STANDARD_CSV:
+        arguments.fail("deliveries must use commas and double quotes")
 
     spark, target = start_session(), _place(arguments, arguments.target, create=True)
     match kind:
         case "conformed":
-            loads.conformed_load(read_feed(spark, source), target, stop)
+            loads.conformed_load(read_feed(spark, source, dialect), target, stop)
         case "deliveries":
             loads.load_deliveries(spark, source, target)
         case "strict":
-            loads.strict_load(spark, source, target, stop)
+            loads.strict_load(spark, source, target, stop, dialect)
         case "basic":
-            loads.basic_load(spark, source, target, stop)
+            loads.basic_load(spark, source, target, stop, dialect)
         case "lenient":
-            loads.lenient_load(spark, source, arguments.export, target)
+            loads.lenient_load(spark, source, arguments.export, target, dialect=dialect)
 
 
 def _report(arguments: Arguments) -> None:
@@ -153,6 +174,12 @@ def _audit(arguments: Arguments) -> None:
     _show(integrity_report(_star(arguments)))
 
 
+def _sql(arguments: Arguments) -> None:
+    """Run a Spark SQL query on dim_customer, fact_transaction and dim_time."""
+    _star(arguments).create_views()
+    _save_or_show(start_session().sql(arguments.statement), arguments.output)
+
+
 def _open_store(arguments: Arguments) -> None:
     """Copy a star into a store, in which it can be refreshed."""
     open_star(VersionedTables(start_session(), arguments.store), _star(arguments))
@@ -177,23 +204,34 @@ def _stream(arguments: Arguments) -> None:
     columns = schema.DELIVERED_LINES if job == "clean" else schema.STAGED_FEED
     stream = read_inbox(spark, arguments.inbox, columns)
     sink = StreamSink(VersionedTables(spark, arguments.store), arguments.interval)
-    if job == "alerts":
-        (fences,) = column_fences(_star(arguments).transactions, ["amount"])
-        running = records.alert_on_outliers(stream, fences, sink)
-    elif job == "gender-quarters":
-        running = summaries.track_gender_quarters(stream, _star(arguments).customers, sink)
-    else:
-        running = _STREAMS[job](stream, sink)
+    match job:
+        case "clean":
+            running = records.clean_lines(stream, sink)
+        case "dedup":
+            running = records.deduplicate_transactions(stream, sink)
+        case "alerts":
+            (fences,) = column_fences(_star(arguments).transactions, ["amount"])
+            running = records.alert_on_outliers(stream, fences, sink)
+        case "customers":
+            running = summaries.track_customers(stream, sink, arguments.merge_every)
+        case "location-hours":
+            running = summaries.track_location_hours(stream, sink)
+        case "gender-quarters":
+            running = summaries.track_gender_quarters(stream, _star(arguments).customers, sink)
+        case "quality":
+            running = summaries.track_feed_quality(stream, sink)
     running.awaitTermination()
 
 
+def _compact(arguments: Arguments) -> None:
+    """Gather the many small files that a stream has appended to a table."""
+    VersionedTables(start_session(), arguments.store).compact(arguments.table)
+
+
 def _query(arguments: Arguments) -> None:
     """Run a ready-made query on a data folder, and show its first rows or save all of them."""
     result = named_queries()[arguments.name](start_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    _save_or_show(result, arguments.output)
 
 
 def _list(arguments: Arguments) -> None:

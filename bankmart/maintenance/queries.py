@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import local_timestamp
 from bankmart.maintenance import customers, dates, totals, transactions
+from bankmart.maintenance.refresh import open_star, refresh_star
 from bankmart.maintenance.upsert import effect_of
 from bankmart.operators.mapping import Step, run_step
+from bankmart.reports.spending import gender_by_quarter
 from bankmart.sources.tables import (
     MART_CUSTOMERS,
     MART_DATES,
     MART_TRANSACTIONS,
     STAGED_TRANSACTIONS,
+    read_star,
     read_table,
 )
 from bankmart.sources.targets import ParquetFolder, Target, replace_and_read
 from bankmart.sources.versioned import VersionedTables
-from bankmart.star import CUSTOMER_TABLE, TIME_TABLE, TRANSACTION_TABLE, time_table_step
+from bankmart.star import CUSTOMER_TABLE, TIME_TABLE, TRANSACTION_TABLE, Star, time_table_step
 
 CUSTOMER_VERSIONS_TABLE = "customer_versions"
 
@@ -76,6 +79,14 @@ def extend_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TIME_TABLE)
 
 
+def refresh_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the staged records to all three tables of the star, then report gender by quarter."""
+    store = VersionedTables.fresh(spark, "star_refresh")
+    open_star(store, read_star(spark, data_dir))
+    refresh_star(store, read_table(spark, data_dir, STAGED_TRANSACTIONS), _DELIVERY)
+    return gender_by_quarter(Star.read(store.snapshot()))
+
+
 def refresh_quarter_totals(
     spark: SparkSession, data_dir: str, second_delivery_from: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from bankmart.functions.measures import signed_exp, signed_log
 from bankmart.operators.joins import salted_join
 from bankmart.operators.quantiles import exact_quantiles
 
+FEATURES = ("customer_id", "amount")
+
 # An amount is weak evidence, so it may move an estimate by this many levels at most.
 _MAX_AMOUNT_EFFECT = 2.0
 
@@ -35,7 +37,7 @@ class BalanceModel:
     amount_slope: float | None
 
     def estimate(self, records: DataFrame) -> DataFrame:
-        """Add ``estimated_balance``, using nothing but ``customer_id`` and ``amount``."""
+        """Add ``estimated_balance``, using nothing but the ``FEATURES``."""
         effect = double(self.amount_slope) * (signed_log("amount") - double(self.amount_centre))
         limit = F.lit(_MAX_AMOUNT_EFFECT)
         tilt = F.greatest(-limit, F.least(limit, or_zero(effect)))

@@ -59,7 +59,7 @@ def impute_missing_balance(
     is_training = F.isnotnull("account_balance") & is_true(F.col("transaction_date") < test_from)
     model = balances.fit_balance_model(staged.where(is_training))
 
-    others = staged.where(~is_training).select("arrival_id", "customer_id", "amount", "account_balance")
-    estimates = checkpointed(model.estimate(others).drop("customer_id", "amount"))
+    others = staged.where(~is_training).select("arrival_id", *balances.FEATURES, "account_balance")
+    estimates = checkpointed(model.estimate(others).drop(*balances.FEATURES))
     log.info("on %d test rows the error is %s, the median's %s", *model.errors(estimates).first())
     return estimates

@@ -8,7 +8,6 @@ length, and no pass adds edges or gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.columns import as_rows
 from bankmart.operators.joins import salted_join
 from bankmart.workspace import checkpointed, written
 
@@ -33,10 +32,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 def _all_point_at_roots(links: DataFrame) -> bool:
     """Whether every node that has a parent has just that one link."""
-    ends = links.select(
-        as_rows([{"id": F.col("node"), "is_child": True}, {"id": F.col("parent"), "is_child": False}])
-    )
-    nodes = ends.groupBy("id").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("unsettled"))
+    ends = links.unpivot([], ["node", "parent"], "end", "id")
+    has_parent = F.bool_or(F.col("end") == "node")
+    nodes = ends.groupBy("id").agg((has_parent & (F.count("*") > 1)).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()
 
 

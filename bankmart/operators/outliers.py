@@ -12,7 +12,7 @@ from bankmart.operators.dedup import count_copies
 from bankmart.operators.joins import salted_join
 from bankmart.operators.quantiles import exact_quantiles, grouped_quantiles
 from bankmart.session import summary_table
-from bankmart.workspace import checkpointed
+from bankmart.workspace import checkpointed, written
 
 Number = TypeVar("Number", float, Column)
 
@@ -72,15 +72,16 @@ def remove_outliers(
 ) -> tuple[DataFrame, list[Fences]]:
     """Filter column after column, each by the fences of the rows that survived those before.
 
-    Returns the survivors and each step's fences. The rows are scanned a few times per column, so
-    checkpoint them first if they are costly to compute.
+    Returns the survivors and each step's fences. Finding those takes a few passes per column,
+    which read a stored copy of just these columns.
     """
+    numbers = written(rows.select(*columns))
     steps = []
     for name in columns:
-        (fences,) = column_fences(rows, [name], reach)
-        rows = rows.where(fences.keeps())
+        (fences,) = column_fences(numbers, [name], reach)
+        numbers = numbers.where(fences.keeps())
         steps.append(fences)
-    return rows, steps
+    return rows.where(all_of(fences.keeps() for fences in steps)), steps
 
 
 def removal_report(rows: DataFrame, steps: Sequence[Fences]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cutting ordered groups into pieces, for running totals that no single task could compute."""
+"""Sharing out work that would otherwise fall to one task: a large file, or a large group."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,15 @@ from bankmart.workspace import checkpointed
 SLICE = "_slice"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that would leave most cores idle; leave any other alone.
+
+    This pays ahead of costly work on each row, such as parsing a few files that cannot be split.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def with_ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``, which numbers evenly sized stretches of the rows in that order.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.columns import any_of, first_match
-from bankmart.operators.slices import SLICE, with_ordered_slices
+from bankmart.operators.partitioning import SLICE, with_ordered_slices
 
 # The first histogram has cells under 1% wide; each later one cuts a cell into equal parts.
 CELLS_PER_E_FOLD = 128

@@ -138,7 +138,7 @@ def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tall
 
 def thin_out(valid: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Take outliers and older rows from checkpointed valid ones, if the profile asks for that."""
-    rows, _ = remove_outliers(valid, profile.outlier_columns)
+    rows = remove_outliers(valid, profile.outlier_columns)[0] if profile.outlier_columns else valid
     return last_per_key(rows, ["customer_id"], schema.EVENT_ORDER) if profile.newest_only else rows
 
 

@@ -14,7 +14,7 @@ from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import stack_tables
 from bankmart.operators.outliers import Fences, remove_outliers
 from bankmart.plans.cleaning import Reason, clean, comparable_rows, screen
-from bankmart.plans.profiles import STRICT, CleaningProfile
+from bankmart.plans.profiles import CONFORMED, STRICT, CleaningProfile
 from bankmart.session import in_parallel
 from bankmart.sources.targets import Target, replace_tables
 from bankmart.star import Star
@@ -63,6 +63,33 @@ def quarantine_rejected_rows(feed: DataFrame, profile: CleaningProfile, target:
     replace_tables([target], {REJECTED_TABLE: rejected, ACCEPTED_TABLE: accepted})
 
 
+def reconciliation(feed: DataFrame) -> DataFrame:
+    """The feed's rows and money by what the conformed load does with them.
+
+    An ``outcome`` is ``loaded``, ``copy`` or a reason for rejection. The outcomes add up to the
+    feed, and ``loaded`` equals the fact table, so every difference between the two is explained.
+    """
+    distinct = count_copies(comparable_rows(screen(feed, CONFORMED), CONFORMED))
+    loaded = F.isnull("reason").cast("bigint")
+    outcomes = as_rows(
+        [
+            {"outcome": "loaded", "rows": loaded},
+            {"outcome": F.coalesce("reason", F.lit("copy")), "rows": F.col("copies") - loaded},
+        ]
+    )
+    rows = F.col("rows")
+    return (
+        distinct.select(outcomes, "amount")
+        .where(rows > 0)
+        .groupBy("outcome")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("amount"), rows).otherwise(0)).alias("rows_without_amount"),
+            F.sum(rows * F.col("amount")).alias("total_amount"),
+        )
+    )
+
+
 def strict_funnel(feed: DataFrame) -> DataFrame:
     """One row per stage of the strict load: the rows it leaves and removes, and the customers left.
 

@@ -19,6 +19,7 @@ from bankmart.quality import profiling
 from bankmart.quality.star_audits import require_sound_keys
 from bankmart.reports.spending import amount_by_age
 from bankmart.sources import deliveries
+from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.feed import null_missing_tokens, read_feed
 from bankmart.sources.targets import CsvFolder, Target, replace_tables
 from bankmart.star import Star
@@ -56,21 +57,30 @@ def _cleaned(screened: DataFrame, profile: CleaningProfile) -> LoadResult:
 
 
 def strict_load(
-    spark: SparkSession, csv_path: str, target: Target, stop_on_unreadable: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    target: Target,
+    stop_on_unreadable: bool = False,
+    dialect: CsvDialect = STANDARD_CSV,
 ) -> LoadResult:
     """The production load: each customer's newest row that is neither faulty nor an outlier.
 
     Those rows replace the star, which thus holds one transaction per customer, and are appended
     to the history table. The append comes last, so that a load that failed can be run again.
     """
-    load = _cleaned(cleaning.screen(read_feed(spark, csv_path), STRICT, stop_on_unreadable), STRICT)
+    feed = read_feed(spark, csv_path, dialect)
+    load = _cleaned(cleaning.screen(feed, STRICT, stop_on_unreadable), STRICT)
     replace_tables([target], STRICT.star(load.rows).tables())
     target.append(star.HISTORY_TABLE, load.rows)
     return load
 
 
 def basic_load(
-    spark: SparkSession, csv_path: str, target: Target, stop_on_unreadable: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    target: Target,
+    stop_on_unreadable: bool = False,
+    dialect: CsvDialect = STANDARD_CSV,
 ) -> LoadResult:
     """The exploratory load: light cleaning, every transaction kept, and a profile of the feed.
 
@@ -78,7 +88,7 @@ def basic_load(
     ``column_profile``, ``duplicate_profile`` and ``text_profile`` for the stages ``raw`` and
     ``cleaned``; ``negative_ages``, which should be empty; and ``amount_by_age``.
     """
-    feed = checkpointed(null_missing_tokens(read_feed(spark, csv_path)))
+    feed = checkpointed(null_missing_tokens(read_feed(spark, csv_path, dialect)))
     load = _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
     findings = {
         **_profiles({"raw": feed, "cleaned": load.rows}),
@@ -107,6 +117,7 @@ def lenient_load(
     target_folder: str,
     database: Target,
     time_step: Step = star.time_table_step,
+    dialect: CsvDialect = STANDARD_CSV,
 ) -> LoadResult:
     """The cloud load: repair dates and check ages, but pass money and time on as text.
 
@@ -116,7 +127,7 @@ def lenient_load(
     Args:
         time_step: builds the time table, as its first output, from the table ``cleaned``.
     """
-    load = _cleaned(cleaning.screen(read_feed(spark, source_folder), LENIENT), LENIENT)
+    load = _cleaned(cleaning.screen(read_feed(spark, source_folder, dialect), LENIENT), LENIENT)
     rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
     dates = checkpointed(run_step(time_step, {"cleaned": rows}))
     detailed = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates)

@@ -15,7 +15,7 @@ from bankmart.reports.flat import joined_star
 from bankmart.reports.spending import age_groups
 from bankmart.sources.deliveries import write_delivery_files
 from bankmart.sources.feed import write_feed
-from bankmart.sources.tables import CSV_LINES, RAW_TRANSACTIONS, STAGED_TRANSACTIONS, read_table
+from bankmart.sources.tables import CSV_LINES, STAGED_TRANSACTIONS, read_raw_feed, read_table
 from bankmart.sources.targets import CatalogDatabase, ParquetFolder, Target
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import Star
@@ -24,7 +24,7 @@ from bankmart.workspace import new_folder
 
 def _feed_as_files(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "feed")
-    write_feed(read_table(spark, data_dir, RAW_TRANSACTIONS), f"{folder}/inbox/{RAW_TRANSACTIONS}")
+    write_feed(read_raw_feed(spark, data_dir), f"{folder}/inbox/transactions")
     return folder
 
 
@@ -52,7 +52,7 @@ def etl_conformed_load(
 ) -> DataFrame:
     """Load the raw feed into a sound star, and return that star joined together again."""
     target = target or ParquetFolder.fresh(spark, "conformed_load")
-    loads.conformed_load(read_table(spark, data_dir, RAW_TRANSACTIONS), target)
+    loads.conformed_load(read_raw_feed(spark, data_dir), target)
     return joined_star(Star.read(target), "date_id")
 
 
@@ -81,7 +81,7 @@ def load_new_files_once(
     data_dir: str,
     runs: Sequence[datetime | None] = (datetime(2024, 1, 1), None, None),
 ) -> DataFrame:
-    """Load the files in runs that see all delivered before a moment, or all; list what was loaded."""
+    """Load the files in runs that each see those delivered before a moment, or all; list them."""
     lines = read_table(spark, data_dir, CSV_LINES)
     store = VersionedTables.fresh(spark, "incremental_load")
     for delivered_before in runs:
@@ -94,23 +94,28 @@ def strict_rejected_rows(
 ) -> DataFrame:
     """Quarantine the raw rows that break a row rule of the production load, and return them."""
     target = target or ParquetFolder.fresh(spark, "quarantine")
-    feed = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    feed = read_raw_feed(spark, data_dir)
     diagnostics.quarantine_rejected_rows(feed, STRICT, target)
     return target.read(diagnostics.REJECTED_TABLE)
 
 
+def reconcile_feed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every row and rupee of the raw feed: loaded, a copy, or rejected and why."""
+    return diagnostics.reconciliation(read_raw_feed(spark, data_dir))
+
+
 def strict_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and customers left after each stage of the production load."""
-    return diagnostics.strict_funnel(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    return diagnostics.strict_funnel(read_raw_feed(spark, data_dir))
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict, basic and lenient loads each make of the feed, month by month."""
     profiles = {name: PROFILES[name] for name in ("strict", "basic", "lenient")}
-    return diagnostics.compare_profiles(read_table(spark, data_dir, RAW_TRANSACTIONS), profiles)
+    return diagnostics.compare_profiles(read_raw_feed(spark, data_dir), profiles)
 
 
 def compare_age_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-group report as it comes out on the star of each of the four loads."""
-    feed = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    feed = read_raw_feed(spark, data_dir)
     return diagnostics.compare_reports(feed, PROFILES, age_groups)

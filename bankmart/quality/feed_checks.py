@@ -9,6 +9,7 @@ from bankmart.functions.clock import is_clock_time
 from bankmart.functions.columns import as_rows, is_true
 from bankmart.functions.dates import DAY_FIRST, FIXED_FORMAT, MONTH_FIRST, parse_date
 from bankmart.operators.dedup import count_copies
+from bankmart.operators.joins import salted_join
 
 
 def _has_its_form() -> dict[str, Column]:
@@ -70,11 +71,14 @@ def date_readings(feed: DataFrame) -> DataFrame:
 def conflicting_transactions(feed: DataFrame) -> DataFrame:
     """The transaction ids that come in several versions, and the columns in which these differ.
 
-    All missing-value tokens count as one and the same value.
+    All missing-value tokens count as one and the same value. Most ids occur once, so the ids are
+    counted first, and only the rows of repeated ones are compared.
     """
+    identified = feed.where(~text.is_missing("transaction_id"))
+    repeated = count_copies(identified.select("transaction_id")).where(F.col("copies") > 1)
     details = [name for name in schema.FEED_COLUMNS if name != "transaction_id"]
     # Unlike null, the empty string takes part in min and max.
-    records = feed.where(~text.is_missing("transaction_id")).select(
+    records = salted_join(identified, repeated, ["transaction_id"], "left_semi").select(
         "transaction_id",
         *(F.coalesce(text.null_if_missing(name), F.lit("")).alias(name) for name in details),
     )

@@ -19,6 +19,7 @@ from bankmart.sources.tables import (
     MART_TRANSACTIONS,
     RAW_TRANSACTIONS,
     STAGED_TRANSACTIONS,
+    read_raw_feed,
     read_star,
     read_table,
     read_table_as_stored,
@@ -54,8 +55,9 @@ def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, extremes and exact quartiles of the staged numbers and of age."""
-    staged = read_table(spark, data_dir, STAGED_TRANSACTIONS).withColumn("age", age_at_transaction())
-    return profiling.numeric_profile(staged, [*schema.NUMBER_COLUMNS, "age"])
+    staged = read_table(spark, data_dir, STAGED_TRANSACTIONS)
+    with_age = staged.withColumn("age", age_at_transaction())
+    return profiling.numeric_profile(with_age, [*schema.NUMBER_COLUMNS, "age"])
 
 
 def profile_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def lookup_customer(spark: SparkSession, data_dir: str, customer_id: str = "C770
 
 def validate_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw column are fine, missing or invalid, with an example of each."""
-    return feed_checks.check_values(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    return feed_checks.check_values(read_raw_feed(spark, data_dir))
 
 
 def dedup_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ WITH RECURSIVE passes (round_no, amounts, q, fences) AS (
             round(quartiles[2] + 1.5 * (quartiles[2] - quartiles[1]), 6)]
     FROM (
         SELECT *, list_aggregate(kept, 'quantile_cont', [0.25, 0.75]) AS quartiles
-        FROM (SELECT *, [x FOR x IN amounts IF x BETWEEN fences[1] AND fences[2]] AS kept FROM passes)
+        FROM (
+            SELECT *, [x FOR x IN amounts IF x BETWEEN fences[1] AND fences[2]] AS kept FROM passes
+        )
     )
     WHERE len(kept) > 0 AND (round_no = 0 OR len(kept) < len(amounts))
 )

@@ -36,9 +36,8 @@ def integrity_report(star: Star) -> DataFrame:
         repeated_transaction_id=(F.col("count") - 1, F.col("count")),
     )
     date_keys = _date_key_checks(star).where(F.col("check_name") != "repeated_date")
-    return union_all(
-        [_customer_key_checks(star), date_keys, customer_values, transaction_values, transaction_ids]
-    )
+    keys = [_customer_key_checks(star), transaction_ids, date_keys]
+    return union_all([*keys, customer_values, transaction_values])
 
 
 def require_sound_keys(star: Star) -> None:
@@ -91,13 +90,11 @@ def _date_key_checks(star: Star) -> DataFrame:
 def _key_checks(
     listed_keys: DataFrame, used_keys: DataFrame, repeated: str, unused: str, unknown: str
 ) -> DataFrame:
-    """Compare a dimension's keys with those that transactions use, by counting instead of joining."""
-    mentions = listed_keys.toDF("key").withColumn("is_listing", F.lit(True)).unionByName(
-        used_keys.toDF("key").withColumn("is_listing", F.lit(False))
-    )
-    keys = mentions.groupBy("key").agg(
-        F.count_if("is_listing").alias("listed"), F.count_if(~F.col("is_listing")).alias("used")
-    )
+    """Compare a dimension's keys with those that transactions use, by counting, not joining."""
+    listings = listed_keys.toDF("key").withColumns({"listed": F.lit(1), "used": F.lit(0)})
+    uses = used_keys.toDF("key").withColumns({"listed": F.lit(0), "used": F.lit(1)})
+    mentions = listings.unionByName(uses)
+    keys = mentions.groupBy("key").agg(F.sum("listed").alias("listed"), F.sum("used").alias("used"))
     listed, used = F.col("listed"), F.col("used")
     checks = {
         repeated: (F.when(listed > 0, listed - 1), listed),
@@ -116,10 +113,10 @@ def date_gaps(star: Star) -> DataFrame:
     gaps = star.dates.select(
         F.date_add("date", 1).alias("gap_start"), F.date_sub(following, 1).alias("gap_end")
     ).where(F.col("gap_start") <= F.col("gap_end"))
-    missing_days = gaps.withColumn("transaction_date", F.explode(F.sequence("gap_start", "gap_end")))
+    gap_days = gaps.withColumn("transaction_date", F.explode(F.sequence("gap_start", "gap_end")))
     daily = star.transactions.groupBy("transaction_date").agg(*measures.spend())
     return (
-        missing_days.join(daily, "transaction_date", "left")
+        gap_days.join(daily, "transaction_date", "left")
         .groupBy("gap_start", "gap_end")
         .agg(
             F.count("*").alias("gap_days"),

@@ -25,8 +25,13 @@ def balance_bands(star: Star) -> DataFrame:
     A customer counts once for each distinct balance stored for them. ``avg_transaction_value``
     is the mean of the customers' own means, so the busy ones do not outweigh the rest.
     """
+    return present_balance_bands(star.customers, spend_per_customer(star.transactions))
+
+
+def present_balance_bands(customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """That report, from the customer table and the spending measures per customer."""
     balances = customer_profiles(
-        with_customer_bands(star.customers), ["account_balance", "balance_category"]
+        with_customer_bands(customers), ["account_balance", "balance_category"]
     )
     in_band = balances.groupBy("customer_id", "balance_category").agg(
         F.count("*").alias("balances"), F.sum("copies").alias("copies")
@@ -34,7 +39,7 @@ def balance_bands(star: Star) -> DataFrame:
     weight, mean = F.col("balances"), measures.mean_amount()
     mean_of_means = F.try_divide(F.sum(weight * mean), F.sum(F.when(mean.isNotNull(), weight)))
     return (
-        in_band.join(spend_per_customer(star.transactions), "customer_id", "left")
+        in_band.join(spend, "customer_id", "left")
         .groupBy("balance_category")
         .agg(
             F.sum(weight).alias("customer_count"),
@@ -50,10 +55,15 @@ def customer_frequency(star: Star) -> DataFrame:
 
     A customer counts once for each combination of gender and location stored for them.
     """
+    return present_customer_frequency(star.customers, spend_per_customer(star.transactions))
+
+
+def present_customer_frequency(customers: DataFrame, spend: DataFrame) -> DataFrame:
+    """That report, from the customer table and the spending measures per customer."""
     category = FREQUENCY_CATEGORIES.label(_joined_transactions()).alias("frequency_category")
     return (
-        customer_profiles(star.customers, ["gender", "location"])
-        .join(spend_per_customer(star.transactions), "customer_id", "left")
+        customer_profiles(customers, ["gender", "location"])
+        .join(spend, "customer_id", "left")
         .groupBy("gender", "location", category)
         .agg(
             F.count("*").alias("customer_count"),

@@ -1,4 +1,8 @@
-"""The report pack: the eight standard reports and a dump of the time table, saved together."""
+"""The report pack: the eight standard reports and a dump of the time table, saved together.
+
+Reports that can be rolled up from the same totals form a family, for which the transactions are
+read and shuffled once.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,25 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.mapping import stack_tables
+from bankmart.functions.bands import time_of_day
+from bankmart.operators.mapping import Tables, stack_tables, union_all
 from bankmart.reports import customers, spending, timeline
+from bankmart.reports.rollup import calendar_spend, hourly_spend, regrouped, spend_per_customer
 from bankmart.session import in_parallel
-from bankmart.sources.targets import Target, replace_and_read
+from bankmart.sources.targets import Target, replace_tables
 from bankmart.star import Star
 from bankmart.workspace import checkpointed
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "report_age_groups": spending.age_groups,
-    "report_gender_quarter": spending.gender_by_quarter,
-    "report_location_hour": spending.location_by_hour,
-    "report_balance_bands": customers.balance_bands,
-    "report_top_locations": spending.top_locations,
-    "report_time_of_day": spending.time_of_day_by_age,
-    "report_customer_frequency": customers.customer_frequency,
-    "report_quarterly_growth": timeline.quarterly_growth,
-    "time_table": lambda star: star.dates,
-}
-
 _COUNT_COLUMNS = ("total_transactions", "transaction_count", "customer_count")
 
 
@@ -37,11 +31,51 @@ def run_report_pack(star: Star, target: Target) -> DataFrame:
     star.require_report_columns()
     snapshot = Star(*map(_pinned, star.tables().values()))
 
-    def save(name: str) -> DataFrame:
-        return _control_figures(replace_and_read(target, name, REPORTS[name](snapshot)))
+    def save(family: Callable[[Star], Tables]) -> DataFrame:
+        reports = family(snapshot)
+        replace_tables([target], reports)
+        saved = {name: _control_figures(target.read(name)) for name in reports}
+        return stack_tables(saved, "report")
+
+    families = (_by_calendar, _by_hour, _by_customer, _standalone)
+    return union_all(in_parallel(star.dates.sparkSession, [partial(save, f) for f in families]))
+
+
+def _by_calendar(star: Star) -> Tables:
+    spend = checkpointed(calendar_spend(star, ["year", "quarter", "month"], ["gender", "location"]))
+    quarters = regrouped(spend, ["year", "quarter", "gender"])
+    months = regrouped(spend, ["month", "location"])
+    return {
+        "report_gender_quarter": spending.present_gender_by_quarter(quarters),
+        "report_top_locations": spending.present_top_locations(months),
+    }
+
+
+def _by_hour(star: Star) -> Tables:
+    spend = checkpointed(hourly_spend(star, ["location", "age_group"]))
+    spend = spend.withColumn("time_of_day", time_of_day("hour_of_day"))
+    hours = regrouped(spend, ["location", "hour_of_day"])
+    day_parts = regrouped(spend, ["time_of_day", "age_group"])
+    return {
+        "report_location_hour": spending.present_location_by_hour(hours),
+        "report_time_of_day": spending.present_time_of_day_by_age(day_parts),
+    }
+
+
+def _by_customer(star: Star) -> Tables:
+    spend = checkpointed(spend_per_customer(star.transactions))
+    return {
+        "report_balance_bands": customers.present_balance_bands(star.customers, spend),
+        "report_customer_frequency": customers.present_customer_frequency(star.customers, spend),
+    }
+
 
-    saved = in_parallel(star.dates.sparkSession, [partial(save, name) for name in REPORTS])
-    return stack_tables(dict(zip(REPORTS, saved)), "report")
+def _standalone(star: Star) -> Tables:
+    return {
+        "report_age_groups": spending.age_groups(star),
+        "report_quarterly_growth": timeline.quarterly_growth(star),
+        "time_table": star.dates,
+    }
 
 
 def _pinned(table: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from bankmart.functions import measures
 from bankmart.functions.bands import AGE_GROUPS, BALANCE_CATEGORIES
+from bankmart.functions.clock import hour_of_day
 from bankmart.operators.dedup import count_copies, top_per_group
+from bankmart.star import Star
 
 
 def with_customer_bands(customers: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def with_customer_bands(customers: DataFrame) -> DataFrame:
 
 
 def customer_profiles(customers: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Each customer's distinct combinations of the attributes, and the ``copies`` stored of each."""
+    """Each customer's distinct combinations of the attributes, and the ``copies`` of each."""
     return count_copies(customers.select("customer_id", *attributes))
 
 
@@ -52,6 +54,23 @@ def joined_spend(
     )
 
 
+def calendar_spend(star: Star, by_date: Sequence[str], by_customer: Sequence[str]) -> DataFrame:
+    """``joined_spend`` of all three tables, by date attributes and customer columns or bands."""
+    customers = with_customer_bands(star.customers)
+    return joined_spend(star.dated_transactions(*by_date), customers, by_date, by_customer)
+
+
+def hourly_spend(star: Star, by_customer: Sequence[str]) -> DataFrame:
+    """``joined_spend`` by ``hour_of_day`` and customer columns or bands. Dates play no part."""
+    timed = star.transactions.withColumn("hour_of_day", hour_of_day("transaction_time"))
+    return joined_spend(timed, with_customer_bands(star.customers), ["hour_of_day"], by_customer)
+
+
+def regrouped(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of spending measures, combined into one row per key."""
+    return totals.groupBy(*keys).agg(*measures.combined_spend())
+
+
 def top_spenders(totals: DataFrame, groups: Sequence[str], name: str, places: int) -> DataFrame:
     """Each group's rows with the greatest ``total_amount``. Ties go to the smaller ``name``."""
     order = [measures.to_cents("total_amount").desc_nulls_last(), F.asc_nulls_first(name)]

@@ -11,13 +11,17 @@ from bankmart.functions import bands, measures
 from bankmart.functions.clock import hour_of_day
 from bankmart.operators.joins import salted_join
 from bankmart.reports.rollup import (
+    calendar_spend,
     customer_profiles,
+    hourly_spend,
     joined_spend,
     top_spenders,
     with_customer_bands,
 )
 from bankmart.star import Star
 
+TOP_LOCATIONS = 10
+
 
 def age_groups(star: Star) -> DataFrame:
     """Distinct transactions and customers, and their spending, per age group; biggest first."""
@@ -41,9 +45,7 @@ def age_groups(star: Star) -> DataFrame:
 
 def gender_by_quarter(star: Star) -> DataFrame:
     """The count, mean, total and extremes of transactions per quarter and gender, in time order."""
-    quarter = ["year", "quarter"]
-    totals = joined_spend(star.dated_transactions(*quarter), star.customers, quarter, ["gender"])
-    return present_gender_by_quarter(totals)
+    return present_gender_by_quarter(calendar_spend(star, ["year", "quarter"], ["gender"]))
 
 
 def present_gender_by_quarter(totals: DataFrame) -> DataFrame:
@@ -62,8 +64,11 @@ def present_gender_by_quarter(totals: DataFrame) -> DataFrame:
 
 def location_by_hour(star: Star) -> DataFrame:
     """Transactions and spending per location and hour; a time that is no clock time has no hour."""
-    transactions = star.transactions.withColumn("hour_of_day", hour_of_day("transaction_time"))
-    totals = joined_spend(transactions, star.customers, ["hour_of_day"], ["location"])
+    return present_location_by_hour(hourly_spend(star, ["location"]))
+
+
+def present_location_by_hour(totals: DataFrame) -> DataFrame:
+    """Lay out the spending measures per location and hour as the report."""
     return totals.select(
         "location",
         "hour_of_day",
@@ -73,9 +78,13 @@ def location_by_hour(star: Star) -> DataFrame:
     ).orderBy("location", "hour_of_day")
 
 
-def top_locations(star: Star, places: int = 10) -> DataFrame:
+def top_locations(star: Star, places: int = TOP_LOCATIONS) -> DataFrame:
     """The highest-spending locations of each calendar month, with the years pooled."""
-    totals = joined_spend(star.dated_transactions("month"), star.customers, ["month"], ["location"])
+    return present_top_locations(calendar_spend(star, ["month"], ["location"]), places)
+
+
+def present_top_locations(totals: DataFrame, places: int = TOP_LOCATIONS) -> DataFrame:
+    """Rank the spending measures per month and location, and lay out the best as the report."""
     return (
         top_spenders(totals, ["month"], "location", places)
         .orderBy("month", "ranking")
@@ -94,7 +103,13 @@ def time_of_day_by_age(star: Star, day_parts: bands.HourRanges = bands.DAY_PARTS
     day_part = bands.time_of_day(hour_of_day("transaction_time"), day_parts)
     transactions = star.transactions.withColumn("time_of_day", day_part)
     customers = with_customer_bands(star.customers)
-    return joined_spend(transactions, customers, ["time_of_day"], ["age_group"]).select(
+    totals = joined_spend(transactions, customers, ["time_of_day"], ["age_group"])
+    return present_time_of_day_by_age(totals)
+
+
+def present_time_of_day_by_age(totals: DataFrame) -> DataFrame:
+    """Lay out the spending measures per part of the day and age group as the report."""
+    return totals.select(
         "time_of_day", "age_group", "transaction_count", measures.mean_amount().alias("avg_amount")
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import pyarrow
 from pyspark import inheritable_thread_target
@@ -52,7 +52,7 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) ->
     return [action.result() for action in running]
 
 
-def summary_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Columns) -> DataFrame:
+def summary_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A handful of figures that a job has already computed, as a DataFrame.
 
     Going through Arrow puts the rows into the plan, where a list would start Python workers.

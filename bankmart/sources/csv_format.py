@@ -4,18 +4,38 @@ Spark's defaults differ in ways that lose data: they escape quotes with a backsl
 and cut microseconds on writing, and end a record at a line break inside quotes.
 """
 
-QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+from dataclasses import dataclass
+
 NO_TRIMMING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A file whose values may hold line breaks is read by one task, so no file should grow large.
+# A compressed file is read by one task, so no file should grow large.
 RECORDS_PER_FILE = 1_000_000
 
-READ_OPTIONS = {**QUOTING, **NO_TRIMMING, "header": "true", "multiLine": "true"}
-WRITE_OPTIONS = {
-    **QUOTING,
-    **NO_TRIMMING,
-    "header": "true",
-    "quoteAll": "true",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "maxRecordsPerFile": str(RECORDS_PER_FILE),
-}
+
+@dataclass(frozen=True)
+class CsvDialect:
+    """What separates fields, and what encloses them. A quote inside a field is doubled."""
+
+    separator: str = ","
+    quote: str = '"'
+
+    def field_options(self) -> dict[str, str]:
+        """The options for parsing one record."""
+        quoting = dict.fromkeys(("quote", "escape", "charToEscapeQuoteEscaping"), self.quote)
+        return {"sep": self.separator, **quoting, **NO_TRIMMING}
+
+    def read_options(self) -> dict[str, str]:
+        """The options for reading files with headers, stopping at a record that does not fit."""
+        return {**self.field_options(), "header": "true", "multiLine": "true", "mode": "FAILFAST"}
+
+    def write_options(self) -> dict[str, str]:
+        return {
+            **self.field_options(),
+            "header": "true",
+            "quoteAll": "true",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "maxRecordsPerFile": str(RECORDS_PER_FILE),
+        }
+
+
+STANDARD_CSV = CsvDialect()

@@ -1,0 +1,93 @@
+"""Reading CSV files of any size in parallel, even if quoted values hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts midway cannot tell whether it is
+inside quotes. That is fine for many moderate files. A large file is instead read as lines, block
+by block. A line with an odd number of quotes opens or closes a value that runs over several lines,
+so a running count of those lines shows which ones belong together.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bankmart.operators.partitioning import spread
+from bankmart.schema import Columns, ddl
+from bankmart.sources.csv_format import CsvDialect
+from bankmart.workspace import checkpointed
+
+LARGE_FILE_BYTES = 512 * 2**20
+
+# A value of more lines than this is taken for a quote that was never closed.
+MAX_LINES_PER_RECORD = 100_000
+
+_BLOCK = ["file_path", "file_block_start"]
+
+
+class UnclosedQuoteError(ValueError):
+    """A quoted value in a CSV file does not end."""
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    dialect: CsvDialect,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> DataFrame:
+    """The records of a file with a header, or of all such files under a folder, by position."""
+
+    def scan(**overrides: bool) -> DataFrame:
+        reader = spark.read.options(**dialect.read_options(), recursiveFileLookup=True)
+        return reader.csv(path, schema=ddl(columns), **overrides)
+
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if lines.isEmpty():
+        return spread(scan())
+
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(dialect.quote)))
+    lines = lines.select(
+        *(f"_metadata.{name}" for name in _BLOCK),
+        F.monotonically_increasing_id().alias("position"),
+        (quotes % 2).alias("is_odd"),
+        "value",
+    )
+    if lines.where(F.col("is_odd") == 1).isEmpty():
+        of_large_files = scan(multiLine=False).where(is_large)
+    else:
+        fields = F.from_csv("value", ddl(columns), {**dialect.field_options(), "mode": "FAILFAST"})
+        # Spark cuts files into blocks afresh for each scan, so the lines are checkpointed.
+        of_large_files = _whole_records(checkpointed(lines)).select(F.inline(F.array(fields)))
+    return scan().where(~is_large).unionByName(of_large_files)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The text of each record as ``value``, without headers, blank lines or line endings."""
+    counted = _with_odd_lines_before(lines)
+    is_whole = (F.col("odd_before") % 2 == 0) & (F.col("is_odd") == 0)
+    broken = counted.where(~is_whole).groupBy("file_path", F.floor(F.col("odd_before") / 2))
+
+    is_unclosed = (F.sum("is_odd") < 2) | (F.count("*") > MAX_LINES_PER_RECORD)
+    if unclosed := broken.agg(is_unclosed.alias("is_unclosed")).where("is_unclosed").first():
+        raise UnclosedQuoteError(f"a quote is not closed in {unclosed.file_path}")
+
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "position", "value")))
+    mended = broken.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    records = counted.where(is_whole).select("value").unionByName(mended.select("value"))
+    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
+
+
+def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
+    """The lines after each file's first, with ``odd_before``: the odd ones earlier in the file."""
+    odd_so_far = F.sum("odd").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("is_odd").alias("odd"), F.min("position").alias("first_position"))
+        .select(*_BLOCK, "first_position", (odd_so_far - F.col("odd")).alias("carried"))
+    )
+    odd_in_block = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("position"))
+    is_header = (F.col("file_block_start") == 0) & (F.col("position") == F.col("first_position"))
+    return (
+        lines.join(blocks, _BLOCK)
+        .where(~is_header)
+        .withColumn("odd_before", F.col("carried") + odd_in_block - F.col("is_odd"))
+    )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.functions import text
-from bankmart.functions.columns import as_rows
+from bankmart.functions.columns import as_rows, first_match
+from bankmart.functions.dates import DAY_FIRST, parse_date
 from bankmart.operators.dedup import first_per_key
 from bankmart.operators.joins import salted_join
-from bankmart.sources import csv_format
+from bankmart.sources.csv_format import NO_TRIMMING, STANDARD_CSV
 from bankmart.workspace import checkpointed
 
 HEADER_LINE = ",".join(schema.FEED_HEADER)
@@ -28,7 +29,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(schema.FEED_COLUMNS) - 1}}}"
 # With a separator and a quote that no line can contain, the CSV source passes lines through as
 # they are, yet handles each file's header, which the text source cannot.
 _WHOLE_LINES = {
-    **csv_format.NO_TRIMMING,
+    **NO_TRIMMING,
     "header": "true",
     "sep": "\n",
     "quote": "\r",
@@ -71,8 +72,8 @@ def write_delivery_files(lines: DataFrame, folder: str) -> None:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the nine text columns that each line holds; they mean nothing unless it is well formed."""
-    fields = F.from_csv("line_text", schema.ddl(schema.RAW_FEED), csv_format.QUOTING)
+    """Add the nine text columns of each line; they mean nothing unless it is well formed."""
+    fields = F.from_csv("line_text", schema.ddl(schema.RAW_FEED), STANDARD_CSV.field_options())
     # Behind a generator the line is parsed once, not once more for each filter on a field.
     return lines.select("*", F.inline(F.array(fields)))
 
@@ -164,3 +165,29 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     by_file = records(data_lines(lines)).groupBy("file_path")
     return by_file.agg(as_rows(map(described, schema.FEED_COLUMNS)))
+
+
+def infer_date_orders(lines: DataFrame) -> DataFrame:
+    """Per file and date column, whether its sender puts the day or the month first.
+
+    Only a day above 12 shows the order. ``ambiguous`` counts the dates that come out differently
+    in the two orders, and which a load therefore misreads without notice if it assumes wrongly.
+    """
+    texts = records(data_lines(lines)).unpivot(
+        "file_path", list(schema.DATE_COLUMNS), "column_name", "date_text"
+    )
+    day, month = F.dayofmonth("date"), F.month("date")
+    leads_with_day = F.substring_index("date_text", "/", 1).try_cast("int") == day
+    evidence = (
+        texts.withColumn("date", parse_date("date_text", DAY_FIRST))
+        .groupBy("file_path", "column_name")
+        .agg(
+            F.count_if((day > 12) & leads_with_day).alias("day_first_only"),
+            F.count_if((day > 12) & ~leads_with_day).alias("month_first_only"),
+            F.count_if((day <= 12) & (day != month)).alias("ambiguous"),
+        )
+    )
+    day_first, month_first = F.col("day_first_only") > 0, F.col("month_first_only") > 0
+    orders = {"mixed": day_first & month_first, "day_first": day_first, "month_first": month_first}
+    order = first_match(((shown, name) for name, shown in orders.items()), otherwise="unknown")
+    return evidence.withColumn("date_order", order)

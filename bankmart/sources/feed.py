@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from bankmart import schema
 from bankmart.functions import text
 from bankmart.functions.columns import any_of
-from bankmart.sources import csv_format
+from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
+from bankmart.sources.csv_scan import scan_csv
 
 
-def read_feed(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+def read_feed(spark: SparkSession, path: str, dialect: CsvDialect = STANDARD_CSV) -> DataFrame:
     """Read a CSV file, or all files under a folder, as the nine text columns. Empty is null.
 
     Fields are taken by position, so the spelling of a header does not matter. Quoted values may
-    hold line breaks, which means that an unclosed quote would swallow the lines after it; by
-    default a record without nine fields therefore stops the job. Files that may be damaged
-    belong with ``deliveries``, which judges each line alone.
+    hold line breaks, which means that an unclosed quote would swallow the lines after it; a
+    record without nine fields therefore stops the job. Files that may be damaged belong with
+    ``deliveries``, which judges each line alone.
     """
-    reader = spark.read.options(**csv_format.READ_OPTIONS, recursiveFileLookup="true", mode=mode)
-    return reader.csv(path, schema=schema.ddl(schema.RAW_FEED))
+    return scan_csv(spark, path, schema.RAW_FEED, dialect)
 
 
 def write_feed(feed: DataFrame, folder: str) -> None:
     """Write the nine text columns to a new folder, in the form in which the feed is sent."""
     named = feed.select(*schema.FEED_COLUMNS).toDF(*schema.FEED_HEADER)
-    named.write.options(**csv_format.WRITE_OPTIONS).csv(folder)
+    named.write.options(**STANDARD_CSV.write_options()).csv(folder)
 
 
 def null_missing_tokens(feed: DataFrame) -> DataFrame:

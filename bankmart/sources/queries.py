@@ -10,6 +10,7 @@ from bankmart.operators.mapping import ColumnMapping, apply_mapping, stack_table
 from bankmart.quality.profiling import content_profile
 from bankmart.reports.timeline import daily_activity
 from bankmart.sources import deliveries
+from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.feed import type_feed
 from bankmart.sources.tables import (
     CSV_LINES,
@@ -21,7 +22,6 @@ from bankmart.sources.tables import (
 from bankmart.sources.targets import (
     CatalogDatabase,
     CsvFolder,
-    JdbcDatabase,
     ParquetFolder,
     Target,
     append_and_count,
@@ -68,6 +68,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_column_types(read_table(spark, data_dir, CSV_LINES))
 
 
+def infer_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered file writes its dates day first or month first, with the evidence."""
+    return deliveries.infer_date_orders(read_table(spark, data_dir, CSV_LINES))
+
+
 def validate_csv_files(
     spark: SparkSession, data_dir: str, target: Target | None = None
 ) -> DataFrame:
@@ -101,7 +106,7 @@ def append_to_database(
     database = database or JdbcDatabase.in_process(spark)
     for _ in range(loads):
         append_and_count(database, HISTORY_TABLE, staged)
-    return count_copies(database.read(HISTORY_TABLE, split_by="arrival_id"))
+    return count_copies(database.read(HISTORY_TABLE))
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

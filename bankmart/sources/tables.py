@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schema
+from bankmart.operators.partitioning import spread
 from bankmart.star import Star
 
 RAW_TRANSACTIONS = "raw_transactions"
@@ -34,6 +35,11 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(_path(data_dir, name))
 
 
+def read_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text feed for jobs that parse it, which is worth all cores even if it is one file."""
+    return spread(read_table(spark, data_dir, RAW_TRANSACTIONS))
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*(read_table(spark, data_dir, name) for name in MART_TABLES))
 

@@ -2,20 +2,23 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankmart.session import in_parallel
-from bankmart.sources import csv_format
+from bankmart.sources import files
+from bankmart.sources.csv_format import STANDARD_CSV
 from bankmart.workspace import new_folder, unique_name
 
 log = logging.getLogger(__name__)
 
+# How the names begin that Spark gives to a table's data files, markers and checksums.
+_TABLE_FILE_PREFIXES = ("part-", "_", ".part-", "._")
+
 
 class TableSource(Protocol):
     def read(self, table: str) -> DataFrame:
@@ -30,6 +33,14 @@ class Target(TableSource, Protocol):
         """Add the rows, without looking for those already there. Creates an absent table."""
 
 
+def _replaceable(spark: SparkSession, folder: str) -> str:
+    """The folder, provided that Spark would destroy nothing but a table by overwriting it."""
+    for name in files.list_names(spark, folder):
+        if not name.startswith(_TABLE_FILE_PREFIXES):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of a table")
+    return folder
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """One subfolder of Parquet files per table."""
@@ -41,7 +52,7 @@ class ParquetFolder:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", mode="overwrite")
+        rows.write.parquet(_replaceable(self.spark, f"{self.folder}/{table}"), mode="overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/{table}", mode="append")
@@ -62,18 +73,18 @@ class CsvFolder:
 
     def read(self, table: str, columns: StructType | str | None = None) -> DataFrame:
         """The table with the given types. CSV stores none, so without them all is text."""
-        reader = self.spark.read.options(**csv_format.READ_OPTIONS, mode="FAILFAST")
+        reader = self.spark.read.options(**STANDARD_CSV.read_options())
         return reader.csv(f"{self.folder}/{table}", schema=columns)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
+        self._write(rows, _replaceable(self.spark, f"{self.folder}/{table}"), "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        self._write(rows, f"{self.folder}/{table}", "append")
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(**csv_format.WRITE_OPTIONS, compression=self.compression)
-        writer.csv(f"{self.folder}/{table}", mode=mode)
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        writer = rows.write.options(**STANDARD_CSV.write_options(), compression=self.compression)
+        writer.csv(folder, mode=mode)
 
 
 @dataclass(frozen=True)
@@ -110,59 +121,6 @@ class CatalogDatabase:
         rows.write.saveAsTable(f"{self.name}.{table}", mode="append")
 
 
-@dataclass(frozen=True)
-class JdbcDatabase:
-    """A relational database.
-
-    Each partition is written in one transaction, so a task that fails leaves nothing behind. A
-    task whose executor is lost just after its commit is run again, though, and adds its rows twice.
-
-    Attributes:
-        options: further options of Spark's JDBC source, such as ``user`` and ``password``.
-        batch_size: rows per insert batch and per fetch.
-        max_connections: the most connections that one read or write opens.
-    """
-
-    spark: SparkSession
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    batch_size: int = 1000
-    max_connections: int = 32
-
-    @classmethod
-    def in_process(cls, spark: SparkSession) -> "JdbcDatabase":
-        """A new Derby database in this JVM's memory. Executors on other machines cannot see it."""
-        return cls(spark, f"jdbc:derby:memory:{unique_name('bankmart')};create=true")
-
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The table, fetched in parallel over ranges of the integer column ``split_by``."""
-        options = {
-            "fetchsize": str(self.batch_size),
-            "preferTimestampNTZ": "true",
-            **self.options,
-        }
-        whole = self.spark.read.jdbc(self.url, table, properties=options)
-        if split_by is None:
-            return whole
-        low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
-        if low is None:
-            return whole
-        connections = min(self.max_connections, self.spark.sparkContext.defaultParallelism)
-        return self.spark.read.jdbc(
-            self.url, table, split_by, low, high, connections, properties=options
-        )
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
-
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, mode, dict(self.options))
-
-
 def replace_tables(targets: Sequence[Target], tables: Mapping[str, DataFrame]) -> None:
     """Write every table to every target, side by side. Checkpoint first what the tables share."""
     spark = next(iter(tables.values())).sparkSession

@@ -13,6 +13,7 @@ One job at a time may write. Folders that no commit lists any more are left in p
 import copy
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,17 +38,36 @@ class _Commit(TypedDict):
     tables: dict[str, _Table]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables as one commit left them. Later changes do not affect it."""
+
+    spark: SparkSession
+    folder: str
+    tables: dict[str, _Table]
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or those partitions of it."""
+        stored = self.tables[table]
+        paths = [
+            f"{self.folder}/{folder}"
+            for folder, partition in stored["folders"].items()
+            if partitions is None or _is_among(partition, partitions)
+        ]
+        return self.spark.read.schema(stored["columns"]).parquet(*paths)
+
+    def pieces(self, table: str) -> int:
+        """How many folders make up the table: one per write and partition; 0 if it is absent."""
+        return len(self.tables[table]["folders"]) if table in self.tables else 0
+
+
 class VersionedTables:
     """The tables under one folder, with a lasting record of the work that they reflect."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        names = files.list_names(spark, f"{folder}/commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._commit = _Commit(version=0, progress={}, tables={})
-        if versions:
-            self._commit = files.read_json(spark, self._commit_path(max(versions)))
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "VersionedTables":
@@ -61,15 +81,13 @@ class VersionedTables:
         """How many steps of the named piece of work have been committed."""
         return self._newest()["progress"].get(work, 0)
 
+    def snapshot(self) -> Snapshot:
+        """All tables as they are now, for reading several that must fit together."""
+        return Snapshot(self.spark, self.folder, self._newest()["tables"])
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or those partitions of it. Later changes do not affect it."""
-        stored = self._newest()["tables"][table]
-        paths = [
-            f"{self.folder}/{folder}"
-            for folder, partition in stored["folders"].items()
-            if partitions is None or _is_among(partition, partitions)
-        ]
-        return self.spark.read.schema(stored["columns"]).parquet(*paths)
+        """The table as it is now, or those partitions of it."""
+        return self.snapshot().read(table, partitions)
 
     def open_table(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Start a table with these rows. If it exists, it is left with all that it has received."""
@@ -77,6 +95,13 @@ class VersionedTables:
             with self.change(table) as change:
                 change.replace(table, rows, partition)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many appends as one folder of evenly sized files."""
+        with self.change(f"{table}/compaction") as change:
+            if any(change.tables[table]["folders"].values()):
+                raise ValueError(f"{table} is partitioned, and is rewritten partition by partition")
+            change.replace(table, self.read(table).hint("rebalance"))
+
     @contextmanager
     def change(self, work: str, step: int = 1) -> Iterator["Change"]:
         """Commit the block's writes, and that the work has reached this step, as one event."""
@@ -95,8 +120,15 @@ class VersionedTables:
         return f"{self.folder}/commits/{version:08d}.json"
 
     def _newest(self) -> _Commit:
-        while files.exists(self.spark, path := self._commit_path(self._commit["version"] + 1)):
-            self._commit = files.read_json(self.spark, path)
+        """Commits are numbered without gaps, so growing strides find the last without a listing."""
+        version, stride = self._commit["version"], 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._commit["version"]:
+            self._commit = files.read_json(self.spark, self._commit_path(version))
         return self._commit
 
 
@@ -138,8 +170,9 @@ class Change:
 
     def _extend(self, table: str, addition: _Table) -> None:
         stored = self.tables.setdefault(table, addition)
-        if stored["columns"] != addition["columns"]:
-            raise SchemaError(f"{table} has the columns {stored['columns']}, not {addition['columns']}")
+        has, gets = stored["columns"], addition["columns"]
+        if has != gets:
+            raise SchemaError(f"{table} has the columns {has}, not {gets}")
         stored["folders"] |= addition["folders"]
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> _Table:

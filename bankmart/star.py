@@ -46,6 +46,11 @@ class Star:
             TIME_TABLE: self.dates,
         }
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` find the three tables by those names for the rest of the session."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+
     def require_report_columns(self) -> None:
         """Raise a SchemaError unless the tables have the columns and types that reports need."""
         schema.require_columns(self.customers, schema.CUSTOMERS, CUSTOMER_TABLE)

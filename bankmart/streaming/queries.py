@@ -70,7 +70,7 @@ def stream_gender_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender-by-quarter report over the staged transactions of stored customers."""
     customers = read_table(spark, data_dir, MART_CUSTOMERS)
     store = _backfill(
-        spark, data_dir, lambda staged, sink: summaries.track_gender_quarters(staged, customers, sink)
+        spark, data_dir, lambda rows, sink: summaries.track_gender_quarters(rows, customers, sink)
     )
     return summaries.gender_quarters(store)
 

@@ -43,11 +43,11 @@ class StreamSink:
         output_mode: str = "append",
         settings: dict[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start or resume the stream. What ``write_batch`` writes is committed with the batch's id."""
+        """Start or resume the stream. What ``write_batch`` writes is committed with its batch."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id < self.store.progress(_BATCHES):
-                # Stored just before a stop. It must still be computed, for Spark to update its state.
+                # Stored just before a stop. Spark must still compute it, to update its state.
                 batch.write.format("noop").mode("append").save()
                 return
             with self.store.change(_BATCHES, step=batch_id + 1) as change:
@@ -70,6 +70,7 @@ class StreamSink:
         summarise: Transform,
         combine: Transform,
         partition: Column | None = None,
+        merge_every: int = 1,
     ) -> StreamingQuery:
         """Fold each batch into a stored summary. The table is the only state that this needs.
 
@@ -78,6 +79,8 @@ class StreamSink:
             combine: reduces summary rows to one per key, whatever their order.
             partition: splits the table by something in its key. A batch then reads and rewrites
                 only the partitions that it has rows for.
+            merge_every: rewrite a table without partitions only once in so many batches. The
+                others append their summary rows, which readers then have to ``combine``.
         """
 
         def with_stored(fresh: DataFrame, partitions: set[str] | None) -> DataFrame:
@@ -86,12 +89,14 @@ class StreamSink:
             return combine(fresh.unionByName(self.store.read(table, partitions)))
 
         def fold(batch: DataFrame, change: Change) -> None:
-            if partition is None:
-                change.replace(table, with_stored(summarise(batch), None))
-            else:
+            if partition is not None:
                 fresh = checkpointed(summarise(batch))
                 touched = partitions_of(fresh, partition)
                 change.replace_partitions(table, with_stored(fresh, touched), partition, touched)
+            elif self.store.snapshot().pieces(table) < merge_every:
+                change.append(table, summarise(batch))
+            else:
+                change.replace(table, with_stored(summarise(batch), None))
 
         return self.start(stream, fold)
 

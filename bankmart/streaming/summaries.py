@@ -10,7 +10,7 @@ from bankmart.functions.age import age_at_transaction, is_plausible_age
 from bankmart.functions.bands import FREQUENCY_CATEGORIES
 from bankmart.functions.columns import any_of
 from bankmart.functions.dates import day_of, year_and_quarter
-from bankmart.reports.rollup import joined_spend
+from bankmart.reports.rollup import joined_spend, regrouped
 from bankmart.reports.spending import present_gender_by_quarter
 from bankmart.sources.versioned import VersionedTables
 from bankmart.streaming.runner import StreamSink
@@ -21,27 +21,38 @@ QUARTERLY_TABLE = "gender_quarters"
 QUALITY_TABLE = "feed_quality"
 
 
-def track_customers(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
+def track_customers(staged: DataFrame, sink: StreamSink, merge_every: int = 1) -> StreamingQuery:
     """Keep each customer's newest details and their number of records.
 
     The details are stored with the time of their transaction, so a late record counts but never
-    overwrites a newer one.
+    overwrites a newer one. Where batches are small beside the table, raise ``merge_every`` to
+    rewrite it less often; ``current_customers`` is up to date after each batch all the same.
     """
     details = F.struct(*schema.STAGED_EVENT_ORDER, "gender", "location", "account_balance")
     records = staged.dropna(subset=["customer_id", "transaction_date"]).select(
         "customer_id", details.alias("newest"), F.lit(1).alias("record_count")
     )
+    return sink.keep_summary(
+        records,
+        CUSTOMER_TABLE,
+        summarise=_one_row_per_customer,
+        combine=_one_row_per_customer,
+        merge_every=merge_every,
+    )
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(
-            F.max("newest").alias("newest"), F.sum("record_count").alias("record_count")
-        )
 
-    return sink.keep_summary(records, CUSTOMER_TABLE, summarise=combine, combine=combine)
+def _one_row_per_customer(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(
+        F.max("newest").alias("newest"), F.sum("record_count").alias("record_count")
+    )
 
 
 def current_customers(store: VersionedTables) -> DataFrame:
-    return store.read(CUSTOMER_TABLE).select(
+    snapshot = store.snapshot()
+    customers = snapshot.read(CUSTOMER_TABLE)
+    if snapshot.pieces(CUSTOMER_TABLE) > 1:
+        customers = _one_row_per_customer(customers)
+    return customers.select(
         "customer_id",
         "newest.gender",
         "newest.location",
@@ -60,7 +71,7 @@ def track_location_hours(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
         staged.withColumn("hour_start", hour).dropna(subset="hour_start").select(*key, "amount"),
         HOURLY_TABLE,
         summarise=lambda batch: batch.groupBy(*key).agg(*measures.spend()),
-        combine=lambda totals: totals.groupBy(*key).agg(*measures.combined_spend()),
+        combine=lambda totals: regrouped(totals, key),
         partition=F.concat_ws("-", F.year(day_of("hour_start")), F.month(day_of("hour_start"))),
     )
 
@@ -89,7 +100,7 @@ def track_gender_quarters(
         transactions,
         QUARTERLY_TABLE,
         summarise=lambda batch: joined_spend(batch, customers, quarter, ["gender"]),
-        combine=lambda totals: totals.groupBy(*quarter, "gender").agg(*measures.combined_spend()),
+        combine=lambda totals: regrouped(totals, [*quarter, "gender"]),
     )
 
 

@@ -36,17 +36,19 @@ def feed(spark: SparkSession, *changes: dict) -> DataFrame:
 
 
 def staged(spark: SparkSession, *changes: dict) -> DataFrame:
-    """Staged records that arrive a day apart, one valid record per argument, altered as that says."""
+    """Staged records that arrive a day apart, a valid one per argument, altered as that says."""
+    first_arrival = datetime(2023, 9, 1)
     rows = (
-        {"arrival_id": no, "arrived_at": datetime(2023, 9, 1) + timedelta(no), **_STAGED_ROW} | change
+        {"arrival_id": no, "arrived_at": first_arrival + timedelta(no), **_STAGED_ROW} | change
         for no, change in enumerate(changes)
     )
     return table(spark, ([*row.values()] for row in rows), **schema.STAGED_FEED)
 
 
 def customers(spark: SparkSession, *changes: dict) -> DataFrame:
-    rows = ({**_STAGED_ROW, "age": 36} | change for change in changes)
-    return table(spark, ([row[name] for name in schema.CUSTOMERS] for row in rows), **schema.CUSTOMERS)
+    people = ({**_STAGED_ROW, "age": 36} | change for change in changes)
+    rows = ([person[name] for name in schema.CUSTOMERS] for person in people)
+    return table(spark, rows, **schema.CUSTOMERS)
 
 
 def transactions(spark: SparkSession, *changes: dict) -> DataFrame:

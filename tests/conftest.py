@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
     # The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"{quick_compiler} -Dderby.system.home={scratch}"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

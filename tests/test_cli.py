@@ -4,6 +4,8 @@ import pytest
 
 from bankmart.catalogue import named_queries
 from bankmart.cli import main
+from bankmart.sources.database import JdbcDatabase
+from bankmart.sources.deliveries import HEADER_LINE
 from bankmart.sources.feed import write_feed
 from bankmart.sources.versioned import VersionedTables
 from bankmart.streaming.records import ALERT_TABLE
@@ -29,12 +31,30 @@ def test_load_refresh_audit_stream_and_report(spark, tmp_path, capsys):
     assert "unknown_customer" in capsys.readouterr().out
 
     run("stream", "alerts", inbox, alerts, "--star", star)
+    run("compact", alerts, ALERT_TABLE)
     assert_rows(VersionedTables(spark, str(alerts)).read(ALERT_TABLE).select("amount"), [(75.0,)])
 
     run("report", f"store:{store}", reports)
     assert_rows(spark.read.parquet(f"{reports}/report_age_groups"), [("Adult", 2, 50.0, 100.0, 1)])
 
 
+def test_a_semicolon_feed_goes_into_a_database_and_answers_sql(spark, tmp_path):
+    records = [f"T{no};C1;26/11/87;F;PUNE, EAST;500;13/8/23;90000;25" for no in range(2)]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER_LINE.replace(",", ";"), *records]))
+    database = JdbcDatabase.in_process(spark).url
+    run("load", "conformed", tmp_path / "feed.csv", database, "--separator", ";")
+
+    statement = """
+        SELECT location, month_name, sum(amount) AS total
+        FROM fact_transaction
+        JOIN dim_customer USING (customer_id)
+        JOIN dim_time ON date = transaction_date
+        GROUP BY ALL
+    """
+    run("sql", database, statement, "--output", tmp_path / "answer")
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), [("PUNE, EAST", "August", 50.0)])
+
+
 def test_a_query_saves_its_whole_result(spark, odd_dir, tmp_path):
     run("query", "derive_customer_age", odd_dir, "--output", tmp_path / "ages")
     expected = named_queries()["derive_customer_age"](spark, odd_dir).collect()
@@ -52,6 +72,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     [
         ("load lenient in out", "--export"),
         ("load deliveries in out --stop-on-unreadable", "never stops"),
+        ("load deliveries in out --separator ;", "commas"),
         ("stream alerts in out", "needs --star"),
         ("query nonsense in", "invalid choice"),
     ],

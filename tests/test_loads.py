@@ -10,10 +10,11 @@ from bankmart.plans import cleaning, diagnostics, loads
 from bankmart.plans.profiles import PROFILES, STRICT
 from bankmart.quality.star_audits import UnsoundStarError, require_sound_keys
 from bankmart.reports.spending import age_groups
+from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.deliveries import HEADER_LINE
 from bankmart.sources.feed import write_feed
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_table
-from bankmart.sources.targets import CatalogDatabase, CsvFolder, JdbcDatabase, ParquetFolder
+from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
 from bankmart.star import HISTORY_TABLE, Star
 from tests import builders
 from tests.builders import feed
@@ -129,7 +130,9 @@ def test_a_load_can_stop_on_junk_before_it_writes(spark, csv_of, target, tmp_pat
 def test_the_basic_load_stores_its_findings_beside_the_star(spark, csv_of, target):
     loads.basic_load(spark, csv_of(*PAYMENTS), target)
     assert [rows.count() for rows in Star.read(target).tables().values()] == [3, 3, 2]
-    assert_rows(target.read("duplicate_profile"), [("raw", 5, 4, 1, 2, 1), ("cleaned", 3, 3, 0, 1, 0)])
+    assert_rows(
+        target.read("duplicate_profile"), [("raw", 5, 4, 1, 2, 1), ("cleaned", 3, 3, 0, 1, 0)]
+    )
     assert_rows(
         target.read("column_profile").where("nulls > 0 OR column_name = 'age'"),
         [("raw", "location", 5, "string", 4, 1), ("cleaned", "age", 10, "bigint", 3, 0)],
@@ -183,6 +186,17 @@ def test_a_star_with_broken_keys_is_refused(spark, customers, complaint):
         require_sound_keys(builders.star(spark, customers, [{}]))
 
 
+def test_the_reconciliation_ties_the_feed_to_the_stored_star(spark, odd_dir, target):
+    rows = read_table(spark, odd_dir, RAW_TRANSACTIONS)
+    tally = loads.conformed_load(rows, target).tally
+    outcomes = diagnostics.reconciliation(rows)
+    counts = dict(rows_of(outcomes.select("outcome", "row_count")))
+    assert counts == {"loaded": tally.valid, "copy": tally.copies, **tally.rejected}
+    assert sum(counts.values()) == rows.count()
+    stored = Star.read(target).transactions.selectExpr("sum(amount)")
+    assert_rows(outcomes.where("outcome = 'loaded'").select("total_amount"), rows_of(stored))
+
+
 def test_rejected_and_accepted_rows_together_are_the_feed(spark, odd_dir, target):
     rows = read_table(spark, odd_dir, RAW_TRANSACTIONS)
     diagnostics.quarantine_rejected_rows(rows, STRICT, target)

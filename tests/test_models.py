@@ -45,7 +45,8 @@ def test_the_amount_model_is_the_least_squares_fit(spark, sample_dir, tmp_path):
     )
     label, trains = np.log(rows.amount.to_numpy()), (rows.day < pd.Timestamp(TEST_FROM)).to_numpy()
     line = np.linalg.lstsq(inputs[trains], label[trains])[0]
-    errors = rmse(inputs[~trains] @ line - label[~trains]), rmse(label[trains].mean() - label[~trains])
+    guesses = inputs[~trains] @ line, label[trains].mean()
+    errors = [rmse(guess - label[~trains]) for guess in guesses]
 
     path = str(tmp_path / "model")
     found = queries.fit_amount_by_age(spark, sample_dir, model_path=path)
@@ -88,7 +89,8 @@ def test_segments_are_settled_and_tighter_than_spending_bands(spark, request, tm
     assert sorted(found.customer_id) == sorted(set(load(data_dir, MART_TRANSACTIONS).customer_id))
     assert set(found.segment) == set(range(5))
 
-    axes = [found.recency_days, np.log(found.transaction_count), np.log1p(found.total_amount.clip(0))]
+    spending = np.log1p(found.total_amount.clip(0))
+    axes = [found.recency_days, np.log(found.transaction_count), spending]
     points = pd.concat([(axis - axis.mean()) / axis.std(ddof=0) for axis in axes], axis=1)
     means = points.groupby(found.segment).mean().to_numpy()
     nearest = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
@@ -104,7 +106,12 @@ def test_segments_are_settled_and_tighter_than_spending_bands(spark, request, tm
 
 @pytest.mark.parametrize(
     ("totals", "used"),
-    [([], 0), ([5.0] * 9, 1), ([5.0, 5.0, 7.0, -1.0], 3), ([1.0] * 500 + [1.01, 1.1, 9.0, 1e12], 5)],
+    [
+        ([], 0),
+        ([5.0] * 9, 1),
+        ([5.0, 5.0, 7.0, -1.0], 3),
+        ([1.0] * 500 + [1.01, 1.1, 9.0, 1e12], 5),
+    ],
     ids=["nobody", "all alike", "three points", "five points of unequal weight"],
 )
 def test_every_distinct_point_gets_a_segment_while_they_last(spark, totals, used):
@@ -150,7 +157,8 @@ def test_the_future_does_not_influence_a_prediction(spark, odd_dir, tmp_path):
 
 
 def test_training_passes_over_a_quarter_that_was_hardly_loaded(spark):
-    days = [date(2022, month, day) for month in (5, 8, 11) for day in (1, 2, 3)] + [date(2023, 2, 1)]
+    days = [date(2022, month, day) for month in (5, 8, 11) for day in (1, 2, 3)]
+    days.append(date(2023, 2, 1))
     transactions = builders.transactions(spark, *({"transaction_date": day} for day in days))
     assert inactivity.training_cutoff(transactions, CUTOFF) == date(2022, 10, 1)
 
@@ -198,5 +206,6 @@ def test_held_out_balances_influence_no_estimate(spark, odd_dir, tmp_path):
 
 def test_without_training_rows_there_is_no_balance_estimate(spark, tmp_path):
     staged = builders.staged(spark, {"transaction_date": TEST_FROM}, {"account_balance": None})
-    found = queries.impute_missing_balance(spark, data_dir_with(staged, STAGED_TRANSACTIONS, tmp_path))
+    data_dir = data_dir_with(staged, STAGED_TRANSACTIONS, tmp_path)
+    found = queries.impute_missing_balance(spark, data_dir)
     assert_rows(found, [(0, 500.0, None), (1, None, None)])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import components, dedup, mapping, modes
 from bankmart.operators.joins import broadcast_if_small, salted_join
-from bankmart.operators.slices import SLICE, with_ordered_slices
+from bankmart.operators.partitioning import SLICE, with_ordered_slices
 from bankmart.schema import SchemaError
 from tests.builders import table
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -103,7 +103,8 @@ def test_components_of_chains_stars_and_loops_take_few_passes(spark, monkeypatch
 
 
 def test_a_mapping_renames_casts_drops_and_orders(spark):
-    rows = table(spark, [("7", 1, "x")], **{"Amount (I.N.R)": "string", "id": "bigint", "n": "string"})
+    columns = {"Amount (I.N.R)": "string", "id": "bigint", "n": "string"}
+    rows = table(spark, [("7", 1, "x")], **columns)
     entries = [
         ("id", "long", "id", "string"),
         ("Amount (I.N.R)", "string", "amount", "double"),

@@ -85,7 +85,8 @@ def test_each_column_is_fenced_by_the_survivors_of_the_one_before(spark):
     rows = table(spark, [(1, 1), (2, 2), (3, 3), (4, 10), (100, 11)], a="double", b="double")
     survivors, steps = outliers.remove_outliers(rows, ["a", "b"])
     assert_rows(survivors, [(1, 1), (2, 2), (3, 3)])
-    assert_rows(outliers.removal_report(rows, steps), [(1, "a", -1, 7, 1), (2, "b", -2.75, 9.25, 1)])
+    report = outliers.removal_report(rows, steps)
+    assert_rows(report, [(1, "a", -1, 7, 1), (2, "b", -2.75, 9.25, 1)])
 
 
 @pytest.mark.parametrize("name", ["long tail", "one hot value", "both signs and zeros"])
@@ -95,6 +96,7 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, name):
         q1, q3 = np.quantile(values, [0.25, 0.75]).tolist()
         lower, upper = round(q1 - 1.5 * (q3 - q1), 6), round(q3 + 1.5 * (q3 - q1), 6)
         kept = values[(values >= lower) & (values <= upper)]
-        expected.append((len(expected) + 1, len(values), q1, q3, lower, upper, len(values) - len(kept)))
+        removed = len(values) - len(kept)
+        expected.append((len(expected) + 1, len(values), q1, q3, lower, upper, removed))
         values = kept
     assert_rows(outliers.trim_until_stable(numbers(spark, HARD_COLUMNS[name]), "x"), expected)

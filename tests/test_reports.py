@@ -10,10 +10,23 @@ from bankmart.analytics import retention, rfm, running
 from bankmart.quality.star_audits import join_inflation
 from bankmart.reports import customers, pack, spending, timeline
 from bankmart.schema import SchemaError
-from bankmart.sources.tables import STAGED_TRANSACTIONS, read_table
+from bankmart.sources.tables import STAGED_TRANSACTIONS, read_star, read_table
 from bankmart.sources.targets import ParquetFolder
+from bankmart.sqltext import load_sql
+from bankmart.star import Star
 from tests import builders
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
+
+STANDARD_REPORTS = (
+    "report_age_groups",
+    "report_gender_quarter",
+    "report_location_hour",
+    "report_balance_bands",
+    "report_top_locations",
+    "report_time_of_day",
+    "report_customer_frequency",
+    "report_quarterly_growth",
+)
 
 
 def payments(customer, *amounts, **details):
@@ -37,8 +50,9 @@ def test_top_locations_pool_the_years_and_break_ties_by_name(spark):
 
 
 def test_growth_skips_empty_quarters_and_never_divides_by_zero(spark):
-    totals = {date(2022, 1, 1): 100, date(2022, 7, 1): 150, date(2022, 10, 1): 0, date(2023, 1, 1): 50}
-    spent = [{"transaction_date": day, "amount": float(total)} for day, total in totals.items()]
+    days = [date(2022, 1, 1), date(2022, 7, 1), date(2022, 10, 1), date(2023, 1, 1)]
+    totals = [100.0, 150.0, 0.0, 50.0]
+    spent = [{"transaction_date": day, "amount": total} for day, total in zip(days, totals)]
     growth = timeline.quarterly_growth(builders.star(spark, [], spent))
     expected = [(None,), (50.0,), (-100.0,), (None,)]
     assert_rows(growth.select("quarter_over_quarter_growth"), expected, ordered=True)
@@ -49,9 +63,9 @@ def test_reports_finish_on_a_star_whose_plain_join_has_forty_billion_rows(spark)
     star = builders.star(spark, [{}], [{"amount": 2.0}])
 
     def repeated(rows):
-        return spark.range(size).select(*(F.lit(v).alias(k) for k, v in rows.first().asDict().items()))
+        return spark.range(size).select(*map(F.lit, rows.first())).toDF(*rows.columns)
 
-    star = replace(star, customers=repeated(star.customers), transactions=repeated(star.transactions))
+    star = Star(repeated(star.customers), repeated(star.transactions), star.dates)
     assert_rows(spending.age_groups(star), [("Adult", 1, 2.0, 2.0 * size**2, 1)])
     assert_rows(spending.location_by_hour(star), [("PUNE", 9, size**2, 2.0, 2.0 * size**2)])
     assert_rows(customers.balance_bands(star), [("Low Balance", 1, size**2, 2.0, 2.0 * size**2)])
@@ -70,7 +84,8 @@ def test_running_spend_carries_over_slices_of_one_second(spark, as_on_a_cluster)
     later = [{"transaction_date": builders.DAY + timedelta(days)} for days in (29, 30)]
     found = running.running_spend(builders.staged(spark, *[{}] * 400, *later))
     copies = [(no, "C1", no + 1, 25.0 * (no + 1), 0 if no else None, 400) for no in range(400)]
-    assert_rows(found, [*copies, (400, "C1", 401, 10025.0, 29, 401), (401, "C1", 402, 10050.0, 1, 2)])
+    last_two = [(400, "C1", 401, 10025.0, 29, 401), (401, "C1", 402, 10050.0, 1, 2)]
+    assert_rows(found, copies + last_two)
 
 
 def test_equal_figures_get_equal_scores(spark):
@@ -99,12 +114,20 @@ def test_a_second_report_pack_replaces_the_first(spark, tmp_path):
     star, target = builders.star(spark, [{}], [{}, {}]), ParquetFolder(spark, str(tmp_path))
     first = rows_of(pack.run_report_pack(star, target))
     assert_rows(pack.run_report_pack(star, target), first)
-    assert {folder.name for folder in tmp_path.iterdir()} == set(pack.REPORTS)
+    assert {folder.name for folder in tmp_path.iterdir()} == {*STANDARD_REPORTS, "time_table"}
+
+
+def test_each_report_of_the_pack_equals_the_one_made_alone(spark, odd_dir, tmp_path):
+    star, target = read_star(spark, odd_dir), ParquetFolder(spark, str(tmp_path))
+    pack.run_report_pack(star, target)
+    for name in STANDARD_REPORTS:
+        assert_matches_sql(target.read(name), load_sql(f"reports/{name}"), odd_dir)
+    assert_rows(target.read("time_table"), rows_of(star.dates))
 
 
 def test_the_report_pack_checks_its_tables_before_it_writes(spark, tmp_path):
-    star = builders.star(spark, [{}], [{}])
+    star, target = builders.star(spark, [{}], [{}]), ParquetFolder(spark, str(tmp_path))
     faulty = star.transactions.drop("transaction_time").withColumn("amount", F.lit("25"))
     with pytest.raises(SchemaError, match="transaction_time .* absent; amount .* string"):
-        pack.run_report_pack(replace(star, transactions=faulty), ParquetFolder(spark, str(tmp_path)))
+        pack.run_report_pack(replace(star, transactions=faulty), target)
     assert not list(tmp_path.iterdir())

@@ -38,11 +38,10 @@ def test_a_load_stopped_anywhere_shows_the_old_star_and_then_finishes(spark, sto
     assert contents(store, *tables) == before
 
     for _ in range(2):
-        assert resumable.resumable_star_load(records, VersionedTables(spark, store.folder), "tuesday")
-    assert_rows(
-        resumable.control_totals(store),
-        [("history", 3, 28.0), ("customers", 1, 500.0), ("transactions", 1, 2.0), ("dates", 1, None)],
-    )
+        reopened = VersionedTables(spark, store.folder)
+        assert resumable.resumable_star_load(records, reopened, "tuesday")
+    of_the_star = [("customers", 1, 500.0), ("transactions", 1, 2.0), ("dates", 1, None)]
+    assert_rows(resumable.control_totals(store), [("history", 3, 28.0), *of_the_star])
 
 
 def test_a_restart_does_not_write_the_recorded_tables_again(spark, store, tmp_path):
@@ -58,7 +57,8 @@ def test_files_load_once_although_a_run_stops_before_recording_them(spark, store
         resumable.load_new_files(lines, store)
     late = resumable.load_new_files(lines, store)
     assert early and late and resumable.load_new_files(lines, store) == 0
-    assert_matches_sql(resumable.loaded_files(store), load_sql("plans/load_new_files_once"), odd_dir)
+    loaded = resumable.loaded_files(store)
+    assert_matches_sql(loaded, load_sql("plans/load_new_files_once"), odd_dir)
 
 
 def test_a_merge_rewrites_only_the_quarters_that_it_touches(spark, store):
@@ -92,7 +92,8 @@ def test_a_refresh_keeps_the_star_sound_through_a_stop_and_a_repeat(spark, store
     for name in ("first", "the same records again"):
         refresh_star(store, delivery, name)
         star = Star.read(store)
-        assert_rows(star.customers.select("customer_id", "location"), [("C1", "AGRA"), ("C2", "PUNE")])
+        towns = star.customers.select("customer_id", "location")
+        assert_rows(towns, [("C1", "AGRA"), ("C2", "PUNE")])
         assert_rows(star.transactions.select("transaction_id", "amount"), [("T1", 30), ("T2", 25)])
         assert_rows(star.dates.select("date", "added"), [(builders.DAY, False), (AUTUMN, True)])
 

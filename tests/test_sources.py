@@ -7,16 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bankmart import schema
+from bankmart.session import session_settings
 from bankmart.sources import deliveries
+from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
+from bankmart.sources.csv_scan import UnclosedQuoteError, scan_csv
+from bankmart.sources.database import JdbcDatabase, RowCountError
 from bankmart.sources.feed import read_feed, type_feed, write_feed
 from bankmart.sources.queries import MALFORMED_LINES_TABLE, export_star_csv, validate_csv_files
-from bankmart.sources.targets import (
-    CatalogDatabase,
-    CsvFolder,
-    JdbcDatabase,
-    ParquetFolder,
-    append_and_count,
-)
+from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder, append_and_count
 from tests.builders import feed, staged, table
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import AWKWARD_TEXTS
@@ -48,7 +47,7 @@ def test_any_text_survives_the_feed_format(spark, tmp_path):
 
 def test_the_feed_is_read_at_any_depth_whatever_the_header_and_line_ending(spark, tmp_path):
     write_file(tmp_path / "top.csv", "﻿" + HEADER, line('"x ""y"", z"'))
-    write_file(tmp_path / "a" / "b" / "deep.csv", HEADER.lower(), line(""), line("nan"), ending="\r\n")
+    write_file(tmp_path / "a/b/deep.csv", HEADER.lower(), line(""), line("nan"), ending="\r\n")
     found = read_feed(spark, str(tmp_path)).select("location", "amount")
     assert_rows(found, [('x "y", z', "25"), (None, "25"), ("nan", "25")])
 
@@ -59,6 +58,45 @@ def test_an_unclosed_quote_stops_the_feed_reader_rather_than_swallowing_rows(spa
         read_feed(spark, str(tmp_path)).collect()
 
 
+@pytest.fixture
+def scan_in_blocks(spark):
+    """Read the files of over 500 bytes as large ones, cut into blocks of 4,000."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        yield lambda folder, dialect=STANDARD_CSV: scan_csv(
+            spark, str(folder), schema.RAW_FEED, dialect, large_file_bytes=500
+        )
+
+
+def test_any_text_survives_being_cut_into_blocks(spark, tmp_path, scan_in_blocks, as_on_a_cluster):
+    longer_than_a_block = "\n".join([line(), "", HEADER] * 100)
+    texts = [*AWKWARD_TEXTS, longer_than_a_block, *random_texts(2000), None]
+    rows = feed(spark, *({"transaction_id": t, "location": t, "amount": t} for t in texts))
+    write_feed(rows.coalesce(1), str(tmp_path / "feed"))
+
+    found = scan_in_blocks(tmp_path)
+    assert_rows(found, rows_of(rows))
+    sizes = found.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert sizes.agg(F.max("count")).first()[0] < len(texts) / 4
+
+
+@pytest.mark.parametrize("location", ["A;'B'", "A;\n'B'"], ids=["one line", "two lines"])
+def test_large_and_small_files_of_another_dialect_are_read_once(tmp_path, scan_in_blocks, location):
+    record = line("{}").replace(",", ";").format("'" + location.replace("'", "''") + "'")
+    write_file(tmp_path / "small.csv", HEADER, record)
+    write_file(tmp_path / "a" / "large.csv", HEADER, *[record, ""] * 300, ending="\r\n")
+    found = scan_in_blocks(tmp_path, CsvDialect(separator=";", quote="'"))
+    assert_rows(found.select("location", "amount"), [(location, "25")] * 301)
+
+
+def test_damage_in_a_large_file_stops_the_reader(tmp_path, scan_in_blocks):
+    write_file(tmp_path / "feed.csv", HEADER, line('"PUNE'), *[line()] * 300)
+    with pytest.raises(UnclosedQuoteError, match="feed.csv"):
+        scan_in_blocks(tmp_path)
+    write_file(tmp_path / "feed.csv", HEADER, line('"PU\nNE"'), "T1,C1", *[line()] * 300)
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_in_blocks(tmp_path).collect()
+
+
 def test_a_damaged_delivered_line_harms_no_other(spark, tmp_path):
     damaged = [line('"PUNE'), line('PU"NE'), line('"PU"NE'), line("A,B"), line()[:9], line() + '"']
     write_file(tmp_path / "a" / "one.csv", HEADER, *damaged, "", line("AGRA"))
@@ -96,7 +134,7 @@ def test_each_bad_line_is_quarantined(spark, odd_dir, tmp_path):
 def target(request, spark):
     if request.param == "jdbc":
         return JdbcDatabase.in_process(spark)
-    return {"parquet": ParquetFolder, "catalog": CatalogDatabase}[request.param].fresh(spark, "test")
+    return (ParquetFolder if request.param == "parquet" else CatalogDatabase).fresh(spark, "test")
 
 
 def awkward_records(spark):
@@ -120,15 +158,48 @@ def test_an_append_adds_again_and_a_replace_leaves_nothing_old(spark, target):
     assert_rows(target.read("records"), rows_of(records))
 
 
-def test_a_database_is_read_in_parallel_without_losing_rows(spark):
+@pytest.mark.parametrize("split_by", [None, "date"])
+def test_a_database_is_read_in_parallel_without_losing_rows(spark, split_by):
+    values = [("a", number - 9, date(2024, 1, number)) for number in range(1, 32)]
+    rows = table(spark, [("a", None, None), *values], note="string", id="bigint", date="date")
     database = JdbcDatabase.in_process(spark)
-    rows = table(spark, [(None,), *((number,) for number in range(-50, 50))], id="bigint")
     database.append("numbers", rows)
-    stored = database.read("numbers", split_by="id")
+    stored = database.read("numbers", split_by)
     assert stored.select(F.spark_partition_id()).distinct().count() > 1
     assert_rows(stored, rows_of(rows))
 
 
+def repeat_commits(monkeypatch, times):
+    """Let that many loads store their rows twice, as when an executor is lost after its commit."""
+    write, remaining = JdbcDatabase._write, list(range(times))
+
+    def write_and_repeat(database, name, rows, mode):
+        write(database, name, rows, mode)
+        if mode == "overwrite" and remaining:
+            remaining.pop()
+            write(database, name, rows, "append")
+
+    monkeypatch.setattr(JdbcDatabase, "_write", write_and_repeat)
+
+
+def test_a_task_that_commits_twice_doubles_no_row(spark, monkeypatch):
+    database = JdbcDatabase.in_process(spark)
+    repeat_commits(monkeypatch, times=1)
+    database.append("numbers", spark.range(3))
+    assert_rows(database.read("numbers"), [(0,), (1,), (2,)])
+
+
+def test_a_failed_append_leaves_neither_rows_nor_a_staging_table(spark, monkeypatch):
+    database = JdbcDatabase.in_process(spark)
+    database.append("numbers", spark.range(1))
+    repeat_commits(monkeypatch, times=99)
+    with pytest.raises(RowCountError):
+        database.append("numbers", spark.range(3))
+    assert_rows(database.read("numbers"), [(0,)])
+    tables = database.read("sys.systables").where("tabletype = 'T'")
+    assert_rows(tables.select("tablename"), [("NUMBERS",)])
+
+
 def test_a_database_does_not_print_its_credentials(spark):
     database = JdbcDatabase(spark, "jdbc:x://host?password=made-up", {"password": "made-up"})
     assert "made-up" not in repr(database)
@@ -147,6 +218,14 @@ def test_compressed_csv_reads_back_with_its_types(spark, tmp_path):
     assert_rows(export.read("records", records.schema), rows_of(records))
 
 
+@pytest.mark.parametrize("kind", [ParquetFolder, CsvFolder])
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path, kind):
+    write_file(tmp_path / "letters" / "notes.txt", "not ours")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        kind(spark, str(tmp_path)).replace("letters", spark.range(1))
+    assert (tmp_path / "letters" / "notes.txt").exists()
+
+
 def test_a_second_export_replaces_the_first_and_spares_its_neighbours(spark, odd_dir, tmp_path):
     write_file(tmp_path / "notes.txt", "not ours")
     first = rows_of(export_star_csv(spark, odd_dir, str(tmp_path)))

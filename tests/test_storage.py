@@ -44,6 +44,37 @@ def test_a_table_that_was_read_stays_as_it_was_while_new_reads_move_on(spark, st
     assert (ids(before), ids(other_reader.read("a"))) == ([0, 1], [10, 11])
 
 
+def test_a_snapshot_keeps_its_tables_together(spark, store):
+    def write_both(size):
+        with store.change("work") as change:
+            change.replace("a", spark.range(size))
+            change.replace("b", spark.range(size))
+
+    write_both(1)
+    snapshot = store.snapshot()
+    first = snapshot.read("a")
+    write_both(2)
+    assert ids(first) == ids(snapshot.read("b")) == [0]
+
+
+def test_a_new_reader_finds_the_last_of_any_number_of_commits(spark, store):
+    for step in range(1, 20):
+        with store.change("work", step):
+            assert VersionedTables(spark, store.folder).progress("work") == step - 1
+
+
+def test_compaction_gathers_appends_but_spares_partitions(spark, store):
+    with store.change("work") as change:
+        for start in range(3):
+            change.append("appended", spark.range(start, start + 2))
+        change.replace("partitioned", spark.range(30), tens())
+    store.compact("appended")
+    assert ids(store.read("appended")) == [0, 1, 1, 2, 2, 3]
+    assert len(store.read("appended").inputFiles()) == 1
+    with pytest.raises(ValueError, match="partitioned"):
+        store.compact("partitioned")
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.change("slow") as slow:
         slow.replace("a", spark.range(1))

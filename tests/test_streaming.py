@@ -102,20 +102,23 @@ def test_a_replay_is_several_batches_of_one_query(spark, store):
     assert_rows(store.read("copy"), rows_of(table))
 
 
-def test_a_running_job_updates_its_table_after_each_batch(spark, store, tmp_path):
+@pytest.mark.parametrize(("merge_every", "pieces"), [(1, [1, 1, 1]), (2, [1, 2, 1])])
+def test_a_running_job_is_current_after_each_batch(spark, store, tmp_path, merge_every, pieces):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     stream = read_inbox(spark, str(inbox), schema.STAGED_FEED)
-    running = summaries.track_customers(stream, StreamSink(store, interval="100 milliseconds"))
+    running = summaries.track_customers(stream, StreamSink(store, "100 milliseconds"), merge_every)
     arrivals = [
         ({"location": "AGRA", "transaction_time": 120000}, ("AGRA", 1)),
         ({"location": "TOO LATE", "transaction_time": 110000}, ("AGRA", 2)),
         ({"location": None, "transaction_time": 130000}, (None, 3)),
     ]
     try:
-        for record, state in arrivals:
+        for (record, state), stored_pieces in zip(arrivals, pieces):
             staged(spark, record).write.parquet(str(inbox), mode="append")
             running.processAllAvailable()
-            assert_rows(summaries.current_customers(store).select("location", "record_count"), [state])
+            current = summaries.current_customers(store)
+            assert_rows(current.select("location", "record_count"), [state])
+            assert store.snapshot().pieces(summaries.CUSTOMER_TABLE) == stored_pieces
     finally:
         running.stop()
