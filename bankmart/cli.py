@@ -1,39 +1,19 @@
 """Clean, model and report on bank transactions with Apache Spark."""
 
 import argparse
-import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
-from bankmart import schema
+from bankmart import commands
 from bankmart.catalogue import named_queries
-from bankmart.maintenance.refresh import open_star, refresh_star
-from bankmart.operators.outliers import column_fences
-from bankmart.plans import loads
-from bankmart.quality.star_audits import integrity_report
-from bankmart.reports.pack import run_report_pack
-from bankmart.session import start_session
-from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
-from bankmart.sources.database import JdbcDatabase
-from bankmart.sources.feed import read_feed
-from bankmart.sources.targets import CatalogDatabase, ParquetFolder, Target
-from bankmart.sources.versioned import VersionedTables
-from bankmart.star import Star
-from bankmart.streaming import records, summaries
-from bankmart.streaming.inbox import read_inbox
-from bankmart.streaming.runner import StreamSink
-
-Arguments = argparse.Namespace
-
-_PLACE_HELP = "a folder for Parquet tables, catalog:DATABASE, or a jdbc: URL"
-_STAR_HELP = f"{_PLACE_HELP}; or store:FOLDER"
-_OUTPUT_HELP = "save the whole result as Parquet in a new folder"
+from bankmart.sources.csv_format import STANDARD_CSV
 
-_STREAMS_WITH_STAR = ("alerts", "gender-quarters")
-_STREAMS = ("clean", "dedup", "customers", "location-hours", "quality", *_STREAMS_WITH_STAR)
+_PLACES = "a folder of Parquet tables, data:FOLDER, catalog:DATABASE, a jdbc: URL"
+_STAR_HELP = f"{_PLACES} or store:FOLDER"
+_TARGET_HELP = f"{_PLACES} or csv:FOLDER"
+_DATA_HELP = "the folder with the bank's Parquet tables"
+_OUTPUT_HELP = "save the whole result as Parquet in a new folder"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,47 +29,49 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and so on"
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Arguments], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[commands.Arguments], None]) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run, fail=subparser.error)
         return subparser
 
-    load = command("load", _load)
+    load = command("load", commands.load)
     load.add_argument("kind", choices=["conformed", "deliveries", "strict", "basic", "lenient"])
-    load.add_argument("source", help="a CSV file, or a folder tree of them")
-    load.add_argument("target", help=_PLACE_HELP)
+    _add_csv_source(load)
+    load.add_argument("target", help=_TARGET_HELP)
     load.add_argument("--export", metavar="FOLDER", help="where the lenient load puts its CSV copy")
-    load.add_argument("--separator", default=STANDARD_CSV.separator, help="what separates fields")
-    load.add_argument("--quote", default=STANDARD_CSV.quote, help="what encloses a field")
     load.add_argument(
         "--stop-on-unreadable", action="store_true", help="fail rather than drop an unreadable row"
     )
 
-    report = command("report", _report)
+    report = command("report", commands.report)
     report.add_argument("star", help=_STAR_HELP)
-    report.add_argument("target", help=_PLACE_HELP)
+    report.add_argument("target", help=_TARGET_HELP)
 
-    command("audit", _audit).add_argument("star", help=_STAR_HELP)
+    command("audit", commands.audit).add_argument("star", help=_STAR_HELP)
 
-    sql = command("sql", _sql)
+    sql = command("sql", commands.sql)
     sql.add_argument("star", help=_STAR_HELP)
     sql.add_argument("statement")
     sql.add_argument("--output", metavar="FOLDER", help=_OUTPUT_HELP)
 
-    open_store = command("open-store", _open_store)
+    publish = command("publish", commands.publish)
+    publish.add_argument("star", help=_STAR_HELP)
+    publish.add_argument("targets", nargs="+", metavar="target", help=_TARGET_HELP)
+
+    open_store = command("open-store", commands.open_store)
     open_store.add_argument("star", help=_STAR_HELP)
     open_store.add_argument("store", help="a new folder")
 
-    refresh = command("refresh", _refresh)
+    refresh = command("refresh", commands.refresh)
     refresh.add_argument("store", help="the folder given to open-store")
     refresh.add_argument("staged", help="Parquet files of staged records")
     refresh.add_argument("delivery", help="a name for these records; each name is applied once")
 
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream = command("stream", commands.stream)
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("inbox", help="where files arrive: CSV for the job 'files', else Parquet")
     stream.add_argument("store", help="the job's own folder, for its tables and its checkpoint")
     stream.add_argument("--star", help=_STAR_HELP)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
@@ -97,144 +79,25 @@ def _parser() -> argparse.ArgumentParser:
         "--merge-every", type=int, default=1, metavar="N", help="batches per rewrite of customers"
     )
 
-    compact = command("compact", _compact)
+    compact = command("compact", commands.compact)
     compact.add_argument("store", help="a store to which no job is writing")
     compact.add_argument("table")
 
-    query = command("query", _query)
+    import_files = command("import", commands.import_files)
+    import_files.add_argument("kind", choices=["records", "lines"])
+    _add_csv_source(import_files)
+    import_files.add_argument("data_dir", help=_DATA_HELP)
+
+    query = command("query", commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see: bankmart list")
-    query.add_argument("data_dir", help="the folder with the bank's Parquet tables")
+    query.add_argument("data_dir", help=_DATA_HELP)
     query.add_argument("--output", metavar="FOLDER", help=_OUTPUT_HELP)
 
-    command("list", _list)
+    command("list", commands.list_queries)
     return parser
 
 
-def _place(arguments: Arguments, place: str, create: bool = False) -> Target:
-    spark = start_session()
-    if place.startswith("jdbc:"):
-        options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
-        return JdbcDatabase(spark, place, options)
-    if place.startswith("catalog:"):
-        name = place.removeprefix("catalog:")
-        return CatalogDatabase.create(spark, name) if create else CatalogDatabase(spark, name)
-    return ParquetFolder(spark, place)
-
-
-def _star(arguments: Arguments) -> Star:
-    if arguments.star.startswith("store:"):
-        store = VersionedTables(start_session(), arguments.star.removeprefix("store:"))
-        return Star.read(store.snapshot())
-    return Star.read(_place(arguments, arguments.star)).with_report_types()
-
-
-def _show(result: DataFrame) -> None:
-    result.show(truncate=40)
-
-
-def _save_or_show(result: DataFrame, folder: str | None) -> None:
-    if folder:
-        result.write.parquet(folder)
-    else:
-        _show(result)
-
-
-def _load(arguments: Arguments) -> None:
-    """Clean CSV files and replace a star with the result."""
-    kind, source, stop = arguments.kind, arguments.source, arguments.stop_on_unreadable
-    dialect = CsvDialect(arguments.separator, arguments.quote)
-    if (kind == "lenient") != bool(arguments.export):
-        arguments.fail("--export is needed by the lenient load, and by no other")
-    if stop and kind in ("lenient", "deliveries"):
-        arguments.fail(f"the {kind} load never stops on unreadable text")
-    if kind == "deliveries" and dialect != STANDARD_CSV:
-        arguments.fail("deliveries must use commas and double quotes")
-
-    spark, target = start_session(), _place(arguments, arguments.target, create=True)
-    match kind:
-        case "conformed":
-            loads.conformed_load(read_feed(spark, source, dialect), target, stop)
-        case "deliveries":
-            loads.load_deliveries(spark, source, target)
-        case "strict":
-            loads.strict_load(spark, source, target, stop, dialect)
-        case "basic":
-            loads.basic_load(spark, source, target, stop, dialect)
-        case "lenient":
-            loads.lenient_load(spark, source, arguments.export, target, dialect=dialect)
-
-
-def _report(arguments: Arguments) -> None:
-    """Save the eight standard reports and the time table."""
-    _show(run_report_pack(_star(arguments), _place(arguments, arguments.target, create=True)))
-
-
-def _audit(arguments: Arguments) -> None:
-    """Check a star's keys and value ranges."""
-    _show(integrity_report(_star(arguments)))
-
-
-def _sql(arguments: Arguments) -> None:
-    """Run a Spark SQL query on dim_customer, fact_transaction and dim_time."""
-    _star(arguments).create_views()
-    _save_or_show(start_session().sql(arguments.statement), arguments.output)
-
-
-def _open_store(arguments: Arguments) -> None:
-    """Copy a star into a store, in which it can be refreshed."""
-    open_star(VersionedTables(start_session(), arguments.store), _star(arguments))
-
-
-def _refresh(arguments: Arguments) -> None:
-    """Apply a delivery of staged records to the star in a store."""
-    spark = start_session()
-    staged = spark.read.parquet(arguments.staged)
-    schema.require_columns(staged, schema.STAGED_FEED, arguments.staged)
-    store = VersionedTables(spark, arguments.store)
-    refresh_star(store, staged.select(*schema.STAGED_FEED), arguments.delivery)
-
-
-def _stream(arguments: Arguments) -> None:
-    """Start or resume a streaming job."""
-    job = arguments.job
-    if job in _STREAMS_WITH_STAR and not arguments.star:
-        arguments.fail(f"the job {job} needs --star")
-
-    spark = start_session()
-    columns = schema.DELIVERED_LINES if job == "clean" else schema.STAGED_FEED
-    stream = read_inbox(spark, arguments.inbox, columns)
-    sink = StreamSink(VersionedTables(spark, arguments.store), arguments.interval)
-    match job:
-        case "clean":
-            running = records.clean_lines(stream, sink)
-        case "dedup":
-            running = records.deduplicate_transactions(stream, sink)
-        case "alerts":
-            (fences,) = column_fences(_star(arguments).transactions, ["amount"])
-            running = records.alert_on_outliers(stream, fences, sink)
-        case "customers":
-            running = summaries.track_customers(stream, sink, arguments.merge_every)
-        case "location-hours":
-            running = summaries.track_location_hours(stream, sink)
-        case "gender-quarters":
-            running = summaries.track_gender_quarters(stream, _star(arguments).customers, sink)
-        case "quality":
-            running = summaries.track_feed_quality(stream, sink)
-    running.awaitTermination()
-
-
-def _compact(arguments: Arguments) -> None:
-    """Gather the many small files that a stream has appended to a table."""
-    VersionedTables(start_session(), arguments.store).compact(arguments.table)
-
-
-def _query(arguments: Arguments) -> None:
-    """Run a ready-made query on a data folder, and show its first rows or save all of them."""
-    result = named_queries()[arguments.name](start_session(), arguments.data_dir)
-    _save_or_show(result, arguments.output)
-
-
-def _list(arguments: Arguments) -> None:
-    """List the ready-made queries."""
-    for name, query in named_queries().items():
-        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+def _add_csv_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="a CSV file, or a folder tree of them")
+    command.add_argument("--separator", default=STANDARD_CSV.separator, help="between fields")
+    command.add_argument("--quote", default=STANDARD_CSV.quote, help="around a field")

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart import schema
 from bankmart.functions.columns import as_rows, first_match
 from bankmart.functions.dates import year_and_month
 from bankmart.functions.text import null_if_missing, parse_number

@@ -3,24 +3,27 @@
 Spark gives such a file to a single task, since a task that starts midway cannot tell whether it is
 inside quotes. That is fine for many moderate files. A large file is instead read as lines, block
 by block. A line with an odd number of quotes opens or closes a value that runs over several lines,
-so a running count of those lines shows which ones belong together.
+so pairing up those few lines shows which ones have to be joined again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import broadcast_if_small
 from bankmart.operators.partitioning import spread
 from bankmart.schema import Columns, ddl
 from bankmart.sources.csv_format import CsvDialect
+from bankmart.sources.lines import BLOCK, numbered_lines, sum_of_earlier_blocks, with_block_figure
 from bankmart.workspace import checkpointed
 
-LARGE_FILE_BYTES = 512 * 2**20
+# Reading in blocks takes about four times the work. It pays for a file that is large in itself,
+# and that also holds more than that many cores' share of the input.
+MIN_LARGE_FILE_BYTES = 512 * 2**20
+BLOCK_READING_COST = 4
 
 # A value of more lines than this is taken for a quote that was never closed.
 MAX_LINES_PER_RECORD = 100_000
 
-_BLOCK = ["file_path", "file_block_start"]
-
 
 class UnclosedQuoteError(ValueError):
     """A quoted value in a CSV file does not end."""
@@ -31,63 +34,74 @@ def scan_csv(
     path: str,
     columns: Columns,
     dialect: CsvDialect,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    large_file_bytes: int | None = None,
 ) -> DataFrame:
-    """The records of a file with a header, or of all such files under a folder, by position."""
+    """The records of a file with a header, or of all such files under a folder, by position.
+
+    Args:
+        large_file_bytes: read the files above this size in blocks; by default, where that pays.
+    """
 
     def scan(**overrides: bool) -> DataFrame:
         reader = spark.read.options(**dialect.read_options(), recursiveFileLookup=True)
         return reader.csv(path, schema=ddl(columns), **overrides)
 
-    is_large = F.col("_metadata.file_size") > large_file_bytes
+    is_large = F.col("_metadata.file_size") > (large_file_bytes or _size_limit(spark, path))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if lines.isEmpty():
         return spread(scan())
 
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(dialect.quote)))
-    lines = lines.select(
-        *(f"_metadata.{name}" for name in _BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        (quotes % 2).alias("is_odd"),
-        "value",
-    )
-    if lines.where(F.col("is_odd") == 1).isEmpty():
+    if lines.where(_has_odd_quotes("value", dialect)).isEmpty():
         of_large_files = scan(multiLine=False).where(is_large)
     else:
-        fields = F.from_csv("value", ddl(columns), {**dialect.field_options(), "mode": "FAILFAST"})
-        # Spark cuts files into blocks afresh for each scan, so the lines are checkpointed.
-        of_large_files = _whole_records(checkpointed(lines)).select(F.inline(F.array(fields)))
+        records = _whole_records(numbered_lines(lines).where(F.col("line_no") > 1), dialect)
+        fields = F.from_csv("record", ddl(columns), {**dialect.field_options(), "mode": "FAILFAST"})
+        of_large_files = records.select(F.inline(F.array(fields)))
     return scan().where(~is_large).unionByName(of_large_files)
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """The text of each record as ``value``, without headers, blank lines or line endings."""
-    counted = _with_odd_lines_before(lines)
-    is_whole = (F.col("odd_before") % 2 == 0) & (F.col("is_odd") == 0)
-    broken = counted.where(~is_whole).groupBy("file_path", F.floor(F.col("odd_before") / 2))
+def _size_limit(spark: SparkSession, path: str) -> int:
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
+    share_of_a_core = total_bytes // spark.sparkContext.defaultParallelism
+    return max(MIN_LARGE_FILE_BYTES, BLOCK_READING_COST * share_of_a_core)
 
-    is_unclosed = (F.sum("is_odd") < 2) | (F.count("*") > MAX_LINES_PER_RECORD)
-    if unclosed := broken.agg(is_unclosed.alias("is_unclosed")).where("is_unclosed").first():
-        raise UnclosedQuoteError(f"a quote is not closed in {unclosed.file_path}")
 
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "position", "value")))
-    mended = broken.agg(F.array_join(in_order["value"], "\n").alias("value"))
-    records = counted.where(is_whole).select("value").unionByName(mended.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value != ''")
+def _has_odd_quotes(text: str, dialect: CsvDialect) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(dialect.quote)))) % 2 == 1
 
 
-def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
-    """The lines after each file's first, with ``odd_before``: the odd ones earlier in the file."""
-    odd_so_far = F.sum("odd").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum("is_odd").alias("odd"), F.min("position").alias("first_position"))
-        .select(*_BLOCK, "first_position", (odd_so_far - F.col("odd")).alias("carried"))
+def _whole_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """The text of each ``record`` in the lines, without blank ones and without line endings."""
+    line = ["file_path", "line_no"]
+    pieces = broadcast_if_small(_pieces(lines.where(_has_odd_quotes("line_text", dialect))))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    mended = (
+        lines.join(pieces, line)
+        .groupBy("file_path", "first_line")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
     )
-    odd_in_block = F.sum("is_odd").over(Window.partitionBy(*_BLOCK).orderBy("position"))
-    is_header = (F.col("file_block_start") == 0) & (F.col("position") == F.col("first_position"))
-    return (
-        lines.join(blocks, _BLOCK)
-        .where(~is_header)
-        .withColumn("odd_before", F.col("carried") + odd_in_block - F.col("is_odd"))
+    unbroken = lines.join(pieces, line, "left_anti")
+    texts = unbroken.select("line_text").unionByName(mended.select("line_text"))
+    return texts.select(F.rtrim("line_text", F.lit("\r")).alias("record")).where("record != ''")
+
+
+def _pieces(odd_lines: DataFrame) -> DataFrame:
+    """The number of each line that is only a piece of a record, and that record's ``first_line``.
+
+    A file's odd lines take turns at opening and at closing such a record.
+    """
+    odd_lines = checkpointed(odd_lines.select(*BLOCK, "line_no"))
+    place_in_block = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("line_no"))
+    records = checkpointed(
+        with_block_figure(odd_lines, "earlier", sum_of_earlier_blocks(F.count("*")))
+        .withColumn("pair", F.ceil((F.col("earlier") + place_in_block) / 2))
+        .groupBy("file_path", "pair")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     )
+    length = F.col("last_line") - F.col("first_line") + 1
+    if unclosed := records.where(~length.between(2, MAX_LINES_PER_RECORD)).first():
+        place = f"line {unclosed.first_line} of {unclosed.file_path}"
+        raise UnclosedQuoteError(f"the quote in {place} is not closed")
+    line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    return records.select("file_path", "first_line", line_no)

@@ -16,6 +16,7 @@ from bankmart.functions.dates import DAY_FIRST, parse_date
 from bankmart.operators.dedup import first_per_key
 from bankmart.operators.joins import salted_join
 from bankmart.sources.csv_format import NO_TRIMMING, STANDARD_CSV
+from bankmart.sources.lines import numbered_lines
 from bankmart.workspace import checkpointed
 
 HEADER_LINE = ",".join(schema.FEED_HEADER)
@@ -28,7 +29,7 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(schema.FEED_COLUMNS) - 1}}}"
 
 # With a separator and a quote that no line can contain, the CSV source passes lines through as
 # they are, yet handles each file's header, which the text source cannot.
-_WHOLE_LINES = {
+WHOLE_LINES = {
     **NO_TRIMMING,
     "header": "true",
     "sep": "\n",
@@ -51,9 +52,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data_line())
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under the folder as a table of lines, delivered when they were last modified."""
+    lines = numbered_lines(spark.read.text(folder, recursiveFileLookup=True))
+    delivered_at = F.col("file_modification_time").cast("timestamp_ntz")
+    return lines.withColumn("delivered_at", delivered_at).select(*schema.DELIVERED_LINES)
+
+
 def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_text`` of the data lines of every file under the folder, at any depth."""
-    reader = spark.read.options(**_WHOLE_LINES, recursiveFileLookup="true")
+    """Just ``line_text`` of their data lines, which saves the work of numbering them."""
+    reader = spark.read.options(**WHOLE_LINES, recursiveFileLookup=True)
     return reader.csv(folder, schema="line_text string")
 
 
@@ -68,7 +76,7 @@ def write_delivery_files(lines: DataFrame, folder: str) -> None:
         F.year("delivered_at").alias("year"),
         F.month("delivered_at").alias("month"),
     )
-    by_month.write.partitionBy("year", "month").options(**_WHOLE_LINES).csv(folder)
+    by_month.write.partitionBy("year", "month").options(**WHOLE_LINES).csv(folder)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The transaction feed as CSV: nine text columns, and their typed form."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.functions import text

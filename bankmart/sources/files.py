@@ -26,6 +26,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder. Raises FileExistsError if the destination is taken."""
+    file_system, location = _locate(spark, destination)
+    if file_system.exists(location):
+        raise FileExistsError(destination)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -37,12 +47,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a file that appears whole or not at all. Raises FileExistsError if there is one."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)

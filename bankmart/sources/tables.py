@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schema
 from bankmart.operators.partitioning import spread
-from bankmart.star import Star
+from bankmart.sources.targets import ParquetFolder
+from bankmart.star import CUSTOMER_TABLE, TIME_TABLE, TRANSACTION_TABLE, Star
 
 RAW_TRANSACTIONS = "raw_transactions"
 CSV_LINES = "csv_lines"
@@ -14,6 +15,7 @@ MART_TRANSACTIONS = "mart_transactions"
 MART_DATES = "mart_dates"
 
 MART_TABLES = (MART_CUSTOMERS, MART_TRANSACTIONS, MART_DATES)
+_MART_NAMES = dict(zip((CUSTOMER_TABLE, TRANSACTION_TABLE, TIME_TABLE), MART_TABLES))
 
 TABLE_COLUMNS = {
     RAW_TRANSACTIONS: schema.RAW_FEED,
@@ -25,6 +27,13 @@ TABLE_COLUMNS = {
 }
 
 
+class DataFolder(ParquetFolder):
+    """The data folder as a target. A star that is loaded into it becomes its mart tables."""
+
+    def path(self, table: str) -> str:
+        return _path(self.folder, _MART_NAMES.get(table, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns, which spares Spark a job to find them out."""
     return spark.read.schema(schema.ddl(TABLE_COLUMNS[name])).parquet(_path(data_dir, name))

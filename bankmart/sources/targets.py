@@ -1,6 +1,7 @@
 """Places that hold named tables. A load can write to any of them."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,9 +17,6 @@ from bankmart.workspace import new_folder, unique_name
 
 log = logging.getLogger(__name__)
 
-# How the names begin that Spark gives to a table's data files, markers and checksums.
-_TABLE_FILE_PREFIXES = ("part-", "_", ".part-", "._")
-
 
 class TableSource(Protocol):
     def read(self, table: str) -> DataFrame:
@@ -33,58 +31,68 @@ class Target(TableSource, Protocol):
         """Add the rows, without looking for those already there. Creates an absent table."""
 
 
-def _replaceable(spark: SparkSession, folder: str) -> str:
-    """The folder, provided that Spark would destroy nothing but a table by overwriting it."""
-    for name in files.list_names(spark, folder):
-        if not name.startswith(_TABLE_FILE_PREFIXES):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of a table")
-    return folder
-
-
 @dataclass(frozen=True)
-class ParquetFolder:
-    """One subfolder of Parquet files per table."""
+class TableFolder(ABC):
+    """One subfolder of files per table."""
 
     spark: SparkSession
     folder: str
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}")
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(_replaceable(self.spark, f"{self.folder}/{table}"), mode="overwrite")
+        """Write the new table beside the old one, which is then kept under ``_replaced``.
+
+        Spark's own overwrite deletes first. That loses the table if the job fails, and also if the
+        rows are read from it.
+        """
+        path = self.path(table)
+        if not files.exists(self.spark, path):
+            self._write(rows, path)
+            return
+        version = unique_name(table)
+        self._write(rows, f"{self.folder}/_{version}")
+        files.move(self.spark, path, f"{self.folder}/_replaced/{version}")
+        files.move(self.spark, f"{self.folder}/_{version}", path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", mode="append")
+        self._write(rows, self.path(table))
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Add the rows to a folder as new files."""
+
+
+class ParquetFolder(TableFolder):
+    """Tables as Parquet files."""
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "ParquetFolder":
         """An unused one in the cluster's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, mode="append")
+
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """One subfolder of compressed CSV files with headers per table. Empty text becomes null."""
+class CsvFolder(TableFolder):
+    """Tables as compressed CSV files with headers. Empty text becomes null."""
 
-    spark: SparkSession
-    folder: str
     compression: str = "snappy"
 
     def read(self, table: str, columns: StructType | str | None = None) -> DataFrame:
         """The table with the given types. CSV stores none, so without them all is text."""
         reader = self.spark.read.options(**STANDARD_CSV.read_options())
-        return reader.csv(f"{self.folder}/{table}", schema=columns)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(rows, _replaceable(self.spark, f"{self.folder}/{table}"), "overwrite")
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._write(rows, f"{self.folder}/{table}", "append")
+        return reader.csv(self.path(table), schema=columns)
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, path: str) -> None:
         writer = rows.write.options(**STANDARD_CSV.write_options(), compression=self.compression)
-        writer.csv(folder, mode=mode)
+        writer.csv(path, mode="append")
 
 
 @dataclass(frozen=True)

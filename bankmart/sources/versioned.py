@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all, for jobs that must survive a stop.
 
-Overwriting a folder destroys the old table before the new one is safe. Here a change writes new
-folders only, and then one small commit file that lists the folders each table now consists of.
+Replacing folders one by one can stop halfway, and copies them on an object store. Here a change
+writes new folders only, and then one small commit file that lists the folders of each table.
 Readers follow the newest commit, so they never see the files of a change that did not finish.
 
     <folder>/data/<table>_<random>/...    Parquet files, never altered

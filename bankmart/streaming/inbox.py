@@ -5,19 +5,34 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bankmart.functions.dates import local_timestamp
 from bankmart.schema import Columns, ddl
+from bankmart.sources.deliveries import WHOLE_LINES
 from bankmart.workspace import new_folder
 
+FILES_PER_BATCH = 10_000
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark passes over a file that is a week older than the newest that it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 def read_inbox(
-    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the declared columns."""
-    reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _file_stream(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
+
+
+def read_csv_inbox(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """``file_path`` and ``line_text`` of the data lines of files that appear under a folder."""
+    reader = _file_stream(spark, files_per_batch).options(**WHOLE_LINES, recursiveFileLookup=True)
+    return reader.csv(folder, schema="line_text string").select("_metadata.file_path", "line_text")
 
 
 def replay(

@@ -1,4 +1,4 @@
-"""Streaming jobs that append single records: cleaning, deduplication and alerts."""
+"""Streaming jobs that append single records: loading, cleaning, deduplication and alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from bankmart.functions.columns import double
 from bankmart.operators.outliers import Fences
 from bankmart.plans.cleaning import cleaned_columns, screen_lines
 from bankmart.plans.profiles import CONFORMED
+from bankmart.plans.resumable import RECORD_TABLE
 from bankmart.sources import deliveries
 from bankmart.sources.versioned import Change
+from bankmart.streaming.inbox import read_csv_inbox
 from bankmart.streaming.runner import DISK_STATE, StreamSink
 
 CLEAN_TABLE = "clean_records"
@@ -19,6 +21,15 @@ DISTINCT_TABLE = "distinct_transactions"
 ALERT_TABLE = "outlier_alerts"
 
 
+def load_arriving_files(folder: str, sink: StreamSink) -> StreamingQuery:
+    """Append the well-formed records of each CSV file that appears under a folder, with its path.
+
+    Spark remembers the paths that it has loaded, and never opens those files again.
+    """
+    lines = read_csv_inbox(sink.store.spark, folder)
+    return sink.append(deliveries.records(lines), RECORD_TABLE)
+
+
 def clean_lines(lines: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append each delivered data line to the clean records or, with a reason, to the quarantine.
 

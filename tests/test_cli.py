@@ -7,7 +7,9 @@ from bankmart.cli import main
 from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.deliveries import HEADER_LINE
 from bankmart.sources.feed import write_feed
+from bankmart.sources.targets import CsvFolder
 from bankmart.sources.versioned import VersionedTables
+from bankmart.star import TRANSACTION_TABLE
 from bankmart.streaming.records import ALERT_TABLE
 from tests.builders import feed, staged
 from tests.comparison import assert_rows
@@ -55,6 +57,26 @@ def test_a_semicolon_feed_goes_into_a_database_and_answers_sql(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "answer")), [("PUNE, EAST", "August", 50.0)])
 
 
+def test_csv_files_become_a_data_folder_that_queries_read(spark, tmp_path):
+    csv, data = tmp_path / "csv", tmp_path / "data"
+    write_feed(feed(spark, {}, {}).coalesce(1), str(csv))
+    run("import", "records", csv, data)
+    run("import", "lines", csv, data)
+    run("load", "deliveries", csv, f"data:{data}")
+
+    figures = {
+        "profile_duplicates": ("duplicate_rows", 1),
+        "validate_csv_files": ("good_lines", 2),
+        "customer_activity": ("total_amount", 25.0),
+    }
+    for name, (column, figure) in figures.items():
+        assert_rows(named_queries()[name](spark, str(data)).select(column), [(figure,)])
+
+    run("publish", f"data:{data}", f"csv:{tmp_path}/export")
+    exported = CsvFolder(spark, f"{tmp_path}/export").read(TRANSACTION_TABLE)
+    assert_rows(exported, [("T1", "2023-08-13", "90000", "25.0", "C1")])
+
+
 def test_a_query_saves_its_whole_result(spark, odd_dir, tmp_path):
     run("query", "derive_customer_age", odd_dir, "--output", tmp_path / "ages")
     expected = named_queries()["derive_customer_age"](spark, odd_dir).collect()
@@ -73,6 +95,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ("load lenient in out", "--export"),
         ("load deliveries in out --stop-on-unreadable", "never stops"),
         ("load deliveries in out --separator ;", "commas"),
+        ("audit csv:out", "no types"),
         ("stream alerts in out", "needs --star"),
         ("query nonsense in", "invalid choice"),
     ],

@@ -113,8 +113,10 @@ def test_customers_move_through_years_without_any_transaction(spark):
 def test_a_second_report_pack_replaces_the_first(spark, tmp_path):
     star, target = builders.star(spark, [{}], [{}, {}]), ParquetFolder(spark, str(tmp_path))
     first = rows_of(pack.run_report_pack(star, target))
-    assert_rows(pack.run_report_pack(star, target), first)
     assert {folder.name for folder in tmp_path.iterdir()} == {*STANDARD_REPORTS, "time_table"}
+    assert_rows(pack.run_report_pack(star, target), first)
+    folders = {folder.name for folder in tmp_path.iterdir()}
+    assert folders == {*STANDARD_REPORTS, "time_table", "_replaced"}
 
 
 def test_each_report_of_the_pack_equals_the_one_made_alone(spark, odd_dir, tmp_path):

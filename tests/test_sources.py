@@ -90,7 +90,7 @@ def test_large_and_small_files_of_another_dialect_are_read_once(tmp_path, scan_i
 
 def test_damage_in_a_large_file_stops_the_reader(tmp_path, scan_in_blocks):
     write_file(tmp_path / "feed.csv", HEADER, line('"PUNE'), *[line()] * 300)
-    with pytest.raises(UnclosedQuoteError, match="feed.csv"):
+    with pytest.raises(UnclosedQuoteError, match="line 2 of .*feed.csv"):
         scan_in_blocks(tmp_path)
     write_file(tmp_path / "feed.csv", HEADER, line('"PU\nNE"'), "T1,C1", *[line()] * 300)
     with pytest.raises(Exception, match="MALFORMED"):
@@ -107,6 +107,21 @@ def test_a_damaged_delivered_line_harms_no_other(spark, tmp_path):
     assert_rows(deliveries.records(lines).select("location"), [("AGRA",), ('K,"A',)])
 
 
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    files = {"long.csv": [HEADER, *map(line, range(500)), "", "cut"], "a/short.csv": ["", line()]}
+    for name, texts in files.items():
+        write_file(tmp_path / name, *texts, ending="\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = deliveries.read_lines(spark, str(tmp_path))
+    assert dict(lines.dtypes) == schema.DELIVERED_LINES
+    expected = [
+        (f"file:{tmp_path / name}", line_no, text)
+        for name, texts in files.items()
+        for line_no, text in enumerate(texts, start=1)
+    ]
+    assert_rows(lines.drop("delivered_at"), expected)
+
+
 def test_a_very_long_line_is_parsed_whole(spark):
     location = 'a,"' * 200_000
     lines = table(spark, [(line('"' + location.replace('"', '""') + '"'),)], line_text="string")
@@ -219,11 +234,17 @@ def test_compressed_csv_reads_back_with_its_types(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [ParquetFolder, CsvFolder])
-def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path, kind):
-    write_file(tmp_path / "letters" / "notes.txt", "not ours")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        kind(spark, str(tmp_path)).replace("letters", spark.range(1))
-    assert (tmp_path / "letters" / "notes.txt").exists()
+def test_replacing_a_table_in_a_folder_destroys_nothing(spark, tmp_path, kind):
+    folder = kind(spark, str(tmp_path))
+    folder.replace("letters", table(spark, ["a", "b"], letter="string"))
+    with pytest.raises(Exception, match="broken"):
+        folder.replace("letters", spark.range(1).select(F.raise_error("broken").cast("string")))
+    assert_rows(folder.read("letters"), ["a", "b"])
+
+    folder.replace("letters", folder.read("letters").where("letter = 'b'"))
+    assert_rows(folder.read("letters"), ["b"])
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert_rows(folder.read(f"_replaced/{kept.name}"), ["a", "b"])
 
 
 def test_a_second_export_replaces_the_first_and_spares_its_neighbours(spark, odd_dir, tmp_path):

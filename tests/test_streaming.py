@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of their batches and wherever they stop."""
 
+import os
 from functools import partial
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.operators.outliers import column_fences
+from bankmart.plans.resumable import RECORD_TABLE
 from bankmart.sources import deliveries
 from bankmart.sources.tables import CSV_LINES, STAGED_TRANSACTIONS, read_star, read_table
 from bankmart.sources.versioned import VersionedTables
@@ -88,6 +90,28 @@ def test_every_data_line_is_either_accepted_or_quarantined(spark, odd_dir, store
     assert {"malformed", "missing", "bad_number", "bad_birth_date", "too_young"} <= reasons
 
 
+def test_each_arriving_file_is_loaded_once_however_old_it_is(store, tmp_path):
+    inbox = tmp_path / "inbox"
+
+    def deliver(town):
+        file = inbox / town / "feed.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"{deliveries.HEADER_LINE}\nT1,C1,1/2/90,F,{town},5,2/8/23,0,25\nT2,cut\n")
+        return file
+
+    def run():
+        records.load_arriving_files(str(inbox), StreamSink(store)).awaitTermination()
+
+    deliver("PUNE")
+    with stop_after_commit():
+        run()
+    os.utime(deliver("AGRA"), (1_000_000_000, 1_000_000_000))
+    run()
+    run()
+    expected = [(f"file:{inbox}/{town}/feed.csv", town) for town in ("PUNE", "AGRA")]
+    assert_rows(store.read(RECORD_TABLE).select("file_path", "location"), expected)
+
+
 def test_a_replay_is_several_batches_of_one_query(spark, store):
     runs = []
 
