@@ -29,6 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and so on"
     )
+    parser.add_argument(
+        "--partition-by-day", action="store_true", help="write transactions in a folder per day"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[commands.Arguments], None]) -> argparse.ArgumentParser:

@@ -27,7 +27,7 @@ from bankmart.sources.targets import (
     replace_tables,
 )
 from bankmart.sources.versioned import VersionedTables
-from bankmart.star import Star
+from bankmart.star import TRANSACTION_TABLE, Star
 from bankmart.streaming import records, summaries
 from bankmart.streaming.inbox import read_inbox
 from bankmart.streaming.runner import StreamSink
@@ -49,7 +49,7 @@ def load(arguments: Arguments) -> None:
     if kind == "deliveries" and dialect != STANDARD_CSV:
         arguments.fail("deliveries must use commas and double quotes")
 
-    spark, target = start_session(), _place(arguments, arguments.target, create=True)
+    spark, target = start_session(), _target(arguments, arguments.target)
     match kind:
         case "conformed":
             loads.conformed_load(read_feed(spark, source, dialect), target, stop)
@@ -65,7 +65,7 @@ def load(arguments: Arguments) -> None:
 
 def report(arguments: Arguments) -> None:
     """Save the eight standard reports and the time table."""
-    _show(run_report_pack(_star(arguments), _place(arguments, arguments.target, create=True)))
+    _show(run_report_pack(_star(arguments), _target(arguments, arguments.target)))
 
 
 def audit(arguments: Arguments) -> None:
@@ -81,7 +81,7 @@ def sql(arguments: Arguments) -> None:
 
 def publish(arguments: Arguments) -> None:
     """Replace the star in other places with a copy of this one."""
-    targets = [_place(arguments, target, create=True) for target in arguments.targets]
+    targets = [_target(arguments, target) for target in arguments.targets]
     replace_tables(targets, _star(arguments).tables())
 
 
@@ -159,19 +159,26 @@ def list_queries(arguments: Arguments) -> None:
         print(f"{name:32}{function.__doc__.splitlines()[0]}")
 
 
-def _place(arguments: Arguments, place: str, create: bool = False) -> Target:
+def _place(arguments: Arguments, place: str) -> Target:
     spark = start_session()
+    partition_keys = {TRANSACTION_TABLE: ["transaction_date"]} if arguments.partition_by_day else {}
     match place.split(":", 1):
         case ["jdbc", _]:
             secrets = arguments.jdbc_options
             return JdbcDatabase(spark, place, json.loads(secrets.read_text()) if secrets else {})
         case ["catalog", name]:
-            return CatalogDatabase.create(spark, name) if create else CatalogDatabase(spark, name)
+            return CatalogDatabase(spark, name, partition_keys)
         case ["csv", folder]:
-            return CsvFolder(spark, folder)
+            return CsvFolder(spark, folder, partition_keys)
         case ["data", folder]:
-            return DataFolder(spark, folder)
-    return ParquetFolder(spark, place)
+            return DataFolder(spark, folder, partition_keys)
+    return ParquetFolder(spark, place, partition_keys)
+
+
+def _target(arguments: Arguments, place: str) -> Target:
+    if place.startswith("catalog:"):
+        CatalogDatabase.create(start_session(), place.removeprefix("catalog:"))
+    return _place(arguments, place)
 
 
 def _star(arguments: Arguments) -> Star:

@@ -18,7 +18,22 @@ _KEY = "_key"
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``max_rows``; else leave it to Spark."""
-    return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
+    return F.broadcast(table) if _has_at_most(table, max_rows) else table
+
+
+def prefiltered(table: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Drop the rows that match none of the keys, if those are few enough to broadcast.
+
+    Ahead of an inner join with a small batch, this saves shuffling all of a large table.
+    """
+    keys = keys.distinct()
+    if not _has_at_most(keys, max_keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _has_at_most(table: DataFrame, rows: int) -> bool:
+    return table.offset(rows).isEmpty()
 
 
 def salted_join(

@@ -31,17 +31,17 @@ class DataFolder(ParquetFolder):
     """The data folder as a target. A star that is loaded into it becomes its mart tables."""
 
     def path(self, table: str) -> str:
-        return _path(self.folder, _MART_NAMES.get(table, table))
+        return table_path(self.folder, _MART_NAMES.get(table, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns, which spares Spark a job to find them out."""
-    return spark.read.schema(schema.ddl(TABLE_COLUMNS[name])).parquet(_path(data_dir, name))
+    return spark.read.schema(schema.ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns its files have, for jobs that check or describe them."""
-    return spark.read.parquet(_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*(read_table(spark, data_dir, name) for name in MART_TABLES))
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

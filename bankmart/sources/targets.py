@@ -3,11 +3,11 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from bankmart.session import in_parallel
@@ -17,6 +17,9 @@ from bankmart.workspace import new_folder, unique_name
 
 log = logging.getLogger(__name__)
 
+# For some tables, by name, the columns whose values each get a folder of their own.
+PartitionKeys = Mapping[str, Sequence[str]]
+
 
 class TableSource(Protocol):
     def read(self, table: str) -> DataFrame:
@@ -31,12 +34,20 @@ class Target(TableSource, Protocol):
         """Add the rows, without looking for those already there. Creates an absent table."""
 
 
+def _writer(rows: DataFrame, partition_keys: Sequence[str] | None) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
+    if not partition_keys:
+        return rows.write
+    return rows.hint("rebalance", *partition_keys).write.partitionBy(*partition_keys)
+
+
 @dataclass(frozen=True)
 class TableFolder(ABC):
     """One subfolder of files per table."""
 
     spark: SparkSession
     folder: str
+    partition_keys: PartitionKeys = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -49,23 +60,27 @@ class TableFolder(ABC):
         """
         path = self.path(table)
         if not files.exists(self.spark, path):
-            self._write(rows, path)
+            self.append(table, rows)
             return
         version = unique_name(table)
-        self._write(rows, f"{self.folder}/_{version}")
+        self._write(table, rows, f"{self.folder}/_{version}")
         files.move(self.spark, path, f"{self.folder}/_replaced/{version}")
         files.move(self.spark, f"{self.folder}/_{version}", path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._write(rows, self.path(table))
+        self._write(table, rows, self.path(table))
+
+    def _write(self, table: str, rows: DataFrame, path: str) -> None:
+        writer = _writer(rows, self.partition_keys.get(table))
+        self._with_format(writer).save(path, mode="append")
 
     @abstractmethod
-    def _write(self, rows: DataFrame, path: str) -> None:
-        """Add the rows to a folder as new files."""
+    def _with_format(self, writer: DataFrameWriter) -> DataFrameWriter:
+        """The writer, set up for this kind of file."""
 
 
 class ParquetFolder(TableFolder):
-    """Tables as Parquet files."""
+    """Tables as Parquet files. A partitioned table without rows has none, and cannot be read."""
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "ParquetFolder":
@@ -75,8 +90,8 @@ class ParquetFolder(TableFolder):
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, mode="append")
+    def _with_format(self, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.format("parquet")
 
 
 @dataclass(frozen=True)
@@ -90,9 +105,9 @@ class CsvFolder(TableFolder):
         reader = self.spark.read.options(**STANDARD_CSV.read_options())
         return reader.csv(self.path(table), schema=columns)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.options(**STANDARD_CSV.write_options(), compression=self.compression)
-        writer.csv(path, mode="append")
+    def _with_format(self, writer: DataFrameWriter) -> DataFrameWriter:
+        options = STANDARD_CSV.write_options()
+        return writer.format("csv").options(**options, compression=self.compression)
 
 
 @dataclass(frozen=True)
@@ -101,6 +116,7 @@ class CatalogDatabase:
 
     spark: SparkSession
     name: str
+    partition_keys: PartitionKeys = field(default_factory=dict)
 
     @classmethod
     def create(
@@ -123,10 +139,13 @@ class CatalogDatabase:
         return self.spark.table(f"{self.name}.{table}")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self.name}.{table}", mode="overwrite")
+        self._write(table, rows, "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self.name}.{table}", mode="append")
+        self._write(table, rows, "append")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        _writer(rows, self.partition_keys.get(table)).saveAsTable(f"{self.name}.{table}", mode=mode)
 
 
 def replace_tables(targets: Sequence[Target], tables: Mapping[str, DataFrame]) -> None:

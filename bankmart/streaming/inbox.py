@@ -1,4 +1,4 @@
-"""The folder that a stream reads, and replaying a stored table through one."""
+"""The folder that a stream reads, and running a stream over a stored table."""
 
 from collections.abc import Callable
 from itertools import pairwise
@@ -12,6 +12,8 @@ from bankmart.schema import Columns, ddl
 from bankmart.sources.deliveries import WHOLE_LINES
 from bankmart.workspace import new_folder
 
+Job = Callable[[DataFrame], StreamingQuery]
+
 FILES_PER_BATCH = 10_000
 
 
@@ -35,13 +37,23 @@ def read_csv_inbox(
     return reader.csv(folder, schema="line_text string").select("_metadata.file_path", "line_text")
 
 
-def replay(
-    table: DataFrame,
-    arrival: str,
-    start_job: Callable[[DataFrame], StreamingQuery],
-    periods: int = 3,
+def backfill(
+    spark: SparkSession, path: str, columns: Columns, arrival: str, start_job: Job, batches: int = 3
 ) -> None:
-    """Backfill a streaming job from a stored table, in the order in which its rows once arrived.
+    """Run a job that stops when idle over a stored Parquet table, in several batches.
+
+    The table's own files are streamed where they lie. Only a table with too few files for that
+    is copied, by ``replay``.
+    """
+    table = spark.read.schema(ddl(columns)).parquet(path)
+    if files_per_batch := min(len(table.inputFiles()) // batches, FILES_PER_BATCH):
+        start_job(read_inbox(spark, path, columns, files_per_batch)).awaitTermination()
+    else:
+        replay(table, arrival, start_job, batches)
+
+
+def replay(table: DataFrame, arrival: str, start_job: Job, periods: int = 3) -> None:
+    """Feed a table to a streaming job in the order in which its rows once arrived.
 
     The span of the timestamp column ``arrival`` is cut into equal periods. Each period's rows are
     put into an inbox, and the job, which must stop when idle, resumes from its checkpoint.

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the tables of a data folder.
 
-Each replays its table in three batches, stopping and resuming between them, and returns the table
-that the job has built in the cluster's shared folder.
+Each streams its table in several batches, and returns the table that the job has built in the
+cluster's shared folder.
 """
 
 from collections.abc import Callable
@@ -15,11 +15,13 @@ from bankmart.sources.tables import (
     MART_CUSTOMERS,
     MART_TRANSACTIONS,
     STAGED_TRANSACTIONS,
+    TABLE_COLUMNS,
     read_table,
+    table_path,
 )
 from bankmart.sources.versioned import VersionedTables
 from bankmart.streaming import records, summaries
-from bankmart.streaming.inbox import replay
+from bankmart.streaming.inbox import backfill
 from bankmart.streaming.runner import StreamSink
 
 _ARRIVAL_COLUMN = {CSV_LINES: "delivered_at", STAGED_TRANSACTIONS: "arrived_at"}
@@ -32,8 +34,8 @@ def _backfill(
     source: str = STAGED_TRANSACTIONS,
 ) -> VersionedTables:
     sink = StreamSink(VersionedTables.fresh(spark, "stream"))
-    table = read_table(spark, data_dir, source)
-    replay(table, _ARRIVAL_COLUMN[source], lambda stream: job(stream, sink))
+    path, columns = table_path(data_dir, source), TABLE_COLUMNS[source]
+    backfill(spark, path, columns, _ARRIVAL_COLUMN[source], lambda stream: job(stream, sink))
     return sink.store
 
 

@@ -40,9 +40,13 @@ def clean_lines(lines: DataFrame, sink: StreamSink) -> StreamingQuery:
     judged = screened.select(*origin, "line_text", *cleaned_columns(CONFORMED), "reason")
 
     def split(batch: DataFrame, change: Change) -> None:
-        change.append(CLEAN_TABLE, batch.where(F.isnull("reason")).drop("line_text", "reason"))
-        rejected = batch.where(F.isnotnull("reason")).select(*origin, "line_text", "reason")
-        change.append(QUARANTINE_TABLE, rejected)
+        batch.persist()
+        try:
+            change.append(CLEAN_TABLE, batch.where(F.isnull("reason")).drop("line_text", "reason"))
+            rejected = batch.where(F.isnotnull("reason")).select(*origin, "line_text", "reason")
+            change.append(QUARANTINE_TABLE, rejected)
+        finally:
+            batch.unpersist()
 
     return sink.start(judged, split)
 

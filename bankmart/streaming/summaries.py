@@ -10,6 +10,7 @@ from bankmart.functions.age import age_at_transaction, is_plausible_age
 from bankmart.functions.bands import FREQUENCY_CATEGORIES
 from bankmart.functions.columns import any_of
 from bankmart.functions.dates import day_of, year_and_quarter
+from bankmart.operators.joins import prefiltered
 from bankmart.reports.rollup import joined_spend, regrouped
 from bankmart.reports.spending import present_gender_by_quarter
 from bankmart.sources.versioned import VersionedTables
@@ -96,10 +97,15 @@ def track_gender_quarters(
         .withColumns(year_and_quarter("transaction_date"))
         .select("customer_id", *quarter, "amount")
     )
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        concerned = prefiltered(customers, batch.select("customer_id"))
+        return joined_spend(batch, concerned, quarter, ["gender"])
+
     return sink.keep_summary(
         transactions,
         QUARTERLY_TABLE,
-        summarise=lambda batch: joined_spend(batch, customers, quarter, ["gender"]),
+        summarise,
         combine=lambda totals: regrouped(totals, [*quarter, "gender"]),
     )
 

@@ -14,7 +14,7 @@ from tests.odd_tables import odd_rows, write_tables
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
-    # The tests run thousands of tiny jobs, on which the optimizing compiler is wasted.
+    # The tests run thousands of tiny jobs, so code is compiled quickly and reused where it can be.
     quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     java_options = f"{quick_compiler} -Dderby.system.home={scratch}"
     session = (
@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

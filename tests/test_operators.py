@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.operators import components, dedup, mapping, modes
-from bankmart.operators.joins import broadcast_if_small, salted_join
+from bankmart.operators.joins import broadcast_if_small, prefiltered, salted_join
 from bankmart.operators.partitioning import SLICE, with_ordered_slices
 from bankmart.schema import SchemaError
 from tests.builders import table
@@ -58,6 +58,12 @@ def test_a_table_is_broadcast_only_within_its_bound(skewed, lookup, as_on_a_clus
     assert "Broadcast" not in plan_of(skewed.join(broadcast_if_small(lookup, rows - 1), "key"))
 
 
+def test_a_table_is_prefiltered_only_by_few_keys(spark, lookup):
+    keys = table(spark, [(0,), (0,), (5,), (-1,)], key="bigint")
+    assert_rows(prefiltered(lookup, keys, max_keys=3), [(0, "hot"), (0, "hot again"), (5, "")])
+    assert prefiltered(lookup, keys, max_keys=2) is lookup
+
+
 def test_slices_cut_through_one_group_in_order(spark, as_on_a_cluster):
     sliced = with_ordered_slices(spark.range(4000).withColumn("key", F.lit("one")), ["key", "id"])
     assert largest_share(sliced, F.col(SLICE)) < 0.3

@@ -1,15 +1,20 @@
 """The physical plans on which the jobs rely when their tables are large."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from bankmart.analytics.cube import spending_cube
 from bankmart.catalogue import named_queries
 from bankmart.plans.cleaning import screen
+from bankmart.plans.loads import conformed_load
 from bankmart.plans.profiles import CONFORMED
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_star, read_table
-from tests.comparison import plan_of
+from bankmart.sources.targets import CatalogDatabase, ParquetFolder
+from bankmart.star import TRANSACTION_TABLE, Star
+from tests.builders import feed
+from tests.comparison import assert_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -29,6 +34,21 @@ def test_a_lookup_filters_in_the_scan(plan):
     assert "EqualTo(customer_id,C7700123)" in plan("lookup_customer", "formatted")
 
 
+@pytest.mark.parametrize("kind", [ParquetFolder, CatalogDatabase])
+def test_a_star_partitioned_by_day_is_pruned_by_day(spark, kind):
+    by_day = {TRANSACTION_TABLE: ["transaction_date"]}
+    target = replace(kind.fresh(spark, "test"), partition_keys=by_day)
+    earlier = [{"transaction_id": f"T{no}"} for no in range(20)]
+    conformed_load(feed(spark, *earlier, {"transaction_date": "14/8/23", "amount": "7"}), target)
+
+    star = Star.read(target)
+    star.require_report_columns()
+    assert len(star.transactions.inputFiles()) == 2
+    one_day = star.transactions.where("transaction_date = DATE '2023-08-14'").select("amount")
+    assert re.search("PartitionFilters: .*2023-08-14", plan_of(one_day, "formatted"))
+    assert_rows(one_day, [(7.0,)])
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [

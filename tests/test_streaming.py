@@ -14,7 +14,7 @@ from bankmart.sources.tables import CSV_LINES, STAGED_TRANSACTIONS, read_star, r
 from bankmart.sources.versioned import VersionedTables
 from bankmart.sqltext import load_sql
 from bankmart.streaming import records, summaries
-from bankmart.streaming.inbox import read_inbox, replay
+from bankmart.streaming.inbox import backfill, read_inbox, replay
 from bankmart.streaming.runner import StreamSink
 from tests.builders import staged
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -112,15 +112,18 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(store, tmp_path):
     assert_rows(store.read(RECORD_TABLE).select("file_path", "location"), expected)
 
 
-def test_a_replay_is_several_batches_of_one_query(spark, store):
+@pytest.mark.parametrize(("files", "starts"), [(1, 3), (3, 1)], ids=["replayed", "in place"])
+def test_a_backfill_is_several_batches_of_one_query(spark, store, tmp_path, files, starts):
     runs = []
 
     def start(stream):
         runs.append(StreamSink(store).append(stream, "copy"))
         return runs[-1]
 
-    table = staged(spark, *[{}] * 6)
-    replay(table, "arrived_at", start)
+    table, path = staged(spark, *[{}] * 6), str(tmp_path / "table")
+    table.coalesce(1).write.option("maxRecordsPerFile", 6 // files).parquet(path)
+    backfill(spark, path, schema.STAGED_FEED, "arrived_at", start)
+    assert len(runs) == starts
     batches = [progress for run in runs for progress in run.recentProgress]
     assert [(batch.batchId, batch.numInputRows) for batch in batches] == [(0, 2), (1, 2), (2, 2)]
     assert_rows(store.read("copy"), rows_of(table))
