@@ -1,5 +1,8 @@
 """The command line, from CSV files to refreshed reports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from bankmart.catalogue import named_queries
@@ -89,6 +92,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == named_queries().keys()
 
 
+def test_the_guide_describes_every_query_once():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(named_queries())
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,6 +1,7 @@
 """CSV readers and the targets. The damaged files and the password are made up for the tests."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,7 @@ from bankmart.session import session_settings
 from bankmart.sources import deliveries
 from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.csv_scan import UnclosedQuoteError, scan_csv
-from bankmart.sources.database import JdbcDatabase, RowCountError
+from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.feed import read_feed, type_feed, write_feed
 from bankmart.sources.queries import MALFORMED_LINES_TABLE, export_star_csv, validate_csv_files
 from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder, append_and_count
@@ -184,32 +185,41 @@ def test_a_database_is_read_in_parallel_without_losing_rows(spark, split_by):
     assert_rows(stored, rows_of(rows))
 
 
-def repeat_commits(monkeypatch, times):
-    """Let that many loads store their rows twice, as when an executor is lost after its commit."""
-    write, remaining = JdbcDatabase._write, list(range(times))
+def after_staging(monkeypatch, mishap):
+    """Call ``mishap`` when rows have been staged, with those and a function that stages more."""
+    write = JdbcDatabase._write
 
-    def write_and_repeat(database, name, rows, mode):
+    def write_with_mishap(database, name, rows, mode):
         write(database, name, rows, mode)
-        if mode == "overwrite" and remaining:
-            remaining.pop()
-            write(database, name, rows, "append")
+        if mode == "append":
+            mishap(rows, lambda more: write(database, name, more, mode))
 
-    monkeypatch.setattr(JdbcDatabase, "_write", write_and_repeat)
+    monkeypatch.setattr(JdbcDatabase, "_write", write_with_mishap)
 
 
-def test_a_task_that_commits_twice_doubles_no_row(spark, monkeypatch):
-    database = JdbcDatabase.in_process(spark)
-    repeat_commits(monkeypatch, times=1)
-    database.append("numbers", spark.range(3))
-    assert_rows(database.read("numbers"), [(0,), (1,), (2,)])
+@pytest.mark.parametrize("store", [JdbcDatabase.append, JdbcDatabase.replace])
+def test_tasks_that_commit_again_double_no_row(spark, monkeypatch, store):
+    def run_again_in_full_and_in_part(rows, stage):
+        stage(rows)
+        stage(rows.where("id = 0"))
+
+    after_staging(monkeypatch, run_again_in_full_and_in_part)
+    rows = spark.range(0, 30, 1, 10).select((F.col("id") % 2).alias("id"))
+    database = replace(JdbcDatabase.in_process(spark), max_connections=3)
+    store(database, "numbers", rows)
+    assert_rows(database.read("numbers"), rows_of(rows))
+
 
+@pytest.mark.parametrize("store", [JdbcDatabase.append, JdbcDatabase.replace])
+def test_a_failed_write_leaves_the_old_table_and_no_other(spark, monkeypatch, store):
+    def fail(rows, stage):
+        raise InterruptedError
 
-def test_a_failed_append_leaves_neither_rows_nor_a_staging_table(spark, monkeypatch):
     database = JdbcDatabase.in_process(spark)
     database.append("numbers", spark.range(1))
-    repeat_commits(monkeypatch, times=99)
-    with pytest.raises(RowCountError):
-        database.append("numbers", spark.range(3))
+    after_staging(monkeypatch, fail)
+    with pytest.raises(InterruptedError):
+        store(database, "numbers", spark.range(3))
     assert_rows(database.read("numbers"), [(0,)])
     tables = database.read("sys.systables").where("tabletype = 'T'")
     assert_rows(tables.select("tablename"), [("NUMBERS",)])
