@@ -2,12 +2,16 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from bankmart import commands
 from bankmart.catalogue import named_queries
+from bankmart.quality.star_audits import UnsoundStarError
+from bankmart.schema import SchemaError
 from bankmart.sources.csv_format import STANDARD_CSV
+from bankmart.sources.csv_scan import UnclosedQuoteError
 
 _PLACES = "a folder of Parquet tables, data:FOLDER, catalog:DATABASE, a jdbc: URL"
 _STAR_HELP = f"{_PLACES} or store:FOLDER"
@@ -21,7 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("bankmart").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (SchemaError, UnclosedQuoteError, UnsoundStarError) as fault_in_the_data:
+        sys.exit(f"bankmart: {fault_in_the_data}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -188,7 +188,9 @@ def _star(arguments: Arguments) -> Star:
         source = VersionedTables(start_session(), arguments.star.removeprefix("store:")).snapshot()
     else:
         source = _place(arguments, arguments.star)
-    return Star.read(source).with_report_types()
+    star = Star.read(source).with_report_types()
+    star.require_report_columns()
+    return star
 
 
 def _show(result: DataFrame) -> None:

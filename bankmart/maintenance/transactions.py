@@ -27,25 +27,26 @@ def open_transactions(store: VersionedTables, transactions: DataFrame) -> None:
 def merge_delivery(store: VersionedTables, staged: DataFrame, delivery: str) -> None:
     """Let the delivery's last arrival of each transaction replace that id's stored rows.
 
-    Only the quarters that gain or lose a row are written again; of the others just the ids and
-    dates are read. Records without an id, customer or date are quarantined in the same commit.
-    Deliveries must be merged in their order, and one whose name the store has seen is skipped.
+    Only the quarters that lose a row are written again. Of the others just the ids and dates are
+    read, and their new rows are added as further files. Records without an id, customer or date
+    are quarantined in the same commit. Deliveries must be merged in their order, and one whose
+    name the store has seen is skipped.
     """
     work = f"{TRANSACTION_TABLE}/{delivery}"
     if store.progress(work):
         return
     arrivals = last_arrivals(identified(staged), "transaction_id", schema.TRANSACTIONS)
     changes = written(transaction_table(arrivals))
-    quarters = _quarters_touched(store.read(TRANSACTION_TABLE), changes)
+    quarters = _quarters_with_replaced_rows(store.read(TRANSACTION_TABLE), changes)
     merged = upsert(store.read(TRANSACTION_TABLE, quarters), changes, "transaction_id", delivery)
     with store.change(work) as change:
         change.replace_partitions(TRANSACTION_TABLE, merged, _quarter(), quarters)
         change.append(UNIDENTIFIED_TABLE, unidentified(staged))
 
 
-def _quarters_touched(stored: DataFrame, changes: DataFrame) -> set[str]:
-    """Where the changes go, and where the rows that they replace are: a correction may move one."""
-    placing = ("transaction_id", "transaction_date")
+def _quarters_with_replaced_rows(stored: DataFrame, changes: DataFrame) -> set[str]:
+    """A correction may alter the date, so the stored rows have to be found by their ids."""
+    placed = stored.select("transaction_id", "transaction_date")
     changed_ids = changes.select("transaction_id")
-    replaced = salted_join(stored.select(*placing), changed_ids, ["transaction_id"], "left_semi")
-    return partitions_of(replaced.unionByName(changes.select(*placing)), _quarter())
+    replaced = salted_join(placed, changed_ids, ["transaction_id"], "left_semi")
+    return partitions_of(replaced, _quarter())

@@ -21,13 +21,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if _has_at_most(table, max_rows) else table
 
 
-def prefiltered(table: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def prefiltered(table: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Drop the rows that match none of the keys, if those are few enough to broadcast.
 
     Ahead of an inner join with a small batch, this saves shuffling all of a large table.
     """
-    keys = keys.distinct()
-    if not _has_at_most(keys, max_keys):
+    if not _has_at_most(keys, max_rows):
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 

@@ -90,8 +90,8 @@ def _first_broken_rule(profile: CleaningProfile) -> Column:
         Reason.MISSING: any_of(map(is_missing, schema.FEED_COLUMNS)),
         Reason.BAD_BIRTH_DATE: F.isnull(_parsed("customer_dob")),
         Reason.BAD_TRANSACTION_DATE: F.isnull(_parsed("transaction_date")),
-        Reason.TOO_YOUNG: F.col("age") < age.MIN_AGE,
-        Reason.TOO_OLD: F.col("age") > age.MAX_AGE,
+        Reason.TOO_YOUNG: F.col("age") < profile.min_age,
+        Reason.TOO_OLD: F.col("age") > profile.max_age,
     }
     if profile.typed:
         broken[Reason.BAD_NUMBER] = any_of(F.isnull(_parsed(n)) for n in schema.NUMBER_COLUMNS)
@@ -125,20 +125,22 @@ def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tall
     rows = comparable_rows(screened, profile)
     passes = F.isnull("reason")
     blanked = {name: F.when(passes, F.col(name)) for name in rows.columns if name != "reason"}
-    merged = checkpointed(count_copies(rows.withColumns(blanked)))
+    distinct = count_copies(rows.withColumns(blanked))
+    merged = checkpointed(distinct.select(*CLEANED_COLUMNS, "reason", "copies"))
 
     counts = merged.groupBy("reason").agg(F.sum("copies").alias("sent"), F.count("*")).collect()
     tally = Tally(
         rejected={reason: sent for reason, sent, _ in counts if reason},
-        copies=sum(sent - distinct for reason, sent, distinct in counts if not reason),
-        valid=sum(distinct for reason, _, distinct in counts if not reason),
+        copies=sum(sent - kept for reason, sent, kept in counts if not reason),
+        valid=sum(kept for reason, _, kept in counts if not reason),
     )
     return merged.where(passes).select(*CLEANED_COLUMNS), tally
 
 
-def thin_out(valid: DataFrame, profile: CleaningProfile) -> DataFrame:
+def thin_out(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
     """Take outliers and older rows from checkpointed valid ones, if the profile asks for that."""
-    rows = remove_outliers(valid, profile.outlier_columns)[0] if profile.outlier_columns else valid
+    if profile.outlier_columns:
+        rows, _ = remove_outliers(rows, profile.outlier_columns, profile.outlier_reach)
     return last_per_key(rows, ["customer_id"], schema.EVENT_ORDER) if profile.newest_only else rows
 
 

@@ -98,7 +98,8 @@ def strict_funnel(feed: DataFrame) -> DataFrame:
     distinct = count_copies(comparable_rows(screen(feed, STRICT), STRICT))
     customer = null_if_missing("customer_id").alias("customer_id")
     rows = checkpointed(distinct.select(customer, *STRICT.outlier_columns, "reason", "copies"))
-    _, fences = remove_outliers(rows.where(F.isnull("reason")), STRICT.outlier_columns)
+    valid = rows.where(F.isnull("reason"))
+    _, fences = remove_outliers(valid, STRICT.outlier_columns, STRICT.outlier_reach)
 
     marked = rows.withColumn("dropped_at", _dropping_stage(fences))
     customers = marked.groupBy("customer_id").agg(*(_left_after(s).alias(s) for s in _STAGES))

@@ -56,6 +56,15 @@ def _cleaned(screened: DataFrame, profile: CleaningProfile) -> LoadResult:
     return LoadResult(rows, count, tally)
 
 
+def load_star(
+    feed: DataFrame, profile: CleaningProfile, target: Target, stop_on_unreadable: bool = False
+) -> LoadResult:
+    """Clean the text feed by any profile, such as one of your own, and replace the star."""
+    load = _cleaned(cleaning.screen(feed, profile, stop_on_unreadable), profile)
+    replace_tables([target], profile.star(load.rows).tables())
+    return load
+
+
 def strict_load(
     spark: SparkSession,
     csv_path: str,
@@ -68,9 +77,7 @@ def strict_load(
     Those rows replace the star, which thus holds one transaction per customer, and are appended
     to the history table. The append comes last, so that a load that failed can be run again.
     """
-    feed = read_feed(spark, csv_path, dialect)
-    load = _cleaned(cleaning.screen(feed, STRICT, stop_on_unreadable), STRICT)
-    replace_tables([target], STRICT.star(load.rows).tables())
+    load = load_star(read_feed(spark, csv_path, dialect), STRICT, target, stop_on_unreadable)
     target.append(star.HISTORY_TABLE, load.rows)
     return load
 

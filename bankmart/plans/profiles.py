@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from bankmart.functions.age import MAX_AGE, MIN_AGE
 from bankmart.functions.dates import DAY_FIRST, FIXED_FORMAT, MONTH_FIRST, DateRule
+from bankmart.operators.outliers import REACH
 from bankmart.schema import DATE_COLUMNS, GENDERS
 from bankmart.star import Star, conformed_star, detailed_star, newest_only_star
 
 
 @dataclass(frozen=True)
 class CleaningProfile:
-    """How to read the feed and which rows to keep. Every profile keeps plausible ages only.
+    """How to read the feed and which rows to keep.
 
     Attributes:
         birth_date: how to read ``customer_dob``.
@@ -20,9 +22,12 @@ class CleaningProfile:
         repair_same_day: move a birth date back a century even if it equals the transaction date.
         typed: parse money and time, and treat tokens such as ``nan`` as missing. Otherwise these
             stay text, and only an empty field is missing.
+        min_age: the lowest age to keep.
+        max_age: the highest age to keep.
         genders: the only genders to keep; all if empty.
         dates_compare_as_text: rows that spell a date differently are not copies of each other.
         outlier_columns: the columns to rid of outliers, in that order.
+        outlier_reach: how many interquartile ranges beyond a quartile a value may lie.
         newest_only: keep just each customer's newest row.
         guarded_columns: where unreadable text stops a load that is asked to stop on it.
         star: cuts the cleaned rows into the three tables.
@@ -32,9 +37,12 @@ class CleaningProfile:
     transaction_date: DateRule = DAY_FIRST
     repair_same_day: bool = False
     typed: bool = True
+    min_age: int = MIN_AGE
+    max_age: int = MAX_AGE
     genders: tuple[str, ...] = ()
     dates_compare_as_text: bool = False
     outlier_columns: tuple[str, ...] = ()
+    outlier_reach: float = REACH
     newest_only: bool = False
     guarded_columns: tuple[str, ...] = DATE_COLUMNS
     star: Callable[[DataFrame], Star] = conformed_star

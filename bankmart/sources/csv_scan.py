@@ -46,11 +46,15 @@ def scan_csv(
         reader = spark.read.options(**dialect.read_options(), recursiveFileLookup=True)
         return reader.csv(path, schema=ddl(columns), **overrides)
 
-    is_large = F.col("_metadata.file_size") > (large_file_bytes or _size_limit(spark, path))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    total_bytes, largest = listing.agg(F.sum("length"), F.max("length")).fillna(0).first()
+    share_of_a_core = total_bytes // spark.sparkContext.defaultParallelism
+    limit = large_file_bytes or max(MIN_LARGE_FILE_BYTES, BLOCK_READING_COST * share_of_a_core)
+    if largest <= limit:
         return spread(scan())
 
+    is_large = F.col("_metadata.file_size") > limit
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if lines.where(_has_odd_quotes("value", dialect)).isEmpty():
         of_large_files = scan(multiLine=False).where(is_large)
     else:
@@ -60,13 +64,6 @@ def scan_csv(
     return scan().where(~is_large).unionByName(of_large_files)
 
 
-def _size_limit(spark: SparkSession, path: str) -> int:
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
-    share_of_a_core = total_bytes // spark.sparkContext.defaultParallelism
-    return max(MIN_LARGE_FILE_BYTES, BLOCK_READING_COST * share_of_a_core)
-
-
 def _has_odd_quotes(text: str, dialect: CsvDialect) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(dialect.quote)))) % 2 == 1
 

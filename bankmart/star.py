@@ -79,6 +79,7 @@ def _converted(table: DataFrame, columns: schema.Columns) -> DataFrame:
             if stored[name] == "string" and wanted in _TEXT_PARSERS
             else F.col(name).cast(wanted)
             for name, wanted in columns.items()
+            if name in stored
         )
     )
 

@@ -4,12 +4,15 @@ Everything here goes to the folder that the cluster names in ``spark.checkpoint.
 never deletes from that folder; give it an expiry rule.
 """
 
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a one-machine session may leave it unset."""
@@ -29,8 +32,10 @@ def unique_name(purpose: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    """An unused path in the shared folder, which is logged so that its contents can be found."""
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -48,6 +53,6 @@ def written(rows: DataFrame) -> DataFrame:
     join, and the estimate compounds when a loop joins a result with itself.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = f"{shared_folder(spark)}/{unique_name('intermediate')}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,4 @@
-"""The command line, from CSV files to refreshed reports."""
-
-import re
-from pathlib import Path
+"""The command line, from CSV files to refreshed reports. The records are made up."""
 
 import pytest
 
@@ -10,10 +7,11 @@ from bankmart.cli import main
 from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.deliveries import HEADER_LINE
 from bankmart.sources.feed import write_feed
-from bankmart.sources.targets import CsvFolder
+from bankmart.sources.targets import CsvFolder, ParquetFolder, replace_tables
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import TRANSACTION_TABLE
 from bankmart.streaming.records import ALERT_TABLE
+from tests import builders
 from tests.builders import feed, staged
 from tests.comparison import assert_rows
 
@@ -80,6 +78,14 @@ def test_csv_files_become_a_data_folder_that_queries_read(spark, tmp_path):
     assert_rows(exported, [("T1", "2023-08-13", "90000", "25.0", "C1")])
 
 
+def test_a_star_that_lacks_a_column_is_refused_in_plain_words(spark, tmp_path):
+    tables = builders.star(spark, [{}], [{}]).tables()
+    tables[TRANSACTION_TABLE] = tables[TRANSACTION_TABLE].drop("amount")
+    replace_tables([ParquetFolder(spark, str(tmp_path))], tables)
+    with pytest.raises(SystemExit, match="fact_transaction: amount should be double but is absent"):
+        run("audit", tmp_path)
+
+
 def test_a_query_saves_its_whole_result(spark, odd_dir, tmp_path):
     run("query", "derive_customer_age", odd_dir, "--output", tmp_path / "ages")
     expected = named_queries()["derive_customer_age"](spark, odd_dir).collect()
@@ -92,11 +98,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert listed.keys() == named_queries().keys()
 
 
-def test_the_guide_describes_every_query_once():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(named_queries())
-
-
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,5 +1,6 @@
 """Cleaning profiles, and what each load writes. Damaged values are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from bankmart import schema
 from bankmart.plans import cleaning, diagnostics, loads
-from bankmart.plans.profiles import PROFILES, STRICT
+from bankmart.plans.profiles import CONFORMED, PROFILES, STRICT
 from bankmart.quality.star_audits import UnsoundStarError, require_sound_keys
 from bankmart.reports.spending import age_groups
 from bankmart.sources.database import JdbcDatabase
@@ -99,6 +100,16 @@ def test_only_the_conformed_star_gives_true_totals(spark):
     assert_rows(reports.select("profile", "total_amount"), totals.items())
 
 
+def test_a_profile_of_ones_own_moves_the_limits(spark, target):
+    limits = {"min_age": 16, "max_age": 40, "outlier_columns": ("amount",), "outlier_reach": 3}
+    youth, senior = {"customer_dob": "1/1/07"}, {"customer_dob": "1/1/82"}
+    within_reach = [1, 2, 3, 4, 5, 6, 7, 19]
+    rows = feed(spark, senior, *(youth | {"amount": str(n)} for n in [*within_reach, 20]))
+    load = loads.load_star(rows, replace(CONFORMED, **limits), target)
+    assert load.tally == cleaning.Tally({"too_old": 1}, copies=0, valid=9)
+    assert_rows(Star.read(target).transactions.select("amount"), zip(within_reach))
+
+
 def test_a_second_strict_load_adds_to_the_history_but_replaces_the_star(spark, csv_of):
     path, database = csv_of(*PAYMENTS), JdbcDatabase.in_process(spark)
     for _ in range(2):

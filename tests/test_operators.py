@@ -60,8 +60,8 @@ def test_a_table_is_broadcast_only_within_its_bound(skewed, lookup, as_on_a_clus
 
 def test_a_table_is_prefiltered_only_by_few_keys(spark, lookup):
     keys = table(spark, [(0,), (0,), (5,), (-1,)], key="bigint")
-    assert_rows(prefiltered(lookup, keys, max_keys=3), [(0, "hot"), (0, "hot again"), (5, "")])
-    assert prefiltered(lookup, keys, max_keys=2) is lookup
+    assert_rows(prefiltered(lookup, keys, max_rows=4), [(0, "hot"), (0, "hot again"), (5, "")])
+    assert prefiltered(lookup, keys, max_rows=3) is lookup
 
 
 def test_slices_cut_through_one_group_in_order(spark, as_on_a_cluster):

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.analytics import retention, rfm, running
+from bankmart.plans.loads import conformed_load
 from bankmart.quality.star_audits import join_inflation
 from bankmart.reports import customers, pack, spending, timeline
 from bankmart.schema import SchemaError
-from bankmart.sources.tables import STAGED_TRANSACTIONS, read_star, read_table
+from bankmart.sources.tables import RAW_TRANSACTIONS, STAGED_TRANSACTIONS, read_star, read_table
 from bankmart.sources.targets import ParquetFolder
 from bankmart.sqltext import load_sql
 from bankmart.star import Star
@@ -71,6 +72,22 @@ def test_reports_finish_on_a_star_whose_plain_join_has_forty_billion_rows(spark)
     assert_rows(customers.balance_bands(star), [("Low Balance", 1, size**2, 2.0, 2.0 * size**2)])
 
 
+def test_on_a_conformed_star_every_report_adds_up_to_the_fact_table(spark, odd_dir, tmp_path):
+    target = ParquetFolder(spark, str(tmp_path))
+    conformed_load(read_table(spark, odd_dir, RAW_TRANSACTIONS), target)
+    star = Star.read(target)
+    totals = [
+        spending.age_groups(star).select("total_amount"),
+        spending.gender_by_quarter(star).select("total_amount"),
+        spending.location_by_hour(star).select("total_amount"),
+        customers.balance_bands(star).select("total_amount_spent"),
+        timeline.quarterly_growth(star).select("total_amount"),
+    ]
+    expected = rows_of(star.transactions.agg(F.sum("amount")))
+    for total in totals:
+        assert_rows(total.groupBy().sum(), expected)
+
+
 def test_join_inflation_equals_the_real_self_join(spark, odd_dir):
     records = read_table(spark, odd_dir, STAGED_TRANSACTIONS)
     pairs = records.select("customer_id", "gender").join(

@@ -80,6 +80,19 @@ def test_a_merge_rewrites_only_the_quarters_that_it_touches(spark, store):
     assert_rows(store.read(transactions.UNIDENTIFIED_TABLE).select("arrival_id"), [(1,)])
 
 
+def test_new_transactions_rewrite_nothing_and_can_be_corrected_later(spark, store):
+    transactions.open_transactions(store, builders.transactions(spark, {}))
+    opening_files = store.read(TRANSACTION_TABLE).inputFiles()
+    transactions.merge_delivery(store, staged(spark, {"transaction_id": "T2"}), "new")
+    assert set(opening_files) < set(store.read(TRANSACTION_TABLE).inputFiles())
+
+    correction = staged(spark, {"transaction_id": "T2", "amount": 7.0})
+    transactions.merge_delivery(store, correction, "correction")
+    merged = effect_of("correction", store.read(TRANSACTION_TABLE))
+    expected = [("T1", 25.0, "kept"), ("T2", 7.0, "updated")]
+    assert_rows(merged.select("transaction_id", "amount", "action"), expected)
+
+
 @pytest.mark.parametrize("commits", range(3))
 def test_a_refresh_keeps_the_star_sound_through_a_stop_and_a_repeat(spark, store, commits):
     open_star(store, builders.star(spark, [{}], [{}]))

@@ -94,6 +94,7 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(store, tmp_path):
     inbox = tmp_path / "inbox"
 
     def deliver(town):
+        """A made-up file with one record and one line that is cut short."""
         file = inbox / town / "feed.csv"
         file.parent.mkdir(parents=True)
         file.write_text(f"{deliveries.HEADER_LINE}\nT1,C1,1/2/90,F,{town},5,2/8/23,0,25\nT2,cut\n")
