@@ -114,16 +114,18 @@ def present_time_of_day_by_age(totals: DataFrame) -> DataFrame:
     )
 
 
-def location_totals(star: Star, collation: str = "UNICODE_CI_AI") -> DataFrame:
-    """Spending per location, where spellings that are equal under the collation are one place.
+def location_totals(star: Star) -> DataFrame:
+    """Spending per location, ignoring case and accents as many databases do.
 
-    The default ignores case and accents, as many databases do. A place goes by its most used
-    spelling.
+    A place goes by its most used spelling.
     """
     spellings = joined_spend(star.transactions, star.customers, [], ["location"])
     usual_spelling, _ = measures.most_frequent("location", "transaction_count")
+    place = F.collate("location", "UNICODE_CI_AI").alias("place")
+    # The collation would also equate different spaces, quotation marks and forms of a digit.
+    non_letters = F.regexp_replace("location", r"[\p{LC}\p{M}]", "").alias("non_letters")
     return (
-        spellings.groupBy(F.collate("location", collation).alias("place"))
+        spellings.groupBy(place, non_letters)
         .agg(
             usual_spelling.alias("location"),
             F.count("location").alias("spellings"),

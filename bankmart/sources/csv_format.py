@@ -4,13 +4,23 @@ Spark's defaults differ in ways that lose data: they escape quotes with a backsl
 and cut microseconds on writing, and end a record at a line break inside quotes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bankmart.schema import ddl
+
 NO_TRIMMING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A compressed file is read by one task, so no file should grow large.
 RECORDS_PER_FILE = 1_000_000
 
+# Spark's from_csv ends a record at U+FFFF, and drops a byte-order mark that starts a task's first
+# record. These characters pass through it behind an escape character.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\ufeff", "\ufffe2"))
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -39,3 +49,33 @@ class CsvDialect:
 
 
 STANDARD_CSV = CsvDialect()
+
+
+def with_csv_fields(
+    rows: DataFrame,
+    record: str,
+    names: Sequence[str],
+    dialect: CsvDialect = STANDARD_CSV,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """Add the fields of the CSV text in the column ``record``, as text columns with those names."""
+    escaped = rows.withColumn("_escaped", _escaped(F.col(record)))
+    options = {**dialect.field_options(), "mode": mode}
+    fields = F.from_csv("_escaped", ddl(dict.fromkeys(names, "string")), options)
+    # Behind a generator the record is parsed once, not once more for each filter on a field.
+    parsed = escaped.select("*", F.inline(F.array(fields)))
+    as_sent = F.col("_escaped") == F.col(record)
+    values = {n: F.when(as_sent, F.col(n)).otherwise(_unescaped(F.col(n))) for n in names}
+    return parsed.withColumns(values).drop("_escaped")
+
+
+def _escaped(text: Column) -> Column:
+    for character, escape in _ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for character, escape in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text

@@ -6,13 +6,15 @@ by block. A line with an odd number of quotes opens or closes a value that runs
 so pairing up those few lines shows which ones have to be joined again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import broadcast_if_small
 from bankmart.operators.partitioning import spread
-from bankmart.schema import Columns, ddl
-from bankmart.sources.csv_format import CsvDialect
+from bankmart.schema import ddl
+from bankmart.sources.csv_format import CsvDialect, with_csv_fields
 from bankmart.sources.lines import BLOCK, numbered_lines, sum_of_earlier_blocks, with_block_figure
 from bankmart.workspace import checkpointed
 
@@ -32,11 +34,11 @@ class UnclosedQuoteError(ValueError):
 def scan_csv(
     spark: SparkSession,
     path: str,
-    columns: Columns,
+    names: Sequence[str],
     dialect: CsvDialect,
     large_file_bytes: int | None = None,
 ) -> DataFrame:
-    """The records of a file with a header, or of all such files under a folder, by position.
+    """The records of a file with a header, or of all such files under a folder, as text columns.
 
     Args:
         large_file_bytes: read the files above this size in blocks; by default, where that pays.
@@ -44,7 +46,7 @@ def scan_csv(
 
     def scan(**overrides: bool) -> DataFrame:
         reader = spark.read.options(**dialect.read_options(), recursiveFileLookup=True)
-        return reader.csv(path, schema=ddl(columns), **overrides)
+        return reader.csv(path, schema=ddl(dict.fromkeys(names, "string")), **overrides)
 
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     total_bytes, largest = listing.agg(F.sum("length"), F.max("length")).fillna(0).first()
@@ -59,9 +61,8 @@ def scan_csv(
         of_large_files = scan(multiLine=False).where(is_large)
     else:
         records = _whole_records(numbered_lines(lines).where(F.col("line_no") > 1), dialect)
-        fields = F.from_csv("record", ddl(columns), {**dialect.field_options(), "mode": "FAILFAST"})
-        of_large_files = records.select(F.inline(F.array(fields)))
-    return scan().where(~is_large).unionByName(of_large_files)
+        of_large_files = with_csv_fields(records, "record", names, dialect, mode="FAILFAST")
+    return scan().where(~is_large).unionByName(of_large_files.select(*names))
 
 
 def _has_odd_quotes(text: str, dialect: CsvDialect) -> Column:

@@ -15,7 +15,7 @@ from bankmart.functions.columns import as_rows, first_match
 from bankmart.functions.dates import DAY_FIRST, parse_date
 from bankmart.operators.dedup import first_per_key
 from bankmart.operators.joins import salted_join
-from bankmart.sources.csv_format import NO_TRIMMING, STANDARD_CSV
+from bankmart.sources.csv_format import NO_TRIMMING, with_csv_fields
 from bankmart.sources.lines import numbered_lines
 from bankmart.workspace import checkpointed
 
@@ -81,9 +81,7 @@ def write_delivery_files(lines: DataFrame, folder: str) -> None:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the nine text columns of each line; they mean nothing unless it is well formed."""
-    fields = F.from_csv("line_text", schema.ddl(schema.RAW_FEED), STANDARD_CSV.field_options())
-    # Behind a generator the line is parsed once, not once more for each filter on a field.
-    return lines.select("*", F.inline(F.array(fields)))
+    return with_csv_fields(lines, "line_text", schema.FEED_COLUMNS)
 
 
 def records(lines: DataFrame) -> DataFrame:

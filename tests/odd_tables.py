@@ -28,7 +28,7 @@ AWKWARD_TEXTS = [
     "PUNE ",
     "pune",
     "PÚNE",
-    "PÚNE",
+    "PU\u0301NE",
     'x "y", z',
     '"',
     '""',
@@ -38,7 +38,7 @@ AWKWARD_TEXTS = [
     "two\r\nlines\r",
     "#hash",
     "tab\tand\x00nul,",
-    "﻿marked",
+    "\ufeffmarked",
     "पण",
     "\U0001f3e6",
     "～",
@@ -160,7 +160,7 @@ class _RowMaker(random.Random):
         return self.mostly(line, [*damaged, ",,,,,,,,", "#" + line, " " + line, HEADER_LINE], 0.2)
 
     def file(self, number: int, length: int) -> list[tuple]:
-        headers = [HEADER_LINE.lower(), "﻿" + HEADER_LINE, "﻿" * 2 + HEADER_LINE, ""]
+        headers = [HEADER_LINE.lower(), "\ufeff" + HEADER_LINE, "\ufeff" * 2 + HEADER_LINE, ""]
         header = [*headers, self.line(), *[HEADER_LINE] * 5][number]
         texts = [header, *(self.line() for _ in range(0 if number == 5 else length))]
         path = f"in box/{'deep/' * (number % 3)}f={number}.csv"

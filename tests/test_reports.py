@@ -50,6 +50,21 @@ def test_top_locations_pool_the_years_and_break_ties_by_name(spark):
     assert_rows(top.select("location", "total_amount"), expected, ordered=True)
 
 
+def test_places_differ_in_anything_but_case_and_accents(spark):
+    same = ["L'EVEQUE 2", "l'eveque 2", "L'\N{LATIN CAPITAL LETTER E WITH ACUTE}VEQUE 2"]
+    same.append("L'E\N{COMBINING ACUTE ACCENT}VEQUE 2")
+    others = [
+        "L'EVEQUE 2 ",
+        "L'EVEQUE\N{NO-BREAK SPACE}2",
+        "L\N{RIGHT SINGLE QUOTATION MARK}EVEQUE 2",
+        "L'EVEQUE \N{DEVANAGARI DIGIT TWO}",
+    ]
+    people = [{"location": spelling} for spelling in same + others]
+    places = spending.location_totals(builders.star(spark, people, [{}]))
+    expected = [(same[0], len(same)), *((spelling, 1) for spelling in others)]
+    assert_rows(places.select("location", "spellings"), expected)
+
+
 def test_growth_skips_empty_quarters_and_never_divides_by_zero(spark):
     days = [date(2022, 1, 1), date(2022, 7, 1), date(2022, 10, 1), date(2023, 1, 1)]
     totals = [100.0, 150.0, 0.0, 50.0]

@@ -34,7 +34,8 @@ def write_file(path, *lines, ending="\n"):
 
 
 def random_texts(count):
-    pieces = ['"', '"', ",", "\\", " ", "a", "#", "\t", "\n", "\r", "\r\n", "\x00", "﻿", "é"]
+    pieces = ['"', '"', ",", "\\", " ", "a", "#", "\t", "\n", "\r", "\r\n", "\x00", "\ufeff", "é"]
+    pieces += ["\uffff", "\ufffe", "0", "1"]
     chooser = random.Random(11)
     return ["".join(chooser.choices(pieces, k=chooser.randint(1, 5))) for _ in range(count)]
 
@@ -47,7 +48,7 @@ def test_any_text_survives_the_feed_format(spark, tmp_path):
 
 
 def test_the_feed_is_read_at_any_depth_whatever_the_header_and_line_ending(spark, tmp_path):
-    write_file(tmp_path / "top.csv", "﻿" + HEADER, line('"x ""y"", z"'))
+    write_file(tmp_path / "top.csv", "\ufeff" + HEADER, line('"x ""y"", z"'))
     write_file(tmp_path / "a/b/deep.csv", HEADER.lower(), line(""), line("nan"), ending="\r\n")
     found = read_feed(spark, str(tmp_path)).select("location", "amount")
     assert_rows(found, [('x "y", z', "25"), (None, "25"), ("nan", "25")])
@@ -64,7 +65,7 @@ def scan_in_blocks(spark):
     """Read the files of over 500 bytes as large ones, cut into blocks of 4,000."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         yield lambda folder, dialect=STANDARD_CSV: scan_csv(
-            spark, str(folder), schema.RAW_FEED, dialect, large_file_bytes=500
+            spark, str(folder), schema.FEED_COLUMNS, dialect, large_file_bytes=500
         )
 
 
@@ -98,6 +99,14 @@ def test_damage_in_a_large_file_stops_the_reader(tmp_path, scan_in_blocks):
         scan_in_blocks(tmp_path).collect()
 
 
+def test_any_text_without_line_breaks_survives_in_a_delivered_line(spark):
+    texts = [text for text in random_texts(5000) if not {"\n", "\r"} & set(text)]
+    plain = ["\ufefffirst", *(text for text in texts if not {",", '"'} & set(text))]
+    fields = [*plain, *('"' + text.replace('"', '""') + '"' for text in texts)]
+    lines = table(spark, [(",".join([field] * 9),) for field in fields], line_text="string")
+    assert_rows(deliveries.records(lines), [[text] * 9 for text in plain + texts])
+
+
 def test_a_damaged_delivered_line_harms_no_other(spark, tmp_path):
     damaged = [line('"PUNE'), line('PU"NE'), line('"PU"NE'), line("A,B"), line()[:9], line() + '"']
     write_file(tmp_path / "a" / "one.csv", HEADER, *damaged, "", line("AGRA"))
