@@ -18,7 +18,8 @@ from bankmart.operators.dedup import count_copies, last_per_key
 from bankmart.operators.mapping import computed_once
 from bankmart.operators.outliers import remove_outliers
 from bankmart.plans.profiles import CleaningProfile
-from bankmart.sources import deliveries
+from bankmart.sources.csv_format import with_csv_fields
+from bankmart.sources.deliveries import is_well_formed
 from bankmart.sources.feed import parsed_numbers
 from bankmart.workspace import checkpointed
 
@@ -80,8 +81,11 @@ def screen(
 
 def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:
     """``screen`` for the lines of delivered files, which may also be malformed."""
-    reason = F.when(deliveries.is_well_formed(), F.col("reason")).otherwise(Reason.MALFORMED.value)
-    return screen(deliveries.with_fields(data_lines), profile).withColumn("reason", reason)
+    # A malformed line must not reach the parser, where it could spoil the lines that follow.
+    checked = data_lines.withColumn("record", F.when(is_well_formed(), F.col("line_text")))
+    screened = screen(with_csv_fields(checked, "record", schema.FEED_COLUMNS), profile)
+    reason = F.when(F.isnull("record"), Reason.MALFORMED.value).otherwise(F.col("reason"))
+    return screened.withColumn("reason", reason).drop("record")
 
 
 def _first_broken_rule(profile: CleaningProfile) -> Column:

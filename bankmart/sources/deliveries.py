@@ -79,14 +79,10 @@ def write_delivery_files(lines: DataFrame, folder: str) -> None:
     by_month.write.partitionBy("year", "month").options(**WHOLE_LINES).csv(folder)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the nine text columns of each line; they mean nothing unless it is well formed."""
-    return with_csv_fields(lines, "line_text", schema.FEED_COLUMNS)
-
-
 def records(lines: DataFrame) -> DataFrame:
     """The well-formed ones among data lines, with nine text columns in place of ``line_text``."""
-    return with_fields(lines.where(is_well_formed())).drop("line_text")
+    well_formed = lines.where(is_well_formed())
+    return with_csv_fields(well_formed, "line_text", schema.FEED_COLUMNS).drop("line_text")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -188,6 +188,14 @@ def test_malformed_lines_are_counted_even_if_nothing_else_came(spark, tmp_path,
     assert load.tally == cleaning.Tally({"malformed": 2}, copies=0, valid=0)
 
 
+def test_a_line_that_overwhelms_the_csv_parser_harms_no_other(spark):
+    good = "T1,C1,1/2/90,F,PUNE,500,2/8/23,90000,25"
+    lines = builders.table(spark, zip(["x," * 50_000, good, good]), line_text="string")
+    screened = cleaning.screen_lines(lines.coalesce(1), CONFORMED)
+    expected = [("malformed", None), (None, 25.0), (None, 25.0)]
+    assert_rows(screened.select("reason", "parsed_amount"), expected)
+
+
 @pytest.mark.parametrize(
     ("customers", "complaint"),
     [([{}, {}], "repeated_customer_id: 1"), ([{"customer_id": "C2"}], "unknown_customer: 1")],
