@@ -1,19 +1,23 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.columns import first_match
+
 # Enough for a time table of five centuries, and a few megabytes when its rows are narrow.
 MAX_BROADCAST_ROWS = 200_000
 
-# Beyond this many hot keys, the rest hold under a thousandth of the rows each and join unsalted.
-MAX_SALTED_KEYS = 1000
+# A hot key is cut into this many parts for each shuffle partition that its rows would fill.
 SALTS_PER_PARTITION = 4
 
-_SALT = "_salt"
-_KEY = "_key"
+_SKETCH_ITEMS_PER_PARTITION, _MIN_SKETCH_ITEMS, _MAX_SKETCH_ITEMS = 16, 1000, 1_000_000
+
+_ROW_SALT, _LOOKUP_SALT, _KEY = "_row_salt", "_lookup_salt", "_key"
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -41,12 +45,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    lookup_repeats: bool = False,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, with the rows of each hot key spread over all tasks.
+    """``rows.join(lookup, keys, how)``, with the rows of each hot key spread over several tasks.
 
-    For joins that have to keep single rows; where totals will do, aggregate first instead. One
-    pass over the key columns finds the hot keys. Their rows get a salt, and only their lookup
-    rows are repeated for each salt. Which keys count as hot affects speed, never the result.
+    For joins that have to keep single rows; where totals will do, aggregate first instead. A lookup
+    that Spark is going to broadcast needs no help. Otherwise one pass over the key columns finds
+    every hot key. Its rows get as many salts as its share calls for, and only its lookup rows are
+    repeated for each salt. Which keys count as hot affects speed, never the result.
 
     Adaptive execution cannot be relied on for this: it does not split a join whose lookup side
     is an aggregate on the join key, which is the usual case here.
@@ -54,33 +60,66 @@ def salted_join(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         nulls_match: treat null as a key like any other.
+        lookup_repeats: the lookup of an inner join may have hot keys too, which are then split in
+            the same way. A key that is hot on both sides is joined as a grid of parts.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    if how not in ("inner", "left", "left_semi", "left_anti") or lookup_repeats and how != "inner":
+        raise ValueError(f"this salted join cannot be {how!r}: it would repeat unmatched rows")
     on = [_KEY] if nulls_match else list(keys)
 
-    if hot_hashes := _hot_values(rows, key_hash, partitions):
-        salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * partitions).otherwise(1)
-        # The partition id spreads identical rows. Unlike a random salt, both inputs come out the
-        # same when a lost task is run again.
-        spread = F.hash(*rows.columns, F.spark_partition_id())
-        rows = rows.withColumn(_SALT, F.when(salts > 1, F.pmod(spread, salts)).otherwise(0))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        on.append(_SALT)
+    if not _will_be_broadcast(lookup):
+        row_salts = _salt_counts(rows, keys)
+        lookup_salts = _salt_counts(lookup, keys) if lookup_repeats else None
+        if row_salts is not None:
+            rows, lookup = _split_and_repeat(rows, lookup, row_salts, _ROW_SALT)
+            on.append(_ROW_SALT)
+        if lookup_salts is not None:
+            lookup, rows = _split_and_repeat(lookup, rows, lookup_salts, _LOOKUP_SALT)
+            on.append(_LOOKUP_SALT)
     if nulls_match:
         # Structs are equal when their fields are, null fields included.
         rows = rows.withColumn(_KEY, F.struct(*keys))
         lookup = lookup.withColumn(_KEY, F.struct(*keys)).drop(*keys)
-    return rows.join(lookup, on, how).drop(_SALT, _KEY)
+    return rows.join(lookup, on, how).drop(_ROW_SALT, _LOOKUP_SALT, _KEY)
+
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's limit. This runs no job."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
-def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
-    """The values that would each fill half of an average shuffle partition."""
-    total, frequent = (
-        rows.select(value.alias("value"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(value, {MAX_SALTED_KEYS})"))
-        .first()
+
+def _split_and_repeat(
+    split: DataFrame, repeated: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    # The partition id spreads identical rows. Unlike a random salt, both inputs come out the same
+    # when a lost task is run again.
+    spread = F.hash(*split.columns, F.spark_partition_id())
+    return (
+        split.withColumn(name, F.when(salts > 1, F.pmod(spread, salts)).otherwise(0)),
+        repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-    return [item for item, count in frequent if 2 * count * partitions > total]
+
+
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of salts of a row's key, a power of two; None if no key needs more than one."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash, hashes_by_salts = F.xxhash64(*keys), defaultdict(list)
+    for hot_hash, share in _hot_shares(rows.select(key_hash.alias("value")), partitions).items():
+        salts = 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * share * partitions))
+        hashes_by_salts[salts].append(hot_hash)
+    cases = [(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()]
+    return first_match(cases, otherwise=1) if cases else None
+
+
+def _hot_shares(values: DataFrame, partitions: int) -> dict[int, float]:
+    """The share of each value that would fill half of an average shuffle partition."""
+    items = max(_SKETCH_ITEMS_PER_PARTITION * partitions, _MIN_SKETCH_ITEMS)
+    if items <= _MAX_SKETCH_ITEMS:
+        sketch = F.expr(f"approx_top_k(value, {2 * partitions}, {items})")
+        total, frequent = values.agg(F.count("*"), sketch).first()
+    else:
+        total = values.count()
+        counts = values.groupBy("value").count()
+        frequent = counts.where(F.col("count") > total / (2 * partitions)).collect()
+    return {value: count / total for value, count in frequent if 2 * count * partitions > total}

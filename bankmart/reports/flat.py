@@ -13,7 +13,7 @@ from bankmart.star import Star
 def joined_star(star: Star, *date_attributes: str) -> DataFrame:
     """The inner join of the three tables, with those attributes of the date."""
     dated = star.dated_transactions(*date_attributes)
-    joined = salted_join(dated, star.customers, ["customer_id"])
+    joined = salted_join(dated, star.customers, ["customer_id"], lookup_repeats=True)
     return joined.select(*{**schema.TRANSACTIONS, **schema.CUSTOMERS}, *date_attributes)
 
 

@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bankmart.operators import components, dedup, mapping, modes
+from bankmart.operators import components, dedup, joins, mapping, modes
 from bankmart.operators.joins import broadcast_if_small, prefiltered, salted_join
 from bankmart.operators.partitioning import SLICE, with_ordered_slices
 from bankmart.schema import SchemaError
+from bankmart.session import session_settings
 from tests.builders import table
 from tests.comparison import assert_rows, plan_of, rows_of
 
@@ -47,6 +48,33 @@ def test_a_salted_join_spreads_even_identical_rows(skewed, lookup, as_on_a_clust
     assert largest_share(salted_join(skewed, lookup, ["key"]), F.spark_partition_id()) < 0.3
 
 
+def test_a_salted_join_runs_no_job_for_a_lookup_that_is_broadcast(spark, skewed, lookup):
+    unreadable = skewed.withColumn("key", F.when(F.col("value") >= 0, F.raise_error("was read")))
+    assert "BroadcastHashJoin" in plan_of(salted_join(unreadable, lookup, ["key"], "left"))
+
+
+def test_salts_follow_the_share_of_every_hot_key(spark, as_on_a_cluster):
+    """Key 0 has half of the rows, and 1,500 others each fill a partition."""
+    key = F.when(F.col("id") < 30_000, F.col("id") % 1500 + 1).otherwise(0)
+    rows = spark.range(60_000).withColumn("key", key)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3000"}):
+        salts = joins._salt_counts(rows, ["key"])
+    keys = spark.range(1600).withColumnRenamed("id", "key")
+    assert_rows(keys.groupBy(salts).count(), [(8192, 1), (4, 1500), (1, 99)])
+
+
+@pytest.mark.parametrize("hot_rows", [1, 150])
+def test_a_key_that_is_hot_in_the_lookup_is_split_too(spark, hot_rows, as_on_a_cluster):
+    def side(name, hot):
+        key = F.when(F.col("id") < hot, 0).otherwise(F.col("id"))
+        return spark.range(0, 400, 1, 4).select(key.alias("key"), F.col("id").alias(name))
+
+    rows, lookup = side("row", hot_rows), side("match", 350)
+    joined = salted_join(rows, lookup, ["key"], lookup_repeats=True)
+    assert_rows(joined, rows_of(rows.join(lookup, "key")))
+    assert largest_share(joined, F.spark_partition_id()) < 0.35
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, lookup, ["key"], "full")
