@@ -24,7 +24,6 @@ from bankmart.sources.targets import (
     CsvFolder,
     ParquetFolder,
     Target,
-    append_and_count,
     replace_tables,
 )
 from bankmart.star import HISTORY_TABLE, Star
@@ -105,7 +104,7 @@ def append_to_database(
     staged = read_table(spark, data_dir, STAGED_TRANSACTIONS)
     database = database or JdbcDatabase.in_process(spark)
     for _ in range(loads):
-        append_and_count(database, HISTORY_TABLE, staged)
+        database.append(HISTORY_TABLE, staged)
     return count_copies(database.read(HISTORY_TABLE))
 
 

@@ -1,6 +1,5 @@
 """Places that hold named tables. A load can write to any of them."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,8 +14,6 @@ from bankmart.sources import files
 from bankmart.sources.csv_format import STANDARD_CSV
 from bankmart.workspace import new_folder, unique_name
 
-log = logging.getLogger(__name__)
-
 # For some tables, by name, the columns whose values each get a folder of their own.
 PartitionKeys = Mapping[str, Sequence[str]]
 
@@ -27,10 +24,12 @@ class TableSource(Protocol):
 
 
 class Target(TableSource, Protocol):
-    def replace(self, table: str, rows: DataFrame) -> None:
+    """A write may return the number of rows that the target itself has counted."""
+
+    def replace(self, table: str, rows: DataFrame) -> int | None:
         """Leave the table with exactly these columns and rows."""
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame) -> int | None:
         """Add the rows, without looking for those already there. Creates an absent table."""
 
 
@@ -161,11 +160,3 @@ def replace_and_read(target: Target, table: str, rows: DataFrame) -> DataFrame:
     """Replace a table and return it as it is now stored."""
     target.replace(table, rows)
     return target.read(table)
-
-
-def append_and_count(target: Target, table: str, rows: DataFrame) -> int:
-    """Append the rows, which should be stored or checkpointed, and return their number."""
-    target.append(table, rows)
-    count = rows.count()
-    log.info("appended %d rows to %s", count, table)
-    return count

@@ -1,6 +1,7 @@
 """CSV readers and the targets. The damaged files and the password are made up for the tests."""
 
 import random
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.session import session_settings
+from bankmart.sources import database as jdbc
 from bankmart.sources import deliveries
 from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.csv_scan import UnclosedQuoteError, scan_csv
-from bankmart.sources.database import JdbcDatabase
+from bankmart.sources.database import JdbcDatabase, UnfinishedAppendError
 from bankmart.sources.feed import read_feed, type_feed, write_feed
 from bankmart.sources.queries import MALFORMED_LINES_TABLE, export_star_csv, validate_csv_files
-from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder, append_and_count
+from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
 from tests.builders import feed, staged, table
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import AWKWARD_TEXTS
@@ -174,7 +176,8 @@ def awkward_records(spark):
 def test_an_append_adds_again_and_a_replace_leaves_nothing_old(spark, target):
     records = awkward_records(spark)
     ids = records.select("arrival_id", F.lit(1).alias("obsolete"))
-    assert [append_and_count(target, "records", ids) for _ in range(2)] == [records.count()] * 2
+    for _ in range(2):
+        target.append("records", ids)
     assert_rows(target.read("records"), rows_of(ids) * 2)
 
     for _ in range(2):
@@ -200,7 +203,7 @@ def after_staging(monkeypatch, mishap):
 
     def write_with_mishap(database, name, rows, mode):
         write(database, name, rows, mode)
-        if mode == "append":
+        if mode == "append" and "id" in rows.columns:
             mishap(rows, lambda more: write(database, name, more, mode))
 
     monkeypatch.setattr(JdbcDatabase, "_write", write_with_mishap)
@@ -215,7 +218,7 @@ def test_tasks_that_commit_again_double_no_row(spark, monkeypatch, store):
     after_staging(monkeypatch, run_again_in_full_and_in_part)
     rows = spark.range(0, 30, 1, 10).select((F.col("id") % 2).alias("id"))
     database = replace(JdbcDatabase.in_process(spark), max_connections=3)
-    store(database, "numbers", rows)
+    assert store(database, "numbers", rows) == 30
     assert_rows(database.read("numbers"), rows_of(rows))
 
 
@@ -230,8 +233,56 @@ def test_a_failed_write_leaves_the_old_table_and_no_other(spark, monkeypatch, st
     with pytest.raises(InterruptedError):
         store(database, "numbers", spark.range(3))
     assert_rows(database.read("numbers"), [(0,)])
+    assert_only_table(database, "NUMBERS")
+
+
+def assert_only_table(database, name):
     tables = database.read("sys.systables").where("tabletype = 'T'")
-    assert_rows(tables.select("tablename"), [("NUMBERS",)])
+    assert_rows(tables.select("tablename"), [(name,)])
+
+
+def fail_after_statement(monkeypatch, verb, number):
+    """Break the transaction of that statement; returns the rows changed by each of its kind."""
+    transaction, changed = jdbc._transaction, []
+
+    @contextmanager
+    def fragile(connection):
+        def execute_and_fail(statement, *parameters):
+            count = execute(statement, *parameters)
+            if statement.startswith(verb):
+                changed.append(count)
+                if len(changed) == number:
+                    raise InterruptedError
+            return count
+
+        with transaction(connection) as execute:
+            yield execute_and_fail
+
+    monkeypatch.setattr(jdbc, "_transaction", fragile)
+    return changed
+
+
+@pytest.mark.parametrize(("verb", "number"), [("INSERT", 3), ("RENAME", 1), ("RENAME", 2)])
+def test_a_replace_that_fails_at_the_very_end_keeps_the_old_table(spark, monkeypatch, verb, number):
+    database = replace(JdbcDatabase.in_process(spark), batch_size=4)
+    database.append("numbers", spark.range(1).toDF("old"))
+    fail_after_statement(monkeypatch, verb, number)
+    with pytest.raises(InterruptedError):
+        database.replace("numbers", spark.range(0, 10, 1, 1))
+    assert_rows(database.read("numbers").select("old"), [(0,)])
+    assert_only_table(database, "NUMBERS")
+
+
+def test_an_append_is_published_in_batches_and_can_be_finished(spark, monkeypatch):
+    database = replace(JdbcDatabase.in_process(spark), batch_size=4)
+    inserted = fail_after_statement(monkeypatch, "INSERT", 2)
+    with pytest.raises(UnfinishedAppendError) as stopped:
+        database.append("numbers", spark.range(0, 20, 1, 2))
+    assert database.read("numbers").count() == 4
+    assert database.finish_append("numbers", stopped.value.staging) == 16
+    assert max(inserted) == 4
+    assert_rows(database.read("numbers"), zip(range(20)))
+    assert_only_table(database, "NUMBERS")
 
 
 def test_a_database_does_not_print_its_credentials(spark):
