@@ -24,10 +24,18 @@ _ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\ufeff", "\ufffe2"))
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """What separates fields, and what encloses them. A quote inside a field is doubled."""
+    """How files are written. A quote inside a field is doubled.
+
+    Attributes:
+        one_line_records: the sender's promise that no value holds a line break. Only then can many
+            tasks share a file, since one that starts midway cannot tell if it is inside quotes.
+        check_header: stop at a file whose header does not name the expected columns in their order.
+    """
 
     separator: str = ","
     quote: str = '"'
+    one_line_records: bool = False
+    check_header: bool = False
 
     def field_options(self) -> dict[str, str]:
         """The options for parsing one record."""
@@ -36,7 +44,13 @@ class CsvDialect:
 
     def read_options(self) -> dict[str, str]:
         """The options for reading files with headers, stopping at a record that does not fit."""
-        return {**self.field_options(), "header": "true", "multiLine": "true", "mode": "FAILFAST"}
+        return {
+            **self.field_options(),
+            "header": "true",
+            "mode": "FAILFAST",
+            "multiLine": str(not self.one_line_records),
+            "enforceSchema": str(not self.check_header),
+        }
 
     def write_options(self) -> dict[str, str]:
         return {
@@ -51,16 +65,10 @@ class CsvDialect:
 STANDARD_CSV = CsvDialect()
 
 
-def with_csv_fields(
-    rows: DataFrame,
-    record: str,
-    names: Sequence[str],
-    dialect: CsvDialect = STANDARD_CSV,
-    mode: str = "PERMISSIVE",
-) -> DataFrame:
+def with_csv_fields(rows: DataFrame, record: str, names: Sequence[str]) -> DataFrame:
     """Add the fields of the CSV text in the column ``record``, as text columns with those names."""
     escaped = rows.withColumn("_escaped", _escaped(F.col(record)))
-    options = {**dialect.field_options(), "mode": mode}
+    options = STANDARD_CSV.field_options()
     fields = F.from_csv("_escaped", ddl(dict.fromkeys(names, "string")), options)
     # Behind a generator the record is parsed once, not once more for each filter on a field.
     parsed = escaped.select("*", F.inline(F.array(fields)))

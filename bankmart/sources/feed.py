@@ -5,19 +5,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from bankmart import schema
 from bankmart.functions import text
 from bankmart.functions.columns import any_of
+from bankmart.operators.partitioning import spread
 from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
-from bankmart.sources.csv_scan import scan_csv
 
 
 def read_feed(spark: SparkSession, path: str, dialect: CsvDialect = STANDARD_CSV) -> DataFrame:
     """Read a CSV file, or all files under a folder, as the nine text columns. Empty is null.
 
-    Fields are taken by position, so the spelling of a header does not matter. Quoted values may
-    hold line breaks, which means that an unclosed quote would swallow the lines after it; a
-    record without nine fields therefore stops the job. Files that may be damaged belong with
-    ``deliveries``, which judges each line alone.
+    Spark's reader parses files of every size alike. Fields are taken by position, and headers are
+    looked at only if the dialect says so; ``partners`` reads files whose columns come in any order.
+    Quoted values may hold line breaks, of which those that equal the file's line ending become a
+    line feed. An unclosed quote would swallow the lines after it, so a record without nine fields
+    stops the job. Files that may be damaged belong with ``deliveries``, which judges single lines.
     """
-    return scan_csv(spark, path, schema.RAW_FEED, dialect)
+    reader = spark.read.options(**dialect.read_options(), recursiveFileLookup=True)
+    as_sent = reader.csv(path, schema=schema.ddl(dict.fromkeys(schema.FEED_HEADER, "string")))
+    return spread(as_sent.toDF(*schema.FEED_COLUMNS))
 
 
 def write_feed(feed: DataFrame, folder: str) -> None:

@@ -24,21 +24,11 @@ def numbered_lines(text_files: DataFrame) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    shift = sum_of_earlier_blocks(F.count("*")) - F.min("position") + 1
+    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
+    shift = F.sum(F.count("*")).over(up_to_here) - F.count("*") - F.min("position") + 1
+    blocks = checkpointed(lines.groupBy(*BLOCK).agg(shift.alias("shift")))
     return (
-        with_block_figure(lines, "shift", shift)
+        lines.join(broadcast_if_small(blocks), BLOCK)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop("position", "shift")
     )
-
-
-def sum_of_earlier_blocks(aggregate: Column) -> Column:
-    """For ``with_block_figure``: the aggregate summed over the blocks that precede in the file."""
-    earlier = Window.partitionBy("file_path").orderBy("file_block_start")
-    return F.sum(aggregate).over(earlier) - aggregate
-
-
-def with_block_figure(lines: DataFrame, name: str, aggregate: Column) -> DataFrame:
-    """Give each line the value of an aggregate over its block."""
-    blocks = checkpointed(lines.groupBy(*BLOCK).agg(aggregate.alias(name)))
-    return lines.join(broadcast_if_small(blocks), BLOCK)

@@ -13,8 +13,7 @@ from bankmart import schema
 from bankmart.session import session_settings
 from bankmart.sources import database as jdbc
 from bankmart.sources import deliveries
-from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
-from bankmart.sources.csv_scan import UnclosedQuoteError, scan_csv
+from bankmart.sources.csv_format import CsvDialect
 from bankmart.sources.database import JdbcDatabase, UnfinishedAppendError
 from bankmart.sources.feed import read_feed, type_feed, write_feed
 from bankmart.sources.queries import MALFORMED_LINES_TABLE, export_star_csv, validate_csv_files
@@ -63,42 +62,58 @@ def test_an_unclosed_quote_stops_the_feed_reader_rather_than_swallowing_rows(spa
 
 
 @pytest.fixture
-def scan_in_blocks(spark):
-    """Read the files of over 500 bytes as large ones, cut into blocks of 4,000."""
+def small_blocks(spark):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        yield lambda folder, dialect=STANDARD_CSV: scan_csv(
-            spark, str(folder), schema.FEED_COLUMNS, dialect, large_file_bytes=500
-        )
-
-
-def test_any_text_survives_being_cut_into_blocks(spark, tmp_path, scan_in_blocks, as_on_a_cluster):
-    longer_than_a_block = "\n".join([line(), "", HEADER] * 100)
-    texts = [*AWKWARD_TEXTS, longer_than_a_block, *random_texts(2000), None]
-    rows = feed(spark, *({"transaction_id": t, "location": t, "amount": t} for t in texts))
-    write_feed(rows.coalesce(1), str(tmp_path / "feed"))
-
-    found = scan_in_blocks(tmp_path)
-    assert_rows(found, rows_of(rows))
-    sizes = found.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    assert sizes.agg(F.max("count")).first()[0] < len(texts) / 4
-
-
-@pytest.mark.parametrize("location", ["A;'B'", "A;\n'B'"], ids=["one line", "two lines"])
-def test_large_and_small_files_of_another_dialect_are_read_once(tmp_path, scan_in_blocks, location):
-    record = line("{}").replace(",", ";").format("'" + location.replace("'", "''") + "'")
-    write_file(tmp_path / "small.csv", HEADER, record)
-    write_file(tmp_path / "a" / "large.csv", HEADER, *[record, ""] * 300, ending="\r\n")
-    found = scan_in_blocks(tmp_path, CsvDialect(separator=";", quote="'"))
-    assert_rows(found.select("location", "amount"), [(location, "25")] * 301)
-
-
-def test_damage_in_a_large_file_stops_the_reader(tmp_path, scan_in_blocks):
-    write_file(tmp_path / "feed.csv", HEADER, line('"PUNE'), *[line()] * 300)
-    with pytest.raises(UnclosedQuoteError, match="line 2 of .*feed.csv"):
-        scan_in_blocks(tmp_path)
-    write_file(tmp_path / "feed.csv", HEADER, line('"PU\nNE"'), "T1,C1", *[line()] * 300)
-    with pytest.raises(Exception, match="MALFORMED"):
-        scan_in_blocks(tmp_path).collect()
+        yield
+
+
+@pytest.mark.parametrize("repeats", [1, 200], ids=["within a block", "many blocks long"])
+@pytest.mark.parametrize(
+    ("lead", "ending", "sent", "read"),
+    [
+        ("", "\r", ['12" ROAD'], ['12" ROAD']),
+        ("", "\n", ['12" ROAD'], ['12" ROAD']),
+        ("", "\n", ['12" ROAD', '9" LANE'], ['12" ROAD', '9" LANE']),
+        ("", "\n", ['"A\rB"'], ["A\rB"]),
+        ("", "\r", ['"A\nB"'], ["A\nB"]),
+        ("\n", "\n", ['"A\nB"'], ["A\nB"]),
+        ("", "\r\n", ['"A\r\nB"'], ["A\nB"]),
+    ],
+)
+def test_a_file_reads_alike_at_any_size(
+    spark, tmp_path, small_blocks, repeats, lead, ending, sent, read
+):
+    records = map(line, ["PUNE", *sent, "AGRA"] * repeats)
+    write_file(tmp_path / "feed.csv", lead + HEADER, *records, ending=ending)
+    found = read_feed(spark, str(tmp_path)).collect()
+    assert sorted(row.location for row in found) == sorted(["PUNE", *read, "AGRA"] * repeats)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r", "\r\n"])
+def test_a_file_of_one_line_records_is_split_among_tasks(spark, tmp_path, small_blocks, ending):
+    records = [line("{}").replace(",", ";").format(town) for town in ("'A;''B'", "12' ROAD")]
+    write_file(tmp_path / "large.csv", HEADER, *records * 400, ending=ending)
+    found = read_feed(spark, str(tmp_path), CsvDialect(";", "'", one_line_records=True))
+    assert found.rdd.getNumPartitions() > 4
+    assert_rows(found.select("location", "amount"), [("A;'B", "25"), ("12' ROAD", "25")] * 400)
+
+
+def test_a_broken_promise_of_one_line_records_stops_the_reader(spark, tmp_path):
+    write_file(tmp_path / "feed.csv", HEADER, line('"PU\nNE"'), line())
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_feed(spark, str(tmp_path), CsvDialect(one_line_records=True)).collect()
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+def test_a_checked_header_may_differ_in_case_but_not_in_order(spark, tmp_path, one_line_records):
+    checked = CsvDialect(one_line_records=one_line_records, check_header=True)
+    write_file(tmp_path / "good.csv", "\ufeff" + HEADER.lower(), line())
+    assert len(read_feed(spark, str(tmp_path), checked).collect()) == 1
+    names = HEADER.split(",")
+    names[5], names[8] = names[8], names[5]
+    write_file(tmp_path / "swapped.csv", ",".join(names), line())
+    with pytest.raises(Exception, match="swapped.csv"):
+        read_feed(spark, str(tmp_path), checked).collect()
 
 
 def test_any_text_without_line_breaks_survives_in_a_delivered_line(spark):
