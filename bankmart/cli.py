@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from bankmart import commands
@@ -11,7 +12,6 @@ from bankmart.catalogue import named_queries
 from bankmart.quality.star_audits import UnsoundStarError
 from bankmart.schema import SchemaError
 from bankmart.sources.csv_format import STANDARD_CSV
-from bankmart.sources.csv_scan import UnclosedQuoteError
 
 _PLACES = "a folder of Parquet tables, data:FOLDER, catalog:DATABASE, a jdbc: URL"
 _STAR_HELP = f"{_PLACES} or store:FOLDER"
@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("bankmart").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (SchemaError, UnclosedQuoteError, UnsoundStarError) as fault_in_the_data:
+    except (SchemaError, UnsoundStarError) as fault_in_the_data:
         sys.exit(f"bankmart: {fault_in_the_data}")
 
 
@@ -79,15 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("staged", help="Parquet files of staged records")
     refresh.add_argument("delivery", help="a name for these records; each name is applied once")
 
+    erase = command("erase", commands.erase)
+    erase.add_argument("store", help="the folder given to open-store")
+    erase.add_argument("cutoff", type=date.fromisoformat, help="keep those active from this day on")
+
     stream = command("stream", commands.stream)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("inbox", help="where files arrive: CSV for the job 'files', else Parquet")
     stream.add_argument("store", help="the job's own folder, for its tables and its checkpoint")
     stream.add_argument("--star", help=_STAR_HELP)
     stream.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
-    stream.add_argument(
-        "--merge-every", type=int, default=1, metavar="N", help="batches per rewrite of customers"
-    )
 
     compact = command("compact", commands.compact)
     compact.add_argument("store", help="a store to which no job is writing")
@@ -111,3 +112,11 @@ def _add_csv_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("source", help="a CSV file, or a folder tree of them")
     command.add_argument("--separator", default=STANDARD_CSV.separator, help="between fields")
     command.add_argument("--quote", default=STANDARD_CSV.quote, help="around a field")
+    command.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no value holds a line break, so that many tasks can read one large file",
+    )
+    command.add_argument(
+        "--check-header", action="store_true", help="refuse files with other or swapped columns"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart import schema
 from bankmart.catalogue import named_queries
+from bankmart.maintenance.erasure import erase_dormant
 from bankmart.maintenance.refresh import open_star, refresh_star
 from bankmart.operators.outliers import column_fences
 from bankmart.plans import loads
@@ -41,7 +42,7 @@ STREAMS = ("files", "clean", "dedup", "customers", "location-hours", "quality",
 def load(arguments: Arguments) -> None:
     """Clean CSV files and replace a star with the result."""
     kind, source, stop = arguments.kind, arguments.source, arguments.stop_on_unreadable
-    dialect = CsvDialect(arguments.separator, arguments.quote)
+    dialect = _dialect(arguments)
     if (kind == "lenient") != bool(arguments.export):
         arguments.fail("--export is needed by the lenient load, and by no other")
     if stop and kind in ("lenient", "deliveries"):
@@ -99,6 +100,13 @@ def refresh(arguments: Arguments) -> None:
     refresh_star(store, staged.select(*schema.STAGED_FEED), arguments.delivery)
 
 
+def erase(arguments: Arguments) -> None:
+    """Erase dormant customers from a store, and list the old folders that are then to be removed."""
+    erasure = erase_dormant(VersionedTables(start_session(), arguments.store), arguments.cutoff)
+    for folder in erasure.folders_to_remove:
+        print(folder)
+
+
 def stream(arguments: Arguments) -> None:
     """Start or resume a streaming job."""
     if arguments.job in _STAR_STREAMS and not arguments.star:
@@ -122,7 +130,7 @@ def _start_stream(arguments: Arguments, sink: StreamSink) -> StreamingQuery:
             (fences,) = column_fences(_star(arguments).transactions, ["amount"])
             return records.alert_on_outliers(inbox(), fences, sink)
         case "customers":
-            return summaries.track_customers(inbox(), sink, arguments.merge_every)
+            return summaries.track_customers(inbox(), sink)
         case "location-hours":
             return summaries.track_location_hours(inbox(), sink)
         case "gender-quarters":
@@ -132,7 +140,7 @@ def _start_stream(arguments: Arguments, sink: StreamSink) -> StreamingQuery:
 
 
 def compact(arguments: Arguments) -> None:
-    """Gather the many small files that a stream has appended to a table."""
+    """Rewrite a table of a store as one piece of evenly sized files."""
     VersionedTables(start_session(), arguments.store).compact(arguments.table)
 
 
@@ -143,8 +151,8 @@ def import_files(arguments: Arguments) -> None:
     if arguments.kind == "lines":
         data_folder.replace(CSV_LINES, read_lines(spark, arguments.source))
     else:
-        dialect = CsvDialect(arguments.separator, arguments.quote)
-        data_folder.replace(RAW_TRANSACTIONS, read_feed(spark, arguments.source, dialect))
+        feed = read_feed(spark, arguments.source, _dialect(arguments))
+        data_folder.replace(RAW_TRANSACTIONS, feed)
 
 
 def query(arguments: Arguments) -> None:
@@ -159,6 +167,12 @@ def list_queries(arguments: Arguments) -> None:
         print(f"{name:32}{function.__doc__.splitlines()[0]}")
 
 
+def _dialect(arguments: Arguments) -> CsvDialect:
+    return CsvDialect(
+        arguments.separator, arguments.quote, arguments.one_line_records, arguments.check_header
+    )
+
+
 def _place(arguments: Arguments, place: str) -> Target:
     spark = start_session()
     partition_keys = {TRANSACTION_TABLE: ["transaction_date"]} if arguments.partition_by_day else {}

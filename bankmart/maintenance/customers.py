@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart import schema
-from bankmart.functions.age import age_at_transaction
-from bankmart.maintenance.staged import with_plausible_age
+from bankmart.functions.age import age_at_transaction, is_plausible_age
+from bankmart.functions.columns import all_of
+from bankmart.maintenance.staged import identified, with_plausible_age
 from bankmart.maintenance.upsert import as_opening_rows, upsert
 from bankmart.operators.dedup import last_per_key
+from bankmart.operators.joins import matching, salted_join
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import CUSTOMER_TABLE
-from bankmart.workspace import checkpointed
+from bankmart.workspace import written
 
 _TRACKED = ("gender", "location")
 
+# What makes details newer: a later transaction or, for the same one, a later correction.
+_AS_OF = (*schema.EVENT_ORDER, *schema.ARRIVAL_ORDER)
+
 
 def _newest_details(records: DataFrame) -> DataFrame:
     details = records.select(*schema.CUSTOMERS, *schema.STAGED_EVENT_ORDER)
@@ -40,10 +45,50 @@ def upsert_customer_details(store: VersionedTables, staged: DataFrame, delivery:
     work = f"{CUSTOMER_TABLE}/{delivery}"
     if store.progress(work):
         return
-    newest = _newest_details(with_plausible_age(staged.dropna())).select(*schema.CUSTOMERS)
-    upserted = upsert(store.read(CUSTOMER_TABLE), checkpointed(newest), "customer_id", delivery)
+    newest = written(_newest_details(with_plausible_age(staged.dropna())).select(*schema.CUSTOMERS))
+    stored = store.read(CUSTOMER_TABLE)
+    replaced = matching(stored.select("customer_id"), newest.select("customer_id"))
+    with store.change(work) as change:
+        change.replace(CUSTOMER_TABLE, upsert(stored, newest, replaced, delivery))
+
+
+def open_dated_customers(
+    store: VersionedTables, customers: DataFrame, transactions: DataFrame
+) -> None:
+    """Start the customer table for refreshes: details count ``as_of`` the newest transaction."""
+    no_arrival = (F.lit(None).cast(schema.STAGED_FEED[n]).alias(n) for n in schema.ARRIVAL_ORDER)
+    newest = F.max(F.struct(*schema.EVENT_ORDER, *no_arrival)).alias("as_of")
+    last_seen = transactions.groupBy("customer_id").agg(newest)
+    dated = salted_join(customers.select(*schema.CUSTOMERS), last_seen, ["customer_id"], "left")
+    store.open_table(CUSTOMER_TABLE, as_opening_rows(dated))
+
+
+def refresh_customers(store: VersionedTables, staged: DataFrame, delivery: str) -> None:
+    """Give every transaction of the delivery a customer, and never put older details over newer.
+
+    A customer's newest complete and plausible record replaces their rows if it is newer than those.
+    A new customer without such a record is added with what is known of them, and with no ``as_of``,
+    so that any complete record will replace it. A delivery whose name the store has seen is skipped.
+    """
+    work = f"{CUSTOMER_TABLE}/{delivery}"
+    if store.progress(work):
+        return
+    age = age_at_transaction()
+    records = identified(staged).withColumn("age", F.when(is_plausible_age(age), age))
+    as_of = F.when(all_of(map(F.isnotnull, records.columns)), F.struct(*_AS_OF)).alias("as_of")
+    offers = records.select(*schema.CUSTOMERS, as_of, *_AS_OF)
+    best = written(last_per_key(offers, ["customer_id"], ["as_of", *_AS_OF]).drop(*_AS_OF))
+
+    stored = store.read(CUSTOMER_TABLE)
+    # Inside a struct, a missing date is lower than any other instead of incomparable.
+    dated = F.struct("as_of")
+    concerned = matching(stored, best.select("customer_id"))
+    held = concerned.groupBy("customer_id").agg(F.max(dated).alias("held"))
+    wins = F.isnull("held") | (dated > F.col("held"))
+    changes = written(best.join(held, "customer_id", "left").where(wins))
+    replaced = changes.where(F.isnotnull("held")).select("customer_id")
     with store.change(work) as change:
-        change.replace(CUSTOMER_TABLE, upserted)
+        change.replace(CUSTOMER_TABLE, upsert(stored, changes.drop("held"), replaced, delivery))
 
 
 def customer_versions(staged: DataFrame) -> DataFrame:

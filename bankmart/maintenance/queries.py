@@ -3,13 +3,13 @@
 The folder is only read: each job works on a copy of its table in the cluster's shared folder.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import local_timestamp
-from bankmart.maintenance import customers, dates, totals, transactions
+from bankmart.maintenance import customers, dates, erasure, totals, transactions
 from bankmart.maintenance.refresh import open_star, refresh_star
 from bankmart.maintenance.upsert import effect_of
 from bankmart.operators.mapping import Step, run_step
@@ -102,6 +102,17 @@ def refresh_quarter_totals(
     return totals.quarter_totals(store)
 
 
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Erase the customers without a transaction since the cutoff, and list what is still held."""
+    store = VersionedTables.fresh(spark, "erasure")
+    customers.open_customers(store, read_table(spark, data_dir, MART_CUSTOMERS))
+    transactions.open_transactions(store, read_table(spark, data_dir, MART_TRANSACTIONS))
+    erasure.erase_dormant(store, cutoff)
+    return erasure.holdings(store.snapshot())
+
+
 def customer_history(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Store each customer's changes of gender and location as dated versions."""
     versions = customers.customer_versions(read_table(spark, data_dir, STAGED_TRANSACTIONS))

@@ -10,7 +10,7 @@ from bankmart.star import Star
 def open_star(store: VersionedTables, star: Star) -> None:
     """Copy a loaded star into a store, where deliveries can be applied to it."""
     dates.open_time_table(store, star.dates)
-    customers.open_customers(store, star.customers)
+    customers.open_dated_customers(store, star.customers, star.transactions)
     transactions.open_transactions(store, star.transactions)
 
 
@@ -20,5 +20,5 @@ def refresh_star(store: VersionedTables, staged: DataFrame, delivery: str) -> No
     Transactions come last, so that none is ever visible before its day and its customer are.
     """
     dates.add_missing_dates(store, [staged])
-    customers.upsert_customer_details(store, staged, delivery)
+    customers.refresh_customers(store, staged, delivery)
     transactions.merge_delivery(store, staged, delivery)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart import schema
+from bankmart.functions.columns import or_zero
 from bankmart.functions.dates import year_and_quarter
 from bankmart.maintenance.staged import identified, last_arrivals
-from bankmart.operators.joins import salted_join
+from bankmart.operators.joins import matching
 from bankmart.operators.mapping import union_all
 from bankmart.sources.versioned import VersionedTables
 from bankmart.workspace import written
@@ -19,8 +20,10 @@ TOTALS_TABLE = "quarter_totals"
 APPLIED_TABLE = "quarter_totals_log"
 
 # In decimals a withdrawal cancels the addition exactly, so the totals do not drift over time.
+# Amounts so absurd that their sum might not fit are kept apart, as doubles.
 _EXACT_MONEY = "decimal(38, 10)"
-_MEASURES = ("transaction_count", "amount_count", "total_amount")
+_LARGEST_EXACT = 1e15
+_MEASURES = ("transaction_count", "amount_count", "total_amount", "oversized_amount")
 _COUNTED = ("transaction_id", "transaction_date", "amount")
 
 
@@ -35,7 +38,8 @@ def apply_delivery(
     """Update the totals so that each transaction counts as its last arrival describes it.
 
     Deliveries may come in any order and may overlap: a record that is no later than the one
-    already counted changes nothing.
+    already counted changes nothing. The log and the history are each scanned once, for the ids of
+    the delivery, and only the rows found are grouped.
 
     Args:
         history: the transactions that the totals were opened with.
@@ -43,14 +47,12 @@ def apply_delivery(
     work = f"{TOTALS_TABLE}/{delivery}"
     if store.progress(work):
         return
-    incoming = last_arrivals(identified(staged), "transaction_id", _COUNTED)
+    incoming = written(last_arrivals(identified(staged), "transaction_id", _COUNTED))
     applied = store.read(APPLIED_TABLE) if store.has(APPLIED_TABLE) else incoming.limit(0)
     changes = written(_later_than_applied(incoming, applied))
 
     first_changes = changes.where(F.isnull("counted")).select("transaction_id")
-    from_history = salted_join(
-        history.select(*_COUNTED), first_changes, ["transaction_id"], "left_semi"
-    )
+    from_history = matching(history.select(*_COUNTED), first_changes)
     from_log = changes.where(F.isnotnull("counted")).select("counted.*")
     movements = [_entries(changes, +1), _entries(from_history, -1), _entries(from_log, -1)]
     with store.change(work) as change:
@@ -61,7 +63,8 @@ def apply_delivery(
 def _later_than_applied(incoming: DataFrame, applied: DataFrame) -> DataFrame:
     """The incoming records that win, each with ``counted``: the logged one it ousts, if any."""
     logged = F.struct(*schema.ARRIVAL_ORDER, "transaction_date", "amount")
-    counted = applied.groupBy("transaction_id").agg(F.max(logged).alias("counted"))
+    concerned = matching(applied, incoming.select("transaction_id"))
+    counted = concerned.groupBy("transaction_id").agg(F.max(logged).alias("counted"))
     counted_arrival = F.struct(*(F.col("counted")[n].alias(n) for n in schema.ARRIVAL_ORDER))
     return incoming.join(counted, "transaction_id", "left").where(
         F.isnull("counted") | (F.struct(*schema.ARRIVAL_ORDER) > counted_arrival)
@@ -70,12 +73,14 @@ def _later_than_applied(incoming: DataFrame, applied: DataFrame) -> DataFrame:
 
 def _entries(transactions: DataFrame, sign: int) -> DataFrame:
     """What each transaction adds to its quarter or, with a negative sign, takes from it."""
+    amount, fits = F.col("amount") * sign, F.abs("amount") <= _LARGEST_EXACT
     return transactions.withColumns(year_and_quarter("transaction_date")).select(
         "year",
         "quarter",
         F.lit(sign).alias("transaction_count"),
         F.when(F.isnotnull("amount"), sign).otherwise(0).alias("amount_count"),
-        (F.col("amount") * sign).cast(_EXACT_MONEY).alias("total_amount"),
+        F.when(fits, amount).cast(_EXACT_MONEY).alias("total_amount"),
+        F.when(~fits, amount).alias("oversized_amount"),
     )
 
 
@@ -86,7 +91,8 @@ def _summed(entries: DataFrame) -> DataFrame:
 
 def quarter_totals(store: VersionedTables) -> DataFrame:
     """The current count, total and mean of each quarter that has transactions."""
-    total = F.when(F.col("amount_count") > 0, F.col("total_amount").cast("double"))
+    money = or_zero(F.col("total_amount").cast("double")) + or_zero(F.col("oversized_amount"))
+    total = F.when(F.col("amount_count") > 0, money)
     return store.read(TOTALS_TABLE).select(
         "year",
         "quarter",

@@ -1,52 +1,41 @@
 """Merging new, redelivered and corrected transactions into the fact table."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from bankmart import schema
 from bankmart.maintenance.staged import identified, last_arrivals, unidentified
 from bankmart.maintenance.upsert import as_opening_rows, upsert
-from bankmart.operators.joins import salted_join
-from bankmart.sources.versioned import VersionedTables, partitions_of
+from bankmart.operators.joins import matching
+from bankmart.sources.versioned import VersionedTables, days_of, on_days
 from bankmart.star import TRANSACTION_TABLE, transaction_table
 from bankmart.workspace import written
 
 UNIDENTIFIED_TABLE = "unidentified_records"
 
-
-def _quarter() -> Column:
-    return F.concat_ws("-Q", F.year("transaction_date"), F.quarter("transaction_date"))
+_ID, _DAY = "transaction_id", "transaction_date"
 
 
 def open_transactions(store: VersionedTables, transactions: DataFrame) -> None:
-    """Start the store's fact table as a copy of an existing one, partitioned by quarter."""
-    opening = as_opening_rows(transaction_table(transactions))
-    store.open_table(TRANSACTION_TABLE, opening, _quarter())
+    """Start the store's fact table as a copy of an existing one, partitioned by day."""
+    store.open_table(TRANSACTION_TABLE, as_opening_rows(transaction_table(transactions)), _DAY)
 
 
 def merge_delivery(store: VersionedTables, staged: DataFrame, delivery: str) -> None:
     """Let the delivery's last arrival of each transaction replace that id's stored rows.
 
-    Only the quarters that lose a row are written again. Of the others just the ids and dates are
-    read, and their new rows are added as further files. Records without an id, customer or date
-    are quarantined in the same commit. Deliveries must be merged in their order, and one whose
-    name the store has seen is skipped.
+    A correction may alter the date, so one pass over the stored ids finds the rows to replace. Only
+    the days that lose a row are then read and written again; other days just gain files. Records
+    without an id, customer or date are quarantined in the same commit. Deliveries must be merged in
+    their order, and one whose name the store has seen is skipped.
     """
     work = f"{TRANSACTION_TABLE}/{delivery}"
     if store.progress(work):
         return
-    arrivals = last_arrivals(identified(staged), "transaction_id", schema.TRANSACTIONS)
-    changes = written(transaction_table(arrivals))
-    quarters = _quarters_with_replaced_rows(store.read(TRANSACTION_TABLE), changes)
-    merged = upsert(store.read(TRANSACTION_TABLE, quarters), changes, "transaction_id", delivery)
+    changes = written(transaction_table(last_arrivals(identified(staged), _ID, schema.TRANSACTIONS)))
+    stored = store.read(TRANSACTION_TABLE)
+    replaced = written(matching(stored.select(_ID, _DAY), changes.select(_ID)))
+    days = days_of(replaced, _DAY)
+    merged = upsert(stored.where(on_days(_DAY, days)), changes, replaced.select(_ID), delivery)
     with store.change(work) as change:
-        change.replace_partitions(TRANSACTION_TABLE, merged, _quarter(), quarters)
+        change.replace_days(TRANSACTION_TABLE, merged, days)
         change.append(UNIDENTIFIED_TABLE, unidentified(staged))
-
-
-def _quarters_with_replaced_rows(stored: DataFrame, changes: DataFrame) -> set[str]:
-    """A correction may alter the date, so the stored rows have to be found by their ids."""
-    placed = stored.select("transaction_id", "transaction_date")
-    changed_ids = changes.select("transaction_id")
-    replaced = salted_join(placed, changed_ids, ["transaction_id"], "left_semi")
-    return partitions_of(replaced, _quarter())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import salted_join
+from bankmart.operators.joins import not_matching
+from bankmart.workspace import written
 
 # The delivery that rows belong to when they were there before any upsert.
 OPENING_DELIVERY = "opening"
@@ -14,15 +15,18 @@ def as_opening_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"action": F.lit("inserted"), "delivery": F.lit(OPENING_DELIVERY)})
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, delivery: str) -> DataFrame:
+def upsert(stored: DataFrame, changes: DataFrame, replaced: DataFrame, delivery: str) -> DataFrame:
     """Let each change, of which a key has at most one, replace all stored rows of its key.
 
     A change gets the ``action`` ``updated`` if there were such rows and ``inserted`` otherwise.
-    Both inputs are read twice, so they should be stored or checkpointed.
+
+    Args:
+        replaced: the key column of just those rows.
     """
-    known = stored.select(key).distinct().withColumn("action", F.lit("updated"))
-    applied = changes.join(known, key, "left").fillna("inserted", "action")
-    untouched = salted_join(stored, changes.select(key), [key], "left_anti")
+    keys = written(replaced.distinct())
+    known = keys.withColumn("action", F.lit("updated"))
+    applied = changes.join(known, keys.columns, "left").fillna("inserted", "action")
+    untouched = not_matching(stored, keys)
     upserted = untouched.unionByName(applied.withColumn("delivery", F.lit(delivery)))
     return upserted.select(*stored.columns)
 

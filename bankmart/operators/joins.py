@@ -35,6 +35,19 @@ def prefiltered(table: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys, which should be stored, in one pass over the table.
+
+    Few keys are broadcast. Against many stored ones, adaptive execution splits a hot key itself.
+    """
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*table.columns)
+
+
+def not_matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return table.join(broadcast_if_small(keys), keys.columns, "left_anti").select(*table.columns)
+
+
 def _has_at_most(table: DataFrame, rows: int) -> bool:
     return table.offset(rows).isEmpty()
 

@@ -32,6 +32,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, if it is there."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"cannot remove {folder}")
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder. Raises FileExistsError if the destination is taken."""
     file_system, location = _locate(spark, destination)

@@ -1,35 +1,49 @@
 """Parquet tables that change together or not at all, for jobs that must survive a stop.
 
 Replacing folders one by one can stop halfway, and copies them on an object store. Here a change
-writes new folders only, and then one small commit file that lists the folders of each table.
+writes new folders only, and then one small commit file that lists the pieces of each table.
 Readers follow the newest commit, so they never see the files of a change that did not finish.
 
-    <folder>/data/<table>_<random>/...    Parquet files, never altered
-    <folder>/commits/00000007.json        the tables after the seventh change
+    <folder>/data/piece=<table>_<random>/   one write of Spark's, partitioned or not; never altered
+    <folder>/commits/00000007.json          the tables after the seventh change
 
-One job at a time may write. Folders that no commit lists any more are left in place.
+Finding and pruning partitions is left to Spark. Appends fold small pieces together as they go, so
+a table has a few dozen at most. One job at a time may write.
 """
 
 import copy
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bankmart.functions.columns import any_of
 from bankmart.schema import SchemaError, ddl
 from bankmart.sources import files
 from bankmart.workspace import new_folder, unique_name
 
-_PARTITION = "part"
+# Pieces are folded when this many have gathered that are together twice the size of their oldest.
+FOLD_AT = 8
 
+_PIECE = "piece"
 
-class _Table(TypedDict):
-    """A table's columns, and for each of its folders the partition held there, if it has any."""
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class _Piece(TypedDict):
+    name: str
+    bytes: int
+    replaced_days: list[str]
 
-    columns: str
-    folders: dict[str, str | None]
+
+class _Table(TypedDict):
+    columns: dict[str, str]
+    by_day: str | None
+    pieces: list[_Piece]
 
 
 class _Commit(TypedDict):
@@ -38,6 +52,16 @@ class _Commit(TypedDict):
     tables: dict[str, _Table]
 
 
+def on_days(column: str, days: Collection[date | str]) -> Column:
+    """Whether a date is one of these, as a single expression however many they are."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+
+
+def days_of(rows: DataFrame, column: str) -> set[date]:
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables as one commit left them. Later changes do not affect it."""
@@ -46,19 +70,25 @@ class Snapshot:
     folder: str
     tables: dict[str, _Table]
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or those partitions of it."""
-        stored = self.tables[table]
-        paths = [
-            f"{self.folder}/{folder}"
-            for folder, partition in stored["folders"].items()
-            if partitions is None or _is_among(partition, partitions)
-        ]
-        return self.spark.read.schema(stored["columns"]).parquet(*paths)
+    def read(self, table: str) -> DataFrame:
+        return self._scan(self.tables[table])
 
     def pieces(self, table: str) -> int:
-        """How many folders make up the table: one per write and partition; 0 if it is absent."""
-        return len(self.tables[table]["folders"]) if table in self.tables else 0
+        return len(self.tables[table]["pieces"])
+
+    def _scan(self, table: _Table) -> DataFrame:
+        reader = self.spark.read.schema(ddl(table["columns"] | {_PIECE: "string"}))
+        paths = [self._path(piece["name"]) for piece in table["pieces"]]
+        replaced = any_of(
+            (F.col(_PIECE) == piece["name"]) & on_days(table["by_day"], piece["replaced_days"])
+            for piece in table["pieces"]
+            if piece["replaced_days"]
+        )
+        rows = reader.option("basePath", f"{self.folder}/data").parquet(*paths)
+        return rows.where(~replaced).select(*table["columns"])
+
+    def _path(self, piece: str) -> str:
+        return f"{self.folder}/data/{_PIECE}={piece}"
 
 
 class VersionedTables:
@@ -68,6 +98,7 @@ class VersionedTables:
         self.spark = spark
         self.folder = folder
         self._commit = _Commit(version=0, progress={}, tables={})
+        self._own_paths: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "VersionedTables":
@@ -85,28 +116,47 @@ class VersionedTables:
         """All tables as they are now, for reading several that must fit together."""
         return Snapshot(self.spark, self.folder, self._newest()["tables"])
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or those partitions of it."""
-        return self.snapshot().read(table, partitions)
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now."""
+        return self.snapshot().read(table)
 
-    def open_table(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
+    def open_table(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
         """Start a table with these rows. If it exists, it is left with all that it has received."""
         if not self.has(table):
             with self.change(table) as change:
-                change.replace(table, rows, partition)
+                change.replace(table, rows, by_day)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many appends as one folder of evenly sized files."""
+        """Rewrite a table as one piece of evenly sized files."""
         with self.change(f"{table}/compaction") as change:
-            if any(change.tables[table]["folders"].values()):
-                raise ValueError(f"{table} is partitioned, and is rewritten partition by partition")
-            change.replace(table, self.read(table).hint("rebalance"))
+            change.fold(table, first=0)
+
+    def discard_old_versions(self) -> list[str]:
+        """Remove the files that this object has written and that no table uses any more.
+
+        Whatever else is unused may still have readers, and is not this run's to remove. Those
+        folders are returned, for the store's owner to remove or let expire.
+        """
+        snapshot, data = self.snapshot(), f"{self.folder}/data"
+        unused = {f"{data}/{name}": [""] for name in files.list_names(self.spark, data)}
+        for table in snapshot.tables.values():
+            for piece in table["pieces"]:
+                days = [f"/{table['by_day']}={day}" for day in piece["replaced_days"]]
+                unused[snapshot._path(piece["name"])] = days
+        left = []
+        for path, parts in unused.items():
+            for folder in (path + part for part in parts):
+                if path in self._own_paths:
+                    files.remove(self.spark, folder)
+                elif files.exists(self.spark, folder):
+                    left.append(folder)
+        return left
 
     @contextmanager
     def change(self, work: str, step: int = 1) -> Iterator["Change"]:
         """Commit the block's writes, and that the work has reached this step, as one event."""
         before = self._newest()
-        change = Change(self.folder, copy.deepcopy(before["tables"]))
+        change = Change(self.spark, self.folder, copy.deepcopy(before["tables"]), self._own_paths)
         yield change
         after = _Commit(
             version=before["version"] + 1,
@@ -132,35 +182,50 @@ class VersionedTables:
         return self._commit
 
 
-class Change:
-    """Writes that readers will not see until their ``VersionedTables.change`` block ends.
-
-    A ``partition`` is a text expression with few values, such as a month. It must not be null,
-    and must be the same expression in every write to a table.
-    """
-
-    def __init__(self, folder: str, tables: dict[str, _Table]) -> None:
-        self._folder = folder
-        self.tables = tables
-
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add the rows. Creates an absent table."""
-        self._extend(table, self._write(table, rows, partition))
-
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Leave the table with exactly these columns and rows."""
-        self.tables[table] = self._write(table, rows, partition)
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, replaced: Collection[str]
-    ) -> None:
-        """Put the rows in the place of those partitions, leaving the files of all others alone."""
-        if table in self.tables:
-            folders = self.tables[table]["folders"]
-            self.tables[table]["folders"] = {
-                folder: held for folder, held in folders.items() if not _is_among(held, replaced)
-            }
-        self.append(table, rows, partition)
+@dataclass(frozen=True)
+class Change(Snapshot):
+    """Writes that readers will not see until their ``VersionedTables.change`` block ends."""
+
+    written_paths: set[str]
+
+    def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> None:
+        """Leave the table with exactly these columns and rows.
+
+        Args:
+            by_day: a date column without nulls, by which this and all later writes are partitioned.
+        """
+        self.tables[table] = self._write(table, rows, by_day)
+
+    def append(self, table: str, rows: DataFrame, combine: Transform | None = None) -> None:
+        """Add the rows, and fold the newest pieces if enough have gathered. Creates an absent table.
+
+        A piece is rewritten only once as much has come after it, so the work of an append is on
+        average its own size times the logarithm of the table's.
+
+        Args:
+            combine: reduces the rows of the pieces that are folded, as in a table of summaries.
+        """
+        by_day = self.tables[table]["by_day"] if table in self.tables else None
+        self._extend(table, self._write(table, rows, by_day))
+        sizes = [piece["bytes"] for piece in self.tables[table]["pieces"]]
+        due = [n for n in range(len(sizes) - FOLD_AT + 1) if 2 * sizes[n] <= sum(sizes[n:])]
+        if due:
+            self.fold(table, due[0], combine)
+
+    def replace_days(self, table: str, rows: DataFrame, days: Collection[date]) -> None:
+        """Put the rows in the place of those days, leaving the files of all other days alone."""
+        if not self.tables[table]["by_day"]:
+            raise ValueError(f"{table} is not partitioned by day")
+        for piece in self.tables[table]["pieces"]:
+            piece["replaced_days"] = sorted({*piece["replaced_days"], *map(str, days)})
+        self.append(table, rows)
+
+    def fold(self, table: str, first: int, combine: Transform | None = None) -> None:
+        """Rewrite a table's pieces from the ``first`` on as one."""
+        stored = self.tables[table]
+        rows = self._scan(stored | {"pieces": stored["pieces"][first:]})
+        rows = combine(rows) if combine else rows.hint("rebalance")
+        stored["pieces"][first:] = self._write(table, rows, stored["by_day"])["pieces"]
 
     def move(self, source: str, table: str, append: bool = False) -> None:
         """Hand one table's files to another, replacing or extending it. No rows are copied."""
@@ -169,35 +234,16 @@ class Change:
         self._extend(table, self.tables.pop(source))
 
     def _extend(self, table: str, addition: _Table) -> None:
-        stored = self.tables.setdefault(table, addition)
-        has, gets = stored["columns"], addition["columns"]
+        stored = self.tables.setdefault(table, addition | {"pieces": []})
+        has, gets = ddl(stored["columns"]), ddl(addition["columns"])
         if has != gets:
             raise SchemaError(f"{table} has the columns {has}, not {gets}")
-        stored["folders"] |= addition["folders"]
-
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> _Table:
-        folder = f"data/{unique_name(table)}"
-        path = f"{self._folder}/{folder}"
-        columns = ddl(dict(rows.dtypes))
-        if partition is None:
-            rows.write.parquet(path)
-            return _Table(columns=columns, folders={folder: None})
-
-        rows.withColumn(_PARTITION, partition).write.parquet(path, partitionBy=_PARTITION)
-        folders = {
-            f"{folder}/{name}": name.removeprefix(f"{_PARTITION}=")
-            for name in files.list_names(rows.sparkSession, path)
-            if name.startswith(f"{_PARTITION}=")
-        }
-        return _Table(columns=columns, folders=folders)
-
-
-def _is_among(partition: str | None, partitions: Collection[str]) -> bool:
-    if partition is None:
-        raise ValueError("the table was written without partitions, so none can be picked from it")
-    return partition in partitions
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions into which the rows fall."""
-    return {name for (name,) in rows.select(partition).distinct().collect()}
+        stored["pieces"] += addition["pieces"]
+
+    def _write(self, table: str, rows: DataFrame, by_day: str | None) -> _Table:
+        path = self._path(name := unique_name(table))
+        # Rebalancing gives a small day one file however many tasks hold its rows.
+        (rows.hint("rebalance", by_day) if by_day else rows).write.parquet(path, partitionBy=by_day)
+        self.written_paths.add(path)
+        piece = _Piece(name=name, bytes=files.total_bytes(self.spark, path), replaced_days=[])
+        return _Table(columns=dict(rows.dtypes), by_day=by_day, pieces=[piece])

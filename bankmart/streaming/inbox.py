@@ -1,6 +1,7 @@
 """The folder that a stream reads, and running a stream over a stored table."""
 
 from collections.abc import Callable
+from enum import Enum
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,15 @@ Job = Callable[[DataFrame], StreamingQuery]
 FILES_PER_BATCH = 10_000
 
 
+class Backfill(Enum):
+    """How a stored table is fed to a stream. The result is the same either way."""
+
+    # Copy its rows to an inbox in the order in which they arrived. This suits any table.
+    REPLAY = "replay"
+    # Stream its files where they lie. This saves the copy, but needs a folder of several files.
+    IN_PLACE = "in place"
+
+
 def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark passes over a file that is a week older than the newest that it has seen.
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -38,18 +48,21 @@ def read_csv_inbox(
 
 
 def backfill(
-    spark: SparkSession, path: str, columns: Columns, arrival: str, start_job: Job, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    columns: Columns,
+    arrival: str,
+    start_job: Job,
+    mode: Backfill,
+    batches: int = 3,
 ) -> None:
-    """Run a job that stops when idle over a stored Parquet table, in several batches.
-
-    The table's own files are streamed where they lie. Only a table with too few files for that
-    is copied, by ``replay``.
-    """
+    """Run a job that stops when idle over a stored Parquet table, in several batches."""
     table = spark.read.schema(ddl(columns)).parquet(path)
-    if files_per_batch := min(len(table.inputFiles()) // batches, FILES_PER_BATCH):
-        start_job(read_inbox(spark, path, columns, files_per_batch)).awaitTermination()
-    else:
+    if mode is Backfill.REPLAY:
         replay(table, arrival, start_job, batches)
+    else:
+        files_per_batch = min(max(len(table.inputFiles()) // batches, 1), FILES_PER_BATCH)
+        start_job(read_inbox(spark, path, columns, files_per_batch)).awaitTermination()
 
 
 def replay(table: DataFrame, arrival: str, start_job: Job, periods: int = 3) -> None:

@@ -1,7 +1,7 @@
 """The streaming jobs, backfilled from the tables of a data folder.
 
-Each streams its table in several batches, and returns the table that the job has built in the
-cluster's shared folder.
+Each streams its table in several batches, in the given ``mode``, and returns the table that the job
+has built in the cluster's shared folder.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from bankmart.sources.tables import (
 )
 from bankmart.sources.versioned import VersionedTables
 from bankmart.streaming import records, summaries
-from bankmart.streaming.inbox import backfill
+from bankmart.streaming.inbox import Backfill, backfill
 from bankmart.streaming.runner import StreamSink
 
 _ARRIVAL_COLUMN = {CSV_LINES: "delivered_at", STAGED_TRANSACTIONS: "arrived_at"}
@@ -30,53 +30,75 @@ _ARRIVAL_COLUMN = {CSV_LINES: "delivered_at", STAGED_TRANSACTIONS: "arrived_at"}
 def _backfill(
     spark: SparkSession,
     data_dir: str,
+    mode: Backfill,
     job: Callable[[DataFrame, StreamSink], StreamingQuery],
     source: str = STAGED_TRANSACTIONS,
-) -> VersionedTables:
+) -> StreamSink:
     sink = StreamSink(VersionedTables.fresh(spark, "stream"))
     path, columns = table_path(data_dir, source), TABLE_COLUMNS[source]
-    backfill(spark, path, columns, _ARRIVAL_COLUMN[source], lambda stream: job(stream, sink))
-    return sink.store
+    backfill(spark, path, columns, _ARRIVAL_COLUMN[source], lambda stream: job(stream, sink), mode)
+    return sink
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """The delivered lines that pass all checks, as typed records; the rest are quarantined."""
-    return _backfill(spark, data_dir, records.clean_lines, CSV_LINES).read(records.CLEAN_TABLE)
+    sink = _backfill(spark, data_dir, mode, records.clean_lines, CSV_LINES)
+    return sink.read(records.CLEAN_TABLE)
 
 
-def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_transactions(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """The staged transactions without their redeliveries."""
-    return _backfill(spark, data_dir, records.deduplicate_transactions).read(records.DISTINCT_TABLE)
+    sink = _backfill(spark, data_dir, mode, records.deduplicate_transactions)
+    return sink.read(records.DISTINCT_TABLE)
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """Alerts for the staged amounts that lie outside the fences of the stored transactions."""
     (fences,) = column_fences(read_table(spark, data_dir, MART_TRANSACTIONS), ["amount"])
-    store = _backfill(
-        spark, data_dir, lambda staged, sink: records.alert_on_outliers(staged, fences, sink)
-    )
-    return store.read(records.ALERT_TABLE)
 
+    def job(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
+        return records.alert_on_outliers(staged, fences, sink)
 
-def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _backfill(spark, data_dir, mode, job).read(records.ALERT_TABLE)
+
+
+def stream_upsert_customers(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """Each customer's newest details and frequency class."""
-    return summaries.current_customers(_backfill(spark, data_dir, summaries.track_customers))
+    sink = _backfill(spark, data_dir, mode, summaries.track_customers)
+    return summaries.current_customers(sink.store)
 
 
-def stream_location_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_location_hour_totals(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """Counts and totals per location and hour in which transactions happened."""
-    return summaries.location_hours(_backfill(spark, data_dir, summaries.track_location_hours))
+    sink = _backfill(spark, data_dir, mode, summaries.track_location_hours)
+    return summaries.location_hours(sink.store)
 
 
-def stream_gender_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gender_quarter(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """The gender-by-quarter report over the staged transactions of stored customers."""
     customers = read_table(spark, data_dir, MART_CUSTOMERS)
-    store = _backfill(
-        spark, data_dir, lambda rows, sink: summaries.track_gender_quarters(rows, customers, sink)
-    )
-    return summaries.gender_quarters(store)
+
+    def job(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
+        return summaries.track_gender_quarters(staged, customers, sink)
+
+    return summaries.gender_quarters(_backfill(spark, data_dir, mode, job).store)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, mode: Backfill = Backfill.REPLAY
+) -> DataFrame:
     """Each arrival day's counts of incomplete, implausible and late records."""
-    return _backfill(spark, data_dir, summaries.track_feed_quality).read(summaries.QUALITY_TABLE)
+    sink = _backfill(spark, data_dir, mode, summaries.track_feed_quality)
+    return sink.read(summaries.QUALITY_TABLE)

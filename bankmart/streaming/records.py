@@ -1,5 +1,8 @@
 """Streaming jobs that append single records: loading, cleaning, deduplication and alerts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,9 +43,14 @@ def clean_lines(lines: DataFrame, sink: StreamSink) -> StreamingQuery:
     judged = screened.select(*origin, "line_text", *cleaned_columns(CONFORMED), "reason")
 
     def split(batch: DataFrame, change: Change) -> None:
-        change.append(CLEAN_TABLE, batch.where(F.isnull("reason")).drop("line_text", "reason"))
+        accepted = batch.where(F.isnull("reason")).drop("line_text", "reason")
         rejected = batch.where(F.isnotnull("reason")).select(*origin, "line_text", "reason")
-        change.append(QUARANTINE_TABLE, rejected)
+        batch.persist()
+        try:
+            change.append(CLEAN_TABLE, accepted)
+            change.append(QUARANTINE_TABLE, rejected)
+        finally:
+            batch.unpersist()
 
     return sink.start(judged, split)
 
@@ -51,21 +59,22 @@ def deduplicate_transactions(staged: DataFrame, sink: StreamSink) -> StreamingQu
     """Append each distinct transaction once, however long after the first its copies come.
 
     There can be no watermark, so the state grows with the distinct transactions and is kept on
-    disk. It is an aggregation rather than ``dropDuplicates``, which would shuffle every copy of a
-    much-repeated record to one task: a transaction is new if the batches in which it was first
-    and last seen are the same.
+    disk. On a stream, ``dropDuplicates`` would shuffle every copy of a much-repeated record to one
+    task, so the copies within each Arrow batch are removed ahead of it.
     """
-    seen = (
-        staged.dropna(subset=["transaction_id", "transaction_date"])
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*schema.TRANSACTIONS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
 
-    def append_new(batch: DataFrame, change: Change) -> None:
-        change.append(DISTINCT_TABLE, batch.where("is_new").drop("is_new"))
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    return sink.start(seen, append_new, output_mode="update", settings=DISK_STATE)
+    transactions = (
+        staged.dropna(subset=["transaction_id", "transaction_date"])
+        .select(*schema.TRANSACTIONS)
+        .withColumn("amount", F.col("amount") + 0.0)  # the state would tell -0.0 from 0.0
+    )
+    distinct = transactions.mapInArrow(thinned, transactions.schema).dropDuplicates()
+    return sink.append(distinct, DISTINCT_TABLE, DISK_STATE)
 
 
 def alert_on_outliers(staged: DataFrame, fences: Fences, sink: StreamSink) -> StreamingQuery:

@@ -1,16 +1,13 @@
-"""Running a stream into versioned tables, so that a restart neither loses nor repeats a batch."""
+"""Running a stream into tables, so that a restart neither loses nor repeats a batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bankmart.session import session_settings
-from bankmart.sources.versioned import Change, VersionedTables, partitions_of
-from bankmart.workspace import checkpointed
-
-Transform = Callable[[DataFrame], DataFrame]
+from bankmart.sources.versioned import Change, Transform, VersionedTables
 
 _BATCHES = "stream_batches"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -36,12 +33,24 @@ class StreamSink:
     store: VersionedTables
     interval: str | None = None
 
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of one of the job's tables."""
+        if self.store.has(table):
+            return self.store.read(table)
+        return self.store.spark.read.parquet(self._appended(table))
+
+    def append(
+        self, stream: DataFrame, table: str, settings: dict[str, str] | None = None
+    ) -> StreamingQuery:
+        """Add the stream's rows to a plain Parquet folder, through Spark's own file sink."""
+        writer = stream.writeStream.format("parquet").option("path", self._appended(table))
+        return self._run(writer, settings or {})
+
     def start(
         self,
         stream: DataFrame,
         write_batch: Callable[[DataFrame, Change], None],
         output_mode: str = "append",
-        settings: dict[str, str] | None = None,
     ) -> StreamingQuery:
         """Start or resume the stream. What ``write_batch`` writes is committed with its batch."""
 
@@ -53,52 +62,36 @@ class StreamSink:
             with self.store.change(_BATCHES, step=batch_id + 1) as change:
                 write_batch(batch, change)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-        spark = stream.sparkSession
-        with session_settings(spark, _default_partitions(spark) | (settings or {})):
-            return writer.start(checkpointLocation=f"{self.store.folder}/stream")
-
-    def append(self, stream: DataFrame, table: str) -> StreamingQuery:
-        """Add the stream's rows to a table."""
-        return self.start(stream, lambda batch, change: change.append(table, batch))
+        return self._run(stream.writeStream.foreachBatch(commit).outputMode(output_mode), {})
 
     def keep_summary(
-        self,
-        stream: DataFrame,
-        table: str,
-        summarise: Transform,
-        combine: Transform,
-        partition: Column | None = None,
-        merge_every: int = 1,
+        self, stream: DataFrame, table: str, summarise: Transform, combine: Transform
     ) -> StreamingQuery:
-        """Fold each batch into a stored summary. The table is the only state that this needs.
+        """Add each batch's summary to a table, which is the only state that this needs.
+
+        The store folds the additions together now and then, so a batch costs what it holds and not
+        what the table does. ``read_summary`` gives the totals as of the last batch.
 
         Args:
-            summarise: turns a batch into summary rows.
+            summarise: turns a batch into summary rows, one per key.
             combine: reduces summary rows to one per key, whatever their order.
-            partition: splits the table by something in its key. A batch then reads and rewrites
-                only the partitions that it has rows for.
-            merge_every: rewrite a table without partitions only once in so many batches. The
-                others append their summary rows, which readers then have to ``combine``.
         """
+        return self.start(stream, lambda batch, to: to.append(table, summarise(batch), combine))
+
+    def _appended(self, table: str) -> str:
+        return f"{self.store.folder}/{table}"
+
+    def _run(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with session_settings(self.store.spark, _default_partitions(self.store.spark) | settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.folder}/stream")
+
 
-        def with_stored(fresh: DataFrame, partitions: set[str] | None) -> DataFrame:
-            if not self.store.has(table):
-                return fresh
-            return combine(fresh.unionByName(self.store.read(table, partitions)))
-
-        def fold(batch: DataFrame, change: Change) -> None:
-            if partition is not None:
-                fresh = checkpointed(summarise(batch))
-                touched = partitions_of(fresh, partition)
-                change.replace_partitions(table, with_stored(fresh, touched), partition, touched)
-            elif self.store.snapshot().pieces(table) < merge_every:
-                change.append(table, summarise(batch))
-            else:
-                change.replace(table, with_stored(summarise(batch), None))
-
-        return self.start(stream, fold)
+def read_summary(store: VersionedTables, table: str, combine: Transform) -> DataFrame:
+    """One row per key of a table that ``keep_summary`` keeps."""
+    snapshot = store.snapshot()
+    rows = snapshot.read(table)
+    return combine(rows) if snapshot.pieces(table) > 1 else rows
 
 
 def _default_partitions(spark: SparkSession) -> dict[str, str]:

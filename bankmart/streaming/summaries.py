@@ -14,7 +14,7 @@ from bankmart.operators.joins import prefiltered
 from bankmart.reports.rollup import joined_spend, regrouped
 from bankmart.reports.spending import present_gender_by_quarter
 from bankmart.sources.versioned import VersionedTables
-from bankmart.streaming.runner import StreamSink
+from bankmart.streaming.runner import StreamSink, read_summary
 
 CUSTOMER_TABLE = "current_customers"
 HOURLY_TABLE = "location_hours"
@@ -22,23 +22,18 @@ QUARTERLY_TABLE = "gender_quarters"
 QUALITY_TABLE = "feed_quality"
 
 
-def track_customers(staged: DataFrame, sink: StreamSink, merge_every: int = 1) -> StreamingQuery:
+def track_customers(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep each customer's newest details and their number of records.
 
     The details are stored with the time of their transaction, so a late record counts but never
-    overwrites a newer one. Where batches are small beside the table, raise ``merge_every`` to
-    rewrite it less often; ``current_customers`` is up to date after each batch all the same.
+    overwrites a newer one. ``current_customers`` is up to date after each batch.
     """
     details = F.struct(*schema.STAGED_EVENT_ORDER, "gender", "location", "account_balance")
     records = staged.dropna(subset=["customer_id", "transaction_date"]).select(
         "customer_id", details.alias("newest"), F.lit(1).alias("record_count")
     )
     return sink.keep_summary(
-        records,
-        CUSTOMER_TABLE,
-        summarise=_one_row_per_customer,
-        combine=_one_row_per_customer,
-        merge_every=merge_every,
+        records, CUSTOMER_TABLE, summarise=_one_row_per_customer, combine=_one_row_per_customer
     )
 
 
@@ -49,11 +44,7 @@ def _one_row_per_customer(rows: DataFrame) -> DataFrame:
 
 
 def current_customers(store: VersionedTables) -> DataFrame:
-    snapshot = store.snapshot()
-    customers = snapshot.read(CUSTOMER_TABLE)
-    if snapshot.pieces(CUSTOMER_TABLE) > 1:
-        customers = _one_row_per_customer(customers)
-    return customers.select(
+    return read_summary(store, CUSTOMER_TABLE, _one_row_per_customer).select(
         "customer_id",
         "newest.gender",
         "newest.location",
@@ -66,19 +57,21 @@ def current_customers(store: VersionedTables) -> DataFrame:
 
 def track_location_hours(staged: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep spending per location and hour in which it happened, however late it is reported."""
-    key = ("location", "hour_start")
-    hour = clock.hour_start("transaction_date", "transaction_time")
+    hour = clock.hour_start("transaction_date", "transaction_time").alias("hour_start")
     return sink.keep_summary(
-        staged.withColumn("hour_start", hour).dropna(subset="hour_start").select(*key, "amount"),
+        staged.select("location", hour, "amount").dropna(subset="hour_start"),
         HOURLY_TABLE,
-        summarise=lambda batch: batch.groupBy(*key).agg(*measures.spend()),
-        combine=lambda totals: regrouped(totals, key),
-        partition=F.concat_ws("-", F.year(day_of("hour_start")), F.month(day_of("hour_start"))),
+        summarise=lambda batch: batch.groupBy("location", "hour_start").agg(*measures.spend()),
+        combine=_one_row_per_hour,
     )
 
 
+def _one_row_per_hour(totals: DataFrame) -> DataFrame:
+    return regrouped(totals, ["location", "hour_start"])
+
+
 def location_hours(store: VersionedTables) -> DataFrame:
-    return store.read(HOURLY_TABLE).select(
+    return read_summary(store, HOURLY_TABLE, _one_row_per_hour).select(
         "location",
         "hour_start",
         "transaction_count",
@@ -99,19 +92,18 @@ def track_gender_quarters(
     )
 
     def summarise(batch: DataFrame) -> DataFrame:
-        concerned = prefiltered(customers, batch.select("customer_id"))
+        concerned = prefiltered(customers, batch.select("customer_id").distinct())
         return joined_spend(batch, concerned, quarter, ["gender"])
 
-    return sink.keep_summary(
-        transactions,
-        QUARTERLY_TABLE,
-        summarise,
-        combine=lambda totals: regrouped(totals, [*quarter, "gender"]),
-    )
+    return sink.keep_summary(transactions, QUARTERLY_TABLE, summarise, _one_row_per_quarter)
+
+
+def _one_row_per_quarter(totals: DataFrame) -> DataFrame:
+    return regrouped(totals, ["year", "quarter", "gender"])
 
 
 def gender_quarters(store: VersionedTables) -> DataFrame:
-    return present_gender_by_quarter(store.read(QUARTERLY_TABLE))
+    return present_gender_by_quarter(read_summary(store, QUARTERLY_TABLE, _one_row_per_quarter))
 
 
 def track_feed_quality(

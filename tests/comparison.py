@@ -25,6 +25,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def files_read(result: DataFrame) -> set[str]:
+    """The files that the rows of a plain scan come from."""
+    return {name for (name,) in result.selectExpr("input_file_name()").distinct().collect()}
+
+
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain(mode=mode)

@@ -34,12 +34,16 @@ def test_load_refresh_audit_stream_and_report(spark, tmp_path, capsys):
     assert "unknown_customer" in capsys.readouterr().out
 
     run("stream", "alerts", inbox, alerts, "--star", star)
-    run("compact", alerts, ALERT_TABLE)
-    assert_rows(VersionedTables(spark, str(alerts)).read(ALERT_TABLE).select("amount"), [(75.0,)])
+    assert_rows(spark.read.parquet(f"{alerts}/{ALERT_TABLE}").select("amount"), [(75.0,)])
+    run("compact", store, TRANSACTION_TABLE)
 
     run("report", f"store:{store}", reports)
     assert_rows(spark.read.parquet(f"{reports}/report_age_groups"), [("Adult", 2, 50.0, 100.0, 1)])
 
+    run("erase", store, "2024-01-01")
+    assert f"{store}/data/" in capsys.readouterr().out
+    assert VersionedTables(spark, str(store)).read(TRANSACTION_TABLE).isEmpty()
+
 
 def test_a_semicolon_feed_goes_into_a_database_and_answers_sql(spark, tmp_path):
     records = [f"T{no};C1;26/11/87;F;PUNE, EAST;500;13/8/23;90000;25" for no in range(2)]

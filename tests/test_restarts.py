@@ -1,11 +1,15 @@
 """Incremental jobs: repeating them, and stopping them at the worst moment."""
 
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bankmart import schema
-from bankmart.maintenance import totals, transactions
+from bankmart.maintenance import erasure, totals, transactions
 from bankmart.maintenance.refresh import open_star, refresh_star
 from bankmart.maintenance.upsert import effect_of
 from bankmart.plans import resumable
@@ -16,7 +20,7 @@ from bankmart.sqltext import load_sql
 from bankmart.star import CUSTOMER_TABLE, HISTORY_TABLE, TIME_TABLE, TRANSACTION_TABLE, Star
 from tests import builders
 from tests.builders import staged
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, files_read, plan_of, rows_of
 from tests.faults import stop_before_commit
 
 WINTER, SPRING, AUTUMN = date(2023, 1, 5), date(2023, 4, 5), date(2023, 10, 5)
@@ -61,13 +65,13 @@ def test_files_load_once_although_a_run_stops_before_recording_them(spark, store
     assert_matches_sql(loaded, load_sql("plans/load_new_files_once"), odd_dir)
 
 
-def test_a_merge_rewrites_only_the_quarters_that_it_touches(spark, store):
+def test_a_merge_rewrites_only_the_days_that_it_touches(spark, store):
     stored = [
         {"transaction_id": "T1", "transaction_date": WINTER},
-        *[{"transaction_id": "T2", "transaction_date": SPRING}] * 2,
+        *[{"transaction_id": "T2", "transaction_date": WINTER + timedelta(1)}] * 2,
     ]
     transactions.open_transactions(store, builders.transactions(spark, *stored))
-    winter_files = store.read(TRANSACTION_TABLE, {"2023-Q1"}).inputFiles()
+    winter_files = files_read(store.read(TRANSACTION_TABLE).where("transaction_id = 'T1'"))
 
     moved = {"transaction_id": "T2", "transaction_date": AUTUMN}
     transactions.merge_delivery(store, staged(spark, moved, {"transaction_id": None}), "first")
@@ -76,10 +80,26 @@ def test_a_merge_rewrites_only_the_quarters_that_it_touches(spark, store):
         merged.select("transaction_id", "transaction_date", "action"),
         [("T1", WINTER, "kept"), ("T2", AUTUMN, "updated")],
     )
-    assert winter_files and set(winter_files) < set(merged.inputFiles())
+    assert winter_files and winter_files < files_read(merged)
     assert_rows(store.read(transactions.UNIDENTIFIED_TABLE).select("arrival_id"), [(1,)])
 
 
+def test_a_merge_scans_all_stored_ids_once(spark, store, monkeypatch):
+    stored = [{"transaction_id": "T1", "transaction_date": WINTER}, {"transaction_id": "T2"}]
+    transactions.open_transactions(store, builders.transactions(spark, *stored))
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    transactions.merge_delivery(store, staged(spark, {"amount": 7.0}), "correction")
+    every_day, one_day = re.findall(rf"(?s){TRANSACTION_TABLE}_\w+\](.*?ReadSchema: \S+)", "".join(plans))
+    assert every_day.endswith("struct<transaction_id:string>")
+    assert re.search(f"PartitionFilters: .*{WINTER}", one_day)
+
+
 def test_new_transactions_rewrite_nothing_and_can_be_corrected_later(spark, store):
     transactions.open_transactions(store, builders.transactions(spark, {}))
     opening_files = store.read(TRANSACTION_TABLE).inputFiles()
@@ -111,6 +131,78 @@ def test_a_refresh_keeps_the_star_sound_through_a_stop_and_a_repeat(spark, store
         assert_rows(star.dates.select("date", "added"), [(builders.DAY, False), (AUTUMN, True)])
 
 
+def test_a_refresh_gives_a_customer_to_incomplete_records_too(spark, store):
+    def customers():
+        return store.read(CUSTOMER_TABLE).select("customer_id", "age", "location")
+
+    open_star(store, builders.star(spark, [{}], [{}]))
+    unborn = {"transaction_id": "T2", "customer_id": "C2", "customer_dob": date(1800, 1, 1)}
+    refresh_star(store, staged(spark, unborn, {"transaction_id": "T3", "location": None}), "first")
+    require_sound_keys(Star.read(store))
+    assert_rows(customers(), [("C1", 36, "PUNE"), ("C2", None, "PUNE")])
+
+    complete = {"transaction_id": "T0", "customer_id": "C2", "transaction_date": WINTER}
+    refresh_star(store, staged(spark, complete), "second")
+    assert_rows(customers(), [("C1", 36, "PUNE"), ("C2", 36, "PUNE")])
+
+
+def test_an_older_record_in_a_later_delivery_overwrites_nothing(spark, store):
+    open_star(store, builders.star(spark, [{}], [{}]))
+    moves = [(WINTER, "OLD", "PUNE"), (AUTUMN, "AGRA", "AGRA"), (date(2023, 9, 1), "LATE", "AGRA")]
+    for day, sent, held in moves:
+        record = {"transaction_id": sent, "transaction_date": day, "location": sent}
+        refresh_star(store, staged(spark, record), sent)
+        assert_rows(store.read(CUSTOMER_TABLE).select("location"), [(held,)])
+
+
+@pytest.fixture
+def store_with_dormant_customers(spark, store):
+    payments = [("GONE", WINTER), ("GONE", WINTER), ("STRAY", SPRING), ("C1", WINTER), ("C1", AUTUMN)]
+    star = builders.star(
+        spark,
+        [{"customer_id": name} for name in ("GONE", "GONE", "C1", "C1", "NEVER")],
+        [{"customer_id": name, "transaction_date": day} for name, day in payments],
+    )
+    open_star(store, star)
+    return store
+
+
+def ids_in_files(folder):
+    tables = map(pq.ParquetFile, Path(folder).rglob("*.parquet"))
+    return {row.get("customer_id") for table in tables for row in table.read().to_pylist()} - {None}
+
+
+def test_an_erasure_is_whole_or_nothing_and_leaves_no_trace(store_with_dormant_customers):
+    store = store_with_dormant_customers
+    before = rows_of(erasure.holdings(store))
+    with stop_before_commit():
+        erasure.erase_dormant(store, AUTUMN)
+    assert_rows(erasure.holdings(store), before)
+
+    for customers, payments in ((2, 3), (0, 0)):
+        removed = {CUSTOMER_TABLE: customers, TRANSACTION_TABLE: payments}
+        assert erasure.erase_dormant(store, AUTUMN) == erasure.Erasure(removed, [])
+        assert_rows(erasure.holdings(store), [("C1", 2, 2, 50.0), ("NEVER", 1, 0, None)])
+        assert ids_in_files(store.folder) == {"C1", "NEVER"}
+
+
+def test_an_erasure_names_the_files_of_other_runs_instead_of_removing_them(
+    spark, store_with_dormant_customers
+):
+    reopened = VersionedTables(spark, store_with_dormant_customers.folder)
+    folders = erasure.erase_dormant(reopened, AUTUMN).folders_to_remove
+    held = sorted(sorted(ids_in_files(folder)) for folder in folders)
+    assert held == [["C1", "GONE"], ["C1", "GONE", "NEVER"], ["STRAY"]]
+
+
+def test_quarter_totals_take_absurd_amounts_and_give_them_back(spark, store):
+    history = builders.transactions(spark, {"amount": 1e28}, {"transaction_id": "T2"})
+    totals.open_quarter_totals(store, history)
+    assert_rows(totals.quarter_totals(store).select("total_amount"), [(1e28,)])
+    totals.apply_delivery(store, history, staged(spark, {"amount": 0.01}), "correction")
+    assert_rows(totals.quarter_totals(store).select("total_amount"), [(25.01,)])
+
+
 def test_a_store_cannot_be_opened_over_its_own_deliveries(spark, store):
     open_star(store, builders.star(spark, [{}], [{}]))
     refresh_star(store, staged(spark, {"amount": 30.0}), "first")

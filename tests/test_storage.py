@@ -1,5 +1,8 @@
 """Versioned tables, and the working storage in the cluster's shared folder."""
 
+import re
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,15 +11,15 @@ from pyspark.sql import functions as F
 from bankmart import workspace
 from bankmart.session import in_parallel, session_settings
 from bankmart.sources.versioned import VersionedTables
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, files_read, plan_of
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def tens():
-    return F.floor(F.col("id") / 10).cast("string")
+def ten_a_day(rows):
+    return rows.withColumn("day", F.expr("date_add(DATE '2024-01-01', int(id div 10))"))
 
 
 def test_a_change_that_stops_midway_shows_in_no_table(spark, store):
@@ -63,16 +66,30 @@ def test_a_new_reader_finds_the_last_of_any_number_of_commits(spark, store):
             assert VersionedTables(spark, store.folder).progress("work") == step - 1
 
 
-def test_compaction_gathers_appends_but_spares_partitions(spark, store):
+def test_compaction_gathers_appends_and_keeps_partitions(spark, store):
     with store.change("work") as change:
         for start in range(3):
             change.append("appended", spark.range(start, start + 2))
-        change.replace("partitioned", spark.range(30), tens())
+        change.replace("partitioned", ten_a_day(spark.range(30)), "day")
+        change.append("partitioned", ten_a_day(spark.range(30)))
     store.compact("appended")
     assert ids(store.read("appended")) == [0, 1, 1, 2, 2, 3]
     assert len(store.read("appended").inputFiles()) == 1
-    with pytest.raises(ValueError, match="partitioned"):
-        store.compact("partitioned")
+    store.compact("partitioned")
+    assert ids(store.read("partitioned")) == sorted([*range(30)] * 2)
+    assert len(store.read("partitioned").inputFiles()) == 3
+
+
+def test_many_small_appends_stay_few_pieces_and_spare_a_large_one(spark, store):
+    store.open_table("a", spark.range(-200_000, 0))
+    opening_files = files_read(store.read("a"))
+    for number in range(40):
+        with store.change("work") as change:
+            change.append("a", spark.range(number, number + 1, 1, 1))
+        assert store.snapshot().pieces("a") <= 9
+    assert ids(store.read("a").where("id >= -1")) == list(range(-1, 40))
+    assert opening_files < files_read(store.read("a"))
+    assert max(file.stat().st_size for file in Path(store.folder).glob("commits/*.json")) < 2000
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
@@ -83,20 +100,27 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert ids(store.read("a")) == [0, 1]
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, store):
+def test_replacing_days_leaves_the_files_of_the_others(spark, store):
+    store.open_table("a", ten_a_day(spark.range(0, 30, 5)), "day")
+    untouched = files_read(store.read("a").where("id < 10"))
     with store.change("work") as change:
-        change.replace("a", spark.range(0, 30, 5), tens())
-    untouched = store.read("a", {"0"}).inputFiles()
-    with store.change("work") as change:
-        change.replace_partitions("a", spark.range(11, 12), tens(), {"1", "2"})
+        days = {date(2024, 1, 2), date(2024, 1, 3)}
+        change.replace_days("a", ten_a_day(spark.range(11, 12)), days)
     assert ids(store.read("a")) == [0, 5, 11]
-    assert set(untouched) < set(store.read("a").inputFiles())
+    assert untouched < files_read(store.read("a"))
+
+
+def test_spark_prunes_by_day_and_a_day_is_one_file_however_many_tasks_held_it(spark, store):
+    store.open_table("a", ten_a_day(spark.range(30)).repartition(16), "day")
+    assert len(store.read("a").inputFiles()) == 3
+    one_day = store.read("a").where("day = DATE '2024-01-02'")
+    assert re.search("PartitionFilters: .*2024-01-02", plan_of(one_day, "formatted"))
 
 
 def test_a_table_without_rows_keeps_its_columns(spark, store):
     with store.change("work") as change:
-        change.replace("a", spark.range(0), tens())
-    assert store.read("a").dtypes == [("id", "bigint")]
+        change.replace("a", ten_a_day(spark.range(0)), "day")
+    assert store.read("a").dtypes == [("id", "bigint"), ("day", "date")]
     assert_rows(store.read("a"), [])
 
 

@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +14,24 @@ from bankmart.sources import deliveries
 from bankmart.sources.tables import CSV_LINES, STAGED_TRANSACTIONS, read_star, read_table
 from bankmart.sources.versioned import VersionedTables
 from bankmart.sqltext import load_sql
-from bankmart.streaming import records, summaries
-from bankmart.streaming.inbox import backfill, read_inbox, replay
+from bankmart.streaming import queries, records, summaries
+from bankmart.streaming.inbox import Backfill, backfill, read_inbox, replay
 from bankmart.streaming.runner import StreamSink
 from tests.builders import staged
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, files_read, rows_of
 from tests.faults import stop_after_commit, stop_before_commit
 
 
 def table_named(name):
-    return lambda store: store.read(name)
+    return lambda store: StreamSink(store).read(name)
+
+
+def forget_last_entry(*logs):
+    """Leave Spark's logs as a stop just before their last entries would have."""
+    for log in logs:
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        for entry in (log / str(last), log / f".{last}.crc"):
+            entry.unlink(missing_ok=True)
 
 
 def alerts(star, stream, sink):
@@ -67,12 +76,19 @@ def test_shuffled_batches_and_stops_on_either_side_of_a_commit(spark, odd_dir, t
         stream = read_inbox(spark, inbox, dict(table.dtypes))
         start(stream, StreamSink(VersionedTables(spark, folder))).awaitTermination()
 
+    def run_and_stop(after_commit):
+        if name in ("dedup_transactions", "outlier_alerts"):
+            run()
+            of_the_sink = [] if after_commit else Path(folder).glob("*/_spark_metadata")
+            forget_last_entry(Path(folder, "stream", "commits"), *of_the_sink)
+        else:
+            with stop_after_commit() if after_commit else stop_before_commit():
+                run()
+
     deliver(0)
-    with stop_after_commit():
-        run()
+    run_and_stop(after_commit=True)
     deliver(1, 2, 3)
-    with stop_before_commit():
-        run()
+    run_and_stop(after_commit=False)
     deliver(4)
     run()
     result = read_result(VersionedTables(spark, folder))
@@ -104,17 +120,17 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(store, tmp_path):
         records.load_arriving_files(str(inbox), StreamSink(store)).awaitTermination()
 
     deliver("PUNE")
-    with stop_after_commit():
-        run()
+    run()
+    forget_last_entry(Path(store.folder, "stream", "commits"))
     os.utime(deliver("AGRA"), (1_000_000_000, 1_000_000_000))
     run()
     run()
     expected = [(f"file:{inbox}/{town}/feed.csv", town) for town in ("PUNE", "AGRA")]
-    assert_rows(store.read(RECORD_TABLE).select("file_path", "location"), expected)
+    assert_rows(StreamSink(store).read(RECORD_TABLE).select("file_path", "location"), expected)
 
 
-@pytest.mark.parametrize(("files", "starts"), [(1, 3), (3, 1)], ids=["replayed", "in place"])
-def test_a_backfill_is_several_batches_of_one_query(spark, store, tmp_path, files, starts):
+@pytest.mark.parametrize(("mode", "starts"), [(Backfill.REPLAY, 3), (Backfill.IN_PLACE, 1)])
+def test_a_backfill_is_several_batches_of_one_query(spark, store, tmp_path, mode, starts):
     runs = []
 
     def start(stream):
@@ -122,31 +138,55 @@ def test_a_backfill_is_several_batches_of_one_query(spark, store, tmp_path, file
         return runs[-1]
 
     table, path = staged(spark, *[{}] * 6), str(tmp_path / "table")
-    table.coalesce(1).write.option("maxRecordsPerFile", 6 // files).parquet(path)
-    backfill(spark, path, schema.STAGED_FEED, "arrived_at", start)
+    table.coalesce(1).write.option("maxRecordsPerFile", 2).parquet(path)
+    backfill(spark, path, schema.STAGED_FEED, "arrived_at", start, mode)
     assert len(runs) == starts
     batches = [progress for run in runs for progress in run.recentProgress]
     assert [(batch.batchId, batch.numInputRows) for batch in batches] == [(0, 2), (1, 2), (2, 2)]
-    assert_rows(store.read("copy"), rows_of(table))
+    assert_rows(StreamSink(store).read("copy"), rows_of(table))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_each_job_can_be_backfilled_in_place(spark, odd_dir, tmp_path, name):
+    for table in (CSV_LINES, STAGED_TRANSACTIONS, "mart_customers", "mart_transactions"):
+        read_table(spark, odd_dir, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    result = getattr(queries, f"stream_{name}")(spark, str(tmp_path), Backfill.IN_PLACE)
+    assert_matches_sql(result, load_sql(f"streaming/stream_{name}"), odd_dir)
+
+
+def test_small_batches_do_not_rewrite_the_customer_table(spark, store, tmp_path):
+    inbox, record = str(tmp_path / "inbox"), staged(spark, {})
+
+    def run():
+        stream = read_inbox(spark, inbox, schema.STAGED_FEED, files_per_batch=1)
+        summaries.track_customers(stream, StreamSink(store)).awaitTermination()
+        return files_read(store.read(summaries.CUSTOMER_TABLE))
+
+    everyone = F.explode(F.expr("transform(sequence(1, 50000), n -> concat('C', n))"))
+    record.withColumn("customer_id", everyone).write.parquet(inbox)
+    first_files = run()
+    staged(spark, *[{}] * 9).write.option("maxRecordsPerFile", 1).parquet(inbox, mode="append")
+    assert first_files < run()
+    assert store.snapshot().pieces(summaries.CUSTOMER_TABLE) == 3
+    counts = summaries.current_customers(store).groupBy("record_count").count()
+    assert_rows(counts, [(1, 49_999), (10, 1)])
 
 
-@pytest.mark.parametrize(("merge_every", "pieces"), [(1, [1, 1, 1]), (2, [1, 2, 1])])
-def test_a_running_job_is_current_after_each_batch(spark, store, tmp_path, merge_every, pieces):
+def test_a_running_job_is_current_after_each_batch(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     stream = read_inbox(spark, str(inbox), schema.STAGED_FEED)
-    running = summaries.track_customers(stream, StreamSink(store, "100 milliseconds"), merge_every)
+    running = summaries.track_customers(stream, StreamSink(store, "100 milliseconds"))
     arrivals = [
         ({"location": "AGRA", "transaction_time": 120000}, ("AGRA", 1)),
         ({"location": "TOO LATE", "transaction_time": 110000}, ("AGRA", 2)),
         ({"location": None, "transaction_time": 130000}, (None, 3)),
     ]
     try:
-        for (record, state), stored_pieces in zip(arrivals, pieces):
+        for record, state in arrivals:
             staged(spark, record).write.parquet(str(inbox), mode="append")
             running.processAllAvailable()
             current = summaries.current_customers(store)
             assert_rows(current.select("location", "record_count"), [state])
-            assert store.snapshot().pieces(summaries.CUSTOMER_TABLE) == stored_pieces
     finally:
         running.stop()
