@@ -7,7 +7,7 @@ FROM (
     SELECT customer_id,
            max(max(transaction_date)) OVER () - max(transaction_date) AS recency_days,
            count(*) AS transaction_count,
-           round(coalesce(sum(amount), 0)::DECIMAL(38, 6), 2)::DOUBLE AS total_amount
+           round(coalesce(sum(amount), 0)::DECIMAL(38, 8), 2)::DOUBLE AS total_amount
     FROM mart_transactions
     GROUP BY customer_id
 )

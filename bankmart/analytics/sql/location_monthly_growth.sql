@@ -1,5 +1,5 @@
-SELECT *, (round(total_amount::DECIMAL(38, 6), 2) - round(prev_amount::DECIMAL(38, 6), 2))
-              / nullif(round(prev_amount::DECIMAL(38, 6), 2), 0) * 100 AS growth_percent
+SELECT *, (round(total_amount::DECIMAL(38, 8), 2) - round(prev_amount::DECIMAL(38, 8), 2))
+              / nullif(round(prev_amount::DECIMAL(38, 8), 2), 0) * 100 AS growth_percent
 FROM (
     SELECT location, year, month, sum(amount) AS total_amount,
            sum(amount) / nullif(sum(sum(amount)) OVER (PARTITION BY year, month), 0) * 100

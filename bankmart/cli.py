@@ -47,13 +47,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     load = command("load", commands.load)
-    load.add_argument("kind", choices=["conformed", "deliveries", "strict", "basic", "lenient"])
+    load.add_argument("kind", choices=commands.LOADS)
     _add_csv_source(load)
     load.add_argument("target", help=_TARGET_HELP)
     load.add_argument("--export", metavar="FOLDER", help="where the lenient load puts its CSV copy")
     load.add_argument(
         "--stop-on-unreadable", action="store_true", help="fail rather than drop an unreadable row"
     )
+    load.add_argument(
+        "--stamped-dates", action="store_true", help="read ISO dates and dates with a time of day"
+    )
 
     report = command("report", commands.report)
     report.add_argument("star", help=_STAR_HELP)
@@ -95,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
 
     import_files = command("import", commands.import_files)
-    import_files.add_argument("kind", choices=["records", "lines"])
+    import_files.add_argument("kind", choices=["records", "lines", "partner-lines"])
     _add_csv_source(import_files)
     import_files.add_argument("data_dir", help=_DATA_HELP)
 

@@ -11,7 +11,7 @@ from bankmart.catalogue import named_queries
 from bankmart.maintenance.erasure import erase_dormant
 from bankmart.maintenance.refresh import open_star, refresh_star
 from bankmart.operators.outliers import column_fences
-from bankmart.plans import loads
+from bankmart.plans import loads, partners
 from bankmart.quality.star_audits import integrity_report
 from bankmart.reports.pack import run_report_pack
 from bankmart.session import start_session
@@ -19,7 +19,7 @@ from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.deliveries import read_lines
 from bankmart.sources.feed import read_feed
-from bankmart.sources.tables import CSV_LINES, RAW_TRANSACTIONS, DataFolder
+from bankmart.sources.tables import CSV_LINES, PARTNER_LINES, RAW_TRANSACTIONS, DataFolder
 from bankmart.sources.targets import (
     CatalogDatabase,
     CsvFolder,
@@ -35,6 +35,9 @@ from bankmart.streaming.runner import StreamSink
 
 Arguments = argparse.Namespace
 
+_LOADS_BY_LINE = ("deliveries", "partners")
+LOADS = ("conformed", *_LOADS_BY_LINE, "strict", "basic", "lenient")
+
 _STAR_STREAMS = ("alerts", "gender-quarters")
 STREAMS = ("files", "clean", "dedup", "customers", "location-hours", "quality", *_STAR_STREAMS)
 
@@ -42,26 +45,32 @@ STREAMS = ("files", "clean", "dedup", "customers", "location-hours", "quality",
 def load(arguments: Arguments) -> None:
     """Clean CSV files and replace a star with the result."""
     kind, source, stop = arguments.kind, arguments.source, arguments.stop_on_unreadable
-    dialect = _dialect(arguments)
+    dialect, stamped = _dialect(arguments), arguments.stamped_dates
     if (kind == "lenient") != bool(arguments.export):
         arguments.fail("--export is needed by the lenient load, and by no other")
-    if stop and kind in ("lenient", "deliveries"):
+    if stop and kind in ("lenient", *_LOADS_BY_LINE):
         arguments.fail(f"the {kind} load never stops on unreadable text")
-    if kind == "deliveries" and dialect != STANDARD_CSV:
-        arguments.fail("deliveries must use commas and double quotes")
+    if kind in _LOADS_BY_LINE and dialect != STANDARD_CSV:
+        arguments.fail(f"{kind} must use commas and double quotes, and take no other CSV option")
+    if stamped and kind not in ("conformed", "lenient", "partners"):
+        arguments.fail(f"the {kind} load reads plain slash dates only")
 
     spark, target = start_session(), _target(arguments, arguments.target)
     match kind:
         case "conformed":
-            loads.conformed_load(read_feed(spark, source, dialect), target, stop)
+            loads.conformed_load(read_feed(spark, source, dialect), target, stop, stamped)
         case "deliveries":
             loads.load_deliveries(spark, source, target)
+        case "partners":
+            partners.load_partner_folder(spark, source, target)
         case "strict":
             loads.strict_load(spark, source, target, stop, dialect)
         case "basic":
             loads.basic_load(spark, source, target, stop, dialect)
         case "lenient":
-            loads.lenient_load(spark, source, arguments.export, target, dialect=dialect)
+            loads.lenient_load(
+                spark, source, arguments.export, target, dialect=dialect, stamped_dates=stamped
+            )
 
 
 def report(arguments: Arguments) -> None:
@@ -148,8 +157,8 @@ def import_files(arguments: Arguments) -> None:
     """Put CSV files into a data folder, as records or as lines, for the queries to check."""
     spark = start_session()
     data_folder = DataFolder(spark, arguments.data_dir)
-    if arguments.kind == "lines":
-        data_folder.replace(CSV_LINES, read_lines(spark, arguments.source))
+    if table := {"lines": CSV_LINES, "partner-lines": PARTNER_LINES}.get(arguments.kind):
+        data_folder.replace(table, read_lines(spark, arguments.source))
     else:
         feed = read_feed(spark, arguments.source, _dialect(arguments))
         data_folder.replace(RAW_TRANSACTIONS, feed)

@@ -12,6 +12,9 @@ from bankmart.functions.text import matches
 # The four-digit years that the feed can carry: the whole years of a nanosecond timestamp.
 FULL_YEARS = (1678, 2261)
 
+_TIME_OF_DAY = r"[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?\z"
+_ISO_DATE = r"\A([0-9]{4})-(0[1-9]|1[0-2])-([0-9]{2})\z"
+
 
 @dataclass(frozen=True)
 class DateRule:
@@ -21,11 +24,13 @@ class DateRule:
         day_first: whether ``a`` is the day and ``b`` the month, or the other way about.
         century_start: the first of the hundred years that a two-digit year can mean.
         flexible: also take four-digit years, and swap the fields if the month would exceed 12.
+        stamped: also take ISO dates, and discard a time of day such as ``14:32`` or ``T14:32:07``.
     """
 
     day_first: bool
     century_start: int
     flexible: bool = True
+    stamped: bool = False
 
 
 MONTH_FIRST = DateRule(day_first=False, century_start=1975)
@@ -38,6 +43,9 @@ def parse_date(text: ColumnOrName, rule: DateRule) -> Column:
 
     Spark's own ``d/M/yy`` pattern will not do: it puts every two-digit year after 1999.
     """
+    if rule.stamped:
+        as_slash_date = "$3/$2/$1" if rule.day_first else "$2/$3/$1"
+        text = F.regexp_replace(F.regexp_replace(text, _TIME_OF_DAY, ""), _ISO_DATE, as_slash_date)
     year_form = "[0-9]{2}|[12][0-9]{3}" if rule.flexible else "[0-9]{2}"
     slash_date = F.when(matches(text, "[0-9]{1,2}/" * 2 + f"(?:{year_form})"), as_column(text))
     fields = F.split(slash_date, "/").cast("array<int>")

@@ -41,9 +41,10 @@ def mean_amount() -> Column:
 def to_cents(money: ColumnOrName) -> Column:
     """Money to two decimals, so that the order of a floating-point sum cannot decide a rank.
 
-    Going by way of six decimals keeps that error from tipping a sum that ends in half a cent.
+    A nudge of the size of that error keeps it from tipping a sum that ends in half a cent.
     """
-    return F.round(F.round(money, 6), 2)
+    error = F.least(F.greatest(F.abs(money) * 1e-13, F.lit(1e-10)), F.lit(1e-6))
+    return F.round(as_column(money) + F.signum(money) * error, 2)
 
 
 def growth_percent(current: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -4,16 +4,21 @@ The model learns from an earlier cutoff whose outcome is already known, and is t
 same features at the real cutoff. Nothing from the cutoff on reaches the model.
 """
 
+import logging
+import math
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.sources import files
 from bankmart.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 HORIZON_MONTHS = 3
 _HORIZON_DAYS = 91
 
@@ -21,6 +26,31 @@ _FEATURES = ("recency_days", "tenure_days", "count_quarter", "count_year", "coun
 _INPUTS = [f"log_{name}" for name in _FEATURES]
 
 
+@dataclass(frozen=True)
+class InactivityModel:
+    """A logistic model over ``customers_at``. ``learned`` is false for the rule of thumb."""
+
+    intercept: float
+    weights: dict[str, float]
+    learned: bool = True
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "InactivityModel":
+        return cls(**files.read_json(spark, f"{folder}/model.json"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.create_json(spark, f"{folder}/model.json", asdict(self))
+
+    def probability(self) -> Column:
+        """The model as an expression, which needs no vectors and no UDF."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+
+# With no outcome to learn from: even odds after a quarter's silence, and worse after more.
+RULE_OF_THUMB = InactivityModel(-math.log1p(_HORIZON_DAYS), {"log_recency_days": 1.0}, False)
+
+
 def customers_at(transactions: DataFrame, cutoff: date) -> DataFrame:
     """Everyone who transacted before the cutoff: their features, and the outcome ``inactive``."""
     day, start = F.col("transaction_date"), F.lit(cutoff)
@@ -57,7 +87,7 @@ def training_cutoff(transactions: DataFrame, cutoff: date) -> date | None:
     return max((quarter for quarter in later if 2 * loaded_days[quarter] >= fullest), default=None)
 
 
-def fit_inactivity_model(transactions: DataFrame, cutoff: date) -> PipelineModel | None:
+def fit_inactivity_model(transactions: DataFrame, cutoff: date) -> InactivityModel | None:
     """A logistic regression on what precedes the cutoff; None unless that shows both outcomes."""
     earlier = training_cutoff(transactions, cutoff)
     if earlier is None:
@@ -67,32 +97,20 @@ def fit_inactivity_model(transactions: DataFrame, cutoff: date) -> PipelineModel
     examples = checkpointed(customers_at(known, earlier).select(label, *_INPUTS))
     if examples.select("label").distinct().count() < 2:
         return None
-    stages = [
-        VectorAssembler(inputCols=_INPUTS, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    vectors = VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(examples)
+    fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(vectors)
+    return InactivityModel(fitted.intercept, dict(zip(_INPUTS, map(float, fitted.coefficients))))
 
 
 def predict_inactivity(transactions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Fit and save a model; return each customer's ``probability`` beside what really happened."""
-    model = fit_inactivity_model(transactions, cutoff)
-    if model is not None:
-        model.save(model_path)
-    probability = _rule_of_thumb() if model is None else inactivity_probability(model)
+    """Fit and save a model; return each customer's ``probability`` beside what really happened.
+
+    With too little history to learn from, this warns, and saves and uses ``RULE_OF_THUMB``.
+    """
+    model = fit_inactivity_model(transactions, cutoff) or RULE_OF_THUMB
+    if not model.learned:
+        log.warning("too little history before %s to learn from; judging by recency alone", cutoff)
+    model.save(transactions.sparkSession, model_path)
     return customers_at(transactions, cutoff).select(
-        "customer_id", "recency_days", "inactive", probability.alias("probability")
+        "customer_id", "recency_days", "inactive", model.probability().alias("probability")
     )
-
-
-def inactivity_probability(model: PipelineModel) -> Column:
-    """The model as an expression over ``customers_at``, which needs no vectors and no UDF."""
-    regression = model.stages[-1]
-    weights = regression.coefficients.toArray().tolist()
-    terms = (F.col(name) * weight for name, weight in zip(_INPUTS, weights))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
-
-
-def _rule_of_thumb() -> Column:
-    """With no outcome to learn from: even odds after a quarter's silence, and worse after more."""
-    return F.col("recency_days") / (F.col("recency_days") + _HORIZON_DAYS)

@@ -53,10 +53,16 @@ def apply_mapping(rows: DataFrame, mapping: Iterable[ColumnMapping | tuple]) ->
 def run_step(step: Step, tables: Tables, pick: str | int = 0) -> DataFrame:
     """Run a step from named tables to named tables, and pick one output by name or position."""
     outputs = step(dict(tables))
-    try:
-        return outputs[pick] if isinstance(pick, str) else list(outputs.values())[pick]
-    except LookupError:
-        raise LookupError(f"no output {pick!r} among the step's {list(outputs)}") from None
+    return outputs[picked_name(outputs, pick)]
+
+
+def picked_name(outputs: Tables, pick: str | int) -> str:
+    names = list(outputs)
+    if pick in names:
+        return pick
+    if isinstance(pick, int) and -len(names) <= pick < len(names):
+        return names[pick]
+    raise LookupError(f"no output {pick!r} among the step's {names}")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

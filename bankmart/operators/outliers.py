@@ -12,7 +12,7 @@ from bankmart.operators.dedup import count_copies
 from bankmart.operators.joins import salted_join
 from bankmart.operators.quantiles import exact_quantiles, grouped_quantiles
 from bankmart.session import summary_table
-from bankmart.workspace import checkpointed, written
+from bankmart.workspace import checkpointed
 
 Number = TypeVar("Number", float, Column)
 
@@ -72,16 +72,15 @@ def remove_outliers(
 ) -> tuple[DataFrame, list[Fences]]:
     """Filter column after column, each by the fences of the rows that survived those before.
 
-    Returns the survivors and each step's fences. Finding those takes a few passes per column,
-    which read a stored copy of just these columns.
+    Returns the survivors and each step's fences. Finding those takes a few passes per column, so
+    the rows should be stored as Parquet, from which each pass reads just the columns that it needs.
     """
-    numbers = written(rows.select(*columns))
     steps = []
     for name in columns:
-        (fences,) = column_fences(numbers, [name], reach)
-        numbers = numbers.where(fences.keeps())
+        (fences,) = column_fences(rows, [name], reach)
+        rows = rows.where(fences.keeps())
         steps.append(fences)
-    return rows.where(all_of(fences.keeps() for fences in steps)), steps
+    return rows, steps
 
 
 def removal_report(rows: DataFrame, steps: Sequence[Fences]) -> DataFrame:

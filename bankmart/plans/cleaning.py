@@ -4,6 +4,7 @@ All rules about a single row are applied in one pass ahead of any shuffle. Then
 that compare rows: copies, outliers and each customer's newest row.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 
 from bankmart import schema
 from bankmart.functions import age, text
-from bankmart.functions.columns import any_of, first_match
+from bankmart.functions.columns import any_of, first_match, or_zero
 from bankmart.functions.dates import parse_date
-from bankmart.operators.dedup import count_copies, last_per_key
+from bankmart.operators.dedup import last_per_key
 from bankmart.operators.mapping import computed_once
 from bankmart.operators.outliers import remove_outliers
 from bankmart.plans.profiles import CleaningProfile
 from bankmart.sources.csv_format import with_csv_fields
 from bankmart.sources.deliveries import is_well_formed
 from bankmart.sources.feed import parsed_numbers
-from bankmart.workspace import checkpointed
+from bankmart.workspace import written, written_with_figures
 
 CLEANED_COLUMNS = (*schema.FEED_COLUMNS, "age")
 
@@ -48,7 +49,8 @@ class Tally:
     valid: int
 
 
-def _parsed(name: str) -> str:
+def parsed(name: str) -> str:
+    """The column of a screened row that holds the value read from a column of text."""
     return f"parsed_{name}"
 
 
@@ -60,45 +62,67 @@ def screen(
     Keeps all rows and columns, and adds ``parsed_<column>`` for each value that the profile
     reads, ``age``, and ``reason``, which is null for a row that passes.
     """
-    parsers = {
+    return judge(feed.withColumns(parsers(profile, stop_on_unreadable)), profile)
+
+
+def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> dict[str, DataFrame]:
+    """``screen`` for several profiles, from one pass that reads each value once in each way."""
+    stored_as, readings, views = {}, {}, {name: [] for name in profiles}
+    for name, profile in profiles.items():
+        rules = dict(zip(map(parsed, schema.DATE_COLUMNS), profile.date_rules()))
+        for column, reading in parsers(profile).items():
+            shared = stored_as.setdefault((column, rules.get(column)), f"reading_{len(stored_as)}")
+            readings[shared] = reading
+            views[name].append(F.col(shared).alias(column))
+    stored = written(feed.withColumns(readings))
+    return {name: judge(stored.select(*feed.columns, *views[name]), profiles[name]) for name in views}
+
+
+def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """``screen`` for the lines of delivered files, which may also be malformed."""
+    # A malformed line must not reach the parser, where it could spoil the lines that follow.
+    checked = data_lines.withColumn("record", F.when(is_well_formed(), F.col("line_text")))
+    screened = screen(with_csv_fields(checked, "record", schema.FEED_COLUMNS), profile)
+    return with_malformed(screened, F.isnull("record")).drop("record")
+
+
+def with_malformed(screened: DataFrame, malformed: Column) -> DataFrame:
+    reason = F.when(malformed, Reason.MALFORMED.value).otherwise(F.col("reason"))
+    return screened.withColumn("reason", reason)
+
+
+def parsers(profile: CleaningProfile, stop_on_unreadable: bool = False) -> dict[str, Column]:
+    """The first half of ``screen``: the ``parsed`` columns, as expressions over the feed's text."""
+    values = {
         "customer_dob": parse_date("customer_dob", profile.birth_date),
         "transaction_date": parse_date("transaction_date", profile.transaction_date),
         **(parsed_numbers() if profile.typed else {}),
     }
     if stop_on_unreadable:
         for name in profile.guarded_columns:
-            parsers[name] = text.stop_if_unreadable(name, parsers[name])
-
-    parsed = {_parsed(name): value for name, value in parsers.items()}
-    years = age.age_at_transaction(*map(_parsed, schema.DATE_COLUMNS), profile.repair_same_day)
-    judged = (
-        feed.withColumns(parsed)
-        .withColumn("age", years)
-        .withColumn("reason", _first_broken_rule(profile))
-    )
-    return computed_once(judged, [*parsed, "age", "reason"])
+            values[name] = text.stop_if_unreadable(name, values[name])
+    return {parsed(name): value for name, value in values.items()}
 
 
-def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:
-    """``screen`` for the lines of delivered files, which may also be malformed."""
-    # A malformed line must not reach the parser, where it could spoil the lines that follow.
-    checked = data_lines.withColumn("record", F.when(is_well_formed(), F.col("line_text")))
-    screened = screen(with_csv_fields(checked, "record", schema.FEED_COLUMNS), profile)
-    reason = F.when(F.isnull("record"), Reason.MALFORMED.value).otherwise(F.col("reason"))
-    return screened.withColumn("reason", reason).drop("record")
+def judge(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """The second half of ``screen``: add ``age`` and ``reason`` to rows that have been parsed."""
+    years = age.age_at_transaction(*map(parsed, schema.DATE_COLUMNS), profile.repair_same_day)
+    judged = rows.withColumn("age", years).withColumn("reason", _first_broken_rule(profile))
+    values = [name for name in map(parsed, schema.FEED_COLUMNS) if name in rows.columns]
+    return computed_once(judged, [*values, "age", "reason"])
 
 
 def _first_broken_rule(profile: CleaningProfile) -> Column:
     is_missing = text.is_missing if profile.typed else text.is_empty
     broken = {
         Reason.MISSING: any_of(map(is_missing, schema.FEED_COLUMNS)),
-        Reason.BAD_BIRTH_DATE: F.isnull(_parsed("customer_dob")),
-        Reason.BAD_TRANSACTION_DATE: F.isnull(_parsed("transaction_date")),
+        Reason.BAD_BIRTH_DATE: F.isnull(parsed("customer_dob")),
+        Reason.BAD_TRANSACTION_DATE: F.isnull(parsed("transaction_date")),
         Reason.TOO_YOUNG: F.col("age") < profile.min_age,
         Reason.TOO_OLD: F.col("age") > profile.max_age,
     }
     if profile.typed:
-        broken[Reason.BAD_NUMBER] = any_of(F.isnull(_parsed(n)) for n in schema.NUMBER_COLUMNS)
+        broken[Reason.BAD_NUMBER] = any_of(F.isnull(parsed(n)) for n in schema.NUMBER_COLUMNS)
     if profile.genders:
         broken[Reason.BAD_GENDER] = ~F.col("gender").isin(*profile.genders)
     return first_match((broken[reason], reason.value) for reason in Reason if reason in broken)
@@ -106,50 +130,61 @@ def _first_broken_rule(profile: CleaningProfile) -> Column:
 
 def cleaned_columns(profile: CleaningProfile) -> list[Column]:
     """``CLEANED_COLUMNS`` of a screened row: parsed values, the repaired birth date and the age."""
-    parsed = (*schema.DATE_COLUMNS, *(schema.NUMBER_COLUMNS if profile.typed else ()))
-    values = {name: F.col(_parsed(name) if name in parsed else name) for name in CLEANED_COLUMNS}
+    read = (*schema.DATE_COLUMNS, *(schema.NUMBER_COLUMNS if profile.typed else ()))
+    values = {name: F.col(parsed(name) if name in read else name) for name in CLEANED_COLUMNS}
     values["customer_dob"] = age.repair_birth_date(
         values["customer_dob"], values["transaction_date"], profile.repair_same_day
     )
     return [value.alias(name) for name, value in values.items()]
 
 
-def comparable_rows(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
+def comparable_rows(screened: DataFrame, profile: CleaningProfile, *others: Column) -> DataFrame:
     """The cleaned columns and ``reason``, in a form in which copies, and only those, are equal."""
     spelled = schema.DATE_COLUMNS if profile.dates_compare_as_text else ()
     spellings = [F.col(name).alias(f"{name}_text") for name in spelled]
-    return screened.select(*cleaned_columns(profile), *spellings, "reason")
+    return screened.select(*cleaned_columns(profile), *spellings, "reason", *others)
 
 
 def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tally]:
-    """Checkpoint the distinct valid rows, and account for all others, in one reading of the feed.
+    """Store the distinct valid rows, and account for all others, in one reading of the feed.
 
-    Rejected rows are blanked, so they merge into one row per reason before the shuffle.
+    Rejected rows are blanked, so they merge into one row per reason before the shuffle. A row that
+    has a number of ``copies`` counts that often.
     """
-    rows = comparable_rows(screened, profile)
-    passes = F.isnull("reason")
-    blanked = {name: F.when(passes, F.col(name)) for name in rows.columns if name != "reason"}
-    distinct = count_copies(rows.withColumns(blanked))
-    merged = checkpointed(distinct.select(*CLEANED_COLUMNS, "reason", "copies"))
-
-    counts = merged.groupBy("reason").agg(F.sum("copies").alias("sent"), F.count("*")).collect()
-    tally = Tally(
-        rejected={reason: sent for reason, sent, _ in counts if reason},
-        copies=sum(sent - kept for reason, sent, kept in counts if not reason),
-        valid=sum(kept for reason, _, kept in counts if not reason),
+    copies = F.col("copies") if "copies" in screened.columns else F.lit(1)
+    rows = comparable_rows(screened, profile, copies.alias("copies"))
+    values, passes = rows.drop("reason", "copies").columns, F.isnull("reason")
+    blanked = rows.withColumns({name: F.when(passes, F.col(name)) for name in values})
+    distinct = blanked.groupBy(*values, "reason").agg(F.sum("copies").alias("copies"))
+
+    def sent(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("copies"))))
+
+    stored, counts = written_with_figures(
+        distinct.select(*CLEANED_COLUMNS, "reason", "copies"),
+        valid=F.count_if(passes),
+        passed=sent(passes),
+        **{reason.value: sent(F.col("reason") == reason.value) for reason in Reason},
     )
-    return merged.where(passes).select(*CLEANED_COLUMNS), tally
+    rejected = {reason.value: counts[reason.value] for reason in Reason if counts[reason.value]}
+    tally = Tally(rejected, copies=counts["passed"] - counts["valid"], valid=counts["valid"])
+    return stored.where(passes).select(*CLEANED_COLUMNS), tally
 
 
 def thin_out(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
-    """Take outliers and older rows from checkpointed valid ones, if the profile asks for that."""
+    """Take outliers and older rows from stored valid ones, if the profile asks for that."""
     if profile.outlier_columns:
         rows, _ = remove_outliers(rows, profile.outlier_columns, profile.outlier_reach)
     return last_per_key(rows, ["customer_id"], schema.EVENT_ORDER) if profile.newest_only else rows
 
 
+def survivors(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """The screened rows that the profile keeps, as ``CLEANED_COLUMNS``."""
+    passing = screened.where(F.isnull("reason"))
+    valid = comparable_rows(passing, profile).distinct().select(*CLEANED_COLUMNS)
+    return thin_out(written(valid) if profile.outlier_columns else valid, profile)
+
+
 def clean(feed: DataFrame, profile: CleaningProfile, stop_on_unreadable: bool = False) -> DataFrame:
     """The rows of the text feed that the profile keeps, as ``CLEANED_COLUMNS``."""
-    passing = screen(feed, profile, stop_on_unreadable).where(F.isnull("reason"))
-    valid = comparable_rows(passing, profile).distinct().select(*CLEANED_COLUMNS)
-    return thin_out(checkpointed(valid) if profile.outlier_columns else valid, profile)
+    return survivors(screen(feed, profile, stop_on_unreadable), profile)

@@ -12,12 +12,12 @@ from bankmart.functions.text import null_if_missing, parse_number
 from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import stack_tables
 from bankmart.operators.outliers import Fences, remove_outliers
-from bankmart.plans.cleaning import Reason, clean, comparable_rows, screen
+from bankmart.plans.cleaning import Reason, comparable_rows, screen, screen_by_each, survivors
 from bankmart.plans.profiles import CONFORMED, STRICT, CleaningProfile
 from bankmart.session import in_parallel
 from bankmart.sources.targets import Target, replace_tables
 from bankmart.star import Star
-from bankmart.workspace import checkpointed
+from bankmart.workspace import written
 
 REJECTED_TABLE = "rejected_rows"
 ACCEPTED_TABLE = "accepted_rows"
@@ -56,7 +56,7 @@ def quarantine_rejected_rows(feed: DataFrame, profile: CleaningProfile, target:
 
     Rejected rows gain a ``reason``, so that the sender can correct them.
     """
-    screened = screen(feed, profile).select(*feed.columns, "reason")
+    screened = written(screen(feed, profile).select(*feed.columns, "reason"))
     rejected = screened.where(F.isnotnull("reason"))
     accepted = screened.where(F.isnull("reason")).drop("reason")
     replace_tables([target], {REJECTED_TABLE: rejected, ACCEPTED_TABLE: accepted})
@@ -97,7 +97,7 @@ def strict_funnel(feed: DataFrame) -> DataFrame:
     """
     distinct = count_copies(comparable_rows(screen(feed, STRICT), STRICT))
     customer = null_if_missing("customer_id").alias("customer_id")
-    rows = checkpointed(distinct.select(customer, *STRICT.outlier_columns, "reason", "copies"))
+    rows = written(distinct.select(customer, *STRICT.outlier_columns, "reason", "copies"))
     valid = rows.where(F.isnull("reason"))
     _, fences = remove_outliers(valid, STRICT.outlier_columns, STRICT.outlier_reach)
 
@@ -140,12 +140,14 @@ def _left_after(stage: str) -> Column:
 
 def compare_profiles(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> DataFrame:
     """What each named profile keeps of the feed, per month as that profile reads the dates."""
+    screened = screen_by_each(feed, profiles)
 
-    def kept_by(profile: CleaningProfile) -> DataFrame:
+    def kept_by(name: str, profile: CleaningProfile) -> DataFrame:
         amount = F.col("amount") if profile.typed else parse_number("amount").alias("amount")
-        return clean(feed, profile).select("customer_id", "transaction_date", "age", amount)
+        rows = survivors(screened[name], profile)
+        return rows.select("customer_id", "transaction_date", "age", amount)
 
-    kept = stack_tables({name: kept_by(profile) for name, profile in profiles.items()}, "profile")
+    kept = stack_tables({name: kept_by(name, rules) for name, rules in profiles.items()}, "profile")
     # A bit for each day of the month counts the days without a second distinct aggregation.
     day_bit = F.expr("shiftleft(1L, day(transaction_date))")
     return (
@@ -165,9 +167,11 @@ def compare_reports(
     feed: DataFrame, profiles: Mapping[str, CleaningProfile], report: Callable[[Star], DataFrame]
 ) -> DataFrame:
     """The same report on the star that each named profile would load. No star is stored."""
+    screened = screen_by_each(feed, profiles)
 
-    def report_after(profile: CleaningProfile) -> DataFrame:
-        return report(profile.star(checkpointed(clean(feed, profile))).with_report_types())
+    def report_after(name: str) -> DataFrame:
+        rows = written(survivors(screened[name], profiles[name]))
+        return report(profiles[name].star(rows).with_report_types())
 
-    reports = in_parallel(feed.sparkSession, [partial(report_after, p) for p in profiles.values()])
+    reports = in_parallel(feed.sparkSession, [partial(report_after, name) for name in profiles])
     return stack_tables(dict(zip(profiles, reports)), "profile")

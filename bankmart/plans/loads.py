@@ -1,20 +1,24 @@
-"""The full loads. Each cleans the feed once, checkpoints the result, and writes all its tables.
+"""The full loads. Each cleans the feed once, stores the result, and writes all its tables.
 
 Nothing is written before cleaning has finished, so a feed that stops a load leaves the target
 as it was.
 """
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import schema, star
 from bankmart.functions.dates import midnight
+from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import Step, run_step, stack_tables
 from bankmart.plans import cleaning
 from bankmart.plans.profiles import BASIC, CONFORMED, LENIENT, STRICT, CleaningProfile
+from bankmart.plans.steps import PluggedStep, run_steps
 from bankmart.quality import profiling
 from bankmart.quality.star_audits import require_sound_keys
 from bankmart.reports.spending import amount_by_age
@@ -23,7 +27,7 @@ from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.feed import null_missing_tokens, read_feed
 from bankmart.sources.targets import CsvFolder, Target, replace_tables
 from bankmart.star import Star
-from bankmart.workspace import checkpointed
+from bankmart.workspace import checkpointed, written, written_with_figures
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +54,8 @@ def _cleaned(screened: DataFrame, profile: CleaningProfile) -> LoadResult:
     rows, tally = cleaning.sift(screened, profile)
     count = tally.valid
     if profile.outlier_columns or profile.newest_only:
-        rows = checkpointed(cleaning.thin_out(rows, profile))
-        count = rows.count()
+        rows, figures = written_with_figures(cleaning.thin_out(rows, profile), count=F.count("*"))
+        count = figures["count"]
     log.info("loading %d rows; found %d copies; rejected %s", count, tally.copies, tally.rejected)
     return LoadResult(rows, count, tally)
 
@@ -95,10 +99,10 @@ def basic_load(
     ``column_profile``, ``duplicate_profile`` and ``text_profile`` for the stages ``raw`` and
     ``cleaned``; ``negative_ages``, which should be empty; and ``amount_by_age``.
     """
-    feed = checkpointed(null_missing_tokens(read_feed(spark, csv_path, dialect)))
+    feed = written(count_copies(null_missing_tokens(read_feed(spark, csv_path, dialect))))
     load = _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
     findings = {
-        **_profiles({"raw": feed, "cleaned": load.rows}),
+        **_profiles(feed, load.rows),
         "negative_ages": load.rows.where(F.col("age") < 0),
         "amount_by_age": amount_by_age(load.rows),
     }
@@ -106,14 +110,16 @@ def basic_load(
     return load
 
 
-def _profiles(stages: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _profiles(counted_feed: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
     profilers = {
         "column_profile": profiling.column_profile,
         "duplicate_profile": profiling.duplicate_profile,
-        "text_profile": lambda rows: profiling.text_profile(rows, schema.TEXT_COLUMNS),
+        "text_profile": partial(profiling.text_profile, columns=schema.TEXT_COLUMNS),
     }
     return {
-        table: stack_tables({stage: profile(rows) for stage, rows in stages.items()}, "stage")
+        table: stack_tables(
+            {"raw": profile(counted_feed, counted=True), "cleaned": profile(cleaned)}, "stage"
+        )
         for table, profile in profilers.items()
     }
 
@@ -125,38 +131,61 @@ def lenient_load(
     database: Target,
     time_step: Step = star.time_table_step,
     dialect: CsvDialect = STANDARD_CSV,
+    steps: Iterable[PluggedStep] = (),
+    stamped_dates: bool = False,
 ) -> LoadResult:
-    """The cloud load: repair dates and check ages, but pass money and time on as text.
+    """The cloud load: ``load_as_text`` from CSV files to both compressed CSV and the database."""
+    feed, export = read_feed(spark, source_folder, dialect), CsvFolder(spark, target_folder)
+    return load_as_text(feed, [export, database], steps, time_step, stamped_dates)
 
-    The star goes both to compressed CSV under ``target_folder`` and to the database. Its dates
-    are midnight timestamps, and its customer table has one row per transaction.
+
+def load_as_text(
+    feed: DataFrame,
+    targets: Sequence[Target],
+    steps: Iterable[PluggedStep] = (),
+    time_step: Step = star.time_table_step,
+    stamped_dates: bool = False,
+) -> LoadResult:
+    """Repair dates and check ages, but pass money and time on as text.
+
+    The star's dates are midnight timestamps, and its customer table has one row per transaction.
 
     Args:
+        steps: your own cleaning, which runs first. Its side tables are stored beside the star.
         time_step: builds the time table, as its first output, from the table ``cleaned``.
+        stamped_dates: also read ISO dates, and dates with a time of day.
     """
-    load = _cleaned(cleaning.screen(read_feed(spark, source_folder, dialect), LENIENT), LENIENT)
+    feed, side_tables = run_steps(feed, steps)
+    profile = LENIENT.with_stamped_dates() if stamped_dates else LENIENT
+    load = _cleaned(cleaning.screen(feed, profile), profile)
     rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
     dates = checkpointed(run_step(time_step, {"cleaned": rows}))
-    detailed = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates)
-    replace_tables([CsvFolder(spark, target_folder), database], detailed.tables())
+    tables = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates).tables()
+    if taken := sorted(side_tables.keys() & tables.keys()):
+        raise schema.SchemaError(f"a side table cannot be called {', '.join(taken)}")
+    replace_tables(targets, {**side_tables, **tables})
     return replace(load, rows=rows)
 
 
-def conformed_load(feed: DataFrame, target: Target, stop_on_unreadable: bool = False) -> LoadResult:
+def conformed_load(
+    feed: DataFrame, target: Target, stop_on_unreadable: bool = False, stamped_dates: bool = False
+) -> LoadResult:
     """Load the text feed into a star on which joins neither add nor lose a transaction.
 
     This is the load to report from. It ends by checking the keys of what it has stored.
     """
-    return _store_conformed(cleaning.screen(feed, CONFORMED, stop_on_unreadable), target)
+    profile = CONFORMED.with_stamped_dates() if stamped_dates else CONFORMED
+    return store_conformed(cleaning.screen(feed, profile, stop_on_unreadable), target)
 
 
 def load_deliveries(spark: SparkSession, folder: str, target: Target) -> LoadResult:
     """A conformed load of all CSV files under a folder, which counts and skips malformed lines."""
-    lines = deliveries.read_data_lines(spark, folder)
-    return _store_conformed(cleaning.screen_lines(lines, CONFORMED), target)
+    lines = deliveries.read_data_lines(spark, folder).union(deliveries.read_spaces(spark, folder))
+    return store_conformed(cleaning.screen_lines(lines, CONFORMED), target)
 
 
-def _store_conformed(screened: DataFrame, target: Target) -> LoadResult:
+def store_conformed(screened: DataFrame, target: Target) -> LoadResult:
+    """The end of a conformed load, for rows that have been screened in any way."""
     load = _cleaned(screened, CONFORMED)
     replace_tables([target], CONFORMED.star(load.rows).tables())
     require_sound_keys(Star.read(target))

@@ -1,7 +1,7 @@
 """The four sets of cleaning rules. They share one implementation but give different answers."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +47,14 @@ class CleaningProfile:
     guarded_columns: tuple[str, ...] = DATE_COLUMNS
     star: Callable[[DataFrame], Star] = conformed_star
 
+    def date_rules(self) -> tuple[DateRule, DateRule]:
+        return self.birth_date, self.transaction_date
+
+    def with_stamped_dates(self) -> "CleaningProfile":
+        """The same rules for a feed whose dates may be ISO dates and may carry a time of day."""
+        birth_date, transaction_date = (replace(rule, stamped=True) for rule in self.date_rules())
+        return replace(self, birth_date=birth_date, transaction_date=transaction_date)
+
 
 OUTLIER_COLUMNS = ("account_balance", "amount", "age")
 

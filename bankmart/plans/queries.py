@@ -9,18 +9,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import diagnostics, loads, resumable
+from bankmart.operators.partitioning import spread
+from bankmart.plans import diagnostics, loads, partners, resumable
 from bankmart.plans.profiles import PROFILES, STRICT
+from bankmart.plans.steps import PluggedStep, make_customers_agree, screen_rows
 from bankmart.reports.flat import joined_star
 from bankmart.reports.spending import age_groups
 from bankmart.sources.deliveries import write_delivery_files
 from bankmart.sources.feed import write_feed
-from bankmart.sources.tables import CSV_LINES, STAGED_TRANSACTIONS, read_raw_feed, read_table
+from bankmart.sources.tables import (
+    CSV_LINES,
+    PARTNER_LINES,
+    STAGED_TRANSACTIONS,
+    read_raw_feed,
+    read_table,
+)
 from bankmart.sources.targets import CatalogDatabase, ParquetFolder, Target
 from bankmart.sources.versioned import VersionedTables
 from bankmart.star import Star
 from bankmart.workspace import new_folder
 
+SCREEN_AND_AGREE = (PluggedStep(screen_rows, "kept"), PluggedStep(make_customers_agree))
+
 
 def _feed_as_files(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "feed")
@@ -56,6 +66,23 @@ def etl_conformed_load(
     return joined_star(Star.read(target), "date_id")
 
 
+def etl_custom_steps_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    steps: Sequence[PluggedStep] = SCREEN_AND_AGREE,
+) -> DataFrame:
+    """Run cleaning steps of your own ahead of the cloud load's rules, and return the rows kept."""
+    target = target or ParquetFolder.fresh(spark, "custom_load")
+    return loads.load_as_text(read_raw_feed(spark, data_dir), [target], steps).rows
+
+
+def etl_partner_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Load the partners' files into one sound star, and return every row that it keeps."""
+    target = target or ParquetFolder.fresh(spark, "partner_load")
+    return partners.partner_load(spread(read_table(spark, data_dir, PARTNER_LINES)), target).rows
+
+
 def feed_to_age_report(
     spark: SparkSession, data_dir: str, target: Target | None = None
 ) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Profiles of any table. Null is the only missing value, so null a text feed's tokens first."""
+"""Profiles of any table. Null is the only missing value, so null a text feed's tokens first.
+
+Where a function takes ``counted``, that says that the rows are the result of ``count_copies``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.columns import any_of, as_rows, or_zero
@@ -14,25 +17,33 @@ from bankmart.session import summary_table
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
+def _columns_and_copies(rows: DataFrame, counted: bool) -> tuple[dict[str, str], Column]:
+    """The types of the table's own columns, and how many of its rows each row stands for."""
+    if counted:
+        return dict(rows.drop("copies").dtypes), F.col("copies")
+    return dict(rows.dtypes), F.lit(1)
+
+
+def column_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
     """Each column's place, its type, and its numbers of present and missing values."""
+    columns, copies = _columns_and_copies(rows, counted)
     return rows.agg(
         as_rows(
             {
                 "column_name": name,
                 "column_no": F.lit(place).cast("bigint"),
                 "data_type": data_type.removesuffix("_ntz"),
-                "non_null": F.count(name),
-                "nulls": F.count("*") - F.count(name),
+                "non_null": or_zero(F.sum(F.when(F.isnotnull(name), copies))),
+                "nulls": or_zero(F.sum(F.when(F.isnull(name), copies))),
             }
-            for place, (name, data_type) in enumerate(rows.dtypes, start=1)
+            for place, (name, data_type) in enumerate(columns.items(), start=1)
         )
     )
 
 
-def duplicate_profile(rows: DataFrame) -> DataFrame:
+def duplicate_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
     """One row that counts the surplus copies, and the distinct rows that lack a value."""
-    return count_copies(rows).agg(
+    return (rows if counted else count_copies(rows)).agg(
         or_zero(F.sum("copies")).alias("total_rows"),
         F.count("*").alias("distinct_rows"),
         or_zero(F.sum(F.col("copies") - 1)).alias("duplicate_rows"),
@@ -41,11 +52,12 @@ def duplicate_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _count_values(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
     """How often each column holds each value, null included, from one scan and one shuffle."""
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    stacked = as_text.unpivot([], list(columns), "column_name", "value_text")
-    return count_copies(stacked).withColumnRenamed("copies", "row_count")
+    _, copies = _columns_and_copies(rows, counted)
+    as_text = rows.select(copies.alias("_copies"), *(F.col(name).cast("string") for name in columns))
+    stacked = as_text.unpivot("_copies", list(columns), "column_name", "value_text")
+    return stacked.groupBy("column_name", "value_text").agg(F.sum("_copies").alias("row_count"))
 
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,9 +76,9 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.orderBy("column_name", F.desc("row_count"), "value_text")
 
 
-def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def text_profile(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
     """Per column, the exact numbers of values and of distinct values, and the commonest value."""
-    counts = _count_values(rows, columns).where(F.isnotnull("value_text"))
+    counts = _count_values(rows, columns, counted).where(F.isnotnull("value_text"))
     top_value, top_count = most_frequent("value_text", "row_count")
     return (
         _with_every_column(counts, columns)

@@ -13,9 +13,10 @@ from bankmart.operators import modes, outliers
 from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import stack_tables
 from bankmart.plans.profiles import OUTLIER_COLUMNS
-from bankmart.quality import customer_checks, feed_checks, identity, profiling, star_audits
+from bankmart.quality import customer_checks, feed_checks, identity, profiling, star_audits, towns
 from bankmart.sources.feed import null_missing_tokens
 from bankmart.sources.tables import (
+    MART_CUSTOMERS,
     MART_TRANSACTIONS,
     RAW_TRANSACTIONS,
     STAGED_TRANSACTIONS,
@@ -24,6 +25,7 @@ from bankmart.sources.tables import (
     read_table,
     read_table_as_stored,
 )
+from bankmart.sources.targets import ParquetFolder, Target, replace_and_read
 
 log = logging.getLogger(__name__)
 
@@ -142,6 +144,14 @@ def link_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.link_customers(read_table(spark, data_dir, STAGED_TRANSACTIONS))
 
 
+def resolve_location_towns(
+    spark: SparkSession, data_dir: str, target: Target | None = None
+) -> DataFrame:
+    """Store the town that each customer address names, for reports to join on ``location``."""
+    mapping = towns.location_towns(read_table(spark, data_dir, MART_CUSTOMERS))
+    return replace_and_read(target or ParquetFolder.fresh(spark, "towns"), towns.TOWN_TABLE, mapping)
+
+
 def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts of the star's balances, ages and amounts."""
     star = read_star(spark, data_dir)

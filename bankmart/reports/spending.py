@@ -15,6 +15,7 @@ from bankmart.reports.rollup import (
     customer_profiles,
     hourly_spend,
     joined_spend,
+    spend_per_customer,
     top_spenders,
     with_customer_bands,
 )
@@ -25,19 +26,25 @@ TOP_LOCATIONS = 10
 
 def age_groups(star: Star) -> DataFrame:
     """Distinct transactions and customers, and their spending, per age group; biggest first."""
-    transactions = star.dated_transactions().select("customer_id", "transaction_id", "amount")
+    transactions = star.dated_transactions()
     profiles = customer_profiles(with_customer_bands(star.customers), ["age_group"])
-    # Counting distinct transactions needs the single rows, so this join is salted, not reduced.
-    joined = salted_join(transactions, profiles, ["customer_id"])
-    total = F.sum(F.col("amount") * F.col("copies"))
-    amounts = F.sum(F.when(F.isnotnull("amount"), F.col("copies")))
+    # Money and customers come from each customer's totals. Only the ids are joined row by row.
+    spending = (
+        spend_per_customer(transactions)
+        .join(profiles, "customer_id")
+        .groupBy("age_group")
+        .agg(*measures.combined_spend(weight="copies"), F.count("*").alias("unique_customers"))
+    )
+    ids = salted_join(transactions.select("customer_id", "transaction_id"), profiles, ["customer_id"])
+    counts = ids.groupBy("age_group").agg(F.count_distinct("transaction_id").alias("distinct_ids"))
     return (
-        joined.groupBy("age_group")
-        .agg(
-            F.count_distinct("transaction_id").alias("total_transactions"),
-            F.try_divide(total, amounts).alias("avg_transaction_amount"),
-            total.alias("total_amount"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+        spending.join(counts, "age_group")
+        .select(
+            "age_group",
+            F.col("distinct_ids").alias("total_transactions"),
+            measures.mean_amount().alias("avg_transaction_amount"),
+            "total_amount",
+            "unique_customers",
         )
         .orderBy(F.desc_nulls_last("total_amount"))
     )

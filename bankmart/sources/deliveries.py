@@ -24,8 +24,11 @@ _HEADER = rf"\x{{FEFF}}?(?i:{re.escape(HEADER_LINE)})"
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes and commas. Spark's CSV
 # parser accepts more than that. Possessive repeats keep long lines from overflowing the stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(schema.FEED_COLUMNS) - 1}}}"
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = rf"{FIELD}(?:,{FIELD}){{{len(schema.FEED_COLUMNS) - 1}}}"
+
+# The share of the evidence from which the dates in the other order count as strays.
+CLEAR_MAJORITY = 0.9
 
 # With a separator and a quote that no line can contain, the CSV source passes lines through as
 # they are, yet handles each file's header, which the text source cannot.
@@ -60,11 +63,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Just ``line_text`` of their data lines, which saves the work of numbering them."""
+    """Just ``line_text`` of their data lines, which saves the work of numbering them.
+
+    The CSV source passes over lines of nothing but spaces; ``read_spaces`` has those.
+    """
     reader = spark.read.options(**WHOLE_LINES, recursiveFileLookup=True)
     return reader.csv(folder, schema="line_text string")
 
 
+def read_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """``line_text`` of the lines that hold only spaces and control characters."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).toDF("line_text")
+    return lines.where(text.matches("line_text", r"[\x00-\x20]+"))
+
+
 def write_delivery_files(lines: DataFrame, folder: str) -> None:
     """Turn a table of lines back into CSV files, in a new folder tree by year and month delivered.
 
@@ -116,12 +128,12 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
-    """The files whose data lines, numbers included, equal those of a file delivered before.
+    """The files whose data lines equal those of a file delivered before, wherever they stand.
 
-    A load that knows files by their path takes these twice. Content is compared by sums of line
-    digests, which tasks add up separately, so no file is ever put together in one place.
+    A load that knows files by their path takes these twice. Content is compared by the number of lines
+    and the sums of their digests, which tasks add up separately, so no file is ever put together.
     """
-    digest = F.md5(F.concat_ws(":", "line_no", "line_text"))
+    digest = F.md5("line_text")
     halves = [F.conv(F.substring("digest", start, 16), 16, 10) for start in (1, 17)]
     is_data = _is_data_line()
     files = checkpointed(
@@ -134,11 +146,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("data_lines") > 0)
     )
-    originals = first_per_key(files, ["content"], ["delivered_at", "file_path"]).select(
-        "content", F.col("file_path").alias("first_path")
+    content = ["content", "data_lines"]
+    originals = first_per_key(files, content, ["delivered_at", "file_path"]).select(
+        *content, F.col("file_path").alias("first_path")
     )
     return (
-        salted_join(files, originals, ["content"])
+        salted_join(files, originals, content)
         .where(F.col("file_path") != F.col("first_path"))
         .select("file_path", "delivered_at", "data_lines", "first_path")
     )
@@ -174,6 +187,8 @@ def infer_date_orders(lines: DataFrame) -> DataFrame:
 
     Only a day above 12 shows the order. ``ambiguous`` counts the dates that come out differently
     in the two orders, and which a load therefore misreads without notice if it assumes wrongly.
+    ``dominant_order`` has the larger part of the evidence, ``dominant_share``. It is the file's
+    ``date_order`` unless that share is under nine tenths, which makes the file ``mixed``.
     """
     texts = records(data_lines(lines)).unpivot(
         "file_path", list(schema.DATE_COLUMNS), "column_name", "date_text"
@@ -189,7 +204,10 @@ def infer_date_orders(lines: DataFrame) -> DataFrame:
             F.count_if((day <= 12) & (day != month)).alias("ambiguous"),
         )
     )
-    day_first, month_first = F.col("day_first_only") > 0, F.col("month_first_only") > 0
-    orders = {"mixed": day_first & month_first, "day_first": day_first, "month_first": month_first}
-    order = first_match(((shown, name) for name, shown in orders.items()), otherwise="unknown")
-    return evidence.withColumn("date_order", order)
+    day_first, month_first = F.col("day_first_only"), F.col("month_first_only")
+    dominant = F.when(month_first > day_first, "month_first").when(day_first > 0, "day_first")
+    share = F.try_divide(F.greatest(day_first, month_first), day_first + month_first)
+    order = first_match([(share >= CLEAR_MAJORITY, dominant), (share > 0, "mixed")], "unknown")
+    return evidence.withColumns(
+        {"date_order": order, "dominant_order": dominant, "dominant_share": share}
+    )

@@ -9,12 +9,13 @@ from bankmart.operators.dedup import count_copies
 from bankmart.operators.mapping import ColumnMapping, apply_mapping, stack_tables
 from bankmart.quality.profiling import content_profile
 from bankmart.reports.timeline import daily_activity
-from bankmart.sources import deliveries
+from bankmart.sources import deliveries, partners
 from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.feed import type_feed
 from bankmart.sources.tables import (
     CSV_LINES,
     MART_TABLES,
+    PARTNER_LINES,
     STAGED_TRANSACTIONS,
     read_star,
     read_table,
@@ -62,6 +63,15 @@ def read_csv_typed(
     return type_feed(deliveries.records(lines).select(*schema.FEED_COLUMNS), stop_on_unreadable)
 
 
+def read_csv_by_header(
+    spark: SparkSession, data_dir: str, target: Target | None = None, stop_on_refusal: bool = False
+) -> DataFrame:
+    """The partners' records, each read by its own file's header; reports the files it refuses."""
+    target = target or ParquetFolder.fresh(spark, "partner_files")
+    lines = read_table(spark, data_dir, PARTNER_LINES)
+    return partners.read_by_header(lines, target, stop_on_refusal)
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered file, judged from all its values."""
     return deliveries.infer_column_types(read_table(spark, data_dir, CSV_LINES))

@@ -1,6 +1,6 @@
 WITH files AS (
     SELECT file_path, min(delivered_at) AS delivered_at,
-           list((line_no, line_text) ORDER BY line_no)
+           list(line_text ORDER BY line_text)
                FILTER (line_no > 1 AND line_text <> '') AS content
     FROM csv_lines
     GROUP BY file_path

@@ -11,8 +11,15 @@ evidence AS (
     )
     LEFT JOIN (${functions/date_readings}) USING (date_text)
     GROUP BY ALL
+), weighed AS (
+    SELECT *, CASE WHEN month_first_only > day_first_only THEN 'month_first'
+                   WHEN day_first_only > 0 THEN 'day_first' END AS dominant_order,
+           greatest(day_first_only, month_first_only)
+               / nullif(day_first_only + month_first_only, 0) AS dominant_share
+    FROM evidence
 )
-SELECT *, CASE WHEN day_first_only > 0 AND month_first_only > 0 THEN 'mixed'
-               WHEN day_first_only > 0 THEN 'day_first'
-               WHEN month_first_only > 0 THEN 'month_first' ELSE 'unknown' END AS date_order
-FROM evidence
+SELECT * EXCLUDE (dominant_order, dominant_share),
+       CASE WHEN dominant_share >= 0.9 THEN dominant_order
+            WHEN dominant_share > 0 THEN 'mixed' ELSE 'unknown' END AS date_order,
+       dominant_order, dominant_share
+FROM weighed

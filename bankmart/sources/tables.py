@@ -9,6 +9,7 @@ from bankmart.star import CUSTOMER_TABLE, TIME_TABLE, TRANSACTION_TABLE, Star
 
 RAW_TRANSACTIONS = "raw_transactions"
 CSV_LINES = "csv_lines"
+PARTNER_LINES = "partner_lines"
 STAGED_TRANSACTIONS = "staged_transactions"
 MART_CUSTOMERS = "mart_customers"
 MART_TRANSACTIONS = "mart_transactions"
@@ -20,6 +21,7 @@ _MART_NAMES = dict(zip((CUSTOMER_TABLE, TRANSACTION_TABLE, TIME_TABLE), MART_TAB
 TABLE_COLUMNS = {
     RAW_TRANSACTIONS: schema.RAW_FEED,
     CSV_LINES: schema.DELIVERED_LINES,
+    PARTNER_LINES: schema.DELIVERED_LINES,
     STAGED_TRANSACTIONS: schema.STAGED_FEED,
     MART_CUSTOMERS: schema.CUSTOMERS,
     MART_TRANSACTIONS: schema.TRANSACTIONS,

@@ -8,8 +8,9 @@ import logging
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -56,3 +57,10 @@ def written(rows: DataFrame) -> DataFrame:
     folder = f"{shared_folder(spark)}/{unique_name('intermediate')}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def written_with_figures(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``written``, and aggregates of the rows that are taken on the way instead of in another pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return written(rows.observe(observation, *named)), observation.get

@@ -71,7 +71,7 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Sequence]]) -> str:
 
 
 def odd_rows(seed: int = 7, size: int = 600) -> dict[str, list[tuple]]:
-    """Rows for all six tables. One customer has a third of the transactions."""
+    """Rows for all seven tables. One customer has a third of the transactions."""
     maker = _RowMaker(seed)
     feed = maker.with_copies([maker.feed_row() for _ in range(2 * size)])
     files = [maker.file(number, size // 10) for number in range(10)]
@@ -83,6 +83,7 @@ def odd_rows(seed: int = 7, size: int = 600) -> dict[str, list[tuple]]:
         tables.MART_CUSTOMERS: maker.with_copies([maker.customer() for _ in range(size // 6)]),
         tables.MART_TRANSACTIONS: maker.with_copies([maker.transaction() for _ in range(size)]),
         tables.MART_DATES: [date_row(day) for day in maker.days[2:-2] if maker.random() < 0.9],
+        tables.PARTNER_LINES: [line for no in range(14) for line in maker.partner_file(no, size // 10)],
     }
 
 
@@ -171,6 +172,34 @@ class _RowMaker(random.Random):
         ]
         return lines[1:] if number == 6 else lines
 
+    def partner_file(self, number: int, length: int) -> list[tuple]:
+        """Shuffled columns, extra ones, and dates in the file's own order; some headers are unfit."""
+        names = [*HEADER_LINE.split(","), '"Remark, if any"', "CustGender"]
+        places = self.sample(range(11), 11) if number % 2 else list(range(9))
+        header = ",".join(names[place] for place in places)
+        unfit = [header.replace("DOB", "Born"), header + '"', "\ufeff" * 2 + header, ""]
+        texts = [[*unfit, "\ufeff" + header.upper(), *[header] * 9][number]]
+        for _ in range(0 if number == 5 else length):
+            row = [*(value or "" for value in self.feed_row()), "a, b", "X"]
+            row[2], row[6] = (self.restyled(row[place], number % 3) for place in (2, 6))
+            fields = (row[place].replace('"', '""').replace("\r", " ") for place in places)
+            line = ",".join(f'"{field}"' if {*'",'} & {*field} else field for field in fields)
+            texts.append(self.mostly(line, ["", " ", line[:-12], line + ",x", line + '"']))
+        lines = [
+            (f"bank {number}/f.csv", line_no, text.replace("\n", " "), datetime(2024, 1, 1))
+            for line_no, text in enumerate(texts, start=1)
+        ]
+        return lines[1:] if number == 6 else lines
+
+    def restyled(self, slash_date: str, style: int) -> str:
+        if slash_date.count("/") != 2:
+            return slash_date
+        day, month, year = slash_date.split("/")
+        century = "" if len(year) > 2 else "20" if year < "50" else "19"
+        forms = [slash_date, f"{month}/{day}/{year}", f"{century}{year}-{month:0>2}-{day:0>2}"]
+        times = [" 4:32", "T14:32:07", " 24:00", " 9:60", "  9:00", " 9:00Z", " 9:00 9:00"]
+        return self.mostly(forms[style], [*forms, "2023-13-01"]) + self.mostly("", times, 0.2)
+
     def staged(self, size: int) -> list[tuple]:
         records = self.with_copies([self.staged_record() for _ in range(size)])
         ids = self.sample(range(-50, 10 * size), len(records))

@@ -132,3 +132,9 @@ def test_parts_of_the_day(spark):
 def test_cents_do_not_depend_on_floating_point_error(spark):
     sums = [52714.755, 52714.75499999998, 52714.75500000002]
     assert set(evaluate(spark, measures.to_cents("x"), sums, x="double")) == {52714.76}
+
+
+def test_cents_are_rounded_once(spark):
+    sums = [1.0049996, -1.0049996, -1.005, 12345678.004999999, None]
+    cents = [1.0, -1.0, -1.01, 12345678.01, None]
+    assert evaluate(spark, measures.to_cents("x"), sums, x="double") == cents

@@ -1,7 +1,7 @@
 """Cleaning profiles, and what each load writes. Damaged values are made up for the tests."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from bankmart import schema
 from bankmart.plans import cleaning, diagnostics, loads
 from bankmart.plans.profiles import CONFORMED, PROFILES, STRICT
+from bankmart.plans.queries import SCREEN_AND_AGREE
+from bankmart.plans.steps import PluggedStep
 from bankmart.quality.star_audits import UnsoundStarError, require_sound_keys
 from bankmart.reports.spending import age_groups
 from bankmart.sources.database import JdbcDatabase
-from bankmart.sources.deliveries import HEADER_LINE
+from bankmart.sources.deliveries import HEADER_LINE, write_delivery_files
 from bankmart.sources.feed import write_feed
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_table
 from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
@@ -188,6 +190,38 @@ def test_malformed_lines_are_counted_even_if_nothing_else_came(spark, tmp_path,
     assert load.tally == cleaning.Tally({"malformed": 2}, copies=0, valid=0)
 
 
+def test_lines_of_spaces_count_as_malformed(spark, tmp_path, target):
+    texts = [HEADER_LINE, "   ", "", "\t", "T1,C1", "T1,C1,1/2/90,F,PUNE,500,2/8/23,90000,25"]
+    rows = [("a.csv", no, text, datetime(2024, 1, 1)) for no, text in enumerate(texts, start=1)]
+    write_delivery_files(builders.table(spark, rows, **schema.DELIVERED_LINES), str(tmp_path / "in"))
+    load = loads.load_deliveries(spark, str(tmp_path / "in"), target)
+    assert load.tally == cleaning.Tally({"malformed": 3}, copies=0, valid=1)
+
+
+def test_times_of_day_are_cut_off_only_when_asked(spark, target):
+    spellings = ["2/8/23 14:32", "2023-08-02T14:32:07", "2023-08-02", "2/8/23 24:00", "2023-13-02"]
+    rows = feed(spark, *({"transaction_id": text, "transaction_date": text} for text in spellings))
+    assert loads.load_as_text(rows, [target]).rows_loaded == 0
+    kept = loads.load_as_text(rows, [target], stamped_dates=True).rows
+    expected = [(text, datetime(2023, 8, 2)) for text in spellings[:3]]
+    assert_rows(kept.select("transaction_id", "transaction_date"), expected)
+
+
+def test_the_callers_steps_run_first_and_their_side_tables_are_stored(spark, target):
+    towns = [{"transaction_id": f"T{no}", "location": town} for no, town in enumerate("BAB")]
+    rows = feed(spark, *towns, *[towns[1]] * 3, {"gender": "U"}, {"amount": "nan"})
+    load = loads.load_as_text(rows, [target], SCREEN_AND_AGREE)
+    assert_rows(load.rows.select("location"), "BBB")
+    assert_rows(target.read("set_aside").select("gender", "amount"), [("U", "25"), ("F", "nan")])
+
+
+def test_a_step_that_loses_a_column_is_refused_before_any_write(spark, target, tmp_path):
+    forgetful = PluggedStep(lambda tables: {"short": tables["kept"].drop("amount")})
+    with pytest.raises(schema.SchemaError, match="short: amount"):
+        loads.load_as_text(feed(spark, {}), [target], [SCREEN_AND_AGREE[0], forgetful])
+    assert not (tmp_path / "star").exists()
+
+
 def test_a_line_that_overwhelms_the_csv_parser_harms_no_other(spark):
     good = "T1,C1,1/2/90,F,PUNE,500,2/8/23,90000,25"
     lines = builders.table(spark, zip(["x," * 50_000, good, good]), line_text="string")

@@ -142,7 +142,7 @@ def test_inactivity_is_predicted_better_than_by_recency_alone(spark, sample_dir,
     assert found.probability.mean() == pytest.approx(found.inactive.mean(), abs=0.1)
 
     customers = inactivity.customers_at(read_table(spark, sample_dir, MART_TRANSACTIONS), CUTOFF)
-    saved = inactivity.inactivity_probability(PipelineModel.load(path))
+    saved = inactivity.InactivityModel.load(spark, path).probability()
     assert_rows(customers.select("customer_id", saved), found.probability.items())
 
 
@@ -164,7 +164,7 @@ def test_training_passes_over_a_quarter_that_was_hardly_loaded(spark):
 
 
 @pytest.mark.parametrize("first_month", [1, 12], ids=["no earlier outcome", "one outcome only"])
-def test_too_little_history_still_ranks_customers_by_silence(spark, tmp_path, first_month):
+def test_too_little_history_still_ranks_customers_by_silence(spark, tmp_path, caplog, first_month):
     first_day = date(2023 if first_month == 1 else 2022, first_month, 5)
     rows = [
         {"customer_id": name, "transaction_date": day}
@@ -175,6 +175,11 @@ def test_too_little_history_still_ranks_customers_by_silence(spark, tmp_path, fi
     found = inactivity.predict_inactivity(transactions, CUTOFF, str(tmp_path / "model"))
     chance = dict(rows_of(found.select("customer_id", "probability")))
     assert 0 <= chance["BUSY"] < chance["QUIET"] <= 1
+    assert "too little history" in caplog.text
+    saved = inactivity.InactivityModel.load(spark, str(tmp_path / "model"))
+    scored = inactivity.customers_at(transactions, CUTOFF).select("customer_id", saved.probability())
+    assert not saved.learned
+    assert_rows(scored, [("BUSY", 3 / 95), ("QUIET", 83 / 175)])
 
 
 def test_balance_estimates_beat_the_median_on_held_out_rows(spark, sample_dir, caplog):

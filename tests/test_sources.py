@@ -163,6 +163,36 @@ def test_unreadable_numbers_are_flagged_or_stop_the_job(spark):
         type_feed(rows, stop_on_unreadable=True).collect()
 
 
+def delivered(spark, **files):
+    rows = [
+        (name, line_no, text, datetime(2024, 1, day))
+        for day, (name, texts) in enumerate(files.items(), start=1)
+        for line_no, text in enumerate([HEADER, *texts], start=1)
+    ]
+    return table(spark, rows, **schema.DELIVERED_LINES)
+
+
+def test_a_resend_is_found_although_its_lines_have_shifted(spark):
+    a, b = line("A"), line("B")
+    lines = delivered(spark, first=[a, b], shifted=["", a, b], longer=[a, b, b], other=[a, a], no=[])
+    found = deliveries.resent_files(lines)
+    assert_rows(found, [("shifted", datetime(2024, 1, 2), 2, "first")])
+
+
+def test_a_stray_date_does_not_make_a_file_mixed(spark):
+    day, month, either = (line().replace("2/8", days) for days in ("13/8", "8/13", "2/8"))
+    lines = delivered(spark, stray=[day] * 19 + [month], torn=[day, *[month] * 3], mute=[either])
+    found = deliveries.infer_date_orders(lines).where("column_name = 'transaction_date'")
+    assert_rows(
+        found.drop("column_name"),
+        [
+            ("stray", 19, 1, 0, "day_first", "day_first", 0.95),
+            ("torn", 1, 3, 0, "mixed", "month_first", 0.75),
+            ("mute", 0, 0, 1, "unknown", None, None),
+        ],
+    )
+
+
 def test_each_bad_line_is_quarantined(spark, odd_dir, tmp_path):
     target = ParquetFolder(spark, str(tmp_path))
     files = validate_csv_files(spark, odd_dir, target).where("bad_lines > 0")
