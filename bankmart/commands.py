@@ -110,7 +110,7 @@ def refresh(arguments: Arguments) -> None:
 
 
 def erase(arguments: Arguments) -> None:
-    """Erase dormant customers from a store, and list the old folders that are then to be removed."""
+    """Erase dormant customers from a store, and list the old folders that are left to remove."""
     erasure = erase_dormant(VersionedTables(start_session(), arguments.store), arguments.cutoff)
     for folder in erasure.folders_to_remove:
         print(folder)

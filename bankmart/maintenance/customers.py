@@ -68,7 +68,7 @@ def refresh_customers(store: VersionedTables, staged: DataFrame, delivery: str)
 
     A customer's newest complete and plausible record replaces their rows if it is newer than those.
     A new customer without such a record is added with what is known of them, and with no ``as_of``,
-    so that any complete record will replace it. A delivery whose name the store has seen is skipped.
+    so that any complete record replaces it. A delivery whose name the store has seen is skipped.
     """
     work = f"{CUSTOMER_TABLE}/{delivery}"
     if store.progress(work):

@@ -53,7 +53,8 @@ def _erase(change: Change, table: str, rows: DataFrame, customers: DataFrame) ->
     by_day = change.tables[table]["by_day"]
     counts = dict(matching(rows, customers).groupBy(by_day or F.lit("all")).count().collect())
     if counts and by_day:
-        change.replace_days(table, not_matching(rows.where(on_days(by_day, counts)), customers), counts)
+        concerned = rows.where(on_days(by_day, counts))
+        change.replace_days(table, not_matching(concerned, customers), days=counts)
     elif counts:
         change.replace(table, not_matching(rows, customers))
     return sum(counts.values())
@@ -61,8 +62,8 @@ def _erase(change: Change, table: str, rows: DataFrame, customers: DataFrame) ->
 
 def holdings(source: TableSource) -> DataFrame:
     """For each id in the customer or the fact table, its rows in each and its total amount."""
-    customers = source.read(CUSTOMER_TABLE).select("customer_id", F.lit(1).alias("customer"))
-    payments = source.read(TRANSACTION_TABLE).select("customer_id", F.lit(1).alias("paid"), "amount")
+    customers = source.read(CUSTOMER_TABLE).selectExpr("customer_id", "1 AS customer")
+    payments = source.read(TRANSACTION_TABLE).selectExpr("customer_id", "1 AS paid", "amount")
     return (
         customers.unionByName(payments, allowMissingColumns=True)
         .groupBy("customer_id")

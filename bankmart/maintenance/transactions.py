@@ -31,7 +31,8 @@ def merge_delivery(store: VersionedTables, staged: DataFrame, delivery: str) ->
     work = f"{TRANSACTION_TABLE}/{delivery}"
     if store.progress(work):
         return
-    changes = written(transaction_table(last_arrivals(identified(staged), _ID, schema.TRANSACTIONS)))
+    arrivals = last_arrivals(identified(staged), _ID, schema.TRANSACTIONS)
+    changes = written(transaction_table(arrivals))
     stored = store.read(TRANSACTION_TABLE)
     replaced = written(matching(stored.select(_ID, _DAY), changes.select(_ID)))
     days = days_of(replaced, _DAY)

@@ -16,7 +16,7 @@ from bankmart.functions import age, text
 from bankmart.functions.columns import any_of, first_match, or_zero
 from bankmart.functions.dates import parse_date
 from bankmart.operators.dedup import last_per_key
-from bankmart.operators.mapping import computed_once
+from bankmart.operators.mapping import Tables, computed_once
 from bankmart.operators.outliers import remove_outliers
 from bankmart.plans.profiles import CleaningProfile
 from bankmart.sources.csv_format import with_csv_fields
@@ -65,7 +65,7 @@ def screen(
     return judge(feed.withColumns(parsers(profile, stop_on_unreadable)), profile)
 
 
-def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> dict[str, DataFrame]:
+def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> Tables:
     """``screen`` for several profiles, from one pass that reads each value once in each way."""
     stored_as, readings, views = {}, {}, {name: [] for name in profiles}
     for name, profile in profiles.items():
@@ -75,7 +75,10 @@ def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) ->
             readings[shared] = reading
             views[name].append(F.col(shared).alias(column))
     stored = written(feed.withColumns(readings))
-    return {name: judge(stored.select(*feed.columns, *views[name]), profiles[name]) for name in views}
+    return {
+        name: judge(stored.select(*feed.columns, *views[name]), profile)
+        for name, profile in profiles.items()
+    }
 
 
 def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:

@@ -80,4 +80,5 @@ def _in_file_order(records: DataFrame, orders: DataFrame) -> DataFrame:
         return F.when(swaps, F.make_date(F.year(date), day, F.month(date))).otherwise(date)
 
     ordered = salted_join(records, orders.select("file_path", "date_order"), ["file_path"])
-    return ordered.withColumns({cleaning.parsed(name): reread(name) for name in schema.DATE_COLUMNS})
+    dates = {cleaning.parsed(name): reread(name) for name in schema.DATE_COLUMNS}
+    return ordered.withColumns(dates)

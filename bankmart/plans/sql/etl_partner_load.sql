@@ -9,7 +9,8 @@ spellings AS (
            regexp_full_match(day_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') AS is_short,
            [TRY_CAST(field AS INTEGER) FOR field IN regexp_split_to_array(day_text, '[/-]')] AS f,
            CASE WHEN iso THEN f[1] WHEN is_short THEN f[3] + if(f[3] >= 75, 1900, 2000)
-                WHEN regexp_full_match(day_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN f[3] END AS y
+                WHEN regexp_full_match(day_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN f[3]
+           END AS y
     FROM spellings
 ), readings AS (
     SELECT date_text,

@@ -44,13 +44,13 @@ def run_steps(feed: DataFrame, steps: Iterable[PluggedStep]) -> tuple[DataFrame,
 
 
 def screen_rows(tables: Tables) -> Tables:
-    """``kept``: each distinct row that is complete and has a known gender. ``set_aside``: others."""
+    """``kept``: each distinct, complete row with a known gender. ``set_aside``: the faulty ones."""
     (feed,) = tables.values()
     unfit = any_of(map(is_missing, schema.FEED_COLUMNS)) | ~F.col("gender").isin(*schema.GENDERS)
     return {"kept": feed.where(~unfit).distinct(), "set_aside": feed.where(unfit)}
 
 
 def make_customers_agree(tables: Tables) -> Tables:
-    """``agreed``: each row with its customer's most frequent location and spelling of birth date."""
+    """``agreed``: each row with its customer's most frequent location and birth date, as text."""
     (feed,) = tables.values()
     return {"agreed": overwrite_with_mode(feed, "customer_id", ["location", "customer_dob"])}

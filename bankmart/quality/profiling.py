@@ -55,7 +55,8 @@ def duplicate_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
 def _count_values(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
     """How often each column holds each value, null included, from one scan and one shuffle."""
     _, copies = _columns_and_copies(rows, counted)
-    as_text = rows.select(copies.alias("_copies"), *(F.col(name).cast("string") for name in columns))
+    texts = (F.col(name).cast("string") for name in columns)
+    as_text = rows.select(copies.alias("_copies"), *texts)
     stacked = as_text.unpivot("_copies", list(columns), "column_name", "value_text")
     return stacked.groupBy("column_name", "value_text").agg(F.sum("_copies").alias("row_count"))
 

@@ -149,7 +149,8 @@ def resolve_location_towns(
 ) -> DataFrame:
     """Store the town that each customer address names, for reports to join on ``location``."""
     mapping = towns.location_towns(read_table(spark, data_dir, MART_CUSTOMERS))
-    return replace_and_read(target or ParquetFolder.fresh(spark, "towns"), towns.TOWN_TABLE, mapping)
+    target = target or ParquetFolder.fresh(spark, "towns")
+    return replace_and_read(target, towns.TOWN_TABLE, mapping)
 
 
 def exact_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def location_towns(customers: DataFrame) -> DataFrame:
     upper = F.translate("location", string.ascii_lowercase, string.ascii_uppercase)
     name = F.array_join(F.regexp_extract_all(upper, F.lit(_WORD), 0), " ")
     counts = customers.dropna(subset="location").groupBy("location").count()
-    locations = written(counts.select("location", name.alias("name"), F.col("count").alias("row_count")))
+    locations = written(counts.toDF("location", "row_count").withColumn("name", name))
     names = written(
         locations.where(F.col("name") != "")
         .groupBy("name")
@@ -54,14 +54,17 @@ def _likely_parts(names: DataFrame) -> DataFrame:
     def run_of(start: Column | int, length: Column | int) -> Column:
         return F.array_join(F.slice("words", start, length), " ")
 
+    def one_to(last: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1), last))
+
     size, start, length = F.size("words"), F.col("start"), F.col("length")
     known = names.groupBy(run_of(1, OPENING_WORDS).alias("opening")).agg(
         F.collect_set(size).alias("lengths")
     )
     openings = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+        names.withColumn("start", one_to(size))
         .withColumn("room", size - start + 1)
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("room", F.lit(OPENING_WORDS)))))
+        .withColumn("length", one_to(F.least("room", F.lit(OPENING_WORDS))))
         .select("name_no", "start", "room", run_of(start, length).alias("opening"))
     )
     places = (
@@ -69,4 +72,5 @@ def _likely_parts(names: DataFrame) -> DataFrame:
         .withColumn("length", F.explode("lengths"))
         .where(length <= F.col("room"))
     )
-    return places.join(names, "name_no").select("name_no", length, run_of(start, length).alias("town"))
+    town = run_of(start, length).alias("town")
+    return places.join(names, "name_no").select("name_no", length, town)

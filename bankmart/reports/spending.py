@@ -35,7 +35,8 @@ def age_groups(star: Star) -> DataFrame:
         .groupBy("age_group")
         .agg(*measures.combined_spend(weight="copies"), F.count("*").alias("unique_customers"))
     )
-    ids = salted_join(transactions.select("customer_id", "transaction_id"), profiles, ["customer_id"])
+    payments = transactions.select("customer_id", "transaction_id")
+    ids = salted_join(payments, profiles, ["customer_id"])
     counts = ids.groupBy("age_group").agg(F.count_distinct("transaction_id").alias("distinct_ids"))
     return (
         spending.join(counts, "age_group")

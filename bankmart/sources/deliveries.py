@@ -130,8 +130,9 @@ def check_files(lines: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files whose data lines equal those of a file delivered before, wherever they stand.
 
-    A load that knows files by their path takes these twice. Content is compared by the number of lines
-    and the sums of their digests, which tasks add up separately, so no file is ever put together.
+    A load that knows files by their path takes these twice. Files are compared by their number of
+    lines and the sums of those lines' digests, which tasks add up separately, so no file is ever
+    put together in one place.
     """
     digest = F.md5("line_text")
     halves = [F.conv(F.substring("digest", start, 16), 16, 10) for start in (1, 17)]

@@ -14,7 +14,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, for code that does not know Spark's default file system."""
+    """The path with its scheme and host, for code that does not know Spark's default ones."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

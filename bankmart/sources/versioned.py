@@ -197,7 +197,7 @@ class Change(Snapshot):
         self.tables[table] = self._write(table, rows, by_day)
 
     def append(self, table: str, rows: DataFrame, combine: Transform | None = None) -> None:
-        """Add the rows, and fold the newest pieces if enough have gathered. Creates an absent table.
+        """Add the rows, creating an absent table, and fold the newest pieces if they are enough.
 
         A piece is rewritten only once as much has come after it, so the work of an append is on
         average its own size times the logarithm of the table's.

@@ -60,7 +60,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def written_with_figures(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``written``, and aggregates of the rows that are taken on the way instead of in another pass."""
+    """``written``, and aggregates of the rows, taken on the way instead of in another pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return written(rows.observe(observation, *named)), observation.get

@@ -83,7 +83,9 @@ def odd_rows(seed: int = 7, size: int = 600) -> dict[str, list[tuple]]:
         tables.MART_CUSTOMERS: maker.with_copies([maker.customer() for _ in range(size // 6)]),
         tables.MART_TRANSACTIONS: maker.with_copies([maker.transaction() for _ in range(size)]),
         tables.MART_DATES: [date_row(day) for day in maker.days[2:-2] if maker.random() < 0.9],
-        tables.PARTNER_LINES: [line for no in range(14) for line in maker.partner_file(no, size // 10)],
+        tables.PARTNER_LINES: [
+            line for number in range(14) for line in maker.partner_file(number, size // 10)
+        ],
     }
 
 
@@ -173,7 +175,7 @@ class _RowMaker(random.Random):
         return lines[1:] if number == 6 else lines
 
     def partner_file(self, number: int, length: int) -> list[tuple]:
-        """Shuffled columns, extra ones, and dates in the file's own order; some headers are unfit."""
+        """Shuffled and extra columns, and dates in the file's own order. Some headers are unfit."""
         names = [*HEADER_LINE.split(","), '"Remark, if any"', "CustGender"]
         places = self.sample(range(11), 11) if number % 2 else list(range(9))
         header = ",".join(names[place] for place in places)

@@ -193,7 +193,8 @@ def test_malformed_lines_are_counted_even_if_nothing_else_came(spark, tmp_path,
 def test_lines_of_spaces_count_as_malformed(spark, tmp_path, target):
     texts = [HEADER_LINE, "   ", "", "\t", "T1,C1", "T1,C1,1/2/90,F,PUNE,500,2/8/23,90000,25"]
     rows = [("a.csv", no, text, datetime(2024, 1, 1)) for no, text in enumerate(texts, start=1)]
-    write_delivery_files(builders.table(spark, rows, **schema.DELIVERED_LINES), str(tmp_path / "in"))
+    lines = builders.table(spark, rows, **schema.DELIVERED_LINES)
+    write_delivery_files(lines, str(tmp_path / "in"))
     load = loads.load_deliveries(spark, str(tmp_path / "in"), target)
     assert load.tally == cleaning.Tally({"malformed": 3}, copies=0, valid=1)
 

@@ -177,7 +177,8 @@ def test_too_little_history_still_ranks_customers_by_silence(spark, tmp_path, ca
     assert 0 <= chance["BUSY"] < chance["QUIET"] <= 1
     assert "too little history" in caplog.text
     saved = inactivity.InactivityModel.load(spark, str(tmp_path / "model"))
-    scored = inactivity.customers_at(transactions, CUTOFF).select("customer_id", saved.probability())
+    customers = inactivity.customers_at(transactions, CUTOFF)
+    scored = customers.select("customer_id", saved.probability())
     assert not saved.learned
     assert_rows(scored, [("BUSY", 3 / 95), ("QUIET", 83 / 175)])
 

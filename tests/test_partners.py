@@ -14,7 +14,7 @@ from bankmart.star import Star
 from tests.comparison import assert_rows
 
 HEADER = ",".join(schema.FEED_HEADER)
-BACKWARDS = '﻿"Remark, if any",' + ",".join(reversed(schema.FEED_HEADER)).upper()
+BACKWARDS = '\ufeff"Remark, if any",' + ",".join(reversed(schema.FEED_HEADER)).upper()
 FILES = {
     "a/day_first.csv": [
         HEADER + ",CustGender",

@@ -95,7 +95,8 @@ def test_a_merge_scans_all_stored_ids_once(spark, store, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     transactions.merge_delivery(store, staged(spark, {"amount": 7.0}), "correction")
-    every_day, one_day = re.findall(rf"(?s){TRANSACTION_TABLE}_\w+\](.*?ReadSchema: \S+)", "".join(plans))
+    scan = rf"(?s){TRANSACTION_TABLE}_\w+\](.*?ReadSchema: \S+)"
+    every_day, one_day = re.findall(scan, "".join(plans))
     assert every_day.endswith("struct<transaction_id:string>")
     assert re.search(f"PartitionFilters: .*{WINTER}", one_day)
 
@@ -157,7 +158,7 @@ def test_an_older_record_in_a_later_delivery_overwrites_nothing(spark, store):
 
 @pytest.fixture
 def store_with_dormant_customers(spark, store):
-    payments = [("GONE", WINTER), ("GONE", WINTER), ("STRAY", SPRING), ("C1", WINTER), ("C1", AUTUMN)]
+    payments = [*[("GONE", WINTER)] * 2, ("STRAY", SPRING), ("C1", WINTER), ("C1", AUTUMN)]
     star = builders.star(
         spark,
         [{"customer_id": name} for name in ("GONE", "GONE", "C1", "C1", "NEVER")],

@@ -174,7 +174,7 @@ def delivered(spark, **files):
 
 def test_a_resend_is_found_although_its_lines_have_shifted(spark):
     a, b = line("A"), line("B")
-    lines = delivered(spark, first=[a, b], shifted=["", a, b], longer=[a, b, b], other=[a, a], no=[])
+    lines = delivered(spark, first=[a, b], shifted=["", a, b], more=[a, b, b], other=[a, a], no=[])
     found = deliveries.resent_files(lines)
     assert_rows(found, [("shifted", datetime(2024, 1, 2), 2, "first")])
 

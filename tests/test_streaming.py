@@ -149,7 +149,8 @@ def test_a_backfill_is_several_batches_of_one_query(spark, store, tmp_path, mode
 @pytest.mark.parametrize("name", JOBS)
 def test_each_job_can_be_backfilled_in_place(spark, odd_dir, tmp_path, name):
     for table in (CSV_LINES, STAGED_TRANSACTIONS, "mart_customers", "mart_transactions"):
-        read_table(spark, odd_dir, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+        three_files = read_table(spark, odd_dir, table).repartition(3)
+        three_files.write.parquet(f"{tmp_path}/{table}.parquet")
     result = getattr(queries, f"stream_{name}")(spark, str(tmp_path), Backfill.IN_PLACE)
     assert_matches_sql(result, load_sql(f"streaming/stream_{name}"), odd_dir)
 
