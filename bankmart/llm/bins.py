@@ -52,6 +52,7 @@ def _edges_reached(edges: list[Column], value: Column) -> Column:
 
 def _literal(value: Any, kind: DataType) -> Column:
     if isinstance(kind, StructType):
-        fields = (_literal(part, field.dataType).alias(field.name) for part, field in zip(value, kind))
+        parts = zip(value, kind)
+        fields = (_literal(part, field.dataType).alias(field.name) for part, field in parts)
         return F.struct(*fields)
     return F.lit(value).cast(kind)

@@ -15,7 +15,8 @@ _FURNITURE_WORDS = re.compile(
     r"|complementary|consent|contentinfo|cookies?|copyright|discussion|disqus|foot|footer|gdpr"
     r"|header|legal|login|masthead|menu\w*|meta|modal|nav|navbar|navigation|newsletter|notice"
     r"|pager|pagination|popup|promo\w*|recommended|related|replies|reply|respond|responses|search"
-    r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|topbar|widgets?)\b"
+    r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|topbar"
+    r"|widgets?)\b"
 )
 _ARTICLE_TAGS = frozenset({"article", "main"})
 _ARTICLE_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
@@ -40,6 +41,9 @@ class _Ancestry(NamedTuple):
     container: Element | None = None  # the nearest element that is not one of prose
 
 
+_Ancestries = dict[Element, _Ancestry]
+
+
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each block, in time proportional to the size of the page."""
     prose_before = [0, *itertools.accumulate(len(b.text) - b.linked for b in page.blocks)]
@@ -91,7 +95,7 @@ def _marks(tag: str, names: str) -> tuple[bool, bool]:
     return furniture, tag in _ARTICLE_TAGS or _ARTICLE_WORDS.search(words) is not None
 
 
-def _ancestries(page: Page, prose_before: list[int]) -> dict[Element, _Ancestry]:
+def _ancestries(page: Page, prose_before: list[int]) -> _Ancestries:
     body, *elements = page.elements
     top_headings = [0, *itertools.accumulate(block.element.tag == "h1" for block in page.blocks)]
     ancestries = {body: _Ancestry(container=body)}
@@ -116,7 +120,7 @@ def _is_prose(element: Element) -> bool:
     return element.tag in _PROSE_TAGS or element.tag == "div" and element.end - element.first == 1
 
 
-def _headline(page: Page, ancestries: dict[Element, _Ancestry]) -> int | None:
+def _headline(page: Page, ancestries: _Ancestries) -> int | None:
     """The place of the block that is most like the article's heading, if any is."""
 
     def likeness(place: int) -> int:
@@ -134,7 +138,7 @@ def _headline(page: Page, ancestries: dict[Element, _Ancestry]) -> int | None:
 
 
 def _prose_by_container(
-    page: Page, ancestries: dict[Element, _Ancestry], first: int = 0
+    page: Page, ancestries: _Ancestries, first: int = 0
 ) -> list[tuple[Element, int]]:
     blocks = ((block, ancestries[block.element]) for block in page.blocks[first:])
     return [
@@ -144,7 +148,7 @@ def _prose_by_container(
     ]
 
 
-def _core(page: Page, ancestries: dict[Element, _Ancestry]) -> Element:
+def _core(page: Page, ancestries: _Ancestries) -> Element:
     """The element that directly holds the most prose."""
     prose = Counter()
     for container, characters in _prose_by_container(page, ancestries):
@@ -152,7 +156,7 @@ def _core(page: Page, ancestries: dict[Element, _Ancestry]) -> Element:
     return max(prose, key=prose.get, default=page.elements[0])
 
 
-def _story(page: Page, ancestries: dict[Element, _Ancestry], headline: int | None) -> Element | None:
+def _story(page: Page, ancestries: _Ancestries, headline: int | None) -> Element | None:
     """The element that directly holds the longest of the first blocks after the headline."""
     if headline is None:
         return None

@@ -22,10 +22,11 @@ class ChainModel:
 
     def decode(self, chain: Features) -> list[bool]:
         """The labelling that scores highest, by Viterbi's algorithm."""
+        from_false, from_true = self.transitions
         best, pointers = [0.0, 0.0], []
         for place, features in enumerate(chain):
             if place:
-                ways = [[best[old] + self.transitions[old][new] for old in (0, 1)] for new in (0, 1)]
+                ways = [(best[0] + from_false[new], best[1] + from_true[new]) for new in (0, 1)]
                 pointers.append([after_true > after_false for after_false, after_true in ways])
                 best = [max(way) for way in ways]
             best[1] += sum(self.weights.get(feature, 0.0) for feature in features)
@@ -42,7 +43,9 @@ def fit_chain_model(
     items = [features for chain in chains for features in chain]
     truth = np.array([label for chain in labels for label in chain], np.int64)
     lengths = np.array([len(chain) for chain in chains if chain], np.int64)
-    names, columns = np.unique([name for features in items for name in features], return_inverse=True)
+    names: dict[str, int] = {}
+    mentions = (names.setdefault(name, len(names)) for features in items for name in features)
+    columns = np.fromiter(mentions, np.int64)
     rows = np.repeat(np.arange(len(items)), [len(features) for features in items])
     followers = np.setdiff1d(np.arange(len(items)), offsets_of(lengths))
     true_steps = np.bincount(2 * truth[followers - 1] + truth[followers], minlength=4)
@@ -57,7 +60,7 @@ def fit_chain_model(
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**iteration)) + 1e-8
         parameters += _LEARNING_RATE * drift / (1 - _MOMENTUM**iteration) / spread
-    weights = dict(zip(names.tolist(), parameters.tolist()))
+    weights = dict(zip(names, parameters.tolist()))
     return ChainModel(weights, parameters[-4:].reshape(2, 2).tolist())
 
 

@@ -18,11 +18,11 @@ from typing import NamedTuple
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 # In a form, the blanks beside an escaped colon or equals sign are plus signs.
 _URL_ESCAPE_OR_BLANK = re.compile(rf"{_URL_ESCAPE.pattern}|\+(?=%3[ADad])|(?<=%3[ADad])\+")
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"  # the soft hyphen and zero-width characters
 _UNICODE_ESCAPE = re.compile(
     r"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\\/\"']"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&quot;|&amp;"
-    f"|[！-～{_INVISIBLE}]"
+    f"|[\uff01-\uff5e{_INVISIBLE}]"  # with the full-width forms of ASCII
 )
 # Twenty characters hold less than the shortest secret. Mail and PEM files wrap their lines.
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
@@ -44,8 +44,8 @@ class Decoded(NamedTuple):
     locate: Callable[[int, int], tuple[int, int]]
 
 
-def unwrap(text: str, max_size: int) -> Iterator[Decoded]:
-    """Every part of the text that decodes. Decompression stops after ``max_size`` bytes."""
+def unwrap(text: str, max_size: Callable[[], int]) -> Iterator[Decoded]:
+    """Every part of the text that decodes. Decompression stops after ``max_size()`` bytes."""
     yield from _unescape_lines("url", text, _URL_ESCAPE_OR_BLANK, _url_character)
     yield from _unescape_lines("unicode", text, _UNICODE_ESCAPE, _unicode_character)
     yield from _decode_base64(text)
@@ -94,7 +94,7 @@ def _in_step(inner: list[int], outer: list[int]) -> Callable[[int, int], tuple[i
 
 
 def _whole(start: int, end: int) -> Callable[[int, int], tuple[int, int]]:
-    """A part of a blob cannot be cut out and leave the rest readable, so it stands for all of it."""
+    """No part of a blob can be cut out on its own, so each part stands for all of it."""
     return lambda *_: (start, end)
 
 
@@ -110,7 +110,7 @@ def _decode_base64(text: str) -> Iterator[Decoded]:
             yield Decoded("base64", content.decode("latin-1"), _whole(*blob.span()))
 
 
-def _decompress(text: str, max_size: int) -> Iterator[Decoded]:
+def _decompress(text: str, max_size: Callable[[], int]) -> Iterator[Decoded]:
     formats = {
         "\x1f": ("gzip", lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
         "x": ("zlib", zlib.decompressobj),
@@ -120,11 +120,11 @@ def _decompress(text: str, max_size: int) -> Iterator[Decoded]:
     for magic in _MAGIC_NUMBER.finditer(text):
         encoding, new_decompressor = formats[magic[0][0]]
         decompressor, content, end = new_decompressor(), bytearray(), magic.start()
-        while end < len(text) and len(content) < max_size and not decompressor.eof:
+        while end < len(text) and len(content) < max_size() and not decompressor.eof:
             feed = text[end : end + _FEED_BYTES].encode("latin-1", "replace")
             end += len(feed)
             try:
-                content += decompressor.decompress(feed, max_size - len(content))
+                content += decompressor.decompress(feed, max_size() - len(content))
             except (zlib.error, lzma.LZMAError, OSError):
                 break
         if content:

@@ -65,13 +65,17 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows in which no window occurs, unchanged."""
     found = find_contamination(docs, benchmark, width)
     return without_documents(docs, written(found.where("n_hit > 0").select("key")))
 
 
-def cut_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def cut_contamination(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out of the text."""
     key, spans = unique_name("key"), unique_name("spans")
     found = find_contamination(docs, benchmark, width).where("n_hit > 0")

@@ -23,7 +23,7 @@ MAX_REMEMBERED_FRAGMENTS = 2_000_000  # about 80 MB
 _FRAGMENTS_PER_CALL = 256
 
 # A tokenizer whose ids for this text change when it is cut gets whole texts instead.
-_PROBE = "One of the best, isn't it.  Yes,\n\nno... in the U.S. (e.g. 3.14 of 1,000) café été \n end "
+_PROBE = "One of those, isn't it.  Yes,\n\nno... in the U.S. (e.g. 3.14 of 1,000) café été \n end "
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""A web page as its leaf blocks: the runs of text that a browser would set on lines of their own."""
+"""A web page as its leaf blocks: the runs of text that a browser sets on lines of their own."""
 
 import re
 from collections import Counter
@@ -14,8 +14,8 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     table td th tr ul""".split()
 )
 _UNSHOWN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
-    .split()
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -57,7 +57,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Character references are decoded and white space is collapsed. Broken markup never raises."""
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("﻿")))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     return reader.page
 

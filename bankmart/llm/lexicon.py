@@ -54,7 +54,8 @@ def split_words(content: np.ndarray, text_bounds: np.ndarray) -> Words:
     words = cut_binary(content, edges).filter(is_word).dictionary_encode()
     spellings = pc.utf8_lower(pc.utf8_trim(words.dictionary.cast(pa.string()), _MARKS))
     starts, ends = edges[:-1][is_word], edges[1:][is_word]
-    return Words(spellings, words.indices.to_numpy(), starts, ends, starts.searchsorted(text_bounds))
+    bounds = starts.searchsorted(text_bounds)
+    return Words(spellings, words.indices.to_numpy(), starts, ends, bounds)
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,8 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     )
     # A listed word stays a group of its own; the others merge into their stems.
     own_entry = F.when(F.col("listed"), F.col("word")).alias("word")
-    entries = _judged(words.groupBy("left_out", "stem", own_entry).agg(*sums), share).where("listed")
-    strongest = entries.orderBy(F.desc("evidence"), "left_out", "stem", "word")
+    entries = _judged(words.groupBy("left_out", "stem", own_entry).agg(*sums), share)
+    strongest = entries.where("listed").orderBy(F.desc("evidence"), "left_out", "stem", "word")
     listed = strongest.limit(MAX_ENTRIES * (folds + 1)).collect()
 
     def lexicon(left_out: int) -> Lexicon:

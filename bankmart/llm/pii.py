@@ -48,7 +48,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IPV6 = re.compile(r"[0-9A-Fa-f:]+")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 _LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?(?=@)")
-_IDENTIFIER = re.compile(r"(?i: ?(?:number|no\.?))?[ :#=]{1,4}([A-Z]{0,2}[0-9](?:[ -]?[0-9]){6,19})\b")
+_IDENTIFIER = re.compile(
+    r"(?i: ?(?:number|no\.?))?[ :#=]{1,4}([A-Z]{0,2}[0-9](?:[ -]?[0-9]){6,19})\b"
+)
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?,?(?: [A-Z][\w.'-]*){2,5}\Z")
 
 
@@ -64,7 +66,7 @@ Parser = Callable[[str, int, int, int], Reading]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """For each row its ``doc_id`` and ``spans``, as ``personal_spans`` finds them in the whole text.
+    """For each row its ``doc_id``, and as ``spans`` the ``personal_spans`` of its whole text.
 
     A null or empty text has no spans. Rows are independent, whatever their ids.
     """
@@ -84,7 +86,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         scanned = ((text, personal_spans(text)) for text in (text.as_py() for text in texts))
-        return pa.array([redact(text, spans) if spans else None for text, spans in scanned], "string")
+        changed = [redact(text, spans) if spans else None for text, spans in scanned]
+        return pa.array(changed, pa.string())
 
     return with_text(docs, redacted(text_or_empty()))
 
@@ -174,7 +177,9 @@ def _spelled_email(text: str, start: int, end: int, floor: int) -> Reading:
     start -= text[start - 1 : start] == " "
     first = _expand_left(text, start, floor, _MAILBOX_CHARACTERS)
     domain = _SPELLED_DOMAIN.match(text, end)
-    return _accept("spelled_email", first, domain.end()) if domain and first < start else Reading(end)
+    if not domain or first >= start:
+        return Reading(end)
+    return _accept("spelled_email", first, domain.end())
 
 
 def _ip(text: str, start: int, end: int, floor: int) -> Reading:

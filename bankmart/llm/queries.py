@@ -64,7 +64,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write a token store, fetch every document back by its key, and give its place and checksum."""
+    """Write a token store, fetch each document back by its key, and give its place and checksum."""
     folder, vocabulary = new_folder(spark, "tokens"), storage_vocabulary(spark, tokenizer_dir)
     store = write_token_store(read_documents(spark, data_dir), folder, vocabulary)
     stored = store.lookup(store.keys())
@@ -119,7 +119,9 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_summary(pii.find_personal_data(read_documents(spark, data_dir)), pii.PLAIN_KINDS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place and checksum."""
     vocabulary = packing_vocabulary(spark, tokenizer_dir)
     return pieces_of(pack_documents(read_documents(spark, data_dir), vocabulary)).select(

@@ -99,7 +99,7 @@ def secret_spans(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Span]:
 
     In the open there are three kinds: ``assign`` (a value of 12 or more characters given to a word
     such as "password"), ``access`` (a cloud access key) and ``hex`` (16 or more such digits). Under
-    an encoding they are ``decoded_assign`` and so on, and ``via`` names the layers from the outside.
+    an encoding they are ``decoded_assign`` and so on, and ``via`` names the layers from outside in.
 
     A decompression bomb cannot exhaust memory, nor slip through: what would decode to more than the
     text's allowance is reported whole, as ``undecoded``.
@@ -109,7 +109,7 @@ def secret_spans(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Span]:
     worklist, seen = deque([(text, None)]), set()
     while worklist:
         outer_text, outer = worklist.popleft()
-        for decoded in unwrap(outer_text, max_size=allowance + 1):
+        for decoded in unwrap(outer_text, max_size=lambda: allowance + 1):
             layer = Layer(decoded, outer)
             whole = layer.trace("undecoded", 0, len(decoded.text))
             # The same content from the same place is a cycle, or two decodings in either order.
@@ -117,6 +117,7 @@ def secret_spans(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Span]:
                 continue
             if len(decoded.text) > allowance:
                 found.setdefault(whole[:3], whole)
+                allowance //= 2  # so that many bombs take no longer than two
                 continue
             seen.add((decoded.text, whole.start, whole.end))
             allowance -= len(decoded.text)

@@ -63,7 +63,8 @@ class Gumbel:
         threshold = np.quantile(chance_scores, 1 - _TAIL_SHARE) if len(chance_scores) else 0.0
         excess = chance_scores[chance_scores >= threshold] - threshold
         decay = (len(excess) + _PRIOR_SEGMENTS) / (excess.sum() + _PRIOR_SEGMENTS)
-        return cls(float(decay), (len(excess) + 1) / (words + 1) * math.exp(min(decay * threshold, 50)))
+        at_threshold = (len(excess) + 1) / (words + 1)
+        return cls(float(decay), at_threshold * math.exp(min(decay * threshold, 50)))
 
     def surprise(self, score: float, words: int) -> float:
         """``-ln p``, where p is the chance that so many words hold a segment of this score."""

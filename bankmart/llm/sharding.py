@@ -60,11 +60,12 @@ class CurveShards:
         if not ranges:
             rows = reader.parquet(folder)
         elif names := self.files_within(ranges):
-            rows = reader.option("basePath", folder).parquet(*(f"{folder}/{name}" for name in names))
+            paths = (f"{folder}/{name}" for name in names)
+            rows = reader.option("basePath", folder).parquet(*paths)
             rows = rows.where(all_of(_field(name).between(*ends) for name, ends in ranges.items()))
         else:
             rows = reader.parquet(folder).where(F.lit(False))
-        placed = rows.select("*", _file().alias("file"), F.col("_metadata.row_index").alias("place"))
+        placed = rows.withColumns({"file": _file(), "place": F.col("_metadata.row_index")})
         starts = broadcast_if_small(self.zones.select("file", "first_slot"), max_rows=1_000_000)
         slot = (F.col("first_slot") + F.col("place")).alias("slot")
         return placed.join(starts, "file").select("shard", slot, "curve_index", "document")

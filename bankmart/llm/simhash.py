@@ -53,7 +53,8 @@ class SimHash:
         words = text.lower().split()
         width = min(self.shingle_words, len(words))
         shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(width))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
+        digests = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED))
+        hashes = np.fromiter(digests, "<u8")
         votes = np.zeros(64, np.int64)
         for first in range(0, len(hashes), _SHINGLES_PER_VOTE):
             bits = np.unpackbits(hashes[first : first + _SHINGLES_PER_VOTE].view(np.uint8))
@@ -117,7 +118,9 @@ def _fingerprint(simhash: SimHash) -> Column:
     return fingerprints(text_or_empty().cast("binary")).alias("fingerprint")
 
 
-def _search_shards(points: DataFrame, simhash: SimHash, keep: Callable[[Pairs], Pairs]) -> DataFrame:
+def _search_shards(
+    points: DataFrame, simhash: SimHash, keep: Callable[[Pairs], Pairs]
+) -> DataFrame:
     """What ``keep`` makes of the close pairs in each shard of a stored table of distinct points."""
     trees = metrics_of_trees(simhash.max_distance)
     sample = _sample(points, simhash.shard_size)

@@ -27,7 +27,7 @@ def in_order(spans: Iterable[Span], first_kinds: Sequence[str]) -> list[Span]:
 
 
 def redact(text: str, spans: Iterable[Span]) -> str:
-    """Put ``[KIND]`` for each span. Spans that overlap become one, of the kind that starts first."""
+    """Put ``[KIND]`` for each span. Spans that overlap become one, of the first one's kind."""
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:

@@ -56,8 +56,9 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Iterator[dict]:
         for words, passages in find_passages(texts, self.lexicon):
-            evidence = _evidence([passage.log_odds for passage in passages], words, self.chance)
-            p_values = (math.exp(-self.chance.surprise(found.log_odds, words)) for found in passages)
+            scores = [passage.log_odds for passage in passages]
+            evidence = _evidence(scores, words, self.chance)
+            p_values = (math.exp(-self.chance.surprise(score, words)) for score in scores)
             yield {
                 "score": float(_logistic(self.intercept + self.slope * evidence)),
                 "passages": [

@@ -52,7 +52,7 @@ def metrics_of_trees(max_distance: int) -> list[tuple[Metric, Metric]]:
 
 @dataclass(frozen=True)
 class Router:
-    """The top of a tree, whose leaves are shards. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """The top of a tree, whose leaves are shards. Node n has the children 2n and 2n + 1."""
 
     splits: dict[int, Split]
     shards: dict[int, int]

@@ -18,7 +18,7 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 def ship_library(spark: SparkSession) -> None:
     """Hand the library's code to present and future executors, once per application.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there already.
+    A library that was imported from an archive came with ``--py-files``, and is there already.
     """
     package = Path(bankmart.__file__).parent
     if spark.sparkContext in _supplied or not package.is_dir():

@@ -14,7 +14,8 @@ from bankmart.llm.encoding import FragmentEncoder
 from tests.llm.samples import ODD_DOCUMENTS, plain_ids, prose, tokenizer_file
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ATOMS = [*" \n\t\r.,'!aZé9Σİ \x85́　\x1c😀", "  ", "\n\n", "'s", "<|endoftext|>", "word"]
+ATOMS = ["  ", "\n\n", "'s", "<|endoftext|>", "word"]
+ATOMS += " \n\t\r.,'!aZé9Σİ \x85\u0301\u3000\x1c😀"
 texts = st.lists(st.lists(st.sampled_from(ATOMS), max_size=12).map("".join), min_size=1, max_size=6)
 
 

@@ -25,12 +25,14 @@ HEADLINE, FIRST, LAST, OTHER = "The river rose", *(prose(50, seed) + "." for see
 STORY = f"<h1>{HEADLINE}</h1><p>{FIRST}</p><p>Yes.</p><p>{LAST}</p>"
 TEXT = f"{HEADLINE}\n\n{FIRST}\n\nYes.\n\n{LAST}"
 MENU = '<a href="/">Home</a> | <a href="/news">News</a>'
+ADVERT = f'<div class="ad-slot">{OTHER}</div>'
+SCRAPS = [*"<>/&#;!-[]?= x", "<p>", "<h1>", "</p>", "<a href>", "<td>", "<p hidden>"]
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{STORY}
         <footer>{OTHER}</footer></article><section id="comments"><h2>Readers</h2>
         <article><p>{OTHER * 9}</p></article></section></main><aside><p>{OTHER}</p></aside>""",
     "named": f"""<div id="cookieBar"><p>{OTHER}</p></div><div class="wrap has-sidebar">
-        <div class="post-body">{STORY.replace("<p>Yes", f'<div class="ad-slot">{OTHER}</div><p>Yes')}
+        <div class="post-body">{STORY.replace("<p>Yes", ADVERT + "<p>Yes")}
         </div><div class="right_sidebar">{MENU}</div></div><div id="foot">{OTHER}</div>""",
     "anonymous": f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{STORY}</div>
         <div class="d4"><div><b>jo</b><p>{OTHER}</p></div><div><b>al</b><p>{OTHER}</p></div></div>
@@ -53,7 +55,8 @@ def test_viterbi_and_marginals_equal_a_sum_over_all_labellings(seed):
     labellings = np.array(list(itertools.product((0, 1), repeat=size)))
     totals = labellings @ scores + transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
     chances = np.exp(totals) / np.exp(totals).sum()
-    chain = ChainModel({str(at): score for at, score in enumerate(scores.tolist())}, transitions.tolist())
+    weights = {str(at): score for at, score in enumerate(scores.tolist())}
+    chain = ChainModel(weights, transitions.tolist())
     assert chain.decode([[str(at)] for at in range(size)]) == labellings[totals.argmax()].tolist()
     each, steps = marginals(np.tile(scores, 2), transitions, np.array([size, size]))
     assert np.allclose(each, np.tile(chances @ labellings, 2))
@@ -92,7 +95,7 @@ def test_held_out_composed_pages_are_nearly_all_right(model):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;!-[]?= x", "<p>", "<h1>", "</p>", "<a href>", "<td>"])).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_broken_markup_never_raises(model, source):
     main_text(source, model)
 

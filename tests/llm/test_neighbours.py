@@ -46,7 +46,8 @@ def test_copies_clusters_and_unequal_norms_in_many_blocks_or_tiles(spark, count,
     points[::9] = 3 * points[0]
     points[1::7] = 3 * points[1] + dice.normal(size=points[1::7].shape) * 1e-4
     corpus = list(enumerate(points.tolist()))
-    found = nearest_neighbours(vectors(spark, corpus[:40]), vectors(spark, corpus), 5, block_components)
+    rows = vectors(spark, corpus)
+    found = nearest_neighbours(rows.where("vec_id < 40"), rows, 5, block_components)
     assert sorted(rows_of(found)) == list(brute_force(corpus[:40], corpus, 5))
     assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
 

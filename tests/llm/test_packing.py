@@ -44,7 +44,8 @@ def test_a_plan_uses_each_token_once_and_fills_all_but_one_sequence_and_step(len
     steps = list(grouped(plan, "step", "step").values())
     assert all(len({placed.tier for placed in step}) == 1 for step in steps)
     for step in steps[:-1]:
-        assert Counter(placed.device for placed in step) == dict.fromkeys((0, 1), 32 // step[0].tier)
+        each = 32 // step[0].tier
+        assert Counter(placed.device for placed in step) == {0: each, 1: each}
 
 
 def test_gaps_in_long_windows_are_filled_from_shorter_tiers_without_cuts():
@@ -94,7 +95,8 @@ def test_odd_rows_are_packed_like_any_other(spark, odd_docs):
 
 
 def test_copies_spread_over_pools_however_the_input_is_partitioned(spark):
-    docs, vocabulary = documents(spark, [(n, prose(9, 0)) for n in range(400)]), packing_vocabulary(spark)
+    docs = documents(spark, [(number, prose(9, 0)) for number in range(400)])
+    vocabulary = packing_vocabulary(spark)
     sequences = pack_documents(docs, vocabulary, SMALL, pool_bytes=5000)
     again = pack_documents(docs.repartition(5), vocabulary, SMALL, pool_bytes=5000)
     assert_rows(again, rows := rows_of(sequences))

@@ -57,7 +57,8 @@ def test_the_plain_kinds_are_those_of_a_leftmost_search(text):
     ],
 )
 def test_cues_and_schemes_add_spans(text, kind, value):
-    assert [(span.kind, text[span.start : span.end]) for span in personal_spans(text)] == [(kind, value)]
+    (span,) = personal_spans(text)
+    assert (span.kind, text[span.start : span.end]) == (kind, value)
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,7 @@ def test_lookalikes_are_left_alone(text):
     assert personal_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "1", "1 ", "1.", "+1", ":", "a:", "http://", " Street", "AB1 "])
+@pytest.mark.parametrize("unit", [*"a@1:", "1 ", "1.", "+1", "a:", "http://", " Street", "AB1 "])
 def test_time_is_linear_on_hostile_texts(unit):
     start = time.process_time()
     personal_spans(unit * 50_000 + "@")
@@ -79,7 +80,8 @@ def test_time_is_linear_on_hostile_texts(unit):
 
 
 def test_the_sample_documents_match_the_search(spark, sample_dir):
-    expected = [summary(*row, RULES) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [summary(*row, RULES) for row in rows]
     assert all(any(row[kind] for row in expected) for kind in range(1, 5))
     assert_rows(personal_data_findings(spark, sample_dir).drop("spans"), expected)
 

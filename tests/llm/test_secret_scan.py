@@ -30,18 +30,19 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 16),
 }
-ATOMS = [*"=: '\"é😀\n%", "token", "API_Key", "ſecret", "toKen", "AKIA", "ZZZZZZZ", "0123abcd", "%41"]
+ATOMS = [*"=: '\"é😀\n%", "token", "API_Key", "AKIA", "ZZZZZZZ", "0123abcd", "%41"]
+ATOMS += ["\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"]
 
 TEXT_ENCODINGS = {
     "url": lambda data: "".join(f"%{byte:02X}" for byte in data).encode(),
     "unicode": lambda data: "".join(f"\\u{byte:04X}" for byte in data).encode(),
     "base64": base64.b64encode,
 }
-COMPRESSIONS = {"gzip": gzip.compress, "zlib": zlib.compress, "bzip2": bz2.compress, "xz": lzma.compress}
+COMPRESSIONS = {module.__name__: module.compress for module in (gzip, zlib, bz2, lzma)}
 
 
 def found_in(text, **options):
-    return [(span.kind, text[span.start : span.end], span.via) for span in secret_spans(text, **options)]
+    return [(kind, text[start:end], via) for kind, start, end, via in secret_spans(text, **options)]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
@@ -69,7 +70,7 @@ def test_a_secret_is_traced_through_any_three_layers(outer):
         ("x ", quote(quote("secret:made-up-value")), "assign", "url>url"),
         ("&#233; ", "AK&#73;&#x41;" + KEY[4:], "access", "unicode"),
         ("", "ＡＫ\N{ZERO WIDTH SPACE}" + KEY[2:], "access", "unicode"),
-        ("", "files/" + base64.urlsafe_b64encode(f"{KEY}?>?".encode()).decode(), "access", "base64"),
+        ("", "dir/x" + base64.urlsafe_b64encode(f"{KEY}?>?".encode()).decode(), "access", "base64"),
         ("", base64.encodebytes(f"{'.' * 50}{KEY}".encode()).decode().strip(), "access", "base64"),
     ],
 )
@@ -106,7 +107,8 @@ def test_time_is_bounded_on_hostile_texts(unit):
 
 
 def test_the_sample_documents_match_the_search(spark, sample_dir):
-    expected = [summary(*row, RULES) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    expected = [summary(*row, RULES) for row in rows]
     assert any(sum(row[1:4]) for row in expected)
     assert_rows(secret_findings(spark, sample_dir).drop("spans"), expected)
 

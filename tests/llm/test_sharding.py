@@ -30,7 +30,8 @@ def assert_runs_of_the_curve(placed):
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     side = 1 << bits
     cells = [F.expr(f"id div {side**axis} % {side}") for axis in range(dimensions)]
-    walk = np.array(sorted(rows_of(spark.range(side**dimensions).select(hilbert_index(cells, bits), *cells))))
+    grid = spark.range(side**dimensions).select(hilbert_index(cells, bits), *cells)
+    walk = np.array(sorted(rows_of(grid)))
     assert walk[:, 0].tolist() == list(range(side**dimensions))
     assert (np.abs(np.diff(walk[:, 1:], axis=0)).sum(axis=1) == 1).all()
 
@@ -44,7 +45,8 @@ def test_bins_follow_rank_with_null_first_and_ties_together(spark, as_on_a_clust
 
 def test_the_sample_documents_fill_sixteen_shards_evenly(spark, sample_dir):
     placed = shard_placements(spark, sample_dir).collect()
-    texts = {key: text.encode() for key, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    texts = {doc_id: text.encode() for doc_id, text in rows}
     assert sorted(row[:3] for row in placed) == sorted(
         (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
     )
@@ -54,7 +56,7 @@ def test_the_sample_documents_fill_sixteen_shards_evenly(spark, sample_dir):
 
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id AS doc_id", "'' AS text", "id % 64 AS x", "id div 64 AS y")
+    grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "id div 64 AS y")
     shards = write_shards(grid, str(tmp_path), ["x", "y"], shards=16)
     assert len(shards.files_within({"x": (3, 9)})) == len(shards.files_within({"y": (3, 9)})) == 4
     box = {"x": (3, 9), "y": (30, 33)}
@@ -69,7 +71,8 @@ def test_bytes_are_balanced_even_if_one_cell_holds_most_rows(spark, tmp_path, as
         "id AS doc_id", "repeat('é', int(id div 10)) AS text", "if(id % 9 = 0, id, 0) AS source"
     )
     placed = write_shards(docs, str(tmp_path), ["source"], shards=3, balance="bytes").read()
-    sizes = [size for _, size in placed.groupBy("shard").agg(F.sum(stored_size(F.col("document.text")))).collect()]
+    totals = placed.groupBy("shard").agg(F.sum(stored_size(F.col("document.text"))))
+    sizes = [size for _, size in totals.collect()]
     assert len(sizes) == 3 and np.abs(sizes - np.mean(sizes)).max() <= 179
     assert_runs_of_the_curve(placed.collect())
 

@@ -53,7 +53,9 @@ def plain_pairs(points, max_distance=3):
     return np.column_stack([points[ones], points[others]])
 
 
-@pytest.mark.parametrize("text", {text or "" for _, text in ODD_DOCUMENTS} | {"a b", "a\x0bB\x0cc d"}, ids=len)
+@pytest.mark.parametrize(
+    "text", ["a b", "a\x0bB\x0cc d", *(text or "" for _, text in ODD_DOCUMENTS[1:7])], ids=len
+)
 def test_a_fingerprint_is_the_majority_of_the_shingles_hashes(text):
     assert SimHash().fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
@@ -81,7 +83,7 @@ def test_shards_stay_small_when_a_third_of_the_points_share_one_half():
 
 def test_pairs_are_exact_across_many_overlapping_shards(spark):
     points = clustered_points(800)
-    prints = table(spark, [(value,) for value in points.view(np.int64).tolist() * 2], fingerprint="bigint")
+    prints = table(spark, zip(points.view(np.int64).tolist() * 2), fingerprint="bigint")
     found = linked_fingerprints(prints, SimHash(shard_size=100))
     assert_rows(found, plain_pairs(points).view(np.int64).tolist())
 

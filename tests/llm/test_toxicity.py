@@ -37,7 +37,8 @@ def best_stretches(scores, start, end):
     best = max(stretches, key=lambda s: (sum(scores[slice(*s)]), s[0] - s[1]), default=(0, 0))
     if (score := sum(scores[slice(*best)])) <= 0:
         return []
-    return [*best_stretches(scores, start, best[0]), (*best, score), *best_stretches(scores, best[1], end)]
+    before, after = best_stretches(scores, start, best[0]), best_stretches(scores, best[1], end)
+    return [*before, (*best, score), *after]
 
 
 def labels(spark, rows):
@@ -74,7 +75,7 @@ def test_each_passage_in_a_long_clean_text_is_found_and_placed(spark, model):
     text = f"😀 {LONG_TEXT} {RANT}! {LONG_TEXT} {RANT.upper()}"
     (verdict,) = score_toxicity(documents(spark, [(1, text)]), model).collect()
     assert verdict.score > 0.9
-    assert [text[passage.start : passage.end] for passage in verdict.passages] == [RANT, RANT.upper()]
+    assert [text[found.start : found.end] for found in verdict.passages] == [RANT, RANT.upper()]
 
 
 def test_a_word_is_not_convicted_by_copies_of_one_text(model):
@@ -98,7 +99,8 @@ def test_without_toxic_examples_all_texts_score_alike(spark, odd_docs, known, sc
 
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "labels", "doc_id", "toxic"))
-    rows = [r for r in toxicity_scores(spark, sample_dir).collect() if r.held_out and r.doc_id in truth]
+    held_out = toxicity_scores(spark, sample_dir).where("held_out").collect()
+    rows = [row for row in held_out if row.doc_id in truth]
     toxic, clean = (np.array([r.score for r in rows if truth[r.doc_id] == kind]) for kind in (1, 0))
     area_under_curve = (np.sign(toxic[:, None] - clean).mean() + 1) / 2
     assert area_under_curve > 0.9
