@@ -127,7 +127,7 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
         .select(
             "key",
             F.size("words").cast("long").alias("n_words"),
-            F.when(occurs, F.sequence(place, place + F.col("width") - 1)).alias("places"),
+            F.when(occurs, F.sequence(place, place + F.size("window") - 1)).alias("places"),
             F.when(occurs, F.col("items")).alias("items"),
         )
     )

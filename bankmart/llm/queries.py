@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm import pii, secret_scan
-from bankmart.llm.corpus import BENCHMARK, EMBEDDINGS, LABELS, PAGES, read_documents
+from bankmart.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, read_documents
 from bankmart.llm.decontamination import find_contamination
 from bankmart.llm.encoding import Vocabulary
 from bankmart.llm.extraction import extract_main_text, train_extractor
@@ -90,8 +90,8 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which items."""
-    benchmark = read_table_as_stored(spark, data_dir, BENCHMARK)
-    return find_contamination(read_documents(spark, data_dir), benchmark).select(
+    docs, items = (read_table_as_stored(spark, data_dir, name) for name in (DOCUMENTS, BENCHMARK))
+    return find_contamination(docs, items).select(
         "doc_id",
         "n_words",
         "n_hit",

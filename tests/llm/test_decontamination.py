@@ -26,6 +26,7 @@ ITEMS = [
     (3, "word"),
     (4, "ΣΟΦΟΣ straße"),
     (5, "σοφος"),
+    (11, "Word for word"),
     (6, None),
     (7, " ... "),
     (None, prose(60, "no id")),
