@@ -7,14 +7,13 @@ and read again, so a lost executor never sends the run back beyond the stage tha
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.llm.corpus import BENCHMARK, DOCUMENTS
+from bankmart.llm.corpus import BENCHMARK, read_documents
 from bankmart.llm.decontamination import drop_contaminated
 from bankmart.llm.packing import pack_documents, pieces_of
 from bankmart.llm.pii import redact_personal_data
 from bankmart.llm.queries import packing_vocabulary, toxicity_model
 from bankmart.llm.simhash import drop_near_duplicates
 from bankmart.llm.toxicity import drop_toxic
-from bankmart.operators.partitioning import spread
 from bankmart.sources.tables import read_table_as_stored
 from bankmart.workspace import written
 
@@ -55,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the data folder's documents. No documents give no pieces."""
-    docs = read_table_as_stored(spark, data_dir, DOCUMENTS)
+    docs = read_documents(spark, data_dir)
     for _, stage in STAGES:
-        docs = written(stage(spark, spread(docs), data_dir))
+        docs = written(stage(spark, docs, data_dir))
     return docs
