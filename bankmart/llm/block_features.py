@@ -97,15 +97,22 @@ def _marks(tag: str, names: str) -> tuple[bool, bool]:
 
 def _ancestries(page: Page, prose_before: list[int]) -> _Ancestries:
     body, *elements = page.elements
-    top_headings = [0, *itertools.accumulate(block.element.tag == "h1" for block in page.blocks)]
+    titles_before = [0, *itertools.accumulate(_is_title(page, block) for block in page.blocks)]
+
+    def wraps_page(element: Element) -> bool:
+        """A form or a "has-sidebar" around the title and most of the text is no furniture."""
+        prose = prose_before[element.end] - prose_before[element.first]
+        has_title = titles_before[element.end] > titles_before[element.first]
+        if element.tag == "main" or element.tag == "article" and has_title:
+            return True
+        may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
+        return may_wrap and has_title and 2 * prose > prose_before[-1]
+
     ancestries = {body: _Ancestry(container=body)}
     for element in elements:
         outer = ancestries[element.parent]
         furniture, article = _marks(element.tag, element.names)
-        # A form or a "has-sidebar" around the heading and most of the text is the page itself.
-        if furniture and top_headings[element.end] > top_headings[element.first]:
-            prose = prose_before[element.end] - prose_before[element.first]
-            furniture = element.tag == "header" or 2 * prose <= prose_before[-1]
+        furniture = furniture and not wraps_page(element)
         ancestries[element] = _Ancestry(
             outer.tags if "-" in element.tag else outer.tags | {element.tag},
             outer.in_furniture or furniture,
@@ -115,6 +122,11 @@ def _ancestries(page: Page, prose_before: list[int]) -> _Ancestries:
     return ancestries
 
 
+def _is_title(page: Page, block: Block) -> bool:
+    tag = block.element.tag
+    return tag == "h1" or tag in HEADINGS and page.title.startswith(block.text[:_TITLE_OVERLAP])
+
+
 def _is_prose(element: Element) -> bool:
     """Whether it is part of a text; a ``div`` around one block stands in for a paragraph."""
     return element.tag in _PROSE_TAGS or element.tag == "div" and element.end - element.first == 1

@@ -70,13 +70,13 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked = [], 0
         self._link_depth = None  # how many elements were open when the present link began
         self._after_break = False
-        self._unshown_tag, self._unshown_depth = None, 0
+        self._unshown_tag, self._unshown_tags = None, Counter()  # the outermost, and all open ones
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unshown_tag:
-            self._unshown_depth += tag == self._unshown_tag
+            self._unshown_tags[tag] += 1
         elif tag in _UNSHOWN_TAGS or attrs and tag not in _VOID_TAGS and _hides(tag, dict(attrs)):
-            self._unshown_tag, self._unshown_depth = tag, 1
+            self._unshown_tag, self._unshown_tags = tag, Counter([tag])
         elif tag in _BLOCK_TAGS or "-" in tag:
             self._begin(tag, dict(attrs))
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -88,13 +88,14 @@ class _BlockReader(HTMLParser):
             self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unshown_tag:
-            self._unshown_depth -= tag == self._unshown_tag
-            if not self._unshown_depth:
+        if self._unshown_tag and self._unshown_tags[tag]:
+            self._unshown_tags[tag] -= 1
+            if not self._unshown_tags[self._unshown_tag]:
                 self._unshown_tag = None
         elif tag == "a":
             self._link_depth = None
         elif self._open_tags[tag]:
+            self._unshown_tag = None
             self._end_block()
             while self._end_element() != tag:
                 pass

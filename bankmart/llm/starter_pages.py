@@ -1,7 +1,7 @@
 """Labelled pages for users who have none of their own, composed in the web's common layouts.
 
 The words are filler, so a model learns nothing from these pages but structure. Each page is marked
-up in one of four manners: with semantic tags, with telling class names, with neither, or as a table.
+up with semantic tags, with telling class names, with neither, or as a table.
 """
 
 import random
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.session import summary_table
 
-STARTER_PAGES = 600
+STARTER_PAGES = 800
 
 _MANNERS = ("semantic", "named", "anonymous", "table")
 
@@ -44,9 +44,15 @@ def compose_page(dice: random.Random) -> tuple[str, str]:
     return composer.page(), "\n\n".join(composer.article_blocks)
 
 
+def _table(rows: list[list[str]]) -> str:
+    lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+    return f"<table>{''.join(f'<tr>{line}</tr>' for line in lines)}</table>"
+
+
 class _Composer:
     def __init__(self, dice: random.Random) -> None:
         self.dice, self.manner = dice, dice.choice(_MANNERS)
+        self.paragraph_tag = dice.choices(["p", "div", "span"], [6, 1, 1])[0]
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
@@ -58,13 +64,15 @@ class _Composer:
         middle = self.article(headline) + self.sometimes(0.4, self.comments())
         middle += self.sometimes(0.2, self.sidebar())
         if self.dice.random() < 0.5:
-            middle = self.part("main", self.sometimes(0.2, self.part("menu", self.links())) + middle)
+            trail = self.sometimes(0.2, self.part("menu", self.links()))
+            middle = self.part("main", trail + middle)
         columns = [self.sometimes(0.3, self.sidebar()), middle, self.sometimes(0.4, self.sidebar())]
-        if self.manner == "table":
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         small_print = self.sometimes(0.7, f"&copy; {site} ") + self.sentence(20)
         footer = self.part("footer", self.sometimes(0.4, self.links()) + small_print)
-        body = top + "".join(columns) + self.interruptions() + self.sometimes(0.9, footer)
+        if self.manner == "table":
+            body = _table([[top], columns, [self.dice.choice([footer, small_print])]])
+        else:
+            body = top + "".join(columns) + self.interruptions() + self.sometimes(0.9, footer)
         if self.dice.random() < 0.06:
             self.article_blocks.clear()
             body = "".join(self.passage() for _ in range(self.dice.randint(1, 4)))
@@ -76,30 +84,35 @@ class _Composer:
             head = self.kept(self.dice.choice(["h1", "h1", "h1", "h2"]), headline)
             if self.manner == "semantic" and self.dice.random() < 0.3:
                 head = f"<header>{head}{self.paragraphs(0, 1, 6)}</header>"
-        body = self.kept("p", self.sentence(150))
+        body = self.paragraph()
         for _ in range(self.dice.choice([0, 1, 2, 3, 5, 8, 13])):
             if self.manner in ("semantic", "named"):
-                body += self.sometimes(0.1, self.dice.choice([self.advert, self.sidebar])())
-            body += self.passage()
+                body += self.sometimes(0.1, self.dice.choice([self.interruptions, self.sidebar])())
+            body += self.sometimes(0.03, self.part("sidebar", self.links())) + self.passage()
         if self.dice.random() < 0.35:
             body = self.part("body", body)
         tail = self.sometimes(0.3, self.part("sharing", self.links()))
         tail += self.sometimes(0.1, self.comments())
+        if self.manner == "table" and self.dice.random() < 0.7:
+            return head + body + tail
         return self.part("article", head + body + tail)
 
+    def paragraph(self) -> str:
+        return self.kept(self.paragraph_tag, self.sentence(150))
+
     def passage(self) -> str:
-        kinds = ["p", "div", "h2", "h3", "blockquote", "pre", "list", "table", "section"]
-        kind = self.dice.choices(kinds, [24, 2, 2, 1, 1, 1, 2, 1, 1])[0]
+        kinds = ["paragraph", "div", "h2", "h3", "blockquote", "pre", "list", "table", "section"]
+        kind = self.dice.choices(kinds, [24, 1, 2, 1, 1, 1, 2, 1, 1])[0]
         count = range(self.dice.randint(2, 4))
+        if kind == "paragraph":
+            return self.paragraph()
         if kind == "list":
             tag = self.dice.choice(["ul", "ol"])
             return f"<{tag}>{''.join(self.kept('li', self.sentence(20)) for _ in count)}</{tag}>"
         if kind == "table":
-            rows = (self.kept("th", self.words(1, 2)) + self.kept("td", self.words(1, 5)) for _ in count)
-            return f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+            return _table([[self.kept("span", self.words(1, n)) for n in (2, 5)] for _ in count])
         if kind == "section":
-            heading = self.kept("h2", self.words(1, 7))
-            return f"<section>{heading}{self.kept('p', self.sentence(150))}</section>"
+            return f"<section>{self.kept('h2', self.words(1, 7))}{self.paragraph()}</section>"
         return self.kept(kind, self.words(1, 7) if kind in ("h2", "h3") else self.sentence(150))
 
     def kept(self, tag: str, text: str) -> str:
@@ -107,7 +120,7 @@ class _Composer:
         first, blank, rest = escape(text).partition(" ")
         if len(rest) > 40 and self.dice.random() < 0.2:
             first = f'<a href="/">{first}</a>'
-        return f"<{tag}>{first}{blank}{rest}</{tag}>"
+        return f"<{tag}>{first}{blank}{rest}</{tag}>" + "<br><br>" * (tag == "span")
 
     def interruptions(self) -> str:
         notice = f"<p>{self.dice.choice(_NOTICES)} {self.sentence(40)}</p>"
@@ -125,8 +138,9 @@ class _Composer:
         return self.part("sidebar", heading + content)
 
     def comments(self) -> str:
-        tag = self.dice.choice(["article", "li", "div"] if self.manner == "semantic" else ["li", "div"])
-        content = self.sometimes(0.7, f"<h3>{self.dice.choice(['Comments', self.words(1, 2)])}</h3>")
+        tag = self.dice.choice(["li", "div", "article" if self.manner == "semantic" else "div"])
+        heading = self.dice.choice(["Comments", self.words(1, 2)])
+        content = self.sometimes(0.7, f"<h3>{heading}</h3>")
         for _ in range(self.dice.randint(1, 6)):
             author = self.sometimes(0.8, f"<div>{self.words(1, 3)}</div>")
             reply = self.sometimes(0.3, '<a href="/">Reply</a>')

@@ -76,6 +76,7 @@ def test_an_item_that_says_nothing_takes_after_its_neighbours():
         ("a<br> <br/>b<hr>c<ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ('<title>t</title><script>x="</p>"</script><!-- c -->a<style>p{}</style>', ["a"]),
         ("<div hidden><div>x</div>y</div>a<button>b</button><svg><svg/>z</svg>", ["a"]),
+        ("<ul><li hidden>x</ul>a<div><button>y</div>b", ["a", "b"]),
         ("</div></p>a<![odd]>b<div", ["ab"]),
     ],
 )
