@@ -1,3 +1,3 @@
 """Clean, model and report on bank transactions with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
