@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.columns import any_of
 from bankmart.schema import SchemaError, ddl
+from bankmart.session import session_settings
 from bankmart.sources import files
 from bankmart.workspace import new_folder, unique_name
 
@@ -30,6 +31,8 @@ from bankmart.workspace import new_folder, unique_name
 FOLD_AT = 8
 
 _PIECE = "piece"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -78,13 +81,16 @@ class Snapshot:
 
     def _scan(self, table: _Table) -> DataFrame:
         reader = self.spark.read.schema(ddl(table["columns"] | {_PIECE: "string"}))
+        cores = self.spark.sparkContext.defaultParallelism
         paths = [self._path(piece["name"]) for piece in table["pieces"]]
         replaced = any_of(
             (F.col(_PIECE) == piece["name"]) & on_days(table["by_day"], piece["replaced_days"])
             for piece in table["pieces"]
             if piece["replaced_days"]
         )
-        rows = reader.option("basePath", f"{self.folder}/data").parquet(*paths)
+        # By default Spark would start a task for each day's folder just to list it.
+        with session_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            rows = reader.option("basePath", f"{self.folder}/data").parquet(*paths)
         return rows.where(~replaced).select(*table["columns"])
 
     def _path(self, piece: str) -> str:
@@ -242,8 +248,13 @@ class Change(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, by_day: str | None) -> _Table:
         path = self._path(name := unique_name(table))
-        # Rebalancing gives a small day one file however many tasks hold its rows.
-        (rows.hint("rebalance", by_day) if by_day else rows).write.parquet(path, partitionBy=by_day)
+        if by_day:
+            # Rebalancing gives a small day one file however many tasks hold its rows. Merging small
+            # tasks would save no file, and leave one task to create them all.
+            with session_settings(self.spark, {_MERGE_SMALL_TASKS: "false"}):
+                rows.hint("rebalance", by_day).write.parquet(path, partitionBy=by_day)
+        else:
+            rows.write.parquet(path)
         self.written_paths.add(path)
         piece = _Piece(name=name, bytes=files.total_bytes(self.spark, path), replaced_days=[])
         return _Table(columns=dict(rows.dtypes), by_day=by_day, pieces=[piece])
