@@ -159,18 +159,13 @@ def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tall
     values, passes = rows.drop("reason", "copies").columns, F.isnull("reason")
     blanked = rows.withColumns({name: F.when(passes, F.col(name)) for name in values})
     distinct = blanked.groupBy(*values, "reason").agg(F.sum("copies").alias("copies"))
-
-    def sent(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("copies"))))
-
     stored, counts = written_with_figures(
         distinct.select(*CLEANED_COLUMNS, "reason", "copies"),
         valid=F.count_if(passes),
-        passed=sent(passes),
-        **{reason.value: sent(F.col("reason") == reason.value) for reason in Reason},
+        copies=or_zero(F.sum(F.when(passes, F.col("copies") - 1))),
+        rejected=F.collect_list(F.when(~passes, F.struct("reason", "copies"))),
     )
-    rejected = {reason.value: counts[reason.value] for reason in Reason if counts[reason.value]}
-    tally = Tally(rejected, copies=counts["passed"] - counts["valid"], valid=counts["valid"])
+    tally = Tally(dict(sorted(counts["rejected"])), counts["copies"], counts["valid"])
     return stored.where(passes).select(*CLEANED_COLUMNS), tally
 
 

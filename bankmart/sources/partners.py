@@ -38,7 +38,8 @@ def read_by_header(lines: DataFrame, target: Target, stop_on_refusal: bool = Fal
     The target gets a report with each file's ``lacking`` names and its ``malformed_lines``.
     """
     layouts = file_layouts(lines, stop_on_refusal)
-    records = with_named_fields(lines, layouts)
+    columns = ("file_path", "line_no", *schema.FEED_COLUMNS)
+    records = written(with_named_fields(lines, layouts).select(*columns, "malformed"))
     malformed = records.groupBy("file_path").agg(F.count_if("malformed").alias("malformed_lines"))
     report, totals = written_with_figures(
         layouts.select("file_path", "lacking").join(malformed, "file_path", "left"),
@@ -47,7 +48,7 @@ def read_by_header(lines: DataFrame, target: Target, stop_on_refusal: bool = Fal
     )
     target.replace(FILE_REPORT_TABLE, report)
     log.info("refused %(refused)d files and kept out %(malformed)d malformed lines", totals)
-    return records.where(~F.col("malformed")).select("file_path", "line_no", *schema.FEED_COLUMNS)
+    return records.where(~F.col("malformed")).select(*columns)
 
 
 def file_layouts(lines: DataFrame, stop_on_refusal: bool = False) -> DataFrame:
@@ -59,15 +60,14 @@ def file_layouts(lines: DataFrame, stop_on_refusal: bool = False) -> DataFrame:
     Raises:
         SchemaError: if a file is refused and ``stop_on_refusal`` is set.
     """
-    first_line = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    header = F.regexp_replace(first_line, r"\A\x{FEFF}", "")
-    folded = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
+    header = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
+    names = _fields(F.translate(header, string.ascii_uppercase, string.ascii_lowercase))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
     places = {name: or_zero(F.array_position("names", name.lower())) for name in schema.FEED_HEADER}
     lacking = F.concat_ws(", ", *(F.when(place == 0, name) for name, place in places.items()))
+    files = lines.select("file_path").distinct()
     layouts = written(
-        lines.groupBy("file_path")
-        .agg(_fields(folded).alias("names"))
-        .select(
+        files.join(headers, "file_path", "left").select(
             "file_path",
             F.array_size("names").alias("width"),
             F.array(*places.values()).cast("array<int>").alias("places"),

@@ -212,11 +212,7 @@ class Change(Snapshot):
             combine: reduces the rows of the pieces that are folded, as in a table of summaries.
         """
         by_day = self.tables[table]["by_day"] if table in self.tables else None
-        self._extend(table, self._write(table, rows, by_day))
-        sizes = [piece["bytes"] for piece in self.tables[table]["pieces"]]
-        due = [n for n in range(len(sizes) - FOLD_AT + 1) if 2 * sizes[n] <= sum(sizes[n:])]
-        if due:
-            self.fold(table, due[0], combine)
+        self._extend(table, self._write(table, rows, by_day), combine)
 
     def replace_days(self, table: str, rows: DataFrame, days: Collection[date]) -> None:
         """Put the rows in the place of those days, leaving the files of all other days alone."""
@@ -234,17 +230,20 @@ class Change(Snapshot):
         stored["pieces"][first:] = self._write(table, rows, stored["by_day"])["pieces"]
 
     def move(self, source: str, table: str, append: bool = False) -> None:
-        """Hand one table's files to another, replacing or extending it. No rows are copied."""
+        """Hand one table's files to another, replacing or extending it."""
         if not append:
             self.tables.pop(table, None)
         self._extend(table, self.tables.pop(source))
 
-    def _extend(self, table: str, addition: _Table) -> None:
+    def _extend(self, table: str, addition: _Table, combine: Transform | None = None) -> None:
         stored = self.tables.setdefault(table, addition | {"pieces": []})
         has, gets = ddl(stored["columns"]), ddl(addition["columns"])
         if has != gets:
             raise SchemaError(f"{table} has the columns {has}, not {gets}")
         stored["pieces"] += addition["pieces"]
+        sizes = [piece["bytes"] for piece in stored["pieces"]]
+        if due := [n for n in range(len(sizes) - FOLD_AT + 1) if 2 * sizes[n] <= sum(sizes[n:])]:
+            self.fold(table, due[0], combine)
 
     def _write(self, table: str, rows: DataFrame, by_day: str | None) -> _Table:
         path = self._path(name := unique_name(table))
