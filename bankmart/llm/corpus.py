@@ -51,10 +51,11 @@ def with_text(docs: DataFrame, replacement: Column) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
-    """A repeatable sample to fit on: the rows of the ``at_most`` keys that hash lowest.
+    """A repeatable sample to fit on: the rows of at most ``at_most`` keys, chosen by their hashes.
 
-    Only hashes are ranked, so wide rows stay where they are.
+    Only hashes are ranked, and only about twice as many as are wanted.
     """
     draw = F.xxhash64(key, F.lit("sample"))
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(at_most)
-    return rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+    thinned = rows.where(draw % (rows.count() // (2 * at_most) + 1) == 0)
+    lowest = thinned.select(draw.alias("draw")).orderBy("draw").limit(at_most)
+    return thinned.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))

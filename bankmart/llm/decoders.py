@@ -24,13 +24,14 @@ _UNICODE_ESCAPE = re.compile(
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&quot;|&amp;"
     f"|[\uff01-\uff5e{_INVISIBLE}]"  # with the full-width forms of ASCII
 )
+_WIDE_TEXT = re.compile(r"(?:[\x20-\x7E]\x00){15,}[\x20-\x7E]?")
 # Twenty characters hold less than the shortest secret. Mail and PEM files wrap their lines.
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 _WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)*[A-Za-z0-9+/_-]+={0,2}")
 _MAGIC_NUMBER = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ")
 
 # A text in which none of these occurs has no layer to take off.
-SIGNS_OF_ENCODING = (_URL_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN, _MAGIC_NUMBER)
+SIGNS_OF_ENCODING = (_URL_ESCAPE, _UNICODE_ESCAPE, _WIDE_TEXT, _BASE64_RUN, _MAGIC_NUMBER)
 
 _MAX_DICTIONARY_BYTES = 128 << 20
 _FEED_BYTES = 4096
@@ -48,6 +49,8 @@ def unwrap(text: str, max_size: Callable[[], int]) -> Iterator[Decoded]:
     """Every part of the text that decodes. Decompression stops after ``max_size()`` bytes."""
     yield from _unescape_lines("url", text, _URL_ESCAPE_OR_BLANK, _url_character)
     yield from _unescape_lines("unicode", text, _UNICODE_ESCAPE, _unicode_character)
+    for wide in _WIDE_TEXT.finditer(text):
+        yield Decoded("utf-16", wide[0][::2], _whole(*wide.span()))
     yield from _decode_base64(text)
     yield from _decompress(text, max_size)
 

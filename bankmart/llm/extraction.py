@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from bankmart.llm.block_features import block_features
-from bankmart.llm.corpus import text_or_empty
+from bankmart.llm.corpus import bounded_sample, text_or_empty
 from bankmart.llm.crf import ChainModel, fit_chain_model
 from bankmart.llm.html_blocks import parse_page
 from bankmart.llm.workers import ship_library
@@ -25,7 +25,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     """Learn from at most ``max_pages`` pages, given as their ``html`` and its main ``text``.
 
     A block belongs to the article if it is one of the text's paragraphs. Rows with a null in either
-    column are ignored. A model that has seen no page extracts nothing.
+    column are ignored, and a repeated page counts once. A model of no pages extracts nothing.
     """
     ship_library(labelled.sparkSession)
 
@@ -33,11 +33,11 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     def examples(pages: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(list(map(_example, pages.to_pylist(), texts.to_pylist())), _EXAMPLE)
 
-    pages = labelled.select("html", "text").na.drop()
-    sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages)
+    pages = bounded_sample(labelled.select("html", "text").na.drop(), "html", max_pages)
+    sample = pages.groupBy("html").agg(F.min("text").alias("text"))
     found = sample.select(examples(text_or_empty("html"), text_or_empty()).alias("example"))
-    columns = found.select("example.*").toArrow().to_pydict()
-    return fit_chain_model(columns["chain"], columns["labels"])
+    collected = sorted(found.select("example.*").collect())
+    return fit_chain_model([page.chain for page in collected], [page.labels for page in collected])
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Making this library importable in the executors' Python processes."""
 
 import io
+import os
 import weakref
 import zipfile
 from pathlib import Path
@@ -9,8 +10,8 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 import bankmart
-from bankmart.sources.files import create_file
-from bankmart.workspace import shared_folder, unique_name
+from bankmart.sources.files import create_file, full_uri
+from bankmart.workspace import runs_on_one_machine, shared_folder, unique_name
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -20,14 +21,22 @@ def ship_library(spark: SparkSession) -> None:
 
     A library that was imported from an archive came with ``--py-files``, and is there already.
     """
-    package = Path(bankmart.__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
+    context, package = spark.sparkContext, Path(bankmart.__file__).resolve().parent
+    if context in _supplied or not package.is_dir():
         return
+    if runs_on_one_machine(spark):
+        search_path = filter(None, [str(package.parent), context.environment.get("PYTHONPATH")])
+        context.environment["PYTHONPATH"] = os.pathsep.join(search_path)
+    else:
+        path = f"{shared_folder(spark)}/{unique_name('library')}.zip"
+        create_file(spark, path, _archive(package))
+        context.addPyFile(full_uri(spark, path))
+    _supplied.add(context)
+
+
+def _archive(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/{unique_name('library')}.zip"
-    create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()

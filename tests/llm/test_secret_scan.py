@@ -71,6 +71,7 @@ def test_a_secret_is_traced_through_any_three_layers(outer):
         ("&#233; ", "AK&#73;&#x41;" + KEY[4:], "access", "unicode"),
         ("", "ＡＫ\N{ZERO WIDTH SPACE}" + KEY[2:], "access", "unicode"),
         ("", "dir/x" + base64.urlsafe_b64encode(f"{KEY}?>?".encode()).decode(), "access", "base64"),
+        ("", base64.b64encode(KEY.encode("utf-16-le")).decode(), "access", "base64>utf-16"),
         ("", base64.encodebytes(f"{'.' * 50}{KEY}".encode()).decode().strip(), "access", "base64"),
     ],
 )
