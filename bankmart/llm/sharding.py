@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankmart.functions.columns import all_of
+from bankmart.functions.columns import all_of, quoted
 from bankmart.llm.bins import equal_weight_bin
 from bankmart.llm.hilbert import hilbert_index
 from bankmart.operators.joins import broadcast_if_small
 from bankmart.session import in_parallel
 from bankmart.sources import files
+from bankmart.workspace import unique_name
 
 BITS_PER_DIMENSION = 8
 
@@ -93,14 +94,18 @@ def write_shards(
         balance: ``rows`` for counts at most one apart, or ``bytes`` for totals of ``stored_size``
             that are within one document of the mean.
     """
-    weights = {"rows": F.lit(1), "bytes": stored_size(_field("text"))}
+    weights = {"rows": F.lit(1), "bytes": stored_size(F.col("text"))}
     if balance not in weights or shards < 1:
         raise ValueError("ask for at least one shard, balanced by 'rows' or by 'bytes'")
-    spark = docs.sparkSession
-    rows = _with_curve_index(docs.select(F.struct("*").alias("document")), dimensions, bits)
+    spark, index = docs.sparkSession, unique_name("index")
+    indexed = _with_curve_index(docs, index, dimensions, bits)
+    shard = equal_weight_bin(indexed, F.struct(index, "doc_id"), weights[balance], shards)
+    rows = indexed.select(
+        F.col(index).alias("curve_index"),
+        F.struct(*map(quoted, docs.columns)).alias("document"),
+        shard.alias("shard"),
+    )
     order = [F.col("curve_index"), _field("doc_id")]
-    place = F.struct(order[0], order[1].alias("doc_id"))
-    rows = rows.withColumn("shard", equal_weight_bin(rows, place, weights[balance], shards))
     (
         rows.withColumn("origin", F.spark_partition_id())  # lets a file end among equal rows
         .repartitionByRange(*order, "origin")
@@ -123,14 +128,16 @@ def _file() -> Column:
     return F.concat(F.lit("shard="), "shard", F.lit("/"), "_metadata.file_name")
 
 
-def _with_curve_index(rows: DataFrame, dimensions: Sequence[str], bits: int) -> DataFrame:
+def _with_curve_index(
+    docs: DataFrame, column: str, dimensions: Sequence[str], bits: int
+) -> DataFrame:
     quantisers = [
-        functools.partial(equal_weight_bin, rows, _field(name), F.lit(1), 1 << bits)
+        functools.partial(equal_weight_bin, docs, F.col(quoted(name)), F.lit(1), 1 << bits)
         for name in dimensions
     ]
-    cells = rows.withColumn("cell", F.array(*in_parallel(rows.sparkSession, quantisers)))
-    index = hilbert_index([F.col("cell")[axis] for axis in range(len(dimensions))], bits)
-    return cells.select(index.alias("curve_index"), "document")
+    cells = docs.withColumn(column, F.array(*in_parallel(docs.sparkSession, quantisers)))
+    coordinates = [F.col(column)[axis] for axis in range(len(dimensions))]
+    return cells.withColumn(column, hilbert_index(coordinates, bits))
 
 
 def _zones(stored: DataFrame, dimensions: Sequence[str]) -> DataFrame:

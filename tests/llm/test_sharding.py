@@ -1,6 +1,7 @@
 """Shards follow a true Hilbert curve, are balanced, keep every row and let readers skip files."""
 
 import itertools
+import re
 import zlib
 from collections import Counter
 from datetime import date
@@ -9,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bankmart.llm import sharding
 from bankmart.llm.bins import equal_weight_bin
 from bankmart.llm.hilbert import hilbert_index
 from bankmart.llm.queries import shard_placements
 from bankmart.llm.sharding import stored_size, write_shards
 from tests.builders import table
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.samples import sample_rows
 
 
@@ -77,6 +79,20 @@ def test_bytes_are_balanced_even_if_one_cell_holds_most_rows(spark, tmp_path, as
     assert_runs_of_the_curve(placed.collect())
 
 
+def test_cells_and_cuts_are_found_without_the_texts(spark, sample_dir, tmp_path, monkeypatch):
+    inputs = []
+
+    def watched(rows, value, weight, bins):
+        inputs.append(rows.select(value, weight))
+        return equal_weight_bin(rows, value, weight, bins)
+
+    monkeypatch.setattr(sharding, "equal_weight_bin", watched)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    write_shards(docs, str(tmp_path), ["lang", "n_chars"], shards=2)
+    scans = [re.search("ReadSchema: .*", plan_of(rows, "formatted"))[0] for rows in inputs]
+    assert len(scans) == 3 and not any("text" in scan for scan in scans)
+
+
 def test_odd_rows_come_back_whole(odd_docs, tmp_path, as_on_a_cluster):
     docs = odd_docs.withColumns({"n_chars": F.length("text"), "lang": F.lit(None).cast("string")})
     placed = write_shards(docs, str(tmp_path), ["n_chars", "lang", "shard"], shards=20).read()
