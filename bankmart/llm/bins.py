@@ -1,11 +1,11 @@
 """Cutting the values of a column, in their order, into bins of exactly computed, equal weight."""
 
 import itertools
-from typing import Any
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
 from bankmart.operators.partitioning import SLICE, with_ordered_slices
 from bankmart.session import summary_table
@@ -31,28 +31,24 @@ def equal_weight_bin(rows: DataFrame, value: Column, weight: Column, bins: int)
     twice_middle = (2 * up_to_here - F.col("weight")).cast("decimal(20, 0)")
     number = F.call_function("div", twice_middle * bins, F.lit(2 * total)).cast("int")
     binned = sliced.join(F.broadcast(slice_starts), SLICE).withColumn("bin", number)
-    numbers, lowest = zip(*sorted(binned.groupBy("bin").agg(F.min("value")).collect()))
-    edges = [_literal(edge, weights.schema["value"].dataType) for edge in lowest[1:]]
-    return F.get(F.lit(list(numbers)), _edges_reached(edges, value))
+    lowest = F.to_json(F.struct(F.min("value").alias("value")))
+    numbers, edges = zip(*sorted(binned.groupBy("bin").agg(lowest).collect()))
+    inner_edges = _constant(edges[1:], StructType([weights.schema["value"]]))["value"]
+    reached = _edges_reached(inner_edges, len(edges), value)
+    return F.get(_constant(map(str, numbers), IntegerType()), reached)
 
 
-def _edges_reached(edges: list[Column], value: Column) -> Column:
-    """How many of the ascending edges are at most the value, by bisection."""
-    if not edges:
-        return F.lit(0)
-    ordered = F.array(*edges)
+def _constant(json_items: Iterable[str], kind: DataType) -> Column:
+    """An array that the optimizer folds into one literal. ``lit`` would call the JVM per item."""
+    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(kind))
+
+
+def _edges_reached(edges: Column, at_most: int, value: Column) -> Column:
+    """How many of the ascending edges are no greater than the value, by bisection."""
 
     def advance(reached: Column, stride: Column) -> Column:
         further = reached + stride
-        return F.when(F.get(ordered, further - 1) <= value, further).otherwise(reached)
+        return F.when(F.get(edges, further - 1) <= value, further).otherwise(reached)
 
-    strides = [1 << bit for bit in reversed(range(len(edges).bit_length()))]
+    strides = [1 << bit for bit in reversed(range(at_most.bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _literal(value: Any, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        parts = zip(value, kind)
-        fields = (_literal(part, field.dataType).alias(field.name) for part, field in parts)
-        return F.struct(*fields)
-    return F.lit(value).cast(kind)

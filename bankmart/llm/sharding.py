@@ -83,9 +83,9 @@ def write_shards(
     """Write all rows to a new folder, in curve order, cut into ``shards`` consecutive runs.
 
     Each dimension is quantised by rank into ``2**bits`` cells, null first, so it may be skewed and
-    of any sortable type. Rows in one cell go by ``doc_id``, and a cut may fall among them. The
-    cells and cuts come from passes over the metadata; the texts are shuffled once, and a shard has
-    as many files as it takes to keep tasks even.
+    of any sortable type. Rows in one cell go by ``doc_id``, and a cut may fall among them. Cells
+    and cuts are found on narrow rows; the texts are shuffled once, in runs of equal bytes, so a
+    large shard has many files.
 
     Rows that are equal in cell and id (null included) stay in one shard, in no set order, which is
     the only thing that can upset the balance. With fewer rows than shards, some shards are empty.
@@ -97,22 +97,24 @@ def write_shards(
     weights = {"rows": F.lit(1), "bytes": stored_size(F.col("text"))}
     if balance not in weights or shards < 1:
         raise ValueError("ask for at least one shard, balanced by 'rows' or by 'bytes'")
-    spark, index = docs.sparkSession, unique_name("index")
+    spark, index, origin = docs.sparkSession, unique_name("index"), unique_name("origin")
     indexed = _with_curve_index(docs, index, dimensions, bits)
     shard = equal_weight_bin(indexed, F.struct(index, "doc_id"), weights[balance], shards)
-    rows = indexed.select(
+
+    # Long texts may be neighbours on the curve, so tasks get equal bytes rather than equal rows.
+    # The partition that a row comes from lets a task's run end among equal rows.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    traced = indexed.withColumn(origin, F.spark_partition_id())
+    task = equal_weight_bin(traced, F.struct(index, "doc_id", origin), weights["bytes"], tasks)
+    dealt = traced.select(
         F.col(index).alias("curve_index"),
         F.struct(*map(quoted, docs.columns)).alias("document"),
         shard.alias("shard"),
+        task.alias("task"),
     )
-    order = [F.col("curve_index"), _field("doc_id")]
-    (
-        rows.withColumn("origin", F.spark_partition_id())  # lets a file end among equal rows
-        .repartitionByRange(*order, "origin")
-        .drop("origin")
-        .sortWithinPartitions("shard", *order)
-        .write.parquet(f"{folder}/rows", partitionBy="shard", compression="zstd")
-    )
+    rows = dealt.repartitionById(tasks, "task").drop("task")
+    in_order = rows.sortWithinPartitions("shard", "curve_index", _field("doc_id"))
+    in_order.write.parquet(f"{folder}/rows", partitionBy="shard", compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _zones(stored, dimensions).write.parquet(f"{folder}/zones")
     layout = {"dimensions": list(dimensions), "schema": rows.schema.jsonValue()}

@@ -59,7 +59,7 @@ def test_the_sample_documents_fill_sixteen_shards_evenly(spark, sample_dir):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "id div 64 AS y")
-    shards = write_shards(grid, str(tmp_path), ["x", "y"], shards=16)
+    shards = write_shards(grid.withColumn("text", F.lit("")), str(tmp_path), ["x", "y"], 16)
     assert len(shards.files_within({"x": (3, 9)})) == len(shards.files_within({"y": (3, 9)})) == 4
     box = {"x": (3, 9), "y": (30, 33)}
     assert len(shards.files_within(box)) == 2
@@ -90,7 +90,15 @@ def test_cells_and_cuts_are_found_without_the_texts(spark, sample_dir, tmp_path,
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     write_shards(docs, str(tmp_path), ["lang", "n_chars"], shards=2)
     scans = [re.search("ReadSchema: .*", plan_of(rows, "formatted"))[0] for rows in inputs]
-    assert len(scans) == 3 and not any("text" in scan for scan in scans)
+    *cells_and_cuts, sizes = scans
+    assert len(cells_and_cuts) == 3 and "text" not in "".join(cells_and_cuts) and "text" in sizes
+    assert "from_json" not in plan_of(inputs[-1])
+
+
+def test_files_have_even_bytes_although_long_texts_lie_together(spark, tmp_path):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', if(id < 100, 999, 0)) AS text")
+    placed = write_shards(docs, str(tmp_path), ["doc_id"], shards=1)
+    assert sorted(row.n_rows for row in placed.zones.collect())[:7] == [12, 12, 13, 13, 13, 13, 13]
 
 
 def test_odd_rows_come_back_whole(odd_docs, tmp_path, as_on_a_cluster):
