@@ -101,7 +101,10 @@ def pack_documents(
         return _pack_pool(pool, tiers, np.dtype(vocabulary.id_type))
 
     chunks = texts.mapInArrow(lambda batches: _chunks(batches, vocabulary, tiers.longest), _CHUNKS)
-    dealt = chunks.withColumn("pool", F.pmod(F.xxhash64(*chunks.columns), F.lit(pools)))
+    pool = F.pmod(F.xxhash64(*chunks.columns), F.lit(pools)).cast("int")
+    # Taking turns gives every task as many pools, where hashing would give some twice their share.
+    tasks = min(pools, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = chunks.withColumn("pool", pool).repartitionById(tasks, "pool")
     return dealt.groupBy("pool").applyInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
