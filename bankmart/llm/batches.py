@@ -23,9 +23,9 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (rows for _, rows in runs(offsets_of(sizes)[:-1] // limit))
 
 
-def bounded_slices(texts: pa.Array) -> Iterator[slice]:
+def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Stretches of whole texts that are small enough to work on at once."""
-    return slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.columns import or_zero
 from bankmart.llm.batches import bounded_slices, cut_binary, flat_bytes
 from bankmart.workspace import written
 
@@ -26,7 +27,11 @@ MIN_LOG_LIKELIHOOD_RATIO = 9.0
 STEM_LETTERS = 5
 MAX_ENTRIES = 100_000
 
+# Splitting takes some thirty times the memory of the text, and gains nothing from larger slices.
+SPLIT_BYTES = 1 << 20
+
 _MIN_DRIFT = 0.005
+_CLASSES = ("toxic", "clean")
 
 # Words are runs of ASCII letters, digits and non-ASCII characters, less these marks at their ends.
 _IS_WORD_BYTE = np.array([code > 0x7F or chr(code).isalnum() for code in range(256)])
@@ -77,26 +82,25 @@ def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     text, so that one ranting text cannot make a word look significant.
     """
     tallies = examples.mapInArrow(_count_words, "word string, fold int, toxic long, clean long")
-    sums = (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = written(tallies.groupBy("word", "fold").agg(*sums))
-    by_fold = counts.groupBy("fold").agg(*sums).collect()
-    toxic_words, clean_words = (
-        [1 + sum(row[kind] for row in by_fold if row.fold != out) for out in range(folds + 1)]
-        for kind in ("toxic", "clean")
-    )
+
+    def without_each_fold(kind: str) -> Column:
+        others = (F.col(kind) * (F.col("fold") != out).cast("int") for out in range(folds + 1))
+        return F.array(*map(F.sum, others)).alias(kind)
+
+    def totals(kind: str) -> Column:
+        return F.array(*(or_zero(F.sum(F.col(kind)[out])) + 1 for out in range(folds + 1)))
+
+    counts = written(tallies.groupBy("word").agg(*map(without_each_fold, _CLASSES)))
+    toxic_words, clean_words = counts.agg(*map(totals, _CLASSES)).first()
     shares = [toxic / (toxic + clean) for toxic, clean in zip(toxic_words, clean_words)]
     share = F.get(F.lit(shares), "left_out")
 
-    words = _judged(
-        counts.withColumn("stem", F.substring("word", 1, STEM_LETTERS))
-        .withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(folds))))
-        .where("fold != left_out")
-        .groupBy("left_out", "stem", "word")
-        .agg(*sums),
-        share,
-    )
+    views = counts.select("word", F.posexplode(F.arrays_zip(*_CLASSES)).alias("left_out", "seen"))
+    stem = F.substring("word", 1, STEM_LETTERS).alias("stem")
+    words = _judged(views.select("left_out", stem, "word", "seen.*"), share)
     # A listed word stays a group of its own; the others merge into their stems.
     own_entry = F.when(F.col("listed"), F.col("word")).alias("word")
+    sums = (F.sum(kind).alias(kind) for kind in _CLASSES)
     entries = _judged(words.groupBy("left_out", "stem", own_entry).agg(*sums), share)
     strongest = entries.where("listed").orderBy(F.desc("evidence"), "left_out", "stem", "word")
     listed = strongest.limit(MAX_ENTRIES * (folds + 1)).collect()
@@ -121,7 +125,7 @@ def _look_up(scores: dict[str, float], keys: pa.Array) -> pa.Array:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in bounded_slices(batch["text"]):
+        for rows in bounded_slices(batch["text"], SPLIT_BYTES):
             words = split_words(*flat_bytes(batch["text"][rows]))
             distinct = words.spellings.dictionary_encode()
             texts = np.repeat(np.arange(rows.start, rows.stop), np.diff(words.bounds))

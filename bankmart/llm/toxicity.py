@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from bankmart.llm.batches import bounded_slices, flat_bytes, runs
 from bankmart.llm.corpus import bounded_sample, text_or_empty
-from bankmart.llm.lexicon import Lexicon, learn_lexicons, split_words
+from bankmart.llm.lexicon import SPLIT_BYTES, Lexicon, learn_lexicons, split_words
 from bankmart.llm.segments import Gumbel, maximal_segments
 from bankmart.llm.workers import ship_library
 from bankmart.operators.joins import broadcast_if_small
@@ -112,7 +112,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def find_passages(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, list[Passage]]]:
     """For each text its number of words and its maximal scoring segments."""
-    for rows in bounded_slices(texts):
+    for rows in bounded_slices(texts, SPLIT_BYTES):
         content, text_bounds = flat_bytes(texts[rows])
         words = split_words(content, text_bounds)
         scores = lexicon.log_odds(words.spellings)[words.codes]
