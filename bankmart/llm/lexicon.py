@@ -25,7 +25,7 @@ PRIOR_COUNT = 2.0  # each word's prior count, shared between the classes by thei
 MIN_LOG_ODDS = 2.0
 MIN_LOG_LIKELIHOOD_RATIO = 9.0
 STEM_LETTERS = 5
-MAX_ENTRIES = 100_000
+MAX_ENTRIES = 100_000  # the size of a model, which keeps the entries with the most evidence
 
 # Splitting takes some thirty times the memory of the text, and gains nothing from larger slices.
 SPLIT_BYTES = 1 << 20
