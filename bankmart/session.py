@@ -15,21 +15,15 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting where each expression was built takes several more calls to the JVM apiece.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs make many passes with like plans. These let them share the code generated for them.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 def start_session(app_name: str = "bankmart") -> SparkSession:
     """A session for the command line. Master, memory and folders come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 @contextmanager
