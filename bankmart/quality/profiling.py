@@ -27,14 +27,16 @@ def _columns_and_copies(rows: DataFrame, counted: bool) -> tuple[dict[str, str],
 def column_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
     """Each column's place, its type, and its numbers of present and missing values."""
     columns, copies = _columns_and_copies(rows, counted)
+    total = or_zero(F.sum(copies))
+    nulls = {name: or_zero(F.sum(F.when(F.isnull(name), copies))) for name in columns}
     return rows.agg(
         as_rows(
             {
                 "column_name": name,
                 "column_no": F.lit(place).cast("bigint"),
                 "data_type": data_type.removesuffix("_ntz"),
-                "non_null": or_zero(F.sum(F.when(F.isnotnull(name), copies))),
-                "nulls": or_zero(F.sum(F.when(F.isnull(name), copies))),
+                "non_null": total - nulls[name],
+                "nulls": nulls[name],
             }
             for place, (name, data_type) in enumerate(columns.items(), start=1)
         )
