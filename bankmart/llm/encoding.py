@@ -44,6 +44,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by the end id, and each text's offsets."""
         ids, bounds = _encoder(self.definition.value, self.id_type).encode(texts)
+        # The remembered arrays are copied as they grow, and Arrow would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
