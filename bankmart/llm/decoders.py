@@ -9,12 +9,15 @@ import bisect
 import bz2
 import lzma
 import re
+import struct
 import sys
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import zstandard
+
 _URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 # In a form, the blanks beside an escaped colon or equals sign are plus signs.
 _URL_ESCAPE_OR_BLANK = re.compile(rf"{_URL_ESCAPE.pattern}|\+(?=%3[ADad])|(?<=%3[ADad])\+")
@@ -28,13 +31,18 @@ _WIDE_TEXT = re.compile(r"(?:[\x20-\x7E]\x00){15,}[\x20-\x7E]?")
 # Twenty characters hold less than the shortest secret. Mail and PEM files wrap their lines.
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 _WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)*[A-Za-z0-9+/_-]+={0,2}")
-_MAGIC_NUMBER = re.compile("\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ")
+# How each compressed format begins; for zip, that is the header of a deflated member.
+_MAGIC_NUMBER = re.compile(
+    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
+    r"|(?P<xz>\xfd7zXZ)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    r"|(?P<zip>PK\x03\x04[\x00-\xff]{4}\x08\x00[\x00-\xff]{20})"
+)
 
 # A text in which none of these occurs has no layer to take off.
 SIGNS_OF_ENCODING = (_URL_ESCAPE, _UNICODE_ESCAPE, _WIDE_TEXT, _BASE64_RUN, _MAGIC_NUMBER)
 
-_MAX_DICTIONARY_BYTES = 128 << 20
-_FEED_BYTES = 4096
+_MAX_WINDOW_BYTES = 128 << 20
+_FEED_BYTES = 128
 
 
 class Decoded(NamedTuple):
@@ -45,6 +53,29 @@ class Decoded(NamedTuple):
     locate: Callable[[int, int], tuple[int, int]]
 
 
+class _ZstdDecompressor:
+    """Zstandard takes no limit on its output, but one feed cannot grow beyond a few megabytes."""
+
+    def __init__(self) -> None:
+        self._frame = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, feed: bytes, max_length: int) -> bytes:
+        content = self._frame.decompress(feed)
+        self.eof, self.unused_data = self._frame.eof, self._frame.unused_data
+        return content[:max_length]
+
+
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES),
+    "zstd": _ZstdDecompressor,
+    "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
+}
+
+
 def unwrap(text: str, max_size: Callable[[], int]) -> Iterator[Decoded]:
     """Every part of the text that decodes. Decompression stops after ``max_size()`` bytes."""
     yield from _unescape_lines("url", text, _URL_ESCAPE_OR_BLANK, _url_character)
@@ -114,21 +145,19 @@ def _decode_base64(text: str) -> Iterator[Decoded]:
 
 
 def _decompress(text: str, max_size: Callable[[], int]) -> Iterator[Decoded]:
-    formats = {
-        "\x1f": ("gzip", lambda: zlib.decompressobj(16 + zlib.MAX_WBITS)),
-        "x": ("zlib", zlib.decompressobj),
-        "B": ("bzip2", bz2.BZ2Decompressor),
-        "\xfd": ("xz", lambda: lzma.LZMADecompressor(memlimit=_MAX_DICTIONARY_BYTES)),
-    }
+    """Data is fed in small portions, so a damaged stream still gives what precedes the damage."""
     for magic in _MAGIC_NUMBER.finditer(text):
-        encoding, new_decompressor = formats[magic[0][0]]
-        decompressor, content, end = new_decompressor(), bytearray(), magic.start()
+        encoding, content, end = magic.lastgroup, bytearray(), magic.start()
+        if encoding == "zip":
+            # The header ends with the lengths of the name and the extra field that follow it.
+            end = magic.end() + sum(struct.unpack("<HH", magic[0][-4:].encode("latin-1")))
+        decompressor = _DECOMPRESSORS[encoding]()
         while end < len(text) and len(content) < max_size() and not decompressor.eof:
             feed = text[end : end + _FEED_BYTES].encode("latin-1", "replace")
             end += len(feed)
             try:
                 content += decompressor.decompress(feed, max_size() - len(content))
-            except (zlib.error, lzma.LZMAError, OSError):
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
                 break
         if content:
             end -= len(decompressor.unused_data)

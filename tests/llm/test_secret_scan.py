@@ -3,13 +3,16 @@
 import base64
 import bz2
 import gzip
+import io
 import itertools
 import lzma
 import time
+import zipfile
 import zlib
 from urllib.parse import quote, quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,7 +22,7 @@ from bankmart.llm.queries import secret_findings
 from bankmart.llm.secret_scan import PLAIN_KINDS, find_secrets, redact_secrets, secret_spans
 from tests.comparison import assert_rows, rows_of
 from tests.llm.plain_spans import search, summary
-from tests.llm.samples import LONG_TEXT, ODD_DOCUMENTS, documents, sample_rows
+from tests.llm.samples import LONG_TEXT, ODD_DOCUMENTS, documents, prose, sample_rows
 
 KEY = "AKIA" + "MADEUP" * 3
 RULES = {
@@ -38,7 +41,7 @@ TEXT_ENCODINGS = {
     "unicode": lambda data: "".join(f"\\u{byte:04X}" for byte in data).encode(),
     "base64": base64.b64encode,
 }
-COMPRESSIONS = {module.__name__: module.compress for module in (gzip, zlib, bz2, lzma)}
+COMPRESSIONS = {module.__name__: module.compress for module in (gzip, zlib, bz2, lzma, zstandard)}
 
 
 def found_in(text, **options):
@@ -91,11 +94,36 @@ def test_data_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert secret_spans("round and round") == []
 
 
-def test_a_decompression_bomb_is_reported_and_the_scan_goes_on():
-    bomb = base64.b64encode(bz2.compress(bytes(30_000_000))).decode()
+def test_each_member_of_a_zip_archive_is_scanned():
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as members:
+        members.writestr("notes.txt", f"{prose(200, 'notes')} {KEY}")
+        members.writestr("settings/env", f"{prose(200, 'env')} token=made-up-value")
+    blob = base64.b64encode(archive.getvalue()).decode()
+    kinds = ("decoded_access", "decoded_assign")
+    assert found_in(blob) == [(kind, blob, "base64>zip") for kind in kinds]
+
+
+def test_a_stream_with_a_wrong_checksum_still_gives_its_secret():
+    # The damage is made up for the test.
+    damaged = gzip.compress(f"{KEY} {prose(300, 'rest')}".encode())[:-8] + bytes(8)
+    blob = base64.b64encode(damaged).decode()
+    assert found_in(blob) == [("decoded_access", blob, "base64>gzip")]
+
+
+def test_compressed_bytes_that_stand_in_a_text_as_they_are_get_scanned(spark):
+    content = f"{prose(200, 'lead')} {KEY}".encode()
+    texts = [compress(content).decode("latin-1") for compress in COMPRESSIONS.values()]
+    found = find_secrets(documents(spark, enumerate(texts))).collect()
+    assert all("decoded_access" in [span.kind for span in row.spans] for row in found)
+
+
+@pytest.mark.parametrize(("name", "module"), [("bzip2", bz2), ("zstd", zstandard)])
+def test_a_decompression_bomb_is_reported_and_the_scan_goes_on(name, module):
+    bomb = base64.b64encode(module.compress(bytes(30_000_000))).decode()
     hidden = base64.b64encode(KEY.encode()).decode()
     assert found_in(f"{bomb} {hidden}", allowance=100_000) == [
-        ("undecoded", bomb, "base64>bzip2"),
+        ("undecoded", bomb, f"base64>{name}"),
         ("decoded_access", hidden, "base64"),
     ]
 
