@@ -4,23 +4,11 @@ import functools
 import itertools
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 from bankmart.llm.html_blocks import HEADINGS, Block, Element, Page
-
-# Tags, and words in classes, ids and roles, by which sites mark their furniture and their articles.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = re.compile(
-    r"\b(?:ads?|adv|advert\w*|adsense|alert|aside|banner|breadcrumbs?|byline|comments?|commentlist"
-    r"|complementary|consent|contentinfo|cookies?|copyright|discussion|disqus|foot|footer|gdpr"
-    r"|header|legal|login|masthead|menu\w*|meta|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pager|pagination|popup|promo\w*|recommended|related|replies|reply|respond|responses|search"
-    r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|topbar"
-    r"|widgets?)\b"
-)
-_ARTICLE_TAGS = frozenset({"article", "main"})
-_ARTICLE_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+from bankmart.llm.html_marks import FURNITURE_TAGS, marks
 
 # Phrases of notices and small print, which count in blocks of up to so many characters.
 _STOCK_PHRASES = re.compile(
@@ -48,9 +36,12 @@ def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each block, in time proportional to the size of the page."""
     prose_before = [0, *itertools.accumulate(len(b.text) - b.linked for b in page.blocks)]
     ancestries = _ancestries(page, prose_before)
-    headline = _headline(page, ancestries)
-    core = _core(page, ancestries)
+    prose = _own_prose(page, ancestries)
+    core = max(prose, key=prose.get, default=page.elements[0])
+    headline = _headline(page, ancestries, core)
     story = _story(page, ancestries, headline) or core
+    frame = _frame(story if headline is None else page.blocks[headline].element, story)
+    describe = _container_features(page, prose, story)
 
     def features(place: int, block: Block) -> list[str]:
         ancestry = ancestries[block.element]
@@ -68,15 +59,51 @@ def block_features(page: Page) -> list[list[str]]:
             f"{marked},headline={to_headline}",
             f"headline={to_headline}",
             f"story={to_story},core={to_core}",
+            f"frame={frame.tag},{_relation(place, frame)}" if frame else "frame=none",
             nested,
             f"{nested},links={links}",
             f"links={links}",
             *_text_features(block.text),
+            *describe(ancestry.container),
         ]
 
     return list(itertools.starmap(features, enumerate(page.blocks)))
 
 
+def _container_features(
+    page: Page, prose: Counter[Element], story: Element
+) -> Callable[[Element], list[str]]:
+    """What tells a sidebar, a comment or a masthead from an article where no markup says so.
+
+    That is how the container opens and closes, how much of the prose it holds, and where it lies.
+    """
+    most_prose = max(prose.values(), default=1)
+
+    def kind(place: int) -> str:
+        if not 0 <= place < len(page.blocks):
+            return "edge"
+        block = page.blocks[place]
+        return "links" if 2 * block.linked > len(block.text) else block.element.tag
+
+    @functools.cache
+    def describe(container: Element) -> list[str]:
+        role = "story" if container is story else _relation(container.first, story)
+        outer = container.parent or container
+        traits = {
+            "container": container.tag,
+            "share": (16 * prose[container] // most_prose).bit_length(),
+            "blocks": min((container.end - container.first).bit_length(), 4),
+            "opens": kind(container.first),
+            "closes": kind(container.end - 1),
+            "follows": kind(container.first - 1),
+            "precedes": kind(container.end),
+            "outer_opens": kind(outer.first),
+        }
+        return [f"{role},{name}={value}" for name, value in traits.items()]
+
+    return describe
+
+
 def _text_features(text: str) -> list[str]:
     stock = len(text) <= _SHORT_BLOCK and _STOCK_PHRASES.search(text.lower()) is not None
     words = min(text.count(" ").bit_length(), 6)
@@ -87,14 +114,6 @@ def _relation(place: int, element: Element) -> str:
     return "before" if place < element.first else "inside" if place < element.end else "after"
 
 
-@functools.lru_cache(maxsize=4096)
-def _marks(tag: str, names: str) -> tuple[bool, bool]:
-    """Whether an element is marked as furniture, and whether as an article."""
-    words = " ".join(_NAME_WORD.findall(f"{names} {tag}" if "-" in tag else names)).lower()
-    furniture = tag in _FURNITURE_TAGS or _FURNITURE_WORDS.search(words) is not None
-    return furniture, tag in _ARTICLE_TAGS or _ARTICLE_WORDS.search(words) is not None
-
-
 def _ancestries(page: Page, prose_before: list[int]) -> _Ancestries:
     body, *elements = page.elements
     titles_before = [0, *itertools.accumulate(_is_title(page, block) for block in page.blocks)]
@@ -105,14 +124,16 @@ def _ancestries(page: Page, prose_before: list[int]) -> _Ancestries:
         has_title = titles_before[element.end] > titles_before[element.first]
         if element.tag == "main" or element.tag == "article" and has_title:
             return True
-        may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
+        may_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
         return may_wrap and has_title and 2 * prose > prose_before[-1]
 
     ancestries = {body: _Ancestry(container=body)}
     for element in elements:
         outer = ancestries[element.parent]
-        furniture, article = _marks(element.tag, element.names)
-        furniture = furniture and not wraps_page(element)
+        furniture, article = marks(element.tag, element.names)
+        # An article within an article is HTML's own way to mark a reader's comment.
+        is_comment = element.tag == "article" and "article" in outer.tags
+        furniture = (furniture or is_comment) and not wraps_page(element)
         ancestries[element] = _Ancestry(
             outer.tags if "-" in element.tag else outer.tags | {element.tag},
             outer.in_furniture or furniture,
@@ -132,7 +153,7 @@ def _is_prose(element: Element) -> bool:
     return element.tag in _PROSE_TAGS or element.tag == "div" and element.end - element.first == 1
 
 
-def _headline(page: Page, ancestries: _Ancestries) -> int | None:
+def _headline(page: Page, ancestries: _Ancestries, core: Element) -> int | None:
     """The place of the block that is most like the article's heading, if any is."""
 
     def likeness(place: int) -> int:
@@ -143,7 +164,9 @@ def _headline(page: Page, ancestries: _Ancestries) -> int | None:
             return 0
         titled = opens_title + (opening in page.title)
         placed = ancestry.in_article + (ancestry.in_article or not ancestry.in_furniture)
-        return is_heading + (block.element.tag == "h1") + 2 * titled + 2 * placed
+        # A site's name may be the page's title and an ``h1`` too, but it does not lead the prose.
+        leads = block.element.tag in ("h1", "h2") and core.first - 1 <= place <= core.first
+        return is_heading + (block.element.tag == "h1") + 2 * titled + 2 * placed + 5 * leads
 
     best = max(range(len(page.blocks)), key=likeness, default=None)
     return best if best is not None and likeness(best) >= 4 else None
@@ -160,12 +183,12 @@ def _prose_by_container(
     ]
 
 
-def _core(page: Page, ancestries: _Ancestries) -> Element:
-    """The element that directly holds the most prose."""
+def _own_prose(page: Page, ancestries: _Ancestries) -> Counter[Element]:
+    """How many characters of prose each element holds directly."""
     prose = Counter()
     for container, characters in _prose_by_container(page, ancestries):
         prose[container] += characters
-    return max(prose, key=prose.get, default=page.elements[0])
+    return prose
 
 
 def _story(page: Page, ancestries: _Ancestries, headline: int | None) -> Element | None:
@@ -178,3 +201,13 @@ def _story(page: Page, ancestries: _Ancestries, headline: int | None) -> Element
     (first, first_size), (second, second_size) = opening[0], opening[-1]
     is_byline = second_size > first_size and first.first <= second.first < first.end
     return second if is_byline else first
+
+
+def _frame(element: Element | None, story: Element) -> Element | None:
+    """The nearest ``article`` or ``main`` around both the element and the story, if any."""
+    while element:
+        holds_story = element.first <= story.first and story.end <= element.end
+        if holds_story and element.tag in ("article", "main"):
+            return element
+        element = element.parent
+    return None

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from bankmart.llm.html_marks import marks
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags that begin a new block, those whose content is never shown as prose, and those without any.
@@ -19,6 +21,10 @@ _UNSHOWN_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Inline tags in which sites also set furniture, and the elements between whose blocks they do so.
+_INLINE_WRAPPERS = frozenset("ins small span".split())
+_LAYOUT_TAGS = frozenset("article body div main section".split())
+
 # A start tag ends these open elements, whose end tags are optional.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADINGS, HEADINGS)
@@ -67,7 +73,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.page = Page()
         self._open, self._open_tags = self.page.elements[:1], Counter()
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._has_text = [], 0, False
         self._link_depth = None  # how many elements were open when the present link began
         self._after_break = False
         self._unshown_tag, self._unshown_tags = None, Counter()  # the outermost, and all open ones
@@ -77,7 +83,7 @@ class _BlockReader(HTMLParser):
             self._unshown_tags[tag] += 1
         elif tag in _UNSHOWN_TAGS or attrs and tag not in _VOID_TAGS and _hides(tag, dict(attrs)):
             self._unshown_tag, self._unshown_tags = tag, Counter([tag])
-        elif tag in _BLOCK_TAGS or "-" in tag:
+        elif tag in _BLOCK_TAGS or "-" in tag or self._is_inline_furniture(tag, attrs):
             self._begin(tag, dict(attrs))
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
@@ -103,6 +109,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unshown_tag:
             self._parts.append(data)
+            self._has_text |= not data.isspace()
             self._after_break &= data.isspace()
             self._linked += len(data.strip()) if self._link_depth else 0
         elif self._unshown_tag == "title":
@@ -118,12 +125,20 @@ class _BlockReader(HTMLParser):
         while self._open:
             self._end_element()
 
+    def _is_inline_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """An advert between paragraphs is a block; a marked word within a sentence is none."""
+        if tag not in _INLINE_WRAPPERS:
+            return False
+        if self._open_tags[tag]:  # its end tag would otherwise close the outer one
+            return True
+        between_blocks = self._open[-1].tag in _LAYOUT_TAGS and not self._has_text
+        return between_blocks and marks(tag, _names(dict(attrs)))[0]
+
     def _begin(self, tag: str, attributes: dict[str, str | None]) -> None:
         self._end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
             self._end_element()
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        element = Element(tag, names, self._open[-1], len(self.page.blocks))
+        element = Element(tag, _names(attributes), self._open[-1], len(self.page.blocks))
         self.page.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -139,7 +154,11 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.page.blocks.append(Block(text, min(self._linked, len(text)), self._open[-1]))
-        self._parts, self._linked, self._after_break = [], 0, False
+        self._parts, self._linked, self._has_text, self._after_break = [], 0, False, False
+
+
+def _names(attributes: dict[str, str | None]) -> str:
+    return " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
 
 
 def _hides(tag: str, attributes: dict[str, str | None]) -> bool:

@@ -1,7 +1,7 @@
 """Labelled pages for users who have none of their own, composed in the web's common layouts.
 
 The words are filler, so a model learns nothing from these pages but structure. Each page is marked
-up with semantic tags, with telling class names, with neither, or as a table.
+up with semantic tags, with telling class names, with neither, in a mix of these, or as a table.
 """
 
 import random
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.session import summary_table
 
-STARTER_PAGES = 800
+STARTER_PAGES = 1000
 
-_MANNERS = ("semantic", "named", "anonymous", "table")
+_MANNERS = ("semantic", "named", "anonymous", "mixed", "table")
 
 # For each part of a page, its semantic tag and some class names that sites give it.
 _PARTS = {
@@ -91,6 +91,8 @@ class _Composer:
             body += self.sometimes(0.03, self.part("sidebar", self.links())) + self.passage()
         if self.dice.random() < 0.35:
             body = self.part("body", body)
+            if self.manner in ("semantic", "named") and self.dice.random() < 0.25:
+                body += self.advert() + self.part("body", self.paragraph() + self.passage())
         tail = self.sometimes(0.3, self.part("sharing", self.links()))
         tail += self.sometimes(0.1, self.comments())
         if self.manner == "table" and self.dice.random() < 0.7:
@@ -149,10 +151,11 @@ class _Composer:
 
     def part(self, name: str, content: str) -> str:
         tag, classes = _PARTS[name]
-        if self.manner == "semantic" and tag not in ("div", "section") or tag == "form":
+        manner = self.dice.choice(_MANNERS[:3]) if self.manner == "mixed" else self.manner
+        if manner == "semantic" and tag not in ("div", "section") or tag == "form":
             return f"<{tag}>{content}</{tag}>"
-        if self.manner in ("semantic", "named"):
-            tag = tag if self.manner == "semantic" else "div"
+        if manner in ("semantic", "named"):
+            tag = tag if manner == "semantic" else "div"
             return f'<{tag} class="{self.dice.choice(classes)}">{content}</{tag}>'
         return f"<div>{content}</div>"
 

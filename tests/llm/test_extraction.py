@@ -18,6 +18,7 @@ from bankmart.llm.queries import page_main_texts
 from bankmart.llm.starter_pages import compose_page, starter_pages
 from tests.builders import table
 from tests.comparison import assert_rows
+from tests.llm import site_layouts
 from tests.llm.samples import LONG_TEXT, prose, sample_rows, with_clashing_columns
 
 # These pages and their comments are made up for the test.
@@ -78,6 +79,8 @@ def test_an_item_that_says_nothing_takes_after_its_neighbours():
         ("<div hidden><div>x</div>y</div>a<button>b</button><svg><svg/>z</svg>", ["a"]),
         ("<ul><li hidden>x</ul>a<div><button>y</div>b", ["a", "b"]),
         ("</div></p>a<![odd]>b<div", ["ab"]),
+        ('<span class="ad"><span>a</span>b</span>c <span class="ad">d</span>', ["a", "b", "c d"]),
+        ('<pre><span class="comment"># a</span> b</pre>', ["# a b"]),
     ],
 )
 def test_blocks_are_what_a_browser_would_show(source, blocks):
@@ -92,6 +95,12 @@ def test_hand_written_layouts_give_just_the_article(model, layout, title):
 
 def test_held_out_composed_pages_are_nearly_all_right(model):
     pages = [compose_page(random.Random(f"held out {number}")) for number in range(300)]
+    assert np.mean([main_text(source, model) == text for source, text in pages]) > 0.93
+
+
+@pytest.mark.parametrize("layout", site_layouts.LAYOUTS)
+def test_wordy_furniture_is_left_out_in_layouts_of_other_sites(model, layout):
+    pages = site_layouts.pages_in(layout, 100)
     assert np.mean([main_text(source, model) == text for source, text in pages]) > 0.85
 
 
@@ -101,7 +110,7 @@ def test_broken_markup_never_raises(model, source):
     main_text(source, model)
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<h1>x", "</p>", "<b>", "9"])
+@pytest.mark.parametrize("unit", ["<div>x", "<h1>x", "</p>", "<b>", "9", "<ins class=ad>x"])
 def test_time_is_linear_on_hostile_pages(model, unit):
     start = time.process_time()
     main_text("&#" + unit * 20_000, model)
