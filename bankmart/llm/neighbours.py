@@ -25,11 +25,11 @@ from bankmart.llm.workers import ship_library
 
 BLOCK_COMPONENTS = 4 << 20  # 32 MB in double precision
 
-_TILE_QUERIES, _TILE_CANDIDATES = 128, 4096
-_COMPONENTS_PER_RECOUNT = 1 << 20
+_TILE_QUERIES, _TILE_CANDIDATES = 512, 1024
+_COMPONENTS_PER_RECOUNT = 1 << 16
 _ROWS_PER_BATCH = 10_000
 _LARGEST_CODE = 127
-_ROUNDING_SLACK = 1e-9
+_ROUNDING_SLACK = 1e-6  # relative to a vector's norm; covers comparisons in single precision
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _RANKED = _MATCHES.insert(1, pa.field("rank", pa.int32()))
@@ -54,6 +54,11 @@ class Quantised(NamedTuple):
         residuals = scales * np.linalg.norm(scaled - codes, axis=1) + _ROUNDING_SLACK * norms
         return cls(ids, vectors, codes, scales, norms, residuals)
 
+    def longest_first(self) -> "Quantised":
+        """The likeliest winners come early, and the vectors of a tile have like errors."""
+        order = np.argsort(-self.norms, kind="stable")
+        return Quantised(*(values[order] for values in self))
+
     def tiles(self, size: int) -> Iterator["Quantised"]:
         for first in range(0, len(self.ids), size):
             yield Quantised(*(values[first : first + size] for values in self))
@@ -74,10 +79,10 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("ask for at least one neighbour")
     ship_library(corpus.sparkSession)
-    queries, corpus = _usable(queries), _usable(corpus)
     query_blocks = _blocks_needed(queries, block_components)
     to_fill_cores = math.ceil(corpus.sparkSession.sparkContext.defaultParallelism / query_blocks)
     corpus_blocks = max(_blocks_needed(corpus, block_components), to_fill_cores)
+    queries, corpus = _usable(queries), _usable(corpus)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_block(asked, offered, k)
@@ -96,15 +101,33 @@ def nearest_neighbours(
 
 def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray, np.ndarray]:
     """A lower and an upper bound of each inner product, from the codes and Cauchy-Schwarz."""
-    # BLAS has no integer product, but floats hold sums of this size exactly.
-    exact_type = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
-    products = queries.codes.astype(exact_type) @ candidates.codes.astype(exact_type).T
-    estimates = products * np.outer(queries.scales, candidates.scales)
+    estimates = _code_products(queries, candidates) * np.outer(queries.scales, candidates.scales)
     errors = np.outer(queries.norms + queries.residuals, candidates.residuals)
     errors += np.outer(queries.residuals, candidates.norms)
     return estimates - errors, estimates + errors
 
 
+def may_reach(queries: Quantised, candidates: Quantised, floors: np.ndarray) -> np.ndarray:
+    """False for the pairs whose inner product is certainly below the query's floor.
+
+    The tile's largest error is taken off each floor, and the rest is put in units of the codes.
+    A pair then costs one multiplication and one comparison beyond the product of its codes.
+    """
+    errors = (queries.norms + queries.residuals) * candidates.residuals.max()
+    errors += queries.residuals * candidates.norms.max()
+    products, unit = _code_products(queries, candidates), candidates.scales.max()
+    with np.errstate(all="ignore"):
+        products *= (candidates.scales / unit).astype(products.dtype)
+        needed = ((floors - errors) / queries.scales / unit).astype(products.dtype)
+    return ~(products < needed[:, None])
+
+
+def _code_products(queries: Quantised, candidates: Quantised) -> np.ndarray:
+    # BLAS has no integer product, but floats hold sums of this size exactly.
+    exact_type = np.float32 if queries.codes.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
+    return queries.codes.astype(exact_type) @ candidates.codes.astype(exact_type).T
+
+
 def _usable(table: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     nonzero = F.exists("embedding", lambda component: component != 0)
@@ -113,7 +136,8 @@ def _usable(table: DataFrame) -> DataFrame:
 
 
 def _blocks_needed(table: DataFrame, block_components: int) -> int:
-    return math.ceil((table.agg(F.sum(F.size("embedding"))).first()[0] or 1) / block_components)
+    components = table.agg(F.sum(F.array_size("embedding"))).first()[0]
+    return math.ceil((components or 1) / block_components)
 
 
 def _one_of(blocks: int) -> Column:
@@ -143,7 +167,7 @@ def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found = []
     if asked.num_rows and offered.num_rows:
-        corpus = Quantised.of(*_without_surplus_copies(*_matrix(offered), k))
+        corpus = Quantised.of(*_without_surplus_copies(*_matrix(offered), k)).longest_first()
         for queries in Quantised.of(*_matrix(asked)).tiles(_TILE_QUERIES):
             matches = [
                 (query_id, -negated_id, score)
@@ -169,27 +193,40 @@ def _without_surplus_copies(
 
 
 def _best(queries: Quantised, corpus: Quantised, k: int) -> list[list[tuple[float, int]]]:
-    """For each query a heap of its best scores and negated ids, with the worst on top."""
+    """For each query a heap of its best scores and negated ids, with the worst on top.
+
+    The corpus comes longest first, so the search ends where no vector is long enough to win.
+    """
     heaps = [[] for _ in queries.ids]
+    floors = _certain_floors(queries, next(corpus.tiles(_TILE_CANDIDATES)), k)
     for candidates in corpus.tiles(_TILE_CANDIDATES):
-        lower, upper = product_bounds(queries, candidates)
-        own = queries.ids[:, None] == candidates.ids
-        lower[own] = -np.inf
-        floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-        if len(candidates.ids) >= k:
-            floors = np.fmax(floors, np.partition(lower, -k, axis=1)[:, -k])
-        rows, columns = np.nonzero(~(own | (upper < floors[:, None])))
+        if ((queries.norms + queries.residuals) * candidates.norms[0] < floors).all():
+            break
+        survivors = np.flatnonzero(may_reach(queries, candidates, floors))
+        rows, columns = np.divmod(survivors, len(candidates.ids))
         scores = _exact_products(queries.vectors, rows, candidates.vectors, columns)
-
-        order = np.lexsort((candidates.ids[columns], -scores, rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        best = (rows[order], scores[order], candidates.ids[columns[order]])
-        for row, score, vec_id in zip(*(values.tolist() for values in best)):
-            push = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
-            push(heaps[row], (score, -vec_id))
+        wins = ~(scores < floors[rows]) & (candidates.ids[columns] != queries.ids[rows])
+        rows, scores, ids = rows[wins], scores[wins], candidates.ids[columns[wins]]
+
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        for row, score, vec_id in zip(*(values[best].tolist() for values in (rows, scores, ids))):
+            heap = heaps[row]
+            (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -vec_id))
+            if len(heap) == k:
+                floors[row] = heap[0][0]
     return heaps
 
 
+def _certain_floors(queries: Quantised, candidates: Quantised, k: int) -> np.ndarray:
+    """For each query a score that ``k`` of the candidates reach for certain, or minus infinity."""
+    if len(candidates.ids) < k:
+        return np.full(len(queries.ids), -np.inf)
+    lower, _ = product_bounds(queries, candidates)
+    lower[queries.ids[:, None] == candidates.ids] = -np.inf
+    return np.partition(lower, -k, axis=1)[:, -k].copy()
+
+
 def _exact_products(
     left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from bankmart.llm.neighbours import Quantised, nearest_neighbours, product_bounds
+from bankmart.llm.neighbours import Quantised, may_reach, nearest_neighbours, product_bounds
 from bankmart.llm.queries import embedding_neighbours
 from bankmart.sqltext import load_sql
 from tests.builders import table
@@ -34,6 +34,22 @@ def test_the_bounds_hold_the_true_product_and_are_tight(width):
     assert (upper - lower < 0.06 * np.outer(coded.norms, coded.norms)).all()
 
 
+@pytest.mark.parametrize("width", [1, 64, 1500])
+@pytest.mark.parametrize("decades", [0, 30])
+def test_the_screen_passes_every_pair_that_reaches_its_floor(width, decades):
+    dice = np.random.default_rng(width)
+    points = dice.normal(size=(200, width)) * 10.0 ** dice.uniform(-decades, decades, (200, 1))
+    coded, products = Quantised.of(np.arange(200), points), points @ points.T
+    for floors in (*np.sort(products).T[::19], np.full(200, -np.inf)):
+        assert may_reach(coded, coded, floors)[products >= floors[:, None]].all()
+
+
+def test_the_screen_leaves_few_pairs_to_recount():
+    points = np.random.default_rng(0).normal(size=(1000, 64))
+    coded, twentieth = Quantised.of(np.arange(1000), points), np.sort(points @ points.T)[:, -20]
+    assert may_reach(coded, coded, twentieth).mean() < 0.04
+
+
 def test_the_sample_embeddings_match_the_sql(spark, sample_dir):
     expected = sql_rows(load_sql("llm/embedding_neighbours"), sample_dir, "embeddings")
     assert_rows(embedding_neighbours(spark, sample_dir), expected)
