@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from bankmart import schema, star
 from bankmart.functions.dates import midnight
 from bankmart.operators.dedup import count_copies
-from bankmart.operators.mapping import Step, run_step, stack_tables
+from bankmart.operators.mapping import Step, Tables, run_step, stack_tables
 from bankmart.plans import cleaning
 from bankmart.plans.profiles import BASIC, CONFORMED, LENIENT, STRICT, CleaningProfile
 from bankmart.plans.steps import PluggedStep, run_steps
 from bankmart.quality import profiling
 from bankmart.quality.star_audits import require_sound_keys
 from bankmart.reports.spending import amount_by_age
+from bankmart.session import in_parallel, summary_table
 from bankmart.sources import deliveries
 from bankmart.sources.csv_format import STANDARD_CSV, CsvDialect
 from bankmart.sources.feed import null_missing_tokens, read_feed
 from bankmart.sources.targets import CsvFolder, Target, replace_tables
 from bankmart.star import Star
-from bankmart.workspace import checkpointed, written, written_with_figures
+from bankmart.workspace import checkpointed, written_with_figures
 
 log = logging.getLogger(__name__)
 
@@ -99,29 +100,41 @@ def basic_load(
     ``column_profile``, ``duplicate_profile`` and ``text_profile`` for the stages ``raw`` and
     ``cleaned``; ``negative_ages``, which should be empty; and ``amount_by_age``.
     """
-    feed = written(count_copies(null_missing_tokens(read_feed(spark, csv_path, dialect))))
-    load = _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
+    raw = null_missing_tokens(read_feed(spark, csv_path, dialect))
+    feed, figures = written_with_figures(count_copies(raw), **profiling.count_figures(raw.columns))
+
+    def clean() -> LoadResult:
+        return _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
+
+    def profile_raw_text() -> DataFrame:
+        by_column = profiling.text_profile(feed, schema.TEXT_COLUMNS, counted=True)
+        return summary_table(spark, by_column.collect(), dict(by_column.dtypes))
+
+    load, raw_text = in_parallel(spark, [clean, profile_raw_text])
+    cleaned_text = profiling.text_profile(load.rows, schema.TEXT_COLUMNS)
     findings = {
-        **_profiles(feed, load.rows),
+        "text_profile": _by_stage(raw_text, cleaned_text),
         "negative_ages": load.rows.where(F.col("age") < 0),
         "amount_by_age": amount_by_age(load.rows),
     }
-    replace_tables([target], findings | BASIC.star(load.rows).tables())
+    writes = [
+        partial(replace_tables, [target], findings | BASIC.star(load.rows).tables()),
+        partial(_store_counts, profiling.count_profiles(raw, figures), load.rows, target),
+    ]
+    in_parallel(spark, writes)
     return load
 
 
-def _profiles(counted_feed: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
-    profilers = {
-        "column_profile": profiling.column_profile,
-        "duplicate_profile": profiling.duplicate_profile,
-        "text_profile": partial(profiling.text_profile, columns=schema.TEXT_COLUMNS),
-    }
-    return {
-        table: stack_tables(
-            {"raw": profile(counted_feed, counted=True), "cleaned": profile(cleaned)}, "stage"
-        )
-        for table, profile in profilers.items()
-    }
+def _store_counts(raw_profiles: Tables, cleaned: DataFrame, target: Target) -> None:
+    """Write the column and duplicate profiles of both stages, from one pass over the clean rows."""
+    aggregates = profiling.count_figures(cleaned.columns)
+    figures = count_copies(cleaned).agg(*aggregates.values()).first()
+    after = profiling.count_profiles(cleaned, dict(zip(aggregates, figures)))
+    replace_tables([target], {name: _by_stage(raw_profiles[name], after[name]) for name in after})
+
+
+def _by_stage(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    return stack_tables({"raw": raw, "cleaned": cleaned}, "stage").coalesce(1)
 
 
 def lenient_load(

@@ -3,7 +3,8 @@
 Where a function takes ``counted``, that says that the rows are the result of ``count_copies``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,48 +16,70 @@ from bankmart.operators.quantiles import exact_quantiles
 from bankmart.session import summary_table
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_COLUMN_PROFILE = {
+    "column_name": "string",
+    "column_no": "bigint",
+    "data_type": "string",
+    "non_null": "bigint",
+    "nulls": "bigint",
+}
 
 
-def _columns_and_copies(rows: DataFrame, counted: bool) -> tuple[dict[str, str], Column]:
-    """The types of the table's own columns, and how many of its rows each row stands for."""
-    if counted:
-        return dict(rows.drop("copies").dtypes), F.col("copies")
-    return dict(rows.dtypes), F.lit(1)
-
-
-def column_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
+def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's place, its type, and its numbers of present and missing values."""
-    columns, copies = _columns_and_copies(rows, counted)
-    total = or_zero(F.sum(copies))
-    nulls = {name: or_zero(F.sum(F.when(F.isnull(name), copies))) for name in columns}
     return rows.agg(
         as_rows(
             {
                 "column_name": name,
                 "column_no": F.lit(place).cast("bigint"),
                 "data_type": data_type.removesuffix("_ntz"),
-                "non_null": total - nulls[name],
-                "nulls": nulls[name],
+                "non_null": F.count(name),
+                "nulls": F.count("*") - F.count(name),
             }
-            for place, (name, data_type) in enumerate(columns.items(), start=1)
+            for place, (name, data_type) in enumerate(rows.dtypes, start=1)
         )
     )
 
 
-def duplicate_profile(rows: DataFrame, counted: bool = False) -> DataFrame:
+def duplicate_profile(rows: DataFrame) -> DataFrame:
     """One row that counts the surplus copies, and the distinct rows that lack a value."""
-    return (rows if counted else count_copies(rows)).agg(
-        or_zero(F.sum("copies")).alias("total_rows"),
-        F.count("*").alias("distinct_rows"),
-        or_zero(F.sum(F.col("copies") - 1)).alias("duplicate_rows"),
-        or_zero(F.max("copies")).alias("most_copies"),
-        F.count_if(any_of(map(F.isnull, rows.columns))).alias("incomplete_rows"),
-    )
+    figures = _duplicate_figures(rows.columns)
+    return count_copies(rows).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def count_figures(columns: Sequence[str]) -> dict[str, Column]:
+    """Aggregates over ``count_copies`` of a table, for one pass that serves ``count_profiles``."""
+    nulls = (or_zero(F.sum(F.when(F.isnull(name), F.col("copies")))) for name in columns)
+    return _duplicate_figures(columns) | {"nulls": F.array(*nulls)}
+
+
+def count_profiles(rows: DataFrame, figures: Mapping[str, Any]) -> dict[str, DataFrame]:
+    """``column_profile`` and ``duplicate_profile`` of the rows, from their ``count_figures``."""
+    totals = {name: value for name, value in figures.items() if name != "nulls"}
+    by_column = [
+        (name, place, data_type.removesuffix("_ntz"), totals["total_rows"] - nulls, nulls)
+        for place, ((name, data_type), nulls) in enumerate(zip(rows.dtypes, figures["nulls"]), 1)
+    ]
+    spark, total_columns = rows.sparkSession, dict.fromkeys(totals, "bigint")
+    return {
+        "column_profile": summary_table(spark, by_column, _COLUMN_PROFILE),
+        "duplicate_profile": summary_table(spark, [list(totals.values())], total_columns),
+    }
+
+
+def _duplicate_figures(columns: Sequence[str]) -> dict[str, Column]:
+    return {
+        "total_rows": or_zero(F.sum("copies")),
+        "distinct_rows": F.count("*"),
+        "duplicate_rows": or_zero(F.sum(F.col("copies") - 1)),
+        "most_copies": or_zero(F.max("copies")),
+        "incomplete_rows": F.count_if(any_of(map(F.isnull, columns))),
+    }
 
 
 def _count_values(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
     """How often each column holds each value, null included, from one scan and one shuffle."""
-    _, copies = _columns_and_copies(rows, counted)
+    copies = F.col("copies") if counted else F.lit(1)
     texts = (F.col(name).cast("string") for name in columns)
     as_text = rows.select(copies.alias("_copies"), *texts)
     stacked = as_text.unpivot("_copies", list(columns), "column_name", "value_text")

@@ -158,6 +158,25 @@ def test_the_basic_load_stores_its_findings_beside_the_star(spark, csv_of, targe
     assert_rows(target.read("amount_by_age"), [(36, 3, 20.0)])
 
 
+@pytest.mark.parametrize(
+    ("records", "raw", "cleaned"),
+    [
+        ([], (0, 0, 0, 0, 0), (0, 0, 0, 0, 0)),
+        (
+            [{"transaction_date": day} for day in ("13/8/23", "13/08/23", "nan", "nan", "")],
+            (5, 3, 2, 3, 1),
+            (2, 1, 1, 2, 0),
+        ),
+    ],
+)
+def test_the_basic_load_counts_copies_at_each_stage(spark, csv_of, target, records, raw, cleaned):
+    loads.basic_load(spark, csv_of(*records), target)
+    assert_rows(target.read("duplicate_profile"), [("raw", *raw), ("cleaned", *cleaned)])
+    days = target.read("column_profile").where("column_name = 'transaction_date'")
+    expected = [("raw", cleaned[0], raw[0] - cleaned[0]), ("cleaned", cleaned[0], 0)]
+    assert_rows(days.select("stage", "non_null", "nulls"), expected)
+
+
 @pytest.mark.parametrize(
     ("rows", "sizes"),
     [((*PAYMENTS, {"amount": "junk"}), [4, 4, 2]), (({"customer_dob": "1/1/20"},), [0, 0, 0])],
