@@ -76,13 +76,21 @@ def drop_contaminated(
 def cut_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
 ) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut out of the text."""
-    key, spans = unique_name("key"), unique_name("spans")
-    found = find_contamination(docs, benchmark, width).where("n_hit > 0")
-    marks = written(found.select(F.col("key").alias(key), F.col("spans").alias(spans)))
-    marked = docs.join(marks, document_key() == F.col(key), "left")
-    rest = F.when(F.col(spans).isNotNull(), _without_words(F.col("text"), F.col(spans)))
-    return with_text(marked, rest).drop(key, spans)
+    """All rows, with each hit word and the separators after it cut out of the text.
+
+    A cut brings together the words on either side, which may then form a window. The texts that
+    were cut, and only those, are therefore scanned again until no window occurs.
+    """
+    key, spans, clean = unique_name("key"), unique_name("spans"), []
+    while True:
+        found = find_contamination(docs, benchmark, width)
+        marks = written(found.where("n_hit > 0").select("key", "spans"))
+        if marks.isEmpty():
+            return functools.reduce(DataFrame.union, clean, docs)
+        clean.append(without_documents(docs, marks))
+        marked = docs.join(marks.toDF(key, spans), document_key() == F.col(key))
+        rest = _without_words(F.col("text"), F.col(spans))
+        docs = written(with_text(marked, rest).drop(key, spans))
 
 
 def _words() -> Column:

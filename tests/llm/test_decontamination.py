@@ -94,6 +94,13 @@ def test_only_the_hit_words_are_cut(spark):
     assert_rows(cut.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_a_window_that_a_cut_closes_up_is_cut_too(spark):
+    interrupted = (1, f"Before {TWELVE.replace('six', 'six word')} after")
+    docs = with_clashing_columns(documents(spark, [interrupted, interrupted, (2, "A word less")]))
+    cut = cut_contamination(docs, benchmark(spark))
+    assert_rows(cut.select("doc_id", "text"), [*[(1, "Before after")] * 2, (2, "A less")])
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert find_contamination(no_docs, benchmark(spark)).isEmpty()
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_DOCUMENTS)
