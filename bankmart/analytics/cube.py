@@ -1,13 +1,14 @@
 """The spending cube: every subtotal over year, gender, age group and balance band."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions import measures
 from bankmart.reports.rollup import customer_profiles, spend_per_customer, with_customer_bands
 from bankmart.star import Star
 
-_CUSTOMER_DIMENSIONS = ("gender", "age_group", "balance_category")
+_BANDS = ("age_group", "balance_category")
+_CUSTOMER_DIMENSIONS = ("gender", *_BANDS)
 DIMENSIONS = ("year", *_CUSTOMER_DIMENSIONS)
 
 
@@ -17,23 +18,57 @@ def spending_cube(star: Star) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for the omitted ``DIMENSIONS``, which tells a subtotal's null
     from a null gender.
 
-    ``DataFrame.cube`` with a distinct count would shuffle every customer sixteen times over. The
-    join has already brought each customer's rows together, so they are reduced to one per cell
-    right there, and only the cells' totals move on.
+    ``DataFrame.cube`` with a distinct count would hold and shuffle every customer sixteen times
+    over. Instead, a customer's first row in each cell is marked. Marks add up like any other
+    measure, so customers are summed away before the rows are repeated for the subtotals.
     """
     profiles = customer_profiles(with_customer_bands(star.customers), _CUSTOMER_DIMENSIONS)
     yearly = spend_per_customer(star.dated_transactions("year"), ["year"])
+    first_year = F.row_number().over(Window.partitionBy("customer_id").orderBy("year")) == 1
+    totals = (
+        yearly.withColumn("first_year", first_year)
+        .join(_with_first_marks(profiles), "customer_id")
+        .groupBy(*DIMENSIONS, "first_year", "first_profile")
+        .agg(F.count("*").alias("customers"), *measures.combined_spend(weight="copies"))
+    )
+
+    rolled_up, year_omitted = F.col("rolled_up"), 2 ** len(_CUSTOMER_DIMENSIONS)
+    first_profile = F.get("first_profile", rolled_up % year_omitted)
+    first_in_cell = first_profile & (F.col("first_year") | (rolled_up < year_omitted))
+    customers = F.sum(F.when(first_in_cell, F.col("customers")))
     cell = ("rolled_up", *DIMENSIONS)
     return (
-        _in_every_subtotal(yearly.join(profiles, "customer_id"))
-        .groupBy("customer_id", *cell)
-        .agg(*measures.combined_spend(weight="copies"))
+        _in_every_subtotal(totals)
         .groupBy(*cell)
-        .agg(F.count("*").alias("unique_customers"), *measures.combined_spend())
+        .agg(customers.alias("unique_customers"), *measures.combined_spend())
         .select(*cell, "transaction_count", "unique_customers", "total_amount")
     )
 
 
+def _with_first_marks(profiles: DataFrame) -> DataFrame:
+    """Add the array ``first_profile``, with a mark for each ``rolled_up`` from 0 to 7.
+
+    A mark says that no earlier profile of the customer agrees in the dimensions that are kept. Both
+    windows share one sort, and remember only pairs of bands, however many genders a customer has.
+    """
+    bands = F.struct(*_BANDS)
+    windows = {
+        "earlier_of_gender": Window.partitionBy("customer_id", "gender").orderBy(*_BANDS),
+        "earlier": Window.partitionBy("customer_id").orderBy("gender", *_BANDS),
+    }
+    # The first window alone would shuffle by gender too, which suits neither the other nor a join.
+    rows, marks = profiles.repartition("customer_id"), []
+    for name, window in windows.items():
+        preceding = window.rowsBetween(Window.unboundedPreceding, -1)
+        rows, seen = rows.withColumn(name, F.collect_set(bands).over(preceding)), F.col(name)
+        marks += [
+            ~F.array_contains(seen, bands),
+            *(~F.array_contains(seen[band], F.col(band)) for band in _BANDS),
+            F.size(seen) == 0,
+        ]
+    return rows.select(*profiles.columns, F.array(*marks).alias("first_profile"))
+
+
 def _in_every_subtotal(rows: DataFrame) -> DataFrame:
     """Each row once per value of ``rolled_up``, with the dimensions that this omits made null."""
     subtotals = F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1).cast("bigint"))

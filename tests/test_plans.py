@@ -89,6 +89,13 @@ def test_the_cube_shuffles_no_customer_once_its_rows_are_multiplied(spark, odd_d
     assert "customer_id" not in keys
 
 
+def test_the_cube_multiplies_totals_and_never_customers(spark, odd_dir):
+    after, before = plan_of(spending_cube(read_star(spark, odd_dir))).split("Generate")
+    assert "customer_id" not in after
+    assert "customer_id" not in re.search(r"Aggregate\(keys?=\[(.*?)\]", before)[1]
+    assert before.count("Sort [customer_id") == 2
+
+
 def test_each_value_is_parsed_once_whatever_is_filtered(spark, odd_dir):
     screened = screen(read_table(spark, odd_dir, RAW_TRANSACTIONS), CONFORMED)
     code = plan_of(screened.where("reason IS NULL AND age > 30"), "codegen")

@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from bankmart.analytics import retention, rfm, running
+from bankmart.analytics import cube, retention, rfm, running
 from bankmart.plans.loads import conformed_load
 from bankmart.quality.star_audits import join_inflation
 from bankmart.reports import customers, pack, spending, timeline
+from bankmart.reports.rollup import with_customer_bands
 from bankmart.schema import SchemaError
 from bankmart.sources.tables import RAW_TRANSACTIONS, STAGED_TRANSACTIONS, read_star, read_table
 from bankmart.sources.targets import ParquetFolder
@@ -74,6 +76,26 @@ def test_growth_skips_empty_quarters_and_never_divides_by_zero(spark):
     assert_rows(growth.select("quarter_over_quarter_growth"), expected, ordered=True)
 
 
+def test_the_cube_counts_a_customer_with_several_profiles_once_per_cell(spark):
+    profiles = [
+        {"gender": gender, "age": age, "account_balance": balance}
+        for gender, age, balance in product(("F", None), (20, None), (5.0, 2000.0))
+    ]
+    people, spent = [], []
+    for number, own in enumerate(combinations_with_replacement(profiles, 3)):
+        people += [{"customer_id": f"C{number}", **profile} for profile in own]
+        for year in range(2021 + number % 3, 2024):
+            spent += payments(f"C{number}", number, 1, transaction_date=date(year, 1, 1))
+    star = builders.star(spark, people, spent)
+
+    banded = with_customer_bands(star.customers)
+    joined = star.dated_transactions("year").join(banded, "customer_id")
+    plain = joined.cube(*cube.DIMENSIONS).agg(
+        F.count("*"), F.count_distinct("customer_id"), F.sum("amount"), F.grouping_id()
+    )
+    assert_rows(cube.spending_cube(star), [(level, *rest) for *rest, level in rows_of(plain)])
+
+
 def test_reports_finish_on_a_star_whose_plain_join_has_forty_billion_rows(spark):
     size = 200_000
     star = builders.star(spark, [{}], [{"amount": 2.0}])
