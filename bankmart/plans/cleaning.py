@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart import schema
@@ -26,6 +26,12 @@ from bankmart.workspace import written, written_with_figures
 
 CLEANED_COLUMNS = (*schema.FEED_COLUMNS, "age")
 
+# The columns that every profile compares as they were sent.
+_VERBATIM_COLUMNS = ("customer_id", "transaction_id", "gender", "location")
+
+# Marks a screened row that is a copy of no other, whatever the profile.
+_UNIQUE = "_unique"
+
 
 class Reason(str, Enum):
     """Why a row is rejected. A row that breaks several rules gets the first reason listed."""
@@ -66,21 +72,52 @@ def screen(
 
 
 def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> Tables:
-    """``screen`` for several profiles, from one pass that reads each value once in each way."""
-    stored_as, readings, views = {}, {}, {name: [] for name in profiles}
+    """``screen`` of the feed's distinct rows for several profiles, as views of one stored table.
+
+    Each value is read once in each way. The profiles also share the search for copies, so that
+    ``survivors`` neither shuffles nor stores the whole feed again for each of them.
+    """
+    stored_as, readings, views = {}, {}, {name: {} for name in profiles}
     for name, profile in profiles.items():
         rules = dict(zip(map(parsed, schema.DATE_COLUMNS), profile.date_rules()))
         for column, reading in parsers(profile).items():
             shared = stored_as.setdefault((column, rules.get(column)), f"reading_{len(stored_as)}")
             readings[shared] = reading
-            views[name].append(F.col(shared).alias(column))
-    stored = written(feed.withColumns(readings))
+            views[name][column] = F.col(shared)
+
+    rows = _read_distinct_rows(feed, readings)
+    for number, (name, profile) in enumerate(profiles.items()):
+        own = {column: f"{column}_{number}" for column in ("age", "reason")}
+        judged = _with_age_and_reason(rows.withColumns(views[name]), profile)
+        rows = judged.drop(*views[name]).withColumnsRenamed(own)
+        views[name] |= {column: F.col(own_name) for column, own_name in own.items()}
+    stored = written(rows)
     return {
-        name: judge(stored.select(*feed.columns, *views[name]), profile)
-        for name, profile in profiles.items()
+        name: stored.withColumns(view).select(*feed.columns, *view, _UNIQUE)
+        for name, view in views.items()
     }
 
 
+def _read_distinct_rows(feed: DataFrame, readings: dict[str, Column]) -> DataFrame:
+    """Each distinct row with its readings; ``_UNIQUE`` if no other has its text and its numbers.
+
+    Dates are left out of that comparison, as each profile has its own idea of which are equal. The
+    rows come in ranges of customers, so later totals per customer shrink ahead of their shuffles.
+    The ranges cut through a dominant customer.
+    """
+    alike = (*_VERBATIM_COLUMNS, "_numbers")
+    # The window stands between parsing and judging, whose generated code is too long for the JVM
+    # to compile as one method.
+    return (
+        feed.distinct()
+        .withColumn("_numbers", F.hash(*parsed_numbers().values()))
+        .repartitionByRange(*alike)
+        .withColumns(readings)
+        .withColumn(_UNIQUE, F.count("*").over(Window.partitionBy(*alike)) == 1)
+        .drop("_numbers")
+    )
+
+
 def screen_lines(data_lines: DataFrame, profile: CleaningProfile) -> DataFrame:
     """``screen`` for the lines of delivered files, which may also be malformed."""
     # A malformed line must not reach the parser, where it could spoil the lines that follow.
@@ -109,10 +146,13 @@ def parsers(profile: CleaningProfile, stop_on_unreadable: bool = False) -> dict[
 
 def judge(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
     """The second half of ``screen``: add ``age`` and ``reason`` to rows that have been parsed."""
-    years = age.age_at_transaction(*map(parsed, schema.DATE_COLUMNS), profile.repair_same_day)
-    judged = rows.withColumn("age", years).withColumn("reason", _first_broken_rule(profile))
     values = [name for name in map(parsed, schema.FEED_COLUMNS) if name in rows.columns]
-    return computed_once(judged, [*values, "age", "reason"])
+    return computed_once(_with_age_and_reason(rows, profile), [*values, "age", "reason"])
+
+
+def _with_age_and_reason(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
+    years = age.age_at_transaction(*map(parsed, schema.DATE_COLUMNS), profile.repair_same_day)
+    return rows.withColumn("age", years).withColumn("reason", _first_broken_rule(profile))
 
 
 def _first_broken_rule(profile: CleaningProfile) -> Column:
@@ -179,10 +219,19 @@ def thin_out(rows: DataFrame, profile: CleaningProfile) -> DataFrame:
 def survivors(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
     """The screened rows that the profile keeps, as ``CLEANED_COLUMNS``."""
     passing = screened.where(F.isnull("reason"))
-    valid = comparable_rows(passing, profile).distinct().select(*CLEANED_COLUMNS)
+    if _UNIQUE in screened.columns:
+        # These rows are already stored, and only those that may be copies need comparing.
+        unique = passing.where(F.col(_UNIQUE)).select(cleaned_columns(profile))
+        others = written(_without_copies(passing.where(~F.col(_UNIQUE)), profile))
+        return thin_out(unique.unionByName(others), profile)
+    valid = _without_copies(passing, profile)
     return thin_out(written(valid) if profile.outlier_columns else valid, profile)
 
 
+def _without_copies(passing: DataFrame, profile: CleaningProfile) -> DataFrame:
+    return comparable_rows(passing, profile).distinct().select(*CLEANED_COLUMNS)
+
+
 def clean(feed: DataFrame, profile: CleaningProfile, stop_on_unreadable: bool = False) -> DataFrame:
     """The rows of the text feed that the profile keeps, as ``CLEANED_COLUMNS``."""
     return survivors(screen(feed, profile, stop_on_unreadable), profile)

@@ -170,8 +170,11 @@ def compare_reports(
     screened = screen_by_each(feed, profiles)
 
     def report_after(name: str) -> DataFrame:
-        rows = written(survivors(screened[name], profiles[name]))
-        return report(profiles[name].star(rows).with_report_types())
+        profile = profiles[name]
+        rows = survivors(screened[name], profile)
+        # Choosing the newest rows takes a shuffle. Other survivors are a filter on stored rows.
+        star = profile.star(written(rows) if profile.newest_only else rows)
+        return report(star.with_report_types())
 
     reports = in_parallel(feed.sparkSession, [partial(report_after, name) for name in profiles])
     return stack_tables(dict(zip(profiles, reports)), "profile")

@@ -19,6 +19,7 @@ from bankmart.sources.feed import write_feed
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_table
 from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
 from bankmart.star import HISTORY_TABLE, Star
+from bankmart.workspace import written
 from tests import builders
 from tests.builders import feed
 from tests.comparison import assert_rows, rows_of
@@ -102,6 +103,41 @@ def test_only_the_conformed_star_gives_true_totals(spark):
     assert_rows(reports.select("profile", "total_amount"), totals.items())
 
 
+def test_profiles_screened_together_keep_what_each_keeps_alone(spark, as_on_a_cluster):
+    versions = [
+        ({}, {}),
+        ({"amount": "25.0"}, {"amount": "025"}, {"amount": "26"}),
+        ({"amount": "0"}, {"amount": "-0"}),
+        ({"amount": "abc"}, {"amount": "abd"}, {"amount": "nan"}, {"amount": None}),
+        ({}, {"transaction_time": "090000"}, {"account_balance": "500.00"}),
+        ({}, {"transaction_date": "13/08/23"}, {"transaction_date": "8/13/2023"}),
+        ({"customer_dob": "26/11/57"}, {"customer_dob": "26/11/1957"}, {"customer_dob": "abc"}),
+        ({}, {"gender": "T"}, {"location": "pune"}, {"customer_id": None}),
+    ]
+    keys = ({"transaction_id": f"T{no}", "customer_id": f"C{no}"} for no in range(len(versions)))
+    rows = feed(spark, *(key | change for key, own in zip(keys, versions) for change in own))
+    for name, screened in cleaning.screen_by_each(rows, PROFILES).items():
+        alone = rows_of(cleaning.clean(rows, PROFILES[name]))
+        assert_rows(cleaning.survivors(screened, PROFILES[name]), alone)
+
+
+def test_comparing_reports_stores_the_feed_once_for_all_profiles(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(table := written(rows))
+        return table
+
+    for module in (cleaning, diagnostics):
+        monkeypatch.setattr(module, "written", recorded)
+    payments = [{"transaction_id": f"T{no}"} for no in range(20)]
+    reports = diagnostics.compare_reports(feed(spark, *payments * 2), PROFILES, age_groups)
+
+    kept = {"strict": 1, "basic": 20, "lenient": 20, "conformed": 20}
+    assert_rows(reports.select("profile", "total_transactions"), kept.items())
+    assert sum(table.count() for table in stored) == len(payments) + kept["strict"]
+
+
 def test_a_profile_of_ones_own_moves_the_limits(spark, target):
     limits = {"min_age": 16, "max_age": 40, "outlier_columns": ("amount",), "outlier_reach": 3}
     youth, senior = {"customer_dob": "1/1/07"}, {"customer_dob": "1/1/82"}
