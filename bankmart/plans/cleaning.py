etl_basic_load: profile both stages from one stored table

Symptom: The basic load stored the feed twice and went back to the stored rows for each profile and for the time table.
Evidence: For a feed of 2,066,291 rows it read 21,193,061 rows in 11 full scans and 26 stages, and shuffled 462 MB, of which 108 MB only counted copies among the cleaned rows.
Fix: Sifting marks each distinct row as kept, copy or rejected and stores it once; null counts, copy counts and days are taken during that write, and one pass gives both text profiles. sift now returns a Sifted record instead of a pair.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1097 -> 914 s, shuffle 5.18 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4975 -> 4251 s, shuffle 32.32 -> 23.56 GB, spill 0.00 -> 0.00 GB, read 35.57 -> 24.03 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 922 s, shuffle 4.65 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.68 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,6 +7,7 @@ that compare rows: copies, outliers and each customer's newest row.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ CLEANED_COLUMNS = (*schema.FEED_COLUMNS, "age")
 # The columns that every profile compares as they were sent.
 _VERBATIM_COLUMNS = ("customer_id", "transaction_id", "gender", "location")
 
+# Where an itemised table has each column as it was sent. Of a number it keeps only true or null.
+SENT_COLUMNS = (
+    {name: name for name in schema.FEED_COLUMNS}
+    | {name: f"{name}_text" for name in schema.DATE_COLUMNS}
+    | {name: f"has_{name}" for name in schema.NUMBER_COLUMNS}
+)
+
 # Marks a screened row that is a copy of no other, whatever the profile.
 _UNIQUE = "_unique"
 
@@ -55,6 +63,16 @@ class Tally:
     valid: int
 
 
+@dataclass(frozen=True)
+class Sifted:
+    """The distinct valid rows, their tally, the stored table that holds them, and its figures."""
+
+    rows: DataFrame
+    tally: Tally
+    table: DataFrame
+    figures: dict[str, Any]
+
+
 def parsed(name: str) -> str:
     """The column of a screened row that holds the value read from a column of text."""
     return f"parsed_{name}"
@@ -188,25 +206,76 @@ def comparable_rows(screened: DataFrame, profile: CleaningProfile, *others: Colu
     return screened.select(*cleaned_columns(profile), *spellings, "reason", *others)
 
 
-def sift(screened: DataFrame, profile: CleaningProfile) -> tuple[DataFrame, Tally]:
+def sift(
+    screened: DataFrame, profile: CleaningProfile, itemised: bool = False, **aggregates: Column
+) -> Sifted:
     """Store the distinct valid rows, and account for all others, in one reading of the feed.
 
-    Rejected rows are blanked, so they merge into one row per reason before the shuffle. A row that
-    has a number of ``copies`` counts that often.
+    A row that has a number of ``copies`` counts that often.
+
+    Args:
+        itemised: store the other rows too, so that one table shows the feed before and after
+            cleaning. The rows must have come from ``count_copies``.
+        aggregates: further figures to take of the table while it is written.
+    """
+    passes, copies = F.isnull("reason"), F.col("copies")
+    if itemised:
+        entries, kept, split_by = _itemised(screened, profile), F.col("kept"), "kept"
+        totals = {why.value: F.sum(F.when(F.col("reason") == why.value, copies)) for why in Reason}
+        rejected = F.array(*(F.struct(F.lit(why), total) for why, total in totals.items()))
+    else:
+        entries, kept, split_by = _merged(screened, profile), passes, None
+        rejected = F.collect_list(F.when(~passes, F.struct("reason", copies)))
+    stored, figures = written_with_figures(
+        entries,
+        split_by,
+        valid=F.count_if(kept),
+        passing=or_zero(F.sum(F.when(passes, copies))),
+        rejected=rejected,
+        **aggregates,
+    )
+    by_reason = {why: total for why, total in sorted(figures["rejected"]) if total is not None}
+    tally = Tally(by_reason, figures["passing"] - figures["valid"], figures["valid"])
+    return Sifted(stored.where(kept).select(*CLEANED_COLUMNS), tally, stored, figures)
+
+
+def _merged(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """One row for each set of valid copies and for each ``reason``, with its number of ``copies``.
+
+    Rejected rows are blanked, so they merge into one row per reason before the shuffle.
     """
     copies = F.col("copies") if "copies" in screened.columns else F.lit(1)
     rows = comparable_rows(screened, profile, copies.alias("copies"))
     values, passes = rows.drop("reason", "copies").columns, F.isnull("reason")
     blanked = rows.withColumns({name: F.when(passes, F.col(name)) for name in values})
     distinct = blanked.groupBy(*values, "reason").agg(F.sum("copies").alias("copies"))
-    stored, counts = written_with_figures(
-        distinct.select(*CLEANED_COLUMNS, "reason", "copies"),
-        valid=F.count_if(passes),
-        copies=or_zero(F.sum(F.when(passes, F.col("copies") - 1))),
-        rejected=F.collect_list(F.when(~passes, F.struct("reason", "copies"))),
-    )
-    tally = Tally(dict(sorted(counts["rejected"])), counts["copies"], counts["valid"])
-    return stored.where(passes).select(*CLEANED_COLUMNS), tally
+    return distinct.select(*CLEANED_COLUMNS, "reason", "copies")
+
+
+def _itemised(screened: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """``comparable_rows`` of the feed's distinct rows, marked with what cleaning makes of each.
+
+    ``kept`` is true for one of each set of valid copies. Kept rows that spell a date differently
+    are equal once cleaned; one row of each such set has their number in ``cleaned_copies``.
+    As exact copies are already merged, a window holds only the spellings of one record.
+    """
+    passes = F.isnull("reason")
+    sent = (F.when(F.isnotnull(n), True).alias(SENT_COLUMNS[n]) for n in schema.NUMBER_COLUMNS)
+    # Unreadable values all parse to null, so rejected rows are kept apart by their text.
+    apart = F.when(~passes, F.hash(*schema.FEED_COLUMNS)).alias("_apart")
+    rows = comparable_rows(screened, profile, F.col("copies"), *sent, apart)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    rows = rows.withColumns({n: F.col(n) + 0.0 for n, kind in rows.dtypes if kind == "double"})
+
+    spellings = [SENT_COLUMNS[n] for n in schema.DATE_COLUMNS if profile.dates_compare_as_text]
+    equals = Window.partitionBy(*schema.FEED_COLUMNS, "_apart").orderBy("reason", *spellings)
+    first_of_spelling = F.row_number().over(equals) == F.rank().over(equals)
+    last = F.isnull(F.lead("copies").over(equals))
+    marks = {
+        "cleaned_copies": F.when(passes & last, F.dense_rank().over(equals)),
+        "kept": passes & first_of_spelling,
+    }
+    return rows.withColumns(marks).drop("_apart")
 
 
 def thin_out(rows: DataFrame, profile: CleaningProfile) -> DataFrame:

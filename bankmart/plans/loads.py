@@ -9,13 +9,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import schema, star
 from bankmart.functions.dates import midnight
 from bankmart.operators.dedup import count_copies
-from bankmart.operators.mapping import Step, Tables, run_step, stack_tables
+from bankmart.operators.mapping import Step, computed_once, run_step, stack_tables
 from bankmart.plans import cleaning
 from bankmart.plans.profiles import BASIC, CONFORMED, LENIENT, STRICT, CleaningProfile
 from bankmart.plans.steps import PluggedStep, run_steps
@@ -51,8 +51,8 @@ class LoadResult:
     tally: cleaning.Tally
 
 
-def _cleaned(screened: DataFrame, profile: CleaningProfile) -> LoadResult:
-    rows, tally = cleaning.sift(screened, profile)
+def _cleaned(sifted: cleaning.Sifted, profile: CleaningProfile) -> LoadResult:
+    rows, tally = sifted.rows, sifted.tally
     count = tally.valid
     if profile.outlier_columns or profile.newest_only:
         rows, figures = written_with_figures(cleaning.thin_out(rows, profile), count=F.count("*"))
@@ -65,7 +65,8 @@ def load_star(
     feed: DataFrame, profile: CleaningProfile, target: Target, stop_on_unreadable: bool = False
 ) -> LoadResult:
     """Clean the text feed by any profile, such as one of your own, and replace the star."""
-    load = _cleaned(cleaning.screen(feed, profile, stop_on_unreadable), profile)
+    sifted = cleaning.sift(cleaning.screen(feed, profile, stop_on_unreadable), profile)
+    load = _cleaned(sifted, profile)
     replace_tables([target], profile.star(load.rows).tables())
     return load
 
@@ -101,36 +102,68 @@ def basic_load(
     ``cleaned``; ``negative_ages``, which should be empty; and ``amount_by_age``.
     """
     raw = null_missing_tokens(read_feed(spark, csv_path, dialect))
-    feed, figures = written_with_figures(count_copies(raw), **profiling.count_figures(raw.columns))
-
-    def clean() -> LoadResult:
-        return _cleaned(cleaning.screen(feed, BASIC, stop_on_unreadable), BASIC)
-
-    def profile_raw_text() -> DataFrame:
-        by_column = profiling.text_profile(feed, schema.TEXT_COLUMNS, counted=True)
-        return summary_table(spark, by_column.collect(), dict(by_column.dtypes))
-
-    load, raw_text = in_parallel(spark, [clean, profile_raw_text])
-    cleaned_text = profiling.text_profile(load.rows, schema.TEXT_COLUMNS)
+    # Parsing must not be folded into the aggregate, where each date would be split many times over.
+    feed = computed_once(count_copies(raw), ["copies"])
+    sifted = cleaning.sift(
+        cleaning.screen(feed, BASIC, stop_on_unreadable),
+        BASIC,
+        itemised=True,
+        raw=_counts(list(cleaning.SENT_COLUMNS.values()), "copies"),
+        cleaned=_counts(cleaning.CLEANED_COLUMNS, "cleaned_copies"),
+        days=_valid_days(),
+    )
+    load = _cleaned(sifted, BASIC)
+    tables = replace(BASIC.star(load.rows), dates=star.time_table(_days_of(sifted))).tables()
     findings = {
-        "text_profile": _by_stage(raw_text, cleaned_text),
+        "text_profile": _text_by_stage(sifted.table),
         "negative_ages": load.rows.where(F.col("age") < 0),
         "amount_by_age": amount_by_age(load.rows),
     }
     writes = [
-        partial(replace_tables, [target], findings | BASIC.star(load.rows).tables()),
-        partial(_store_counts, profiling.count_profiles(raw, figures), load.rows, target),
+        partial(replace_tables, [target], findings | tables),
+        partial(_store_counts, raw, sifted, target),
     ]
     in_parallel(spark, writes)
     return load
 
 
-def _store_counts(raw_profiles: Tables, cleaned: DataFrame, target: Target) -> None:
-    """Write the column and duplicate profiles of both stages, from one pass over the clean rows."""
-    aggregates = profiling.count_figures(cleaned.columns)
-    figures = count_copies(cleaned).agg(*aggregates.values()).first()
-    after = profiling.count_profiles(cleaned, dict(zip(aggregates, figures)))
-    replace_tables([target], {name: _by_stage(raw_profiles[name], after[name]) for name in after})
+def _valid_days() -> Column:
+    """The days of the valid rows, as an aggregate. The calendar bounds them, whatever the feed."""
+    return F.collect_set(F.when(F.isnull("reason"), F.unix_date("transaction_date")))
+
+
+def _days_of(sifted: cleaning.Sifted) -> DataFrame:
+    """The figure ``days`` as a table, from which the time table follows without a scan."""
+    numbers = [(number,) for number in sifted.figures["days"]]
+    days = summary_table(sifted.rows.sparkSession, numbers, {"number": "int"}).coalesce(1)
+    return days.select(F.date_from_unix_date("number").alias("transaction_date"))
+
+
+def _counts(columns: Sequence[str], copies: str) -> Column:
+    figures = profiling.count_figures(columns, copies)
+    return F.struct(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _store_counts(raw: DataFrame, sifted: cleaning.Sifted, target: Target) -> None:
+    """Write the column and duplicate profiles of both stages, from the figures taken in sifting."""
+    before = profiling.count_profiles(raw, sifted.figures["raw"].asDict())
+    after = profiling.count_profiles(sifted.rows, sifted.figures["cleaned"].asDict())
+    replace_tables([target], {name: _by_stage(before[name], after[name]) for name in after})
+
+
+def _text_by_stage(itemised: DataFrame) -> DataFrame:
+    """The text profile of both stages from one pass. Only the dates read differently in each."""
+    sent = {cleaning.SENT_COLUMNS[name]: name for name in schema.TEXT_COLUMNS}
+    columns = list(dict.fromkeys([*sent, *schema.TEXT_COLUMNS]))
+    stages = {"raw": F.col("copies"), "cleaned": F.col("kept").cast("int")}
+    both = profiling.text_profile(itemised, columns, stages=stages)
+    column, is_raw = F.col("column_name"), F.col("stage") == "raw"
+    return (
+        both.where(F.when(is_raw, column.isin(*sent)).otherwise(column.isin(*schema.TEXT_COLUMNS)))
+        .replace(sent, subset="column_name")
+        .select("stage", *both.drop("stage").columns)
+        .coalesce(1)
+    )
 
 
 def _by_stage(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -170,7 +203,8 @@ def load_as_text(
     """
     feed, side_tables = run_steps(feed, steps)
     profile = LENIENT.with_stamped_dates() if stamped_dates else LENIENT
-    load = _cleaned(cleaning.screen(feed, profile), profile)
+    sifted = cleaning.sift(cleaning.screen(feed, profile), profile)
+    load = _cleaned(sifted, profile)
     rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
     dates = checkpointed(run_step(time_step, {"cleaned": rows}))
     tables = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates).tables()
@@ -199,7 +233,7 @@ def load_deliveries(spark: SparkSession, folder: str, target: Target) -> LoadRes
 
 def store_conformed(screened: DataFrame, target: Target) -> LoadResult:
     """The end of a conformed load, for rows that have been screened in any way."""
-    load = _cleaned(screened, CONFORMED)
+    load = _cleaned(cleaning.sift(screened, CONFORMED), CONFORMED)
     replace_tables([target], CONFORMED.star(load.rows).tables())
     require_sound_keys(Star.read(target))
     return load

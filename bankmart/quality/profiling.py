@@ -47,10 +47,13 @@ def duplicate_profile(rows: DataFrame) -> DataFrame:
     return count_copies(rows).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def count_figures(columns: Sequence[str]) -> dict[str, Column]:
-    """Aggregates over ``count_copies`` of a table, for one pass that serves ``count_profiles``."""
-    nulls = (or_zero(F.sum(F.when(F.isnull(name), F.col("copies")))) for name in columns)
-    return _duplicate_figures(columns) | {"nulls": F.array(*nulls)}
+def count_figures(columns: Sequence[str], copies: str = "copies") -> dict[str, Column]:
+    """Aggregates over ``count_copies`` of a table, for one pass that serves ``count_profiles``.
+
+    A row whose number of ``copies`` is null does not count.
+    """
+    nulls = (or_zero(F.sum(F.when(F.isnull(name), F.col(copies)))) for name in columns)
+    return _duplicate_figures(columns, copies) | {"nulls": F.array(*nulls)}
 
 
 def count_profiles(rows: DataFrame, figures: Mapping[str, Any]) -> dict[str, DataFrame]:
@@ -67,33 +70,37 @@ def count_profiles(rows: DataFrame, figures: Mapping[str, Any]) -> dict[str, Dat
     }
 
 
-def _duplicate_figures(columns: Sequence[str]) -> dict[str, Column]:
+def _duplicate_figures(columns: Sequence[str], copies: str = "copies") -> dict[str, Column]:
     return {
-        "total_rows": or_zero(F.sum("copies")),
-        "distinct_rows": F.count("*"),
-        "duplicate_rows": or_zero(F.sum(F.col("copies") - 1)),
-        "most_copies": or_zero(F.max("copies")),
-        "incomplete_rows": F.count_if(any_of(map(F.isnull, columns))),
+        "total_rows": or_zero(F.sum(copies)),
+        "distinct_rows": F.count(copies),
+        "duplicate_rows": or_zero(F.sum(F.col(copies) - 1)),
+        "most_copies": or_zero(F.max(copies)),
+        "incomplete_rows": F.count_if(F.isnotnull(copies) & any_of(map(F.isnull, columns))),
     }
 
 
-def _count_values(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
-    """How often each column holds each value, null included, from one scan and one shuffle."""
-    copies = F.col("copies") if counted else F.lit(1)
+def _count_values(
+    rows: DataFrame, columns: Sequence[str], weights: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """How often each column holds each value, null included, from one scan and one shuffle.
+
+    The counts are in ``row_count``, or else in a column for each of the named weights of a row.
+    """
+    weights = weights or {"row_count": F.lit(1)}
     texts = (F.col(name).cast("string") for name in columns)
-    as_text = rows.select(copies.alias("_copies"), *texts)
-    stacked = as_text.unpivot("_copies", list(columns), "column_name", "value_text")
-    return stacked.groupBy("column_name", "value_text").agg(F.sum("_copies").alias("row_count"))
+    carried = {f"_{name}": weight for name, weight in weights.items()}
+    as_text = rows.select(*(weight.alias(name) for name, weight in carried.items()), *texts)
+    stacked = as_text.unpivot(list(carried), list(columns), "column_name", "value_text")
+    totals = (F.sum(f"_{name}").alias(name) for name in weights)
+    return stacked.groupBy("column_name", "value_text").agg(*totals)
 
 
 def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a count of zero per column, so that a column without values is still reported."""
-    zeros = summary_table(
-        counts.sparkSession,
-        [(name, None, 0) for name in columns],
-        {"column_name": "string", "value_text": "string", "row_count": "bigint"},
-    )
-    return counts.unionByName(zeros)
+    nothing = [0 for _ in counts.drop("column_name", "value_text").columns]
+    zeros = [(name, None, *nothing) for name in columns]
+    return counts.unionByName(summary_table(counts.sparkSession, zeros, dict(counts.dtypes)))
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,20 +109,41 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.orderBy("column_name", F.desc("row_count"), "value_text")
 
 
-def text_profile(rows: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
-    """Per column, the exact numbers of values and of distinct values, and the commonest value."""
-    counts = _count_values(rows, columns, counted).where(F.isnotnull("value_text"))
-    top_value, top_count = most_frequent("value_text", "row_count")
-    return (
-        _with_every_column(counts, columns)
+def text_profile(
+    rows: DataFrame,
+    columns: Sequence[str],
+    counted: bool = False,
+    stages: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per column, the exact numbers of values and of distinct values, and the commonest value.
+
+    Args:
+        stages: how often a row counts at each of several named stages. They share one scan and
+            one shuffle, and the result has a row per column and ``stage``.
+    """
+    weights = stages or {"row_count": F.col("copies") if counted else F.lit(1)}
+
+    def figures(stage: str) -> dict[str, object]:
+        value = F.when(F.col(stage) > 0, F.col("value_text"))
+        top_value, top_count = most_frequent(value, stage)
+        return {
+            "stage": stage,
+            "value_count": F.sum(stage),
+            "unique_count": F.count(value),
+            "top_value": top_value,
+            "top_count": top_count,
+        }
+
+    # Each distinct value is held with its column's label, so that is a number until the end.
+    numbered = {str(place): F.col(name) for place, name in enumerate(columns)}
+    counts = _count_values(rows.withColumns(numbered), list(numbered), weights)
+    profile = (
+        _with_every_column(counts.where(F.isnotnull("value_text")), list(numbered))
         .groupBy("column_name")
-        .agg(
-            F.sum("row_count").alias("value_count"),
-            F.count("value_text").alias("unique_count"),
-            top_value.alias("top_value"),
-            top_count.alias("top_count"),
-        )
+        .agg(as_rows(map(figures, weights)))
+        .withColumn("column_name", F.lit(list(columns))[F.col("column_name").cast("int")])
     )
+    return profile if stages else profile.drop("stage")
 
 
 def content_profile(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from bankmart.session import session_settings
+
 log = logging.getLogger(__name__)
 
+# Spark sorts a task's rows by folder unless it may keep more files open than a flag has values.
+_A_FILE_PER_FLAG_VALUE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -51,20 +56,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table, whose true size the optimizer can see.
 
     A checkpoint inherits the size estimate of the plan behind it. That misleads the choice of a
     join, and the estimate compounds when a loop joins a result with itself.
+
+    Args:
+        split_by: a boolean column, which should be the last. Each of its values gets a folder, so
+            that a filter on it does not read the other rows.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/{unique_name('intermediate')}"
-    rows.write.parquet(folder)
+    if split_by is None:
+        rows.write.parquet(folder)
+    else:
+        with session_settings(spark, _A_FILE_PER_FLAG_VALUE):
+            rows.write.partitionBy(split_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def written_with_figures(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def written_with_figures(
+    rows: DataFrame, split_by: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``written``, and aggregates of the rows, taken on the way instead of in another pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return written(rows.observe(observation, *named)), observation.get
+    return written(rows.observe(observation, *named), split_by), observation.get

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,6 +49,26 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def rows_read_by(spark):
+    """Runs an action, and returns the number of rows that its tasks read from files."""
+    context = spark.sparkContext
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def measure(action):
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {no for job in jobs for no in job.stageIds if tracker.getStageInfo(no)}
+        return sum(statuses.lastStageAttempt(no).inputRecords() for no in stages)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -8,14 +8,15 @@ from pyspark.errors import PySparkException
 
 from bankmart import schema
 from bankmart.plans import cleaning, diagnostics, loads
-from bankmart.plans.profiles import CONFORMED, PROFILES, STRICT
+from bankmart.plans.profiles import BASIC, CONFORMED, PROFILES, STRICT
 from bankmart.plans.queries import SCREEN_AND_AGREE
 from bankmart.plans.steps import PluggedStep
+from bankmart.quality import profiling
 from bankmart.quality.star_audits import UnsoundStarError, require_sound_keys
 from bankmart.reports.spending import age_groups
 from bankmart.sources.database import JdbcDatabase
 from bankmart.sources.deliveries import HEADER_LINE, write_delivery_files
-from bankmart.sources.feed import write_feed
+from bankmart.sources.feed import null_missing_tokens, read_feed, write_feed
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_table
 from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
 from bankmart.star import HISTORY_TABLE, Star
@@ -58,6 +59,21 @@ PAYMENTS = (
     {"transaction_id": "T4", "location": None},
 )
 
+# Distinct, valid payments of ten customers.
+MANY_PAYMENTS = [{"transaction_id": f"T{no}", "customer_id": f"C{no % 10}"} for no in range(100)]
+
+# Made up for the tests: copies in several spellings, a repeated id, and faulty rows that repeat.
+ODD_PAYMENTS = (
+    *[{}, {"amount": "25.0"}, {"amount": "26"}, {"transaction_time": "090000"}] * 2,
+    *({"transaction_date": "13/08/23", "amount": amount} for amount in ("25", "025")),
+    *({"transaction_id": "T2", "customer_dob": born} for born in ("26/11/57", "26/11/1957")),
+    *({"transaction_id": "T3", "amount": zero} for zero in ("0", "-0")),
+    {"transaction_id": "T4", "account_balance": "-0.00", "gender": "U"},
+    *({"transaction_id": "T5", "amount": junk} for junk in ("abc", "abd", "abd", "nan", None)),
+    {"transaction_id": "T6", "customer_dob": "1/1/2200", "transaction_date": "20/9/23"},
+    *[{"customer_id": None}, {"location": ""}, dict.fromkeys(schema.FEED_COLUMNS)] * 3,
+)
+
 
 @pytest.fixture
 def target(spark, tmp_path):
@@ -213,6 +229,36 @@ def test_the_basic_load_counts_copies_at_each_stage(spark, csv_of, target, recor
     assert_rows(days.select("stage", "non_null", "nulls"), expected)
 
 
+def test_the_basic_load_takes_its_profiles_on_the_way(spark, csv_of, target, rows_read_by):
+    path = csv_of(*MANY_PAYMENTS)
+    passes = ("feed", "text_profile", "amount_by_age", "customers", "transactions")
+    rows_read = rows_read_by(lambda: loads.basic_load(spark, path, target))
+    assert rows_read == len(passes) * len(MANY_PAYMENTS)
+
+
+@pytest.mark.parametrize("records", [ODD_PAYMENTS, ODD_PAYMENTS[-9:]], ids=["odd", "none valid"])
+def test_the_basic_load_equals_its_steps_run_apart(spark, csv_of, target, records, as_on_a_cluster):
+    path = csv_of(*records)
+    load = loads.basic_load(spark, path, target)
+
+    raw = null_missing_tokens(read_feed(spark, path))
+    alone = cleaning.sift(cleaning.screen(raw, BASIC), BASIC)
+    assert load.tally == alone.tally
+    # As text, since -0.0 equals 0.0.
+    assert sorted(map(repr, rows_of(load.rows))) == sorted(map(repr, rows_of(alone.rows)))
+    for name, rows in BASIC.star(alone.rows).tables().items():
+        assert_rows(target.read(name), rows_of(rows))
+    for stage, rows in {"raw": raw, "cleaned": alone.rows}.items():
+        profiles = {
+            "column_profile": profiling.column_profile(rows),
+            "duplicate_profile": profiling.duplicate_profile(rows),
+            "text_profile": profiling.text_profile(rows, schema.TEXT_COLUMNS),
+        }
+        for name, expected in profiles.items():
+            stored = target.read(name).where(f"stage = '{stage}'").drop("stage")
+            assert_rows(stored, rows_of(expected))
+
+
 @pytest.mark.parametrize(
     ("rows", "sizes"),
     [((*PAYMENTS, {"amount": "junk"}), [4, 4, 2]), (({"customer_dob": "1/1/20"},), [0, 0, 0])],
