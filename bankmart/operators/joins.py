@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ _SKETCH_ITEMS_PER_PARTITION, _MIN_SKETCH_ITEMS, _MAX_SKETCH_ITEMS = 16, 1000, 1_
 _ROW_SALT, _LOOKUP_SALT, _KEY = "_row_salt", "_lookup_salt", "_key"
 
 
+class KeyCounts(NamedTuple):
+    """A stored table with the ``row_count`` of each key, and the sum of those counts."""
+
+    table: DataFrame
+    total: int
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``max_rows``; else leave it to Spark."""
     return F.broadcast(table) if _has_at_most(table, max_rows) else table
@@ -59,6 +67,7 @@ def salted_join(
     how: str = "inner",
     nulls_match: bool = False,
     lookup_repeats: bool = False,
+    key_counts: KeyCounts | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)``, with the rows of each hot key spread over several tasks.
 
@@ -75,13 +84,14 @@ def salted_join(
         nulls_match: treat null as a key like any other.
         lookup_repeats: the lookup of an inner join may have hot keys too, which are then split in
             the same way. A key that is hot on both sides is joined as a grid of parts.
+        key_counts: how many of the rows each key has, if that is known. It saves the pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or lookup_repeats and how != "inner":
         raise ValueError(f"this salted join cannot be {how!r}: it would repeat unmatched rows")
     on = [_KEY] if nulls_match else list(keys)
 
     if not _will_be_broadcast(lookup):
-        row_salts = _salt_counts(rows, keys)
+        row_salts = _salt_counts(rows, keys, key_counts)
         lookup_salts = _salt_counts(lookup, keys) if lookup_repeats else None
         if row_salts is not None:
             rows, lookup = _split_and_repeat(rows, lookup, row_salts, _ROW_SALT)
@@ -114,25 +124,35 @@ def _split_and_repeat(
     )
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _salt_counts(
+    rows: DataFrame, keys: Sequence[str], counts: KeyCounts | None = None
+) -> Column | None:
     """The number of salts of a row's key, a power of two; None if no key needs more than one."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash, hashes_by_salts = F.xxhash64(*keys), defaultdict(list)
-    for hot_hash, share in _hot_shares(rows.select(key_hash.alias("value")), partitions).items():
+    for hot_hash, share in _hot_shares(rows, key_hash, partitions, counts).items():
         salts = 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * share * partitions))
         hashes_by_salts[salts].append(hot_hash)
     cases = [(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()]
     return first_match(cases, otherwise=1) if cases else None
 
 
-def _hot_shares(values: DataFrame, partitions: int) -> dict[int, float]:
-    """The share of each value that would fill half of an average shuffle partition."""
+def _hot_shares(
+    rows: DataFrame, key: Column, partitions: int, counts: KeyCounts | None
+) -> dict[int, float]:
+    """The share of each value of the key that would fill half of an average shuffle partition."""
+    values = rows.select(key.alias("value"))
     items = max(_SKETCH_ITEMS_PER_PARTITION * partitions, _MIN_SKETCH_ITEMS)
-    if items <= _MAX_SKETCH_ITEMS:
+    if counts is not None:
+        total = counts.total
+        # A whole number as the bound lets the scan skip files by their statistics.
+        hot = counts.table.where(F.col("row_count") > total // (2 * partitions))
+        frequent = hot.select(key, "row_count").collect()
+    elif items <= _MAX_SKETCH_ITEMS:
         sketch = F.expr(f"approx_top_k(value, {2 * partitions}, {items})")
         total, frequent = values.agg(F.count("*"), sketch).first()
     else:
         total = values.count()
-        counts = values.groupBy("value").count()
-        frequent = counts.where(F.col("count") > total / (2 * partitions)).collect()
+        by_value = values.groupBy("value").count()
+        frequent = by_value.where(F.col("count") > total / (2 * partitions)).collect()
     return {value: count / total for value, count in frequent if 2 * count * partitions > total}

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.columns import or_zero
 from bankmart.functions.measures import most_frequent
-from bankmart.operators.joins import salted_join
+from bankmart.operators.joins import KeyCounts, salted_join
+from bankmart.workspace import written_with_figures
 
 
 def mode_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -31,6 +33,12 @@ def mode_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
 
 
 def overwrite_with_mode(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Give every row its key's most common value in each column. Rows without a key are dropped."""
-    modes = mode_per_key(rows, key, columns).select(key, *columns)
-    return salted_join(rows.drop(*columns), modes, [key]).select(*rows.columns)
+    """Give every row its key's most common value in each column. Rows without a key are dropped.
+
+    The modes are stored with each key's number of rows, from which the join learns its hot keys.
+    """
+    per_key = mode_per_key(rows, key, columns).select(key, *columns, "row_count")
+    modes, figures = written_with_figures(per_key, total=or_zero(F.sum("row_count")))
+    counts = KeyCounts(modes, figures["total"])
+    joined = salted_join(rows.drop(*columns), modes.drop("row_count"), [key], key_counts=counts)
+    return joined.select(*rows.columns)

@@ -203,10 +203,13 @@ def load_as_text(
     """
     feed, side_tables = run_steps(feed, steps)
     profile = LENIENT.with_stamped_dates() if stamped_dates else LENIENT
-    sifted = cleaning.sift(cleaning.screen(feed, profile), profile)
+    sifted = cleaning.sift(cleaning.screen(feed, profile), profile, days=_valid_days())
     load = _cleaned(sifted, profile)
     rows = load.rows.withColumns({name: midnight(name) for name in schema.DATE_COLUMNS})
-    dates = checkpointed(run_step(time_step, {"cleaned": rows}))
+    # The standard step needs only the days, whereas the caller's own may look at any column.
+    days = _days_of(sifted).withColumn("transaction_date", midnight("transaction_date"))
+    cleaned = days if time_step is star.time_table_step else rows
+    dates = checkpointed(run_step(time_step, {"cleaned": cleaned}))
     tables = Star(LENIENT.star(rows).customers, rows.select(*_LENIENT_TRANSACTIONS), dates).tables()
     if taken := sorted(side_tables.keys() & tables.keys()):
         raise schema.SchemaError(f"a side table cannot be called {', '.join(taken)}")

@@ -19,7 +19,7 @@ from bankmart.sources.deliveries import HEADER_LINE, write_delivery_files
 from bankmart.sources.feed import null_missing_tokens, read_feed, write_feed
 from bankmart.sources.tables import RAW_TRANSACTIONS, read_table
 from bankmart.sources.targets import CatalogDatabase, CsvFolder, ParquetFolder
-from bankmart.star import HISTORY_TABLE, Star
+from bankmart.star import HISTORY_TABLE, Star, time_table
 from bankmart.workspace import written
 from tests import builders
 from tests.builders import feed
@@ -317,6 +317,23 @@ def test_the_callers_steps_run_first_and_their_side_tables_are_stored(spark, tar
     assert_rows(target.read("set_aside").select("gender", "amount"), [("U", "25"), ("F", "nan")])
 
 
+def test_hot_customers_and_days_take_no_pass_of_their_own(
+    spark, target, rows_read_by, as_on_a_cluster
+):
+    rows = written(feed(spark, *MANY_PAYMENTS))
+    passes, customers = ("kept", "set_aside", "modes", "join", "customers", "transactions"), 10
+    rows_read = rows_read_by(lambda: loads.load_as_text(rows, [target], SCREEN_AND_AGREE))
+    assert rows_read == len(passes) * len(MANY_PAYMENTS) + 2 * customers
+
+
+def test_a_time_step_of_ones_own_gets_whole_rows_with_the_same_days(spark, target):
+    rows = feed(spark, *ODD_PAYMENTS, *PAYMENTS)
+    kept = loads.load_as_text(rows, [target]).rows
+    assert_rows(Star.read(target).dates, rows_of(time_table(kept)))
+    loads.load_as_text(rows, [target], time_step=lambda tables: tables)
+    assert_rows(Star.read(target).dates, rows_of(kept))
+
+
 def test_a_step_that_loses_a_column_is_refused_before_any_write(spark, target, tmp_path):
     forgetful = PluggedStep(lambda tables: {"short": tables["kept"].drop("amount")})
     with pytest.raises(schema.SchemaError, match="short: amount"):

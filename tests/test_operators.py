@@ -113,6 +113,21 @@ def test_the_mode_ignores_nulls_and_takes_the_smallest_on_a_tie(spark):
     assert_rows(modes.overwrite_with_mode(rows, "key", ["letter"]), [(1, "a")] * 8 + [(2, None)])
 
 
+def test_overwriting_with_the_mode_spreads_a_hot_key(spark, as_on_a_cluster):
+    hot = [(no, 1, "ab"[no % 3 == 0]) for no in range(600)]
+    odd = [(0, 2, None), (0, 2, None), (0, 3, None), (0, 3, "c"), (0, None, "d")]
+    rows = table(spark, hot + odd, no="int", key="int", letter="string")
+    agreed = modes.overwrite_with_mode(rows, "key", ["letter"])
+    assert_rows(agreed, [(no, 1, "a") for no in range(600)] + [(0, 2, None), (0, 3, "c")] * 2)
+    assert largest_share(agreed, F.spark_partition_id()) < 0.3
+
+
+@pytest.mark.parametrize("records", [[], [(None, "a")] * 2], ids=["no rows", "no keys"])
+def test_overwriting_with_the_mode_can_leave_nothing(spark, records, as_on_a_cluster):
+    rows = table(spark, records, key="int", letter="string")
+    assert_rows(modes.overwrite_with_mode(rows, "key", ["letter"]), [])
+
+
 def roots_by_hand(edges):
     groups = {}
     for one, other in edges:
