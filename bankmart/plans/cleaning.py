compare_cleaning_profiles: read only the rows that each pass needs

Symptom: Each profile scanned the whole stored feed to find the few rows that may be copies, and every later pass also read the rows that all profiles had rejected.
Evidence: For a feed of 2,066,291 rows it read 24,407,445 rows in 12 full scans; three of them read 2,019,760 rows each and passed on at most 16,345.
Fix: Unique rows, possible copies and rows that every profile rejects are stored in a folder each, without an added sort, so the existing filters skip the other folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1049 -> 1036 s, shuffle 4.15 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.97 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4510 -> 4593 s, shuffle 24.91 -> 24.91 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 11.84 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1054 -> 1025 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.80 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,7 +37,8 @@ SENT_COLUMNS = (
     | {name: f"has_{name}" for name in schema.NUMBER_COLUMNS}
 )
 
-# Marks a screened row that is a copy of no other, whatever the profile.
+# Marks a screened row that is a copy of no other, whatever the profile. It may be null for a row
+# that every profile rejects.
 _UNIQUE = "_unique"
 
 
@@ -89,11 +90,17 @@ def screen(
     return judge(feed.withColumns(parsers(profile, stop_on_unreadable)), profile)
 
 
-def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> Tables:
+def screen_by_each(
+    feed: DataFrame, profiles: Mapping[str, CleaningProfile], split: bool = False
+) -> Tables:
     """``screen`` of the feed's distinct rows for several profiles, as views of one stored table.
 
     Each value is read once in each way. The profiles also share the search for copies, so that
     ``survivors`` neither shuffles nor stores the whole feed again for each of them.
+
+    Args:
+        split: store unique rows, possible copies and rows that every profile rejects in a folder
+            each. That makes more files, but ``survivors`` then reads only the rows that it needs.
     """
     stored_as, readings, views = {}, {}, {name: {} for name in profiles}
     for name, profile in profiles.items():
@@ -109,7 +116,12 @@ def screen_by_each(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) ->
         judged = _with_age_and_reason(rows.withColumns(views[name]), profile)
         rows = judged.drop(*views[name]).withColumnsRenamed(own)
         views[name] |= {column: F.col(own_name) for column, own_name in own.items()}
-    stored = written(rows)
+    if split:
+        passes_any = any_of(F.isnull(view["reason"]) for view in views.values())
+        marked = rows.withColumn(_UNIQUE, F.when(passes_any, F.col(_UNIQUE)))
+        stored = written(marked, split_by=_UNIQUE)
+    else:
+        stored = written(rows)
     return {
         name: stored.withColumns(view).select(*feed.columns, *view, _UNIQUE)
         for name, view in views.items()

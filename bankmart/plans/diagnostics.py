@@ -140,7 +140,7 @@ def _left_after(stage: str) -> Column:
 
 def compare_profiles(feed: DataFrame, profiles: Mapping[str, CleaningProfile]) -> DataFrame:
     """What each named profile keeps of the feed, per month as that profile reads the dates."""
-    screened = screen_by_each(feed, profiles)
+    screened = screen_by_each(feed, profiles, split=True)
 
     def kept_by(name: str, profile: CleaningProfile) -> DataFrame:
         amount = F.col("amount") if profile.typed else parse_number("amount").alias("amount")

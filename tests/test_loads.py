@@ -137,6 +137,25 @@ def test_profiles_screened_together_keep_what_each_keeps_alone(spark, as_on_a_cl
         assert_rows(cleaning.survivors(screened, PROFILES[name]), alone)
 
 
+@pytest.mark.parametrize(
+    "records", [ODD_PAYMENTS, ODD_PAYMENTS[-9:], ()], ids=["odd", "none valid", "empty"]
+)
+def test_splitting_the_screened_feed_changes_no_row(spark, records):
+    rows = feed(spark, *records)
+    for name, screened in cleaning.screen_by_each(rows, PROFILES, split=True).items():
+        assert_rows(screened.select(*rows.columns), set(rows_of(rows)))
+        alone = rows_of(cleaning.clean(rows, PROFILES[name]))
+        assert_rows(cleaning.survivors(screened, PROFILES[name]), alone)
+
+
+def test_a_compared_profile_reads_valid_rows_once_and_no_others(spark, rows_read_by):
+    rejected = [payment | {"location": None} for payment in MANY_PAYMENTS[:7]]
+    rows = written(feed(spark, *MANY_PAYMENTS, *rejected))
+    profiles = {name: PROFILES[name] for name in ("basic", "lenient")}
+    rows_read = rows_read_by(lambda: diagnostics.compare_profiles(rows, profiles).collect())
+    assert rows_read == rows.count() + len(profiles) * len(MANY_PAYMENTS)
+
+
 def test_comparing_reports_stores_the_feed_once_for_all_profiles(spark, monkeypatch):
     stored = []
 
