etl_basic_load: label text profile values with an integer

Symptom: The shared text profile carries a second count for every distinct value, beside a column label held as text.
Evidence: Its final aggregation receives 3,403,114 rows and has the load's largest task, at 101 MB.
Fix: The label is an integer until the profile is finished, which makes each counted row narrower.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1097 -> 914 s, shuffle 5.18 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4975 -> 4251 s, shuffle 32.32 -> 23.56 GB, spill 0.00 -> 0.00 GB, read 35.57 -> 24.03 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1001 -> 922 s, shuffle 4.65 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.68 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -81,7 +81,10 @@ def _duplicate_figures(columns: Sequence[str], copies: str = "copies") -> dict[s
 
 
 def _count_values(
-    rows: DataFrame, columns: Sequence[str], weights: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    weights: Mapping[str, Column] | None = None,
+    name_type: str = "string",
 ) -> DataFrame:
     """How often each column holds each value, null included, from one scan and one shuffle.
 
@@ -93,10 +96,10 @@ def _count_values(
     as_text = rows.select(*(weight.alias(name) for name, weight in carried.items()), *texts)
     stacked = as_text.unpivot(list(carried), list(columns), "column_name", "value_text")
     totals = (F.sum(f"_{name}").alias(name) for name in weights)
-    return stacked.groupBy("column_name", "value_text").agg(*totals)
+    return stacked.groupBy(F.col("column_name").cast(name_type), "value_text").agg(*totals)
 
 
-def _with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_every_column(counts: DataFrame, columns: Sequence[str | int]) -> DataFrame:
     """Add a count of zero per column, so that a column without values is still reported."""
     nothing = [0 for _ in counts.drop("column_name", "value_text").columns]
     zeros = [(name, None, *nothing) for name in columns]
@@ -136,12 +139,12 @@ def text_profile(
 
     # Each distinct value is held with its column's label, so that is a number until the end.
     numbered = {str(place): F.col(name) for place, name in enumerate(columns)}
-    counts = _count_values(rows.withColumns(numbered), list(numbered), weights)
+    counts = _count_values(rows.withColumns(numbered), list(numbered), weights, name_type="int")
     profile = (
-        _with_every_column(counts.where(F.isnotnull("value_text")), list(numbered))
+        _with_every_column(counts.where(F.isnotnull("value_text")), range(len(columns)))
         .groupBy("column_name")
         .agg(as_rows(map(figures, weights)))
-        .withColumn("column_name", F.lit(list(columns))[F.col("column_name").cast("int")])
+        .withColumn("column_name", F.lit(list(columns))[F.col("column_name")])
     )
     return profile if stages else profile.drop("stage")
 
